@@ -66,5 +66,5 @@ def prioritize_by_account(final: DataFrame, ranks: Sequence[str]) -> DataFrame:
     ranked = final.where(among("code", ranks))
     best = aggregate(ranked, ["aan"], f"max(array_position({array_of(ranks)}, code)) AS rank")
     return final.join(best, "aan", "left").selectExpr(
-        "pid", "aan", "code AS spatial_code", f"coalesce(element_at({array_of(ranks)}, int(rank)), code) AS code"
+        "pid", "aan", "code AS spatial_code", f"coalesce(try_element_at({array_of(ranks)}, int(rank)), code) AS code"
     )

@@ -99,10 +99,9 @@ class Grid:
         A piece that fills its tile has null spans. Pieces cut with ``whole_edges`` serve exact tests for
         touching, and their area and box mean nothing.
         """
-        attributes = shapes.drop("geom")
         frame = tuple(math.floor(side / self.size) for side in self.extent)
         cutter = piece_cutter(self.size, frame, whole_edges)
-        stacks = shapes.mapInArrow(cutter, f"{attributes.schema.toDDL()}, {ddl(STACKED_PIECE)}")
+        stacks = shapes.mapInArrow(cutter, ddl(dict(shapes.drop("geom").dtypes) | STACKED_PIECE))
         if self.largest > MOST_TILES_PER_TASK * self.size**2:
             # A fixed partition count keeps the few rows that stand for very many tiles from being coalesced.
             stacks = stacks.repartition(int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *TILE)
