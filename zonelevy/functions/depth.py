@@ -5,10 +5,27 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonelevy.functions.segments import PIECE, ddl, expand, from_arrow, height_at, measure_ground, run_starts, to_arrow
+from zonelevy.functions.segments import (
+    PIECE,
+    chunks,
+    ddl,
+    expand,
+    from_arrow,
+    height_at,
+    list_sizes,
+    measure_ground,
+    run_starts,
+    to_arrow,
+)
 
 # Lines closer than this are the same line; it only absorbs floating-point error.
 SAME_LINE = 1e-9
+SPANS_AT_ONCE = 10_000
+
+
+def _sorted_set(*values):
+    ordered = np.sort(np.concatenate(values), kind="stable")
+    return ordered[run_starts(ordered)]
 
 
 def _slabs(row, spans, cuts):
@@ -21,25 +38,34 @@ def _slabs(row, spans, cuts):
     slab = first[span] + offset
     left, right, whole = cuts.imag[slab], cuts.imag[slab + 1], spans[:, span]
     parts = np.array([left, height_at(whole, left), right, height_at(whole, right)])
-    order = np.lexsort((-(parts[1] + parts[3]), slab))
+    order = np.argsort(slab - 1j * (parts[1] + parts[3]), kind="stable")
     return span[order], slab[order], parts[:, order]
 
 
+def _crossings(row, slab, parts):
+    """Where neighbouring parts of a slab cross, as cuts, and which parts lie in such a slab."""
+    left_gap, right_gap = -np.diff(parts[1]), -np.diff(parts[3])
+    i = np.flatnonzero((np.diff(slab) == 0) & (np.minimum(left_gap, right_gap) < -SAME_LINE))
+    x = parts[0, i] + (parts[2, i] - parts[0, i]) * left_gap[i] / (left_gap[i] - right_gap[i])
+    inner = (x > parts[0, i]) & (x < parts[2, i])
+    return row[i[inner]] + 1j * x[inner], np.isin(slab, slab[i[inner]])
+
+
 def stack_spans(row, spans):
     """Cut spans into left-to-right parts that never cross, stacked from the top down in vertical slabs.
 
     Returns each part's span, its slab, the parts themselves and the depth just below each.
     """
-    cuts = np.unique(np.concatenate([row + 1j * spans[0], row + 1j * spans[2]]))
-    while True:
+    cuts = _sorted_set(row + 1j * spans[0], row + 1j * spans[2])
+    span, slab, parts = _slabs(row, spans, cuts)
+    tangled_row, n_cuts = row[span], len(cuts)
+    while len((found := _crossings(tangled_row, slab, parts))[0]):
+        crossings, tangled = found
+        cuts, tangled_row = _sorted_set(cuts, crossings), tangled_row[tangled]
+        span, slab, parts = _slabs(tangled_row, parts[:, tangled], cuts)
+        tangled_row = tangled_row[span]
+    if len(cuts) > n_cuts:
         span, slab, parts = _slabs(row, spans, cuts)
-        left_gap, right_gap = -np.diff(parts[1]), -np.diff(parts[3])
-        i = np.flatnonzero((np.diff(slab) == 0) & (np.minimum(left_gap, right_gap) < -SAME_LINE))
-        crossing = parts[0, i] + (parts[2, i] - parts[0, i]) * left_gap[i] / (left_gap[i] - right_gap[i])
-        finer = np.union1d(cuts, row[span[i]] + 1j * crossing) if len(i) else cuts
-        if len(finer) == len(cuts):
-            break
-        cuts = finer
     step = np.where(spans[2] > spans[0], 1, -1)[span]
     total, top = np.cumsum(step), run_starts(slab)
     return span, slab, parts, total - (total - step)[top][np.cumsum(top) - 1]
@@ -63,13 +89,19 @@ def _spans_around(row, spans, wanted):
     return row[span[head]], np.where(below[head], welded, welded[[2, 3, 0, 1]])
 
 
+def pieces_of_depth(lists: pa.Array, wanted: int, tile_size: float) -> pa.Array:
+    """For each list of spans, the piece where they are at least ``wanted`` deep."""
+    row, border = _spans_around(*from_arrow(lists), wanted)
+    measures = measure_ground(row, border, len(lists))
+    unless_solid = pa.array(np.arange(len(lists)), mask=measures[0] > tile_size**2 * (1 - 1e-14))
+    return pa.StructArray.from_arrays([*measures, to_arrow(row, border, len(lists)).take(unless_solid)], list(PIECE))
+
+
 def ground_of_depth(spans: Column, wanted: int, tile_size: float) -> Column:
     """The piece where an array of spans is at least ``wanted`` deep, as a struct of the ``PIECE`` fields."""
 
     def threshold_depth(lists: pa.Array) -> pa.Array:
-        row, border = _spans_around(*from_arrow(lists), wanted)
-        measures = measure_ground(row, border, len(lists))
-        unless_solid = pa.array(np.arange(len(lists)), mask=measures[0] > tile_size**2 * (1 - 1e-14))
-        return pa.StructArray.from_arrays([*measures, to_arrow(row, border, len(lists)).take(unless_solid)], [*PIECE])
+        parts = (lists.take(rows) for rows in chunks(list_sizes(lists), SPANS_AT_ONCE))
+        return pa.concat_arrays([pieces_of_depth(part, wanted, tile_size) for part in parts])
 
     return F.arrow_udf(threshold_depth, ddl(PIECE))(spans)

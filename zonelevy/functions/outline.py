@@ -24,8 +24,10 @@ def _net_sides(row, level, start, end):
 def _borders(row, spans, floor):
     """The edges around the ground that spans shade down to their tiles' floors, interior to the right."""
     x1, y1, x2, y2 = spans
-    level_row, y, west, east = _net_sides(np.tile(row, 2), *np.hstack([[floor, x2, x1], [y1, x1, np.where(y1 == y2, x2, x1)]]))
-    upright_row, x, south, north = _net_sides(np.tile(row, 2), *np.hstack([[x1, floor, y1], [x2, y2, floor]]))
+    floors, level_tops = [floor, x2, x1], [y1, x1, np.where(y1 == y2, x2, x1)]
+    level_row, y, west, east = _net_sides(np.tile(row, 2), *np.hstack([floors, level_tops]))
+    rising, falling = [x1, floor, y1], [x2, y2, floor]
+    upright_row, x, south, north = _net_sides(np.tile(row, 2), *np.hstack([rising, falling]))
     edges = np.hstack([spans[:, y1 != y2], [west, y, east, y], [x, south, x, north]])
     return np.concatenate([row[y1 != y2], level_row, upright_row]), edges
 

@@ -34,6 +34,11 @@ def run_starts(*keys):
     return starts
 
 
+def chunks(weights, limit):
+    """Split positions into consecutive runs of about ``limit`` total weight, to bound the memory of a step."""
+    return np.split(np.arange(len(weights)), np.flatnonzero(run_starts(np.cumsum(weights) // limit))[1:])
+
+
 def height_at(segments, x):
     """The height of each non-vertical segment at ``x``, exact at both of its ends."""
     x1, y1, x2, y2 = segments
@@ -77,8 +82,7 @@ def close_pairs(row, segments, margin=0.0):
     order = np.argsort(enters, kind="stable")
     partners = np.searchsorted(enters[order], leaves[order], "right") - np.arange(len(order)) - 1
     low, high = np.minimum(segments[:2], segments[2:]), np.maximum(segments[:2], segments[2:]) + margin
-    chunk_starts = np.flatnonzero(run_starts(np.cumsum(partners) // PAIRS_AT_ONCE))
-    for chunk in np.split(np.arange(len(order)), chunk_starts[1:]):
+    for chunk in chunks(partners, PAIRS_AT_ONCE):
         item, offset = expand(partners[chunk])
         a, b = order[chunk[item]], order[chunk[item] + offset + 1]
         meet = ((low[:, a] <= high[:, b]) & (low[:, b] <= high[:, a])).all(axis=0)

@@ -9,12 +9,6 @@ SHAPE = "array<array<array<struct<x:double,y:double>>>>"
 
 # All stored points, closing points included. Null polygons and rings hold none.
 N_POINTS = "bigint(coalesce(array_size(flatten(array_compact(flatten(array_compact(geom))))), 0))"
-BOUNDING_BOX = (
-    "array_min(flatten(flatten(geom)).x) AS xmin",
-    "array_min(flatten(flatten(geom)).y) AS ymin",
-    "array_max(flatten(flatten(geom)).x) AS xmax",
-    "array_max(flatten(flatten(geom)).y) AS ymax",
-)
 
 
 def finite(*columns: str) -> str:
@@ -31,6 +25,13 @@ def fields_of(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
+def with_bounding_box(shapes: DataFrame) -> DataFrame:
+    """Add ``xmin``, ``ymin``, ``xmax`` and ``ymax``, which are null for a shape without points."""
+    box = "array_min(xy.x) AS xmin, array_min(xy.y) AS ymin, array_max(xy.x) AS xmax, array_max(xy.y) AS ymax"
+    points = shapes.selectExpr("*", "flatten(flatten(geom)) AS xy")
+    return points.selectExpr("* EXCEPT (xy)", f"inline(array(struct({box})))")
+
+
 def with_measures(shapes: DataFrame) -> DataFrame:
     """Add ``problem`` (null for a valid shape), and ``area`` and ``perimeter`` (null for any other)."""
     return shapes.select("*", fields_of(shape_measures("geom")))

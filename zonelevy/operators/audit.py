@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from zonelevy.config import INFANT, UNIT
-from zonelevy.operators.relational import aggregate, fan_out, repeat_rows, text_column
+from zonelevy.operators.relational import aggregate, fan_out, repeat_rows, skew_join, text_column
 
 HAS_PARENT = f"rel_name IN ('{UNIT}', '{INFANT}')"
 
@@ -18,18 +18,18 @@ def audited(accounts: DataFrame, aans: Sequence[str] | None = None) -> DataFrame
     """The links of the given accounts, untrimmed, or of all accounts."""
     if aans is None:
         return accounts.where("aan IS NOT NULL")
-    return accounts.join(text_column(accounts.sparkSession, "aan", aans), "aan", "semi")
+    return skew_join(accounts, text_column(accounts.sparkSession, "aan", aans), "aan", "semi")
 
 
 def with_record_count(rows: DataFrame, parcels: DataFrame, pid: str, name: str) -> DataFrame:
     """Add the number of polygon records, whatever their shapes, of the pid in one column; 0 if it has none."""
     counts = aggregate(parcels, [f"pid AS {pid}"], f"count(*) AS {name}")
-    return rows.join(counts, pid, "left").fillna(0, [name])
+    return skew_join(rows, counts, pid, "left").fillna(0, [name])
 
 
 def with_start_date(rows: DataFrame, master: DataFrame, pid: str = "pid", name: str = "start_date") -> DataFrame:
     """Add the day on which the pid in one column was created; null if unknown."""
-    return rows.join(master.selectExpr(f"pid AS {pid}", f"start_date AS {name}"), pid, "left")
+    return skew_join(rows, master.selectExpr(f"pid AS {pid}", f"start_date AS {name}"), pid, "left")
 
 
 def per_account_of(rows: DataFrame, accounts: DataFrame, pid: str, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from zonelevy.config import COMMON, Layer
 from zonelevy.functions.text import among, array_of
-from zonelevy.operators.relational import aggregate
+from zonelevy.operators.relational import aggregate, skew_join
 
 
 def condo_links(relations: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def condo_links(relations: DataFrame) -> DataFrame:
 def passed_to_units(assigned: DataFrame, units: DataFrame, layers: Sequence[Layer]) -> DataFrame:
     """The ``layer``, ``pid``, ``unit_pid`` and ``code`` of every code that a common parcel passes to a unit."""
     inherited = assigned.where(among("layer", [layer.name for layer in layers if layer.condos]))
-    return inherited.join(units, "pid").selectExpr("layer", "pid", "unit_pid", "code")
+    return skew_join(inherited, units, "pid").selectExpr("layer", "pid", "unit_pid", "code")
 
 
 def payers(accounts: DataFrame, relations: DataFrame | None = None, exemptions: DataFrame | None = None) -> DataFrame:
@@ -30,11 +30,11 @@ def payers(accounts: DataFrame, relations: DataFrame | None = None, exemptions:
     links = named.selectExpr("pid", "string(NULL) AS unit_pid", "trim(aan) AS aan")
     if relations is not None:
         units = named.selectExpr("pid AS unit_pid", "trim(aan) AS aan")
-        links = links.unionByName(condo_links(relations).join(units, "unit_pid"))
+        links = links.unionByName(skew_join(condo_links(relations), units, "unit_pid"))
     if exemptions is None:
         return links.selectExpr("*", "false AS exempt")
     listed = exemptions.selectExpr("aan", "true AS listed").distinct()
-    return links.join(listed, "aan", "left").selectExpr("pid", "unit_pid", "aan", "listed IS NOT NULL AS exempt")
+    return skew_join(links, listed, "aan", "left").selectExpr("pid", "unit_pid", "aan", "listed IS NOT NULL AS exempt")
 
 
 def bill(assigned: DataFrame, paying: DataFrame, layers: Sequence[Layer]) -> DataFrame:
@@ -49,13 +49,13 @@ def bill(assigned: DataFrame, paying: DataFrame, layers: Sequence[Layer]) -> Dat
     billed = f"""(unit_pid IS NULL OR {allows("condos")})
                  AND (aan <> '' OR {allows("empty_accounts")})
                  AND NOT (exempt AND {allows("exemptions")})"""
-    return assigned.join(paying, "pid").where(billed).selectExpr("layer", "pid", "unit_pid", "aan", "code")
+    return skew_join(assigned, paying, "pid").where(billed).selectExpr("layer", "pid", "unit_pid", "aan", "code")
 
 
 def with_account_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``n_accounts``, the distinct trimmed, non-blank accounts of each row's own ``pid``."""
     counts = aggregate(accounts.where("trim(aan) <> ''"), ["pid"], "count(DISTINCT trim(aan)) AS n_accounts")
-    return rows.join(counts, "pid", "left").selectExpr(*rows.columns, "coalesce(n_accounts, 0) AS n_accounts")
+    return skew_join(rows, counts, "pid", "left").selectExpr(*rows.columns, "coalesce(n_accounts, 0) AS n_accounts")
 
 
 def prioritize_by_account(final: DataFrame, ranks: Sequence[str]) -> DataFrame:
@@ -65,6 +65,6 @@ def prioritize_by_account(final: DataFrame, ranks: Sequence[str]) -> DataFrame:
     """
     ranked = final.where(among("code", ranks))
     best = aggregate(ranked, ["aan"], f"max(array_position({array_of(ranks)}, code)) AS rank")
-    return final.join(best, "aan", "left").selectExpr(
+    return skew_join(final, best, "aan", "left").selectExpr(
         "pid", "aan", "code AS spatial_code", f"coalesce(try_element_at({array_of(ranks)}, int(rank)), code) AS code"
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from zonelevy.functions.components import link_contractor
-from zonelevy.operators.relational import aggregate
-from zonelevy.session import checkpoint
+from zonelevy.operators.relational import aggregate, skew_join
+from zonelevy.session import materialize
 
 HOPS_PER_CHECKPOINT = 4
 # Longer than any shortest path. Only steps that circle in a cycle keep doubling up to it.
@@ -24,14 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Sorted input gives a retried task the same chunks, and so the same leaders, as the attempt it replaces.
         local = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
         led = local.mapInArrow(link_contractor(len(passes)), f"node {kind}, leader {kind}")
-        passes.append(checkpoint(aggregate(led, ["node"], "sort_array(collect_set(leader)) AS leaders")))
+        passes.append(materialize(aggregate(led, ["node"], "sort_array(collect_set(leader)) AS leaders")))
         links = passes[-1].selectExpr("leaders[0] AS a", "explode(leaders) AS b").where("a <> b").distinct()
 
     components = passes.pop().selectExpr("node", "leaders[0] AS component")
     for earlier in reversed(passes):
         components = (
             earlier.selectExpr("node", "leaders[0] AS leader")
-            .join(components.withColumnRenamed("node", "leader"), "leader", "left")
+            .transform(skew_join, components.withColumnRenamed("node", "leader"), "leader", "left")
             .selectExpr("node", "coalesce(component, leader) AS component")
         )
     return components
@@ -44,23 +44,22 @@ def reachable_goals(links: DataFrame, goals: DataFrame, nearest_only: bool = Fal
     have a single way on, which halves every chain in each pass. A fork only hands back the goals that it has
     found, so the number of links never grows.
     """
-    links = links.where("a <> b").distinct().join(goals.selectExpr("goal AS a"), "a", "anti")
+    links = skew_join(links.where("a <> b").distinct(), goals.selectExpr("goal AS a"), "a", "anti")
     forks = aggregate(links, ["a AS b"], "count(*) AS ways").where("ways > 1").selectExpr("b", "'fork' AS kind")
     kinds = forks.union(goals.selectExpr("goal AS b", "'goal' AS kind").distinct())
-    paths = checkpoint(
-        links.join(kinds, "b", "left").selectExpr("a", "b", "1L AS steps", "coalesce(kind, 'chain') AS kind", "true AS new")
-    )
+    first_steps = skew_join(links, kinds, "b", "left").fillna("chain", ["kind"])
+    paths = materialize(first_steps.selectExpr("a", "b", "1L AS steps", "kind", "true AS new"))
     while not paths.where("new AND kind = 'goal'").isEmpty():
         unfinished = paths.where("kind <> 'goal'").selectExpr("a AS start", "b AS a", "steps AS so_far", "kind AS via")
         longer = (
-            unfinished.join(paths, "a")
+            skew_join(unfinished, paths, "a")
             .where(f"(via = 'chain' OR kind = 'goal') AND start <> b AND so_far + steps < {ENDLESS}")
             .selectExpr("start AS a", "b", "so_far + steps AS steps", "kind", "true AS new")
         )
         known = paths.where("kind <> 'chain'").selectExpr("a", "b", "steps", "kind", "false AS new")
-        target = "if(kind = 'goal', NULL, b)" if nearest_only else "b"
-        shortest = aggregate(known.union(longer), ["a", "kind", f"{target} AS target"], "min(struct(steps, b, new)) AS best")
-        paths = checkpoint(shortest.selectExpr("a", "best.b", "best.steps", "kind", "best.new"))
+        rivals = ["a", "kind", "if(kind = 'goal', NULL, b)" if nearest_only else "b"]
+        shortest = aggregate(known.union(longer), rivals, "min(struct(steps, b, new)) AS best")
+        paths = materialize(shortest.selectExpr("a", "best.b", "best.steps", "kind", "best.new"))
     return paths.where("kind = 'goal'").selectExpr("a AS node", "b AS goal", "int(steps) AS steps")
 
 
@@ -71,15 +70,15 @@ def shortest_distances(links: DataFrame, starts: DataFrame, limit: float) -> Dat
     """
     # A link from each node to itself carries it through several hops in a row.
     staying = links.selectExpr("b AS a", "b", "0D AS length")
-    links = checkpoint(aggregate(links.unionByName(staying), ["a AS node", "b"], "min(length) AS length"))
+    links = materialize(aggregate(links.unionByName(staying), ["a AS node", "b"], "min(length) AS length"))
     near = starts.where(f"distance <= {limit}D")
-    reached = checkpoint(aggregate(near, ["node"], "min(distance) AS distance", "true AS closer"))
+    reached = materialize(aggregate(near, ["node"], "min(distance) AS distance", "true AS closer"))
     while not (frontier := reached.where("closer")).isEmpty():
         for _ in range(HOPS_PER_CHECKPOINT):
-            hops = frontier.join(links, "node").where(f"distance + length <= {limit}D")
+            hops = skew_join(frontier, links, "node").where(f"distance + length <= {limit}D")
             frontier = aggregate(hops, ["b AS node"], "min(distance + length) AS distance")
         candidates = reached.selectExpr("node", "distance", "distance AS before").unionByName(frontier, True)
-        reached = checkpoint(
+        reached = materialize(
             aggregate(candidates, ["node"], "min(distance) AS distance", "NOT min(distance) <=> min(before) AS closer")
         )
     return reached.drop("closer")

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from zonelevy.functions.clipping import STACKED_PIECE, piece_cutter
 from zonelevy.functions.segments import ddl
-from zonelevy.functions.shapes import BOUNDING_BOX, finite, valid_only
+from zonelevy.functions.shapes import finite, valid_only, with_bounding_box
 
 TILE = ("tile_x", "tile_y")
 
-EDGES_PER_TILE = 4
 MOST_TILES_PER_POINT = 8
 FEWEST_TILES_ACROSS = 16
 MOST_TILES_PER_TASK = 100_000
@@ -26,13 +25,14 @@ MOST_TILES_PER_TASK = 100_000
 def _boxes(features: DataFrame) -> DataFrame:
     """The finite bounding boxes of a table of shapes, of ``x1, y1, x2, y2`` segments or of ``x, y`` points."""
     if "geom" in features.columns:
-        boxes = features.selectExpr(*BOUNDING_BOX, "array_size(flatten(flatten(geom))) AS n_points")
+        boxes = with_bounding_box(features.selectExpr("geom", "array_size(flatten(flatten(geom))) AS n_points"))
     elif "x1" in features.columns:
-        lows, highs = ("least(x1, x2) AS xmin", "least(y1, y2) AS ymin"), ("greatest(x1, x2) AS xmax", "greatest(y1, y2) AS ymax")
-        boxes = features.selectExpr(*lows, *highs, "4 AS n_points")
+        corners = [f"least({axis}1, {axis}2) AS {axis}min" for axis in "xy"]
+        corners += [f"greatest({axis}1, {axis}2) AS {axis}max" for axis in "xy"]
+        boxes = features.selectExpr(*corners, "4 AS n_points")
     else:
         boxes = features.selectExpr("x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax", "1 AS n_points")
-    return boxes.where(finite("(xmax - xmin) * (ymax - ymin)"))
+    return boxes.selectExpr("xmin", "ymin", "xmax", "ymax", "n_points").where(finite("(xmax - xmin) * (ymax - ymin)"))
 
 
 def _profiles(tables: list[DataFrame], extent=(-math.inf, -math.inf, math.inf, math.inf)) -> list[Row]:
@@ -73,11 +73,13 @@ class Grid:
     largest: float = math.inf
 
     @classmethod
-    def fit(cls, *tables: DataFrame, min_size: float = 0.0, all_of_first: bool = False) -> "Grid":
+    def fit(
+        cls, *tables: DataFrame, edges_across: float = 12, min_size: float = 0.0, all_of_first: bool = False
+    ) -> "Grid":
         """Choose a grid for joining tables of features, over the ground that they have in common.
 
-        The size follows the lower quartile of edge lengths, so that dense towns set it and not open country.
-        With ``all_of_first`` the grid covers the whole of the first table, wherever the others lie.
+        A tile is about ``edges_across`` edges wide, going by the lower quartile of edge lengths so that dense
+        towns set the size and not open country. With ``all_of_first`` the grid covers the whole first table.
         """
         profiles = _profiles(list(tables))
         if not profiles:
@@ -86,7 +88,7 @@ class Grid:
         west, south = max(wests), max(souths)
         extent = (west, south, max(min(easts), west), max(min(norths), south))
         across = max(extent[2] - west, extent[3] - south)
-        size = min(EDGES_PER_TILE * max(p.short_edge for p in profiles), across / FEWEST_TILES_ACROSS)
+        size = min(edges_across * max(p.short_edge for p in profiles), across / FEWEST_TILES_ACROSS)
         if _smallest_affordable(profiles) > 2 * size:
             # Huge outliers would coarsen the grid for everyone, so count only what will really be cut.
             profiles = _profiles([valid_only(t) if "geom" in t.columns else t for t in tables], extent)

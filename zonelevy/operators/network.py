@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from zonelevy.functions.shapes import finite
 from zonelevy.operators.graph import shortest_distances
 from zonelevy.operators.proximity import near_segments
-from zonelevy.operators.relational import aggregate, union_all
+from zonelevy.operators.relational import aggregate, skew_join, union_all
 
 # Distances this close together tie, and a shorter one is reported as 0.
 DISTANCE_TOLERANCE = 0.001
@@ -49,9 +49,9 @@ def snap_to_streets(hydrants: DataFrame, streets: DataFrame, radius: float) -> D
     lines = aggregate(drawn(streets), _ENDS, "min(street_id) AS street_id")
     pairs = near_segments(hydrants.select("x", "y").distinct(), lines, radius)
     nearest = aggregate(pairs, ["x", "y"], "min(distance) AS shortest")
-    tied = pairs.join(nearest, ["x", "y"]).where(f"distance <= shortest + {DISTANCE_TOLERANCE}")
+    tied = skew_join(pairs, nearest, ["x", "y"]).where(f"distance <= shortest + {DISTANCE_TOLERANCE}")
     chosen = aggregate(tied, ["x", "y"], "min(struct(street_id, distance, along)) AS best")
-    return hydrants.join(chosen, ["x", "y"], "left").selectExpr(
+    return skew_join(hydrants, chosen, ["x", "y"], "left").selectExpr(
         "hydrant_id", "best.street_id", f"{_tidy('best.distance')} AS distance", f"{_tidy('best.along')} AS along"
     )
 
@@ -63,7 +63,7 @@ def reach(snapped: DataFrame, streets: DataFrame, service_distance: float) -> Da
     both_ends = "struct(from_node AS node, along AS distance), struct(to_node AS node, abs(length - along) AS distance)"
     reached = shortest_distances(
         streets.selectExpr(f"inline(array({both_ways}))"),
-        snapped.join(streets, "street_id").selectExpr(f"inline(array({both_ends}))"),
+        skew_join(snapped, streets, "street_id").selectExpr(f"inline(array({both_ends}))"),
         service_distance + DISTANCE_TOLERANCE,
     )
     return reached.selectExpr("node AS node_id", f"{_tidy('distance')} AS distance")
@@ -75,8 +75,8 @@ def served_corridors(snapped: DataFrame, streets: DataFrame, service_distance: f
     spare = reached.selectExpr("node_id", f"{service_distance}D - distance AS spare")
     streets = drawn(streets).where("length > 0")
     ends = "struct(from_node AS node_id, 0D AS along), struct(to_node AS node_id, length AS along)"
-    from_junctions = streets.selectExpr("*", f"inline(array({ends}))").join(spare, "node_id")
-    from_hydrants = streets.join(snapped, "street_id").selectExpr("*", f"{service_distance}D AS spare")
+    from_junctions = skew_join(streets.selectExpr("*", f"inline(array({ends}))"), spare, "node_id")
+    from_hydrants = skew_join(streets, snapped, "street_id").selectExpr("*", f"{service_distance}D AS spare")
     stretches = union_all([from_junctions, from_hydrants]).selectExpr(
         "x1",
         "y1",

@@ -10,8 +10,8 @@ from zonelevy.functions.shapes import with_measures
 from zonelevy.functions.text import array_of, blank
 from zonelevy.operators import regions
 from zonelevy.operators.grid import Grid
-from zonelevy.operators.relational import aggregate, union_all
-from zonelevy.session import checkpoint
+from zonelevy.operators.relational import aggregate, skew_join, union_all
+from zonelevy.session import materialize
 
 FRAGMENT = ("layer", "object_id", "zone_id", "pid", "code")
 
@@ -29,7 +29,7 @@ class TiledZones:
 
     def __init__(self, zones: DataFrame, layers: Sequence[str], grid: Grid):
         self.layers, self.grid = layers, grid
-        self.pieces = checkpoint(grid.cut(zones.selectExpr("layer", "zone_id", "code", "geom")))
+        self.pieces = materialize(grid.cut(zones.selectExpr("layer", "zone_id", "code", "geom")))
 
     @cached_property
     def cover(self) -> DataFrame:
@@ -38,7 +38,7 @@ class TiledZones:
 
     def keep_cover(self) -> "TiledZones":
         """Compute the cover once, for zones that will be used several times."""
-        self.cover = checkpoint(self.cover)
+        self.cover = materialize(self.cover)
         return self
 
     def fragments(self, parcels: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -46,13 +46,10 @@ class TiledZones:
 
         Slivers are dropped. ``records`` is ``measure_records(parcels)``, for callers that already have it.
         """
-        records = measure_records(parcels) if records is None else records
-        whole = records.where("problem IS NULL").selectExpr(
-            f"explode({array_of(self.layers)}) AS layer", "object_id", "pid", "area"
-        )
-        terms = regions.area_terms(self._cut(parcels), union_all([self.pieces, self.cover]), FRAGMENT)
-        signed = terms.selectExpr(*FRAGMENT, "if(zone_id IS NULL, -area, area) AS area")
-        return aggregate(union_all([signed, whole]), FRAGMENT, "sum(area) AS area").where(f"area >= {SLIVER}")
+        lots = self._cut(parcels)
+        inside = regions.shared_area(lots, self.pieces, FRAGMENT)
+        outside = self._uncovered(lots, measure_records(parcels) if records is None else records)
+        return union_all([inside, outside]).where(f"area >= {SLIVER}")
 
     def fragments_with_shapes(self, parcels: DataFrame, records: DataFrame) -> DataFrame:
         """The fragments, each with its ``geom``. The grid must cover all of the parcels.
@@ -60,18 +57,30 @@ class TiledZones:
         Most fragments are whole records and keep the stored shape; only those that a boundary cuts are redrawn.
         """
         record_areas = records.selectExpr("object_id", "area AS record_area")
-        sized = checkpoint(self.keep_cover().fragments(parcels, records).join(record_areas, "object_id"))
+        sized = materialize(skew_join(self.keep_cover().fragments(parcels, records), record_areas, "object_id"))
         is_whole = f"area > record_area - {AREA_NOISE}"
         whole = sized.where(is_whole).join(parcels.select("object_id", "geom"), "object_id")
 
         cut = sized.where(f"NOT {is_whole}").selectExpr(*FRAGMENT, "area AS fragment_area")
-        pieces = checkpoint(cut.join(self._cut(parcels).drop("pid"), "object_id"))
+        pieces = materialize(skew_join(cut, self._cut(parcels).drop("pid").hint("merge"), "object_id"))
         keep = [f"a.{name}" for name in cut.columns]
         inside = regions.intersect(pieces, self.pieces, keep, "a.zone_id = b.zone_id", self.grid)
         outside = regions.subtract(pieces.where("zone_id IS NULL"), self.cover, keep, "a.layer = b.layer", self.grid)
         redrawn = regions.outline(inside.union(outside), cut.columns, self.grid)
         return whole.selectExpr(*FRAGMENT, "area", "geom").union(redrawn)
 
+    def _uncovered(self, lots: DataFrame, records: DataFrame) -> DataFrame:
+        """Each record's area less what each layer covers. Layers cross the shuffle as columns of one row."""
+        numbered = self.cover.selectExpr("*", f"array_position({array_of(self.layers)}, layer) - 1 AS layer_no")
+        covered = regions.area_terms(lots, numbered, ["object_id", "pid", "layer_no"])
+        whole = records.where("problem IS NULL").selectExpr("object_id", "pid", "area AS whole")
+        left_over = ", ".join(f"sum(whole) - sum(if(layer_no = {n}, area, 0))" for n in range(len(self.layers)))
+        return (
+            aggregate(union_all([covered, whole]), ["object_id", "pid"], f"array({left_over}) AS areas")
+            .selectExpr("object_id", "pid", "posexplode(areas) AS (layer_no, area)")
+            .selectExpr(f"{array_of(self.layers)}[layer_no] AS layer", "object_id", "pid", "area")
+        )
+
     def _cut(self, parcels: DataFrame) -> DataFrame:
         return self.grid.cut(parcels.selectExpr("object_id", "pid", "geom"))
 
@@ -86,8 +95,9 @@ def overlay_summary(
 def zone_overlaps(parcels: DataFrame, zones: DataFrame) -> DataFrame:
     """Only the fragments that lie in a zone, which is cheaper where uncovered ground does not matter."""
     grid = Grid.fit(parcels, zones)
-    pieces = grid.cut(parcels.select("object_id", "pid", "geom")), grid.cut(zones.select("layer", "zone_id", "code", "geom"))
-    return regions.shared_area(*pieces, FRAGMENT).where(f"area >= {SLIVER}")
+    lots = grid.cut(parcels.select("object_id", "pid", "geom"))
+    pieces = grid.cut(zones.select("layer", "zone_id", "code", "geom"))
+    return regions.shared_area(lots, pieces, FRAGMENT).where(f"area >= {SLIVER}")
 
 
 def summarize(fragments: DataFrame, keys: Sequence[str] = ("layer", "pid")) -> DataFrame:

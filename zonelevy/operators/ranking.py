@@ -12,15 +12,18 @@ from zonelevy.functions.text import among, literal
 from zonelevy.operators.relational import aggregate, union_all
 
 
-def dominant_code(overlay: DataFrame, keys: Sequence[str] = ("layer", "pid")) -> DataFrame:
-    """The ``code`` that covers most of each parcel, with its ``area``.
+def dominant_code(overlay: DataFrame, parcel: str = "pid") -> DataFrame:
+    """The ``code`` that covers most of each parcel in each ``layer``, with its ``area``.
 
     Uncovered ground competes as the null code, and a parcel that it wins gets no row. Areas within a sliver of
     the largest tie, and then the lowest code wins, null last.
     """
-    ranked = overlay.selectExpr("*", f"max(area) OVER (PARTITION BY {', '.join(keys)}) AS largest")
+    # Layers are peers within a parcel's window, which is cheaper than a tiny window for each.
+    same_layer = f"PARTITION BY {parcel} ORDER BY layer RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+    ranked = overlay.selectExpr("*", f"max(area) OVER ({same_layer}) AS largest")
     contenders = ranked.where(f"code IS NOT NULL AND area >= largest - {SLIVER}")
-    return aggregate(contenders, keys, "min(code) AS code", "min_by(area, code) AS area")
+    winners = aggregate(contenders, [parcel, "layer"], "min(code) AS code", "min_by(area, code) AS area")
+    return winners.selectExpr("layer", parcel, "code", "area")
 
 
 def rank_codes(overlay: DataFrame) -> DataFrame:
@@ -39,8 +42,9 @@ def rank_codes(overlay: DataFrame) -> DataFrame:
     chains = aggregate(placed, ["layer", "pid", "first_rank"], f"sort_array(collect_list({entry})) AS chain")
     waiting = "array_except(chain, ranked)"
     next_winner = f"slice(filter({waiting}, c -> c.area >= array_max({waiting}.area) - {SLIVER}), 1, 1)"
-    settled = f"if(size(chain) = 1, chain, aggregate(chain, slice(chain, 1, 0), (ranked, _) -> ranked || {next_winner}))"
-    return chains.selectExpr("layer", "pid", "first_rank", f"posexplode({settled}) AS (place, entry)").selectExpr(
+    settled = f"aggregate(chain, slice(chain, 1, 0), (ranked, _) -> ranked || {next_winner})"
+    in_order = f"posexplode(if(size(chain) = 1, chain, {settled})) AS (place, entry)"
+    return chains.selectExpr("layer", "pid", "first_rank", in_order).selectExpr(
         "layer", "pid", "entry.code", "entry.area", "first_rank + place AS area_rank", "entry.share"
     )
 

@@ -24,9 +24,9 @@ def join_on_tile(left: DataFrame, right: DataFrame, condition: str = "true", how
     """Pair rows of the same tile.
 
     The join always shuffles: Spark guesses the size of pieces from that of the uncut shapes, and a broadcast
-    must not rest on that guess. Adaptive execution splits crowded tiles.
+    must not rest on that guess. Crowded tiles are split over tasks, for which the hash serves as in ``skew_join``.
     """
-    same_tile = " AND ".join(f"a.{name} = b.{name}" for name in TILE)
+    same_tile = "a.tile_x = b.tile_x AND a.tile_y = b.tile_y AND hash(a.tile_y) = hash(b.tile_y)"
     return left.alias("a").join(right.hint("merge").alias("b"), F.expr(f"{same_tile} AND ({condition})"), how)
 
 

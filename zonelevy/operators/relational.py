@@ -27,12 +27,26 @@ def text_column(spark: SparkSession, name: str, values: Iterable[str]) -> DataFr
     return spark.sql(f"SELECT explode(CAST({array_of(values)} AS array<string>)) AS {name}")
 
 
+def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys adaptive execution can split over many tasks.
+
+    Spark splits a join only if both sides come straight from a shuffle, and a side that was just grouped or
+    joined on the same key does not. A redundant hash in the key makes both sides shuffle, unless one is small
+    enough to be broadcast. Only the left side may be hot in a join that is not inner.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    # The seed makes consecutive joins on one key differ.
+    hashed = f"hash({', '.join(keys)}, '{how} {len(left.columns)}') AS join_hash"
+    joined = left.selectExpr("*", hashed).join(right.selectExpr("*", hashed), [*keys, "join_hash"], how)
+    return joined.drop("join_hash")
+
+
 def fan_out(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join whose right side may be hot too.
 
     Spark splits only the left side of a skewed outer join, but both sides of an inner one.
     """
-    return union_all([left.join(right, key), left.join(right.select(key).distinct(), key, "anti")])
+    return union_all([skew_join(left, right, key), skew_join(left, right.select(key).distinct(), key, "anti")])
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from zonelevy.config import Season
 from zonelevy.functions.text import blank, literal, too_long
+from zonelevy.operators.relational import skew_join
 
 LEVY = ("pid", "aan", "code")
 
@@ -17,13 +18,13 @@ def stamp(rows: DataFrame, season: Season, *further: str) -> DataFrame:
 def mark_removed(rows: DataFrame, removals: DataFrame) -> DataFrame:
     """Add ``removed``: whether a removal names the row's parcel and code, whatever the account."""
     listed = removals.selectExpr("pid", "code", "true AS listed").distinct()
-    return rows.join(listed, ["pid", "code"], "left").selectExpr(*rows.columns, "listed IS NOT NULL AS removed")
+    return skew_join(rows, listed, ["pid", "code"], "left").selectExpr(*rows.columns, "listed IS NOT NULL AS removed")
 
 
 def judge_additions(additions: DataFrame, roll: DataFrame) -> DataFrame:
     """Each distinct addition with its ``outcome``: REJECTED (with a ``reason``), PRESENT already, or ADDED."""
     entries = additions.selectExpr("pid", "trim(aan) AS aan", "code").distinct()
-    present = roll.join(entries, list(LEVY), "semi").selectExpr(*LEVY, "true AS present").distinct()
+    present = skew_join(roll, entries, LEVY, "semi").selectExpr(*LEVY, "true AS present").distinct()
     reason = f"if({' OR '.join(map(blank, LEVY))}, 'BLANK_VALUE', {too_long()}) AS reason"
     outcome = "CASE WHEN reason IS NOT NULL THEN 'REJECTED' WHEN present THEN 'PRESENT' ELSE 'ADDED' END AS outcome"
     return entries.selectExpr("*", reason).join(present, list(LEVY), "left").selectExpr(*LEVY, outcome, "reason")
@@ -32,4 +33,4 @@ def judge_additions(additions: DataFrame, roll: DataFrame) -> DataFrame:
 def supersede(roll: DataFrame, loser: str, winner: str) -> DataFrame:
     """Drop the ``loser`` code from every account that holds the ``winner`` code on any parcel."""
     beaten = roll.where(f"code = {literal(winner)}").selectExpr("aan", f"{literal(loser)} AS code").distinct()
-    return roll.join(beaten, ["aan", "code"], "anti").select(roll.columns)
+    return skew_join(roll, beaten, ["aan", "code"], "anti").select(roll.columns)

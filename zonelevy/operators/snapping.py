@@ -6,7 +6,7 @@ from zonelevy.functions.shapes import valid_only
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.proximity import near_segments
 from zonelevy.operators.relational import aggregate
-from zonelevy.session import checkpoint
+from zonelevy.session import materialize
 
 _PLACE = ("zone_id", "polygon_no", "ring_no", "edge_no")
 
@@ -56,8 +56,8 @@ def snap_to_fabric(zones: DataFrame, parcels: DataFrame, tolerance: float) -> Da
     this would make invalid stays as it is.
     """
     grid = Grid.fit(zones, parcels, min_size=tolerance)
-    zones = checkpoint(valid_only(zones))
-    lot_lines = checkpoint(_edges(valid_only(parcels.select("geom"))).selectExpr("x1", "y1", "x2", "y2"))
+    zones = materialize(valid_only(zones))
+    lot_lines = materialize(_edges(valid_only(parcels.select("geom"))).selectExpr("x1", "y1", "x2", "y2"))
     edges = _edges(zones, "zone_id")
 
     moved = _moved_corners(edges.selectExpr(*_PLACE, "x1 AS x", "y1 AS y"), lot_lines, tolerance, grid)

@@ -10,9 +10,10 @@ from zonelevy.functions.text import too_long
 from zonelevy.operators.billing import bill, condo_links, payers
 from zonelevy.operators.overlay import measure_records, overlay_summary
 from zonelevy.operators.ranking import assign_codes
+from zonelevy.operators.relational import skew_join
 from zonelevy.operators.roll import mark_removed, stamp
 from zonelevy.operators.zones import empty_layers, select_zones
-from zonelevy.session import checkpoint
+from zonelevy.session import materialize
 from zonelevy.sources.inputs import Inputs
 from zonelevy.sources.snapshot import recorded_snapshot
 from zonelevy.sources.store import Store
@@ -102,7 +103,7 @@ class Assessment:
         """Compute stages once, in the order given."""
         for stage in stages:
             if stage not in self._computed:
-                self._set(stage, checkpoint(getattr(self, stage)))
+                self._set(stage, materialize(getattr(self, stage)))
         return self
 
     def save(self, stage: str) -> DataFrame:
@@ -130,9 +131,9 @@ class Assessment:
             return self
         pids = pids.select("pid").distinct()
         if condos:
-            commons = condo_links(self.tables.relations).join(pids.toDF("unit_pid"), "unit_pid")
+            commons = skew_join(condo_links(self.tables.relations), pids.toDF("unit_pid"), "unit_pid")
             pids = pids.union(commons.select("pid")).distinct()
-        parcels = checkpoint(self.tables.parcels.join(pids, "pid", "semi"))
+        parcels = materialize(skew_join(self.tables.parcels, pids, "pid", "semi"))
         return Assessment(self.tables.replace(parcels=parcels), self.season, self.store)
 
     def _set(self, stage: str, rows: DataFrame) -> DataFrame:

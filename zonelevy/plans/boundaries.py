@@ -10,9 +10,9 @@ from zonelevy.functions.text import array_of, literal
 from zonelevy.operators import network, regions
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.predicates import locate_in_layer
-from zonelevy.operators.relational import aggregate, text_column, union_all
+from zonelevy.operators.relational import aggregate, skew_join, text_column, union_all
 from zonelevy.operators.zones import select_zones
-from zonelevy.session import checkpoint
+from zonelevy.session import materialize
 from zonelevy.sources.inputs import Inputs
 from zonelevy.sources.store import Store
 
@@ -61,11 +61,11 @@ def derive_commercial_zones(
     sources = in_force.selectExpr(f"CASE {ranks} END AS rank", "geom").where("rank IS NOT NULL")
 
     grid = Grid.fit(sources)
-    claimed = checkpoint(regions.dissolve(checkpoint(grid.cut(sources)), ["rank"], grid))
+    claimed = materialize(regions.dissolve(materialize(grid.cut(sources)), ["rank"], grid))
     weaker = f"explode(filter(sequence(0, {len(codes) - 1}), r -> r > rank)) AS blocked"
     taken = regions.dissolve(claimed.selectExpr("*", weaker), ["blocked"], grid)
     code = f"{array_of(codes)}[a.rank] AS code"
-    ground = checkpoint(regions.subtract(claimed, taken, [code], "a.rank = b.blocked", grid))
+    ground = materialize(regions.subtract(claimed, taken, [code], "a.rank = b.blocked", grid))
 
     Store(spark, output).write("commercial_zones", _as_zones(ground, "commercial", grid, season))
     areas = union_all([ground.select("code", "area"), text_column(spark, "code", codes)])
@@ -79,7 +79,7 @@ def hydrant_data_audit(spark: SparkSession, inputs: str, season: Season = CURREN
     change = f"""CASE WHEN {before} AND {now} THEN 'UNCHANGED' WHEN {now} THEN 'ADDED'
                       WHEN {before} THEN 'RETIRED' ELSE 'OUT_OF_SERVICE' END"""
     stacked = aggregate(hydrants.where(finite("x", "y")), ["x", "y"], "count(*) - 1 AS others").where("others > 0")
-    return hydrants.join(stacked, ["x", "y"], "left").selectExpr(
+    return skew_join(hydrants, stacked, ["x", "y"], "left").selectExpr(
         "hydrant_id",
         f"{change} AS change",
         "(fire_flag IN ('Y', 'N')) IS TRUE AS flag_ok",
@@ -141,13 +141,13 @@ def derive_fire_boundary(
     not changed: the new polygons are a proposal until someone approves them.
     """
     tables = Inputs.of(spark, inputs)
-    snapped = checkpoint(hydrant_street_snap(spark, tables, season))
-    corridors = checkpoint(network.served_corridors(snapped, tables.streets, service_distance, frontage))
+    snapped = materialize(hydrant_street_snap(spark, tables, season))
+    corridors = materialize(network.served_corridors(snapped, tables.streets, service_distance, frontage))
 
-    grid = Grid.fit(tables.parcels, corridors, all_of_first=True)
-    lots = checkpoint(grid.cut(tables.parcels.select("object_id", "geom")))
+    grid = Grid.fit(tables.parcels, corridors, edges_across=3, all_of_first=True)
+    lots = materialize(grid.cut(tables.parcels.select("object_id", "geom")))
     protected = regions.shared_area(lots, grid.cut(corridors), ["object_id"]).where(f"area >= {SLIVER}")
-    pieces = checkpoint(lots.join(protected, "object_id", "semi").selectExpr("*", f"'{FULL_FIRE_RATE}' AS code"))
+    pieces = materialize(skew_join(lots, protected, "object_id", "semi").selectExpr("*", f"'{FULL_FIRE_RATE}' AS code"))
 
     zones = _as_zones(regions.dissolve(pieces, ["code"], grid), "fire", grid, season)
     stored = with_measures(Store(spark, output).write("fire_zones", zones))

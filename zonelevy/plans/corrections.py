@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelevy.config import CURRENT, FULL_FIRE_RATE, REDUCED_FIRE_RATE, Season
 from zonelevy.operators import edits
 from zonelevy.operators.billing import condo_links
-from zonelevy.operators.relational import aggregate, both_sides, fan_out, union_all
+from zonelevy.operators.relational import aggregate, both_sides, fan_out, skew_join, union_all
 from zonelevy.operators.roll import LEVY, judge_additions, mark_removed, stamp, supersede
 from zonelevy.plans.assessment import ROLL, Assessment
 from zonelevy.plans.feeds import live_parcels
 from zonelevy.plans.season import quarantine
-from zonelevy.session import checkpoint
+from zonelevy.session import materialize
 
 
 def apply_removals(spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT) -> DataFrame:
@@ -21,7 +21,7 @@ def apply_removals(spark: SparkSession, inputs: str, output: str | None = None,
     run = Assessment.as_run(spark, inputs, output, season)
     roll = run.roll if run.store.has(ROLL) else run.store.write(ROLL, stamp(run.final, season))
     marked = mark_removed(roll, run.tables.manual_list("removal"))
-    deleted = checkpoint(marked.where("removed").select(*LEVY))
+    deleted = materialize(marked.where("removed").select(*LEVY))
     if not deleted.isEmpty():
         run.store.write(ROLL, marked.where("NOT removed").drop("removed"))
     return deleted
@@ -29,7 +29,7 @@ def apply_removals(spark: SparkSession, inputs: str, output: str | None = None,
 
 def _merge_additions(run: Assessment) -> DataFrame:
     roll = run.stored_roll()
-    judged = checkpoint(judge_additions(run.tables.manual_list("addition"), roll))
+    judged = materialize(judge_additions(run.tables.manual_list("addition"), roll))
     quarantine(run.store).write("additions", judged.where("outcome = 'REJECTED'").drop("outcome"))
     added = stamp(judged.where("outcome = 'ADDED'"), run.season)
     if not added.isEmpty():
@@ -69,7 +69,7 @@ def catch_up_sweep(spark: SparkSession, inputs: str, output: str | None = None,
     """
     run = Assessment.as_run(spark, inputs, output, season)
     confirmed = run.tables.accounts.where("tax_confirm = 'T'").select("pid").distinct()
-    missed = checkpoint(confirmed.join(run.roll.select("pid").distinct(), "pid", "anti"))
+    missed = materialize(confirmed.join(run.roll.select("pid").distinct(), "pid", "anti"))
     live = Assessment(run.tables.replace(parcels=live_parcels(run.tables)), season, run.store).around(missed)
     swept = fan_out(missed, live.keep("roll").roll.select(*LEVY).distinct(), "pid")
     actions = swept.selectExpr(*LEVY, "if(code IS NULL, 'REVIEW', 'ASSIGN') AS action")
@@ -88,16 +88,17 @@ def incremental_roll_refresh(
     tables, stored = run.tables, run.stored_roll()
     edited_records = tables.parcels.join(tables.parcel_edits.select("object_id").distinct(), "object_id", "semi")
     redrawn = edited_records.select("pid").union(tables.parcel_edits.select("pid")).distinct()
-    units = condo_links(tables.relations).join(redrawn, "pid", "semi").selectExpr("unit_pid AS pid")
-    affected = checkpoint(union_all([redrawn, units, tables.account_edits.select("pid")]).distinct())
+    units = skew_join(condo_links(tables.relations), redrawn, "pid", "semi").selectExpr("unit_pid AS pid")
+    affected = materialize(union_all([redrawn, units, tables.account_edits.select("pid")]).distinct())
 
-    links = edits.merge_accounts(tables.accounts.join(affected, "pid", "semi"), tables.account_edits)
-    live = Assessment(tables.replace(parcels=live_parcels(tables), accounts=checkpoint(links)), season, run.store)
+    links = edits.merge_accounts(skew_join(tables.accounts, affected, "pid", "semi"), tables.account_edits)
+    live = Assessment(tables.replace(parcels=live_parcels(tables), accounts=materialize(links)), season, run.store)
     fresh = live.around(affected).keep("roll").roll
-    versions = both_sides(stored.join(affected, "pid", "semi"), fresh)
+    versions = both_sides(skew_join(stored, affected, "pid", "semi"), fresh)
     counts = aggregate(versions, LEVY, "count_if(side = 'old') AS old_rows", "count_if(side = 'new') AS new_rows")
-    changes = checkpoint(counts.where("old_rows <> new_rows"))
+    changes = materialize(counts.where("old_rows <> new_rows"))
     if not changes.isEmpty():
         changed = changes.select("pid").distinct()
-        run.store.write(ROLL, union_all([stored.join(changed, "pid", "anti"), fresh.join(changed, "pid", "semi")]))
+        kept, replaced = skew_join(stored, changed, "pid", "anti"), skew_join(fresh, changed, "pid", "semi")
+        run.store.write(ROLL, union_all([kept, replaced]))
     return changes

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import CURRENT, Season
 from zonelevy.operators.overlay import measure_records
-from zonelevy.operators.relational import aggregate
+from zonelevy.operators.relational import aggregate, skew_join
 from zonelevy.operators.timing import IS_LINK, first_events, timing_gaps
 from zonelevy.plans.assessment import Assessment
-from zonelevy.session import checkpoint
+from zonelevy.session import materialize
 from zonelevy.sources.inputs import Inputs
 from zonelevy.sources.store import Store
 
@@ -54,14 +54,14 @@ def _examples(tables: Inputs, season: Season) -> DataFrame:
     first_link = "min_by(struct(aan, tax_confirm), struct(edited_at, edit_id)) AS link"
     links = aggregate(tables.account_edits.where(IS_LINK), ["pid"], first_link).selectExpr("pid", "link.*")
     largest = aggregate(measure_records(tables.parcels), ["pid"], "max(area) AS area")
-    owned = tables.accounts.select("aan", "pid").distinct().join(largest, "pid", "left")
+    owned = skew_join(tables.accounts.select("aan", "pid").distinct(), largest, "pid", "left")
     holdings = aggregate(owned, ["aan"], "max(area) AS largest_area", "count(*) AS n_owned")
 
     # Links from November on cannot have waited 60 days by the end of the year, so their outcome is open.
     split = f"""CASE WHEN linked_at < TIMESTAMP_NTZ '{season.tax_year}-10-01' THEN 'train'
                      WHEN linked_at < TIMESTAMP_NTZ '{season.tax_year}-11-01' THEN 'test' ELSE 'open' END"""
     delayed = f"if({split} = 'open', NULL, status IN ('WAITING', 'CLOSED_LATE')) AS delayed"
-    described = _gaps(tables).join(links, "pid").join(holdings, "aan", "left")
+    described = skew_join(_gaps(tables).join(links, "pid"), holdings, "aan", "left")
     features = (f"{expression} AS {name}" for name, expression in FEATURES.items())
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     assembled = assembler.transform(described.selectExpr("pid", f"{split} AS split", delayed, *features))
@@ -103,7 +103,7 @@ def predict_polygon_delay(
     the ROC curve is logged and recorded as ``delay_model_quality``.
     """
     run = Assessment.fresh(spark, inputs, output, season)
-    examples = checkpoint(_examples(run.tables, season))
+    examples = materialize(_examples(run.tables, season))
     _train(examples.where("split = 'train'"), run.store)
     scored = _score(examples, run.store)
     _report_quality(scored.where("split = 'test'"), run.store)

@@ -14,8 +14,8 @@ from zonelevy.functions.text import blank
 from zonelevy.operators.audit import HAS_PARENT, audited, per_account_of, pids_to_check, resolve, with_record_count
 from zonelevy.operators.billing import condo_links
 from zonelevy.operators.overlay import measure_records
-from zonelevy.operators.relational import aggregate, fan_out, long_list, repeat_rows
-from zonelevy.session import checkpoint
+from zonelevy.operators.relational import aggregate, fan_out, long_list, repeat_rows, skew_join, union_all
+from zonelevy.session import materialize
 from zonelevy.sources.inputs import Inputs
 
 _IS_VALID = "if(problem = 'NULL_SHAPE', NULL, problem IS NULL)"
@@ -32,9 +32,9 @@ def _resolved(tables: Inputs, aans: Sequence[str] | None) -> DataFrame:
 
 def _per_lookup_record(tables: Inputs, aans: Sequence[str] | None) -> DataFrame:
     """The resolved links, once per record of their lookup pid, with that record's ``problem`` and ``area``."""
-    resolved = checkpoint(repeat_rows(_resolved(tables, aans), "copies"))
+    resolved = materialize(repeat_rows(_resolved(tables, aans), "copies"))
     records = measure_records(tables.parcels).selectExpr("pid AS lookup_pid", "problem", "area")
-    return resolved.join(records, "lookup_pid").unionByName(resolved.where("n_lookup = 0"), allowMissingColumns=True)
+    return union_all([skew_join(resolved, records, "lookup_pid"), resolved.where("n_lookup = 0")])
 
 
 def _checked_pids(tables: Inputs, aans: Sequence[str] | None) -> DataFrame:
@@ -44,7 +44,7 @@ def _checked_pids(tables: Inputs, aans: Sequence[str] | None) -> DataFrame:
 
 
 def _duplicated_records(tables: Inputs, aans: Sequence[str] | None) -> DataFrame:
-    return with_measures(tables.parcels.join(_checked_pids(tables, aans).where("n > 1"), "pid", "semi"))
+    return with_measures(skew_join(tables.parcels, _checked_pids(tables, aans).where("n > 1"), "pid", "semi"))
 
 
 def account_parcels(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
@@ -98,7 +98,7 @@ def missing_from_fabric(spark: SparkSession, inputs: str, aans: Sequence[str] |
 
 def account_fabric_summary(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """Count and list each account's own and resolved parcels, and say whether any of them is in the fabric."""
-    resolved = checkpoint(_resolved(Inputs.of(spark, inputs), aans))
+    resolved = materialize(_resolved(Inputs.of(spark, inputs), aans))
     counts = "count(DISTINCT pid) AS n_pids", "count(DISTINCT lookup_pid) AS n_lookup_pids"
     n_rows = "sum(copies * greatest(n_lookup, 1))"
     return (
@@ -139,8 +139,8 @@ def duplicate_parcels(spark: SparkSession, inputs: str, aans: Sequence[str] | No
         "max(object_id) AS last_object_id",
         f"if(max(area) - min(area) < {AREA_TOLERANCE}D, 'SAME_SIZE', 'DIFFERENT_SIZE') AS duplicate_type",
     )
-    summary = checkpoint(summary)
-    naming = pids_to_check(audited(tables.accounts, aans), tables.relations, "aan").join(summary, "pid", "semi")
+    summary = materialize(summary)
+    naming = skew_join(pids_to_check(audited(tables.accounts, aans), tables.relations, "aan"), summary, "pid", "semi")
     return summary.join(long_list(naming, "pid", "aan", "aans"), "pid")
 
 

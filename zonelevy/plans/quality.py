@@ -14,9 +14,9 @@ from zonelevy.operators.grid import Grid
 from zonelevy.operators.overlay import TiledZones, summarize, zone_overlaps
 from zonelevy.operators.predicates import locate_in_layer
 from zonelevy.operators.ranking import dominant_code, rank_codes
-from zonelevy.operators.relational import aggregate, text_column, union_all
+from zonelevy.operators.relational import aggregate, skew_join, text_column, union_all
 from zonelevy.plans.assessment import Assessment
-from zonelevy.session import checkpoint, concurrently
+from zonelevy.session import concurrently, materialize
 from zonelevy.sources.inputs import Inputs
 
 
@@ -26,7 +26,7 @@ def preflight_checks(
     """Run the checklist on all inputs and store every violation, as the check's name and what it concerns."""
     run = Assessment.fresh(spark, inputs, output, season)
     tables = run.tables.check("parcels", "zones", "accounts", "relations")
-    records, zones = run.keep("records").records, checkpoint(with_measures(run.zones).drop("geom", "descrip"))
+    records, zones = run.keep("records").records, materialize(with_measures(run.zones).drop("geom", "descrip"))
     units = condo_links(tables.relations).selectExpr("unit_pid AS pid")
     layers = text_column(spark, "layer", season.layer_names)
 
@@ -53,7 +53,7 @@ def preflight_checks(
 def overlapping_zones(spark: SparkSession, inputs: str, season: Season = CURRENT) -> DataFrame:
     """Find the pairs of zones of one layer that share ground."""
     zones = Assessment(Inputs.of(spark, inputs), season).zones.selectExpr("layer", "zone_id", "code", "geom")
-    pieces = checkpoint(Grid.fit(zones).cut(zones))
+    pieces = materialize(Grid.fit(zones).cut(zones))
     pair = ["a.zone_id AS zone_a", "b.zone_id AS zone_b", "a.layer", "a.code AS code_a", "b.code AS code_b"]
     shared = regions.shared_area(pieces, pieces, pair, "a.layer = b.layer AND a.zone_id < b.zone_id")
     same_code = f"code_a <=> code_b OR {blank('code_a')} AND {blank('code_b')} AS same_code"
@@ -64,7 +64,7 @@ def overlapping_parcels(spark: SparkSession, inputs: str, tolerance: float = ARE
     """Find the pairs of records that share ground, telling copies (SAME_GROUND) from an OVERLAP."""
     parcels = Inputs.of(spark, inputs).parcels
     measured = with_measures(parcels).selectExpr("object_id", "pid", "area AS whole", "geom")
-    pieces = checkpoint(Grid.fit(parcels).cut(measured))
+    pieces = materialize(Grid.fit(parcels, edges_across=5).cut(measured))
     pair = ["a.object_id AS object_a", "b.object_id AS object_b", "a.pid AS pid_a", "b.pid AS pid_b"]
     shared = regions.shared_area(pieces, pieces, [*pair, "a.whole + b.whole AS together"], "a.object_id < b.object_id")
     kind = f"if(together - 2 * area < {tolerance}D, 'SAME_GROUND', 'OVERLAP') AS kind"
@@ -80,7 +80,7 @@ def codes_lost_to_overlap(
     zones = TiledZones(run.zones, run.season.layer_names, grid)
     winners = dominant_code(summarize(zones.fragments(parcels))).selectExpr("layer", "pid", "code AS kept_code")
 
-    ground = checkpoint(regions.dissolve(zones.pieces.where(f"NOT {blank('code')}"), ["layer", "code"], grid))
+    ground = materialize(regions.dissolve(zones.pieces.where(f"NOT {blank('code')}"), ["layer", "code"], grid))
     two_codes = ["a.layer", "a.code AS one", "b.code AS other"]
     contested = regions.intersect(ground, ground, two_codes, "a.layer = b.layer AND a.code < b.code", grid)
     shared = regions.shared_area(grid.cut(parcels.select("pid", "geom")), contested, ["layer", "pid", "one", "other"])
@@ -152,7 +152,7 @@ def parcels_edited_after(spark: SparkSession, inputs: str, season: Season = CURR
 def _billed_points(run: Assessment, *columns: str) -> DataFrame:
     """Each assessment point once per distinct value of the columns among its account's final rows."""
     points = run.tables.account_points.selectExpr("point_id", "trim(aan) AS aan", "x", "y")
-    return points.join(run.final.where("aan <> ''").select("aan", *columns).distinct(), "aan")
+    return skew_join(points, run.final.where("aan <> ''").select("aan", *columns).distinct(), "aan")
 
 
 def export_qc_tables(
@@ -176,14 +176,14 @@ def points_outside_zone(
     """Export the points of billed accounts that lie outside the levy's boundary, explained where possible."""
     run = Assessment.as_run(spark, inputs, output, season).keep("overlay")
     grid = Grid.fit(run.tables.account_points, run.zones)
-    located = checkpoint(locate_in_layer(_billed_points(run, "layer"), run.zones, grid).drop("x", "y", "code"))
+    located = materialize(locate_in_layer(_billed_points(run, "layer"), run.zones, grid).drop("x", "y", "code"))
 
     by_point = located.where("zone_id IS NOT NULL").selectExpr("layer", "aan", "true AS has_point")
-    owners = run.overlay.where("code IS NOT NULL").join(run.tables.accounts, "pid")
+    owners = skew_join(run.overlay.where("code IS NOT NULL"), run.tables.accounts, "pid")
     by_parcel = owners.selectExpr("layer", "trim(aan) AS aan", "false AS has_point")
     inside = aggregate(by_point.union(by_parcel), ["layer", "aan"], "bool_or(has_point) AS has_point")
 
     verdict = """CASE WHEN has_point THEN 'OTHER_POINT_INSIDE' WHEN NOT has_point THEN 'OWNS_PARCEL_INSIDE'
                       ELSE 'UNEXPLAINED' END AS verdict"""
-    outside = located.where("zone_id IS NULL").join(inside, ["layer", "aan"], "left")
+    outside = skew_join(located.where("zone_id IS NULL"), inside, ["layer", "aan"], "left")
     return run.store.folder("review").write("points_outside", outside.selectExpr("layer", "point_id", "aan", verdict))

@@ -1,4 +1,4 @@
-"""Spark settings, lineage cuts and scratch space that are safe on a cluster."""
+"""Intermediate results and scratch space that are safe on a cluster."""
 
 import tempfile
 import uuid
@@ -8,44 +8,31 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Joins on account numbers, parcel ids and tiles all have hot keys, and many feed a second join on the same
-# key. Adaptive execution splits their skewed partitions only if it may add a shuffle to do so.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
 MOST_CONCURRENT_JOBS = 6
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the jobs rely on, wherever the session has not chosen its own."""
-    for key, value in SKEW_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="zonelevy-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="zonelevy-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/zonelevy-{context.applicationId}/{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into the shared folder, so that later steps survive the loss of any executor.
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, so that later steps survive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    Unlike an RDD checkpoint, Parquet is compressed, is read by column, and gives the planner true sizes. The
+    estimates that a checkpoint inherits would be multiplied anew in every pass of a loop.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def concurrently(spark: SparkSession, *steps: Callable) -> list:

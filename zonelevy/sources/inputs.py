@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.functions.text import literal
 from zonelevy.functions.wkb import shape_from_wkb
-from zonelevy.session import concurrently, configure
+from zonelevy.session import concurrently
 from zonelevy.sources.schemas import INPUT_SCHEMAS, conform
 from zonelevy.sources.store import Store
 
@@ -17,7 +17,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
-        self.spark = configure(spark)
+        self.spark = spark
         self.folder = folder and str(folder).rstrip("/")
         self._tables = {name: _checked(table, name) for name, table in given.items()}
 

@@ -142,4 +142,5 @@ class Store:
         return self._files.exists(self._path(f"{self.root}/{folder}"))
 
     def _find(self, pattern: str) -> list[str]:
-        return [found.getPath().toString() for found in self._files.globStatus(self._path(f"{self.root}/{pattern}")) or ()]
+        matches = self._files.globStatus(self._path(f"{self.root}/{pattern}")) or ()
+        return [match.getPath().toString() for match in matches]

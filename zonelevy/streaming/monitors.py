@@ -15,11 +15,11 @@ from zonelevy.operators.billing import condo_links, passed_to_units
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.overlay import TiledZones, summarize
 from zonelevy.operators.ranking import dominant_code
-from zonelevy.operators.relational import aggregate, union_all
+from zonelevy.operators.relational import aggregate, skew_join, union_all
 from zonelevy.operators.timing import first_events, timing_gaps
 from zonelevy.plans.assessment import Assessment
 from zonelevy.plans.season import quarantine
-from zonelevy.session import checkpoint
+from zonelevy.session import materialize
 from zonelevy.sources.inputs import Inputs
 from zonelevy.sources.store import Store
 from zonelevy.streaming.live import LiveTable, follow
@@ -64,7 +64,7 @@ def stream_timing_gap(
     gaps, parcels = LiveTable(run.store, "timing_gaps", ["pid"], _GAPS), run.tables.parcels
 
     def record(events: DataFrame, batch: int) -> None:
-        gaps.update(timing_gaps(Store(spark).write("events", events), parcels), batch)
+        gaps.update(timing_gaps(materialize(events, spark), parcels), batch)
 
     events = first_events(run.tables.feed("account_edits"), run.tables.feed("parcel_edits"))
     follow(run.store, {gaps.name: (events, record)}, every_seconds)
@@ -88,8 +88,9 @@ def stream_zone_assignment(
     rejects = LiveTable(quarantine(run.store), "live_shapes", ["edit_id"], _REJECTS)
 
     def assign(winners: DataFrame, batch: int) -> None:
-        records, keys = Store(spark).write("winners", winners), ["layer", "object_id"]
-        won = dominant_code(summarize(zones.fragments(records.where("op <> 'delete'")), keys), keys)
+        records = materialize(winners, spark)
+        overlay = summarize(zones.fragments(records.where("op <> 'delete'")), ["layer", "object_id"])
+        won = dominant_code(overlay, "object_id")
         codes = aggregate(won, ["object_id"], "collect_list(struct(layer, code, area)) AS codes")
         assignments.update(records.select("object_id", "edit_id", "pid").join(codes, "object_id", "left"), batch)
 
@@ -121,19 +122,18 @@ def stream_dropped_accounts(
     Such an account is UNLINKED, or has MOVED_TO_UNASSIGNED parcels. A batch rechecks only the accounts it names.
     """
     run = Assessment.as_run(spark, inputs, output, season.with_layers("taxdes")).keep("assigned")
-    billable = checkpoint(_billable_pids(run).selectExpr("pid", "true AS billable"))
-    billed = checkpoint(aggregate(run.final, ["aan AS account"], f"{code_list()} AS old_codes"))
+    billable = materialize(_billable_pids(run).selectExpr("pid", "true AS billable"))
+    billed = materialize(aggregate(run.final, ["aan AS account"], f"{code_list()} AS old_codes"))
     frozen_links = run.tables.accounts.selectExpr("pid", "aan", "trim(aan) AS account", "true AS linked")
     edited_links = LiveTable(run.store, "live_links", ["pid", "aan"], _LINKS)
     verdicts = LiveTable(run.store, "dropped_accounts", ["aan"], _VERDICTS)
 
     def recheck(winners: DataFrame, batch: int) -> None:
         named = billed.join(edited_links.update(winners, batch).select("account").distinct(), "account")
-        versions = union_all([frozen_links, edited_links.read()]).join(named, "account", "semi")
+        versions = skew_join(union_all([frozen_links, edited_links.read()]), named, "account", "semi")
         links = aggregate(versions, ["account", "pid", "aan"], "bool_and(linked) AS linked").where("linked")
-        standing = aggregate(
-            links.join(billable, "pid", "left"), ["account"], "count(DISTINCT pid) AS n", "bool_or(billable) AS billed"
-        )
+        links = skew_join(links, billable, "pid", "left")
+        standing = aggregate(links, ["account"], "count(DISTINCT pid) AS n", "bool_or(billable) AS billed")
         reason = "CASE WHEN n IS NULL THEN 'UNLINKED' WHEN billed IS NULL THEN 'MOVED_TO_UNASSIGNED' END AS reason"
         columns = "account AS aan", "old_codes", "coalesce(n, 0) AS n_current_pids", reason
         verdicts.update(named.join(standing, "account", "left").selectExpr(*columns), batch)
