@@ -22,6 +22,16 @@ def test_distinct_counts_are_within_five_percent(spark, town, output, expected):
         assert row.approx_pids == pytest.approx(len(set(rows.pid)), rel=0.05, abs=2)
 
 
+def test_large_estimates_do_not_depend_on_row_order_or_partitioning(spark, town, tmp_path):
+    roll = spark.range(200_000).selectExpr("string(id) AS pid", "string(id DIV 9) AS aan", "string(id % 2) AS code")
+    estimates = []
+    for rows in (roll.coalesce(1), roll.orderBy("aan").coalesce(1), roll.repartition(7)):
+        Store(spark, tmp_path).write("roll", rows)
+        estimates.append({row[0]: row[1:] for row in finance.approx_counts_by_code(spark, town, tmp_path).collect()})
+    assert estimates[0] == estimates[1] == estimates[2]
+    assert estimates[0][None] == pytest.approx((200_000, 22_223, 200_000), rel=0.05)
+
+
 def test_the_preview_misjudges_only_records_on_a_boundary(spark, town, expected):
     preview = finance.approx_levied_area_preview(spark, town).toPandas()
     both = preview.merge(expected["levied_area_bounds"].to_pandas(), how="outer", validate="1:1")

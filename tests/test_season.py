@@ -49,6 +49,19 @@ def test_a_stopped_season_publishes_nothing_and_restarts_from_its_snapshot(spark
     assert_same_rows(restarted.toArrow(), expected["season_roll"])
 
 
+def test_a_rerun_overlays_only_the_layers_whose_zones_changed(spark, town, output):
+    tables, store = Inputs(spark, town), Store(spark, output)
+    before = {layer: store.version(f"{layer}_overlay") for layer in CURRENT.layer_names}
+    recoded = tables.zones.selectExpr("* EXCEPT (code)", "if(zone_id = 1, 'B080', code) AS code")
+    corrected = tables.replace(zones=recoded.where("zone_id <> 8"))
+
+    assert ("common", "one", "B080") in bag(layers.layer_bid(spark, corrected, output))
+    assert [layer for layer in before if store.version(f"{layer}_overlay") != before[layer]] == ["bid"]
+    roll = bag(season.season_roll(spark, corrected, output), *LEVY)
+    assert ("common", "one", "B080") in roll and ("common", "one", "M050") not in roll
+    assert [layer for layer in before if store.version(f"{layer}_overlay") != before[layer]] == ["bid", "fire"]
+
+
 def test_a_season_on_empty_tables_gives_an_empty_roll_and_warns(spark, tmp_path, caplog):
     assert season.season_roll(spark, write_inputs(tmp_path / "in"), str(tmp_path / "out")).count() == 0
     assert "Layer transit has no zone in force" in caplog.text

@@ -52,6 +52,11 @@ def bill(assigned: DataFrame, paying: DataFrame, layers: Sequence[Layer]) -> Dat
     return skew_join(assigned, paying, "pid").where(billed).selectExpr("layer", "pid", "unit_pid", "aan", "code")
 
 
+def file_under_payer(billed: DataFrame) -> DataFrame:
+    """Bills as ``layer``, ``pid``, ``aan``, ``code``, where a condo unit's stand under its own pid."""
+    return billed.selectExpr("layer", "coalesce(unit_pid, pid) AS pid", "aan", "code")
+
+
 def with_account_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``n_accounts``, the distinct trimmed, non-blank accounts of each row's own ``pid``."""
     counts = aggregate(accounts.where("trim(aan) <> ''"), ["pid"], "count(DISTINCT trim(aan)) AS n_accounts")

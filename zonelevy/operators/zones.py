@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from zonelevy.config import Season
 from zonelevy.functions.text import among, literal
+from zonelevy.operators.relational import aggregate
 
 
 def with_status(zones: DataFrame, season: Season) -> DataFrame:
@@ -28,7 +29,8 @@ def select_zones(zones: DataFrame, season: Season) -> DataFrame:
     return with_status(zones, season).where("status = 'SELECTED'").drop("status")
 
 
-def empty_layers(selected: DataFrame, season: Season) -> list[str]:
-    """The season's layers that have no selected zone. Such a layer would silently bill nobody."""
-    present = {row.layer for row in selected.select("layer").distinct().collect()}
-    return [name for name in season.layer_names if name not in present]
+def fingerprints(zones: DataFrame) -> dict[str, int]:
+    """Per layer that has zones, a number that changes whenever one of them is added, removed, recoded or redrawn."""
+    # Hashing the sizes too tells a hole from a second polygon with the same points.
+    contents = "zone_id, code, transform(geom, polygon -> size(polygon)), geom"
+    return dict(aggregate(zones, ["layer"], f"bit_xor(xxhash64({contents}))").collect())

@@ -1,18 +1,19 @@
 """The stages that lead from polygons to the roll. Every job builds on these, and computes only what it reads."""
 
 import logging
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import CURRENT, Season
 from zonelevy.functions.text import too_long
-from zonelevy.operators.billing import bill, condo_links, payers
+from zonelevy.operators.billing import bill, condo_links, file_under_payer, payers
 from zonelevy.operators.overlay import measure_records, overlay_summary
 from zonelevy.operators.ranking import assign_codes
 from zonelevy.operators.relational import skew_join
 from zonelevy.operators.roll import mark_removed, stamp
-from zonelevy.operators.zones import empty_layers, select_zones
+from zonelevy.operators.zones import fingerprints, select_zones
 from zonelevy.session import materialize
 from zonelevy.sources.inputs import Inputs
 from zonelevy.sources.snapshot import recorded_snapshot
@@ -47,7 +48,7 @@ class Assessment:
         run = cls.fresh(spark, inputs, output, season)
         for stage in ("overlay", "final"):
             if all(map(run.store.has, run.table_names(stage).values())):
-                run._set(stage, run.store.read_each("layer", run.table_names(stage)))
+                run.load(stage)
         if run.store.has(ROLL):
             run._set("roll", run.store.read(ROLL))
         return run
@@ -57,6 +58,11 @@ class Assessment:
         """The zones in force, whatever their shapes."""
         return select_zones(self.tables.zones, self.season)
 
+    @cached_property
+    def zone_fingerprints(self) -> dict[str, int]:
+        """A fingerprint of each layer's zones in force, if it has any."""
+        return fingerprints(self.zones)
+
     @cached_property
     def records(self) -> DataFrame:
         """``object_id``, ``pid``, ``problem``, ``area``: every polygon record, validated and measured."""
@@ -73,15 +79,18 @@ class Assessment:
         return assign_codes(self.overlay, self.records, self.season.layers)
 
     @cached_property
-    def billed(self) -> DataFrame:
-        """``layer``, ``pid``, ``aan``, ``code``, and the ``reason`` why the billing system would refuse the row."""
-        layers = self.season.layers
-        paying = payers(
+    def payers(self) -> DataFrame:
+        """``pid``, ``unit_pid``, ``aan``, ``exempt``: the accounts that pay for each parcel's ground."""
+        return payers(
             self.tables.accounts,
-            self.tables.relations if any(layer.condos for layer in layers) else None,
-            self.tables.exemptions if any(layer.exemptions for layer in layers) else None,
+            self.tables.relations if any(layer.condos for layer in self.season.layers) else None,
+            self.tables.exemptions if any(layer.exemptions for layer in self.season.layers) else None,
         )
-        filed = bill(self.assigned, paying, layers).selectExpr("layer", "coalesce(unit_pid, pid) AS pid", "aan", "code")
+
+    @cached_property
+    def billed(self) -> DataFrame:
+        """``layer``, ``pid``, ``aan``, ``code``, and the ``reason`` why the billing system would refuse the row."""
+        filed = file_under_payer(bill(self.assigned, self.payers, self.season.layers))
         return filed.selectExpr("*", f"{too_long()} AS reason")
 
     @cached_property
@@ -106,9 +115,13 @@ class Assessment:
                 self._set(stage, materialize(getattr(self, stage)))
         return self
 
-    def save(self, stage: str) -> DataFrame:
+    def save(self, stage: str, basis: Mapping[str, object] | None = None) -> DataFrame:
         """Replace each layer's stored table at the ``overlay`` or the ``final`` stage."""
-        return self._set(stage, self.store.write_each(getattr(self, stage), "layer", self.table_names(stage)))
+        return self._set(stage, self.store.write_each(getattr(self, stage), "layer", self.table_names(stage), basis))
+
+    def load(self, stage: str) -> DataFrame:
+        """Take the ``overlay`` or the ``final`` stage from each layer's stored table."""
+        return self._set(stage, self.store.read_each("layer", self.table_names(stage)))
 
     def stored_roll(self) -> DataFrame:
         """The working roll, for jobs that correct it. If none is stored yet, this season's is stored first."""
@@ -116,7 +129,7 @@ class Assessment:
 
     def report_empty_layers(self) -> list[str]:
         """Warn of the layers that have no zone in force, and record them in the store."""
-        empty = empty_layers(self.zones, self.season)
+        empty = [layer for layer in self.season.layer_names if layer not in self.zone_fingerprints]
         for layer in empty:
             log.warning("Layer %s has no zone in force, so it bills nobody.", layer)
         self.store.commit("zone_selection", layers=self.season.layer_names, empty_layers=empty)

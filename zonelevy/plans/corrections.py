@@ -3,6 +3,8 @@
 They leave the serving copy alone; ``publish_roll`` releases the corrected roll.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import CURRENT, FULL_FIRE_RATE, REDUCED_FIRE_RATE, Season
@@ -13,7 +15,8 @@ from zonelevy.operators.roll import LEVY, judge_additions, mark_removed, stamp,
 from zonelevy.plans.assessment import ROLL, Assessment
 from zonelevy.plans.feeds import live_parcels
 from zonelevy.plans.season import quarantine
-from zonelevy.session import materialize
+from zonelevy.session import concurrently, materialize
+from zonelevy.sources.inputs import Inputs
 
 
 def apply_removals(spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT) -> DataFrame:
@@ -76,24 +79,32 @@ def catch_up_sweep(spark: SparkSession, inputs: str, output: str | None = None,
     return run.store.write_each(actions, "action", {"ASSIGN": "catch_up_assignments", "REVIEW": "catch_up_review"})
 
 
+def _affected_pids(tables: Inputs) -> DataFrame:
+    """The old and new pids of edited records, the units of those, and the pids with edited links."""
+    edited_records = tables.parcels.join(tables.parcel_edits.select("object_id").distinct(), "object_id", "semi")
+    redrawn = edited_records.select("pid").union(tables.parcel_edits.select("pid")).distinct()
+    units = skew_join(condo_links(tables.relations), redrawn, "pid", "semi").selectExpr("unit_pid AS pid")
+    return union_all([redrawn, units, tables.account_edits.select("pid")]).distinct()
+
+
+def _reassess(run: Assessment, pids: DataFrame) -> DataFrame:
+    """The roll rows of some pids after both feeds. Every pid with an edited link must be among them."""
+    links = edits.merge_accounts(skew_join(run.tables.accounts, pids, "pid", "semi"), run.tables.account_edits)
+    live = run.tables.replace(parcels=live_parcels(run.tables), accounts=materialize(links))
+    return Assessment(live, run.season, run.store).around(pids).keep("roll").roll
+
+
 def incremental_roll_refresh(
     spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT
 ) -> DataFrame:
     """Update the roll from both edit feeds for the interim bill, and return the row counts that changed.
 
-    Only the parcels that an edit can affect are assessed again: a record's old and new pid, the units of such
-    a common parcel, and pids with edited links. Parcels whose rows come out the same keep their ``updated`` time.
+    Only the parcels that an edit can affect are assessed again, and those whose rows come out the same keep their
+    ``updated`` time. As after a full rerun, hand-made additions to the others must be applied again.
     """
     run = Assessment.as_run(spark, inputs, output, season)
-    tables, stored = run.tables, run.stored_roll()
-    edited_records = tables.parcels.join(tables.parcel_edits.select("object_id").distinct(), "object_id", "semi")
-    redrawn = edited_records.select("pid").union(tables.parcel_edits.select("pid")).distinct()
-    units = skew_join(condo_links(tables.relations), redrawn, "pid", "semi").selectExpr("unit_pid AS pid")
-    affected = materialize(union_all([redrawn, units, tables.account_edits.select("pid")]).distinct())
-
-    links = edits.merge_accounts(skew_join(tables.accounts, affected, "pid", "semi"), tables.account_edits)
-    live = Assessment(tables.replace(parcels=live_parcels(tables), accounts=materialize(links)), season, run.store)
-    fresh = live.around(affected).keep("roll").roll
+    affected = materialize(_affected_pids(run.tables))
+    stored, fresh = concurrently(spark, run.stored_roll, partial(_reassess, run, affected))
     versions = both_sides(skew_join(stored, affected, "pid", "semi"), fresh)
     counts = aggregate(versions, LEVY, "count_if(side = 'old') AS old_rows", "count_if(side = 'new') AS new_rows")
     changes = materialize(counts.where("old_rows <> new_rows"))

@@ -1,16 +1,19 @@
 """What finance asks about a season: how many accounts, parcels and how much land each levy takes in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import CURRENT, Season
 from zonelevy.functions.shapes import valid_only, with_measures
+from zonelevy.operators.billing import bill, file_under_payer
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.predicates import zones_around
 from zonelevy.operators.relational import aggregate, union_all
 from zonelevy.plans.assessment import Assessment
 
-# The relative standard error of the distinct counts, a fifth of the 5% that finance accepts.
-COUNT_ERROR = 0.01
+# Sketches of 2 ** 14 buckets have a standard error under 1%, against the 5% that finance accepts.
+SKETCH_BITS = 14
 
 # The empty account number that private roads keep is not an account.
 _ACCOUNT = "nullif(aan, '')"
@@ -23,6 +26,23 @@ def counts_by_code(spark: SparkSession, inputs: str, output: str | None = None,
     return aggregate(roll, ["code"], *counts)
 
 
+def exempted_levies(spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT) -> DataFrame:
+    """List the levies that accounts would owe but for their exemption, one row per bill forgone."""
+    exempting = season.with_layers(*(layer for layer in season.layers if layer.exemptions))
+    run = Assessment.as_run(spark, inputs, output, exempting)
+    regardless = [replace(layer, exemptions=False) for layer in exempting.layers]
+    return file_under_payer(bill(run.assigned, run.payers.where("exempt"), regardless))
+
+
+def inherited_levies(
+    spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT
+) -> DataFrame:
+    """List the levies that condo units owe through a common parcel, naming that parcel."""
+    run = Assessment.as_run(spark, inputs, output, season)
+    billed = bill(run.assigned, run.payers.where("unit_pid IS NOT NULL"), season.layers)
+    return billed.withColumnRenamed("pid", "common_pid")
+
+
 def approx_counts_by_code(
     spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT
 ) -> DataFrame:
@@ -30,13 +50,17 @@ def approx_counts_by_code(
 
     Only fixed-size sketches are shuffled, never the account numbers themselves.
     """
-    roll = Assessment.as_run(spark, inputs, output, season).keep("roll").roll
-    estimates = (
-        "count(*) AS n_rows",
-        f"approx_count_distinct({_ACCOUNT}, {COUNT_ERROR}) AS approx_accounts",
-        f"approx_count_distinct(pid, {COUNT_ERROR}) AS approx_pids",
-    )
-    return union_all([aggregate(roll, ["code"], *estimates), aggregate(roll, [], *estimates)])
+    roll = Assessment.as_run(spark, inputs, output, season).roll
+    counted = {"accounts": _ACCOUNT, "pids": "pid"}
+    sketches = (f"hll_sketch_agg({value}, {SKETCH_BITS}) AS {name}" for name, value in counted.items())
+    per_code = aggregate(roll, ["code"], "count(*) AS n_rows", *sketches)
+    twice = per_code.selectExpr("explode(array(code, NULL)) AS code", "n_rows", *counted)
+    even_if_empty = spark.sql("SELECT string(NULL) AS code, 0L AS n_rows")
+
+    # Merging a sketch with itself makes it forget the order in which its values came.
+    merged = {name: f"hll_union(hll_union_agg({name}), hll_union_agg({name}))" for name in counted}
+    estimates = (f"hll_sketch_estimate({sketch}) AS approx_{name}" for name, sketch in merged.items())
+    return aggregate(union_all([twice, even_if_empty]), ["code"], "sum(n_rows) AS n_rows", *estimates)
 
 
 def approx_levied_area_preview(

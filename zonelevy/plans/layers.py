@@ -10,15 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelevy.config import CURRENT, DESIGNATION_RANKS, PRIVATE_ROADS, Season
 from zonelevy.operators.billing import prioritize_by_account
 from zonelevy.plans.assessment import Assessment
-from zonelevy.plans.season import store_final_tables
+from zonelevy.plans.season import store_final_tables, store_overlay
+from zonelevy.session import concurrently
+from zonelevy.sources.snapshot import recorded_snapshot
 
 
 def layer_table(
     spark: SparkSession, inputs: str, layer: str, output: str | None = None, season: Season = CURRENT
 ) -> DataFrame:
-    """Replace the final table of any configured layer, warning if it has no zone in force."""
+    """Replace the final table of any configured layer, warning if it has no zone in force.
+
+    In a season whose fabric is frozen, the layer's stored overlay is brought up to date as well.
+    """
     run = Assessment.fresh(spark, inputs, output, season.with_layers(layer))
-    run.report_empty_layers()
+    if recorded_snapshot(run.store, season):
+        store_overlay(run)
+    else:
+        concurrently(spark, lambda: run.billed, run.report_empty_layers)
     return store_final_tables(run).drop("layer")
 
 

@@ -62,9 +62,20 @@ def quarantine_shapes(run: Assessment) -> None:
 
 
 def store_overlay(run: Assessment) -> DataFrame:
-    """Replace each layer's overlay summary, after reporting what the overlay has to leave out."""
+    """Bring each layer's overlay summary of the frozen fabric up to date, and report what it has to leave out.
+
+    A stored summary of the same snapshot and the very same zones is kept. A restart thus skips the costliest
+    step, and a corrected boundary costs only its own layer.
+    """
     concurrently(run.tables.spark, partial(quarantine_shapes, run), run.report_empty_layers)
-    return run.save("overlay")
+    fabric = run.store.version(recorded_snapshot(run.store, run.season).name)
+    basis = {layer: {"parcels": fabric, "zones": run.zone_fingerprints.get(layer)} for layer in run.season.layer_names}
+    names = run.table_names("overlay")
+    if stale := [layer for layer in names if not run.store.is_current(names[layer], basis[layer])]:
+        redone = Assessment(run.tables, run.season.with_layers(*stale), run.store)
+        redone.records = run.records
+        redone.save("overlay", basis)
+    return run.load("overlay")
 
 
 def store_final_tables(run: Assessment) -> DataFrame:
@@ -97,7 +108,8 @@ def run_season(tables: Inputs, store: Store, season: Season) -> DataFrame:
 def season_roll(spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT) -> DataFrame:
     """Run the whole season and return the roll as published.
 
-    It is safe to start again after a stop: the parcel snapshot is reused, and every table is replaced whole.
+    It is safe to start again after a stop: the snapshot and any finished overlay are reused, and every other
+    table is replaced whole.
     """
     return run_season(Inputs.of(spark, inputs), Store(spark, output), season)
 
@@ -173,13 +185,14 @@ def archive_season(spark: SparkSession, output: str, season: Season = CURRENT) -
     if not finals or snapshot is None:
         raise FileNotFoundError(f"{store.root} lacks the final tables or the snapshot of {season.tax_year}.")
 
-    sources = {name: store.latest(name)["data"] for name in [*finals.values(), snapshot.name]}
-    if archive.latest("contents") != {"sources": sources} or not all(map(archive.has, sources)):
-        copy_finals = partial(archive.write_each, store.read_each("layer", finals), "layer", finals)
-        concurrently(spark, copy_finals, partial(archive.write, *snapshot))
-        archive.commit("contents", sources=sources)
+    versions = {layer: store.version(name) for layer, name in finals.items()}
+    if changed := {layer: name for layer, name in finals.items() if not archive.is_current(name, versions[layer])}:
+        archive.write_each(store.read_each("layer", changed), "layer", changed, versions)
+    if not archive.is_current(snapshot.name, store.version(snapshot.name)):
+        archive.write(snapshot.name, snapshot.parcels, store.version(snapshot.name))
 
-    pids = union_all(archive.read(name).selectExpr(f"{literal(name)} AS table_name", "pid") for name in sources)
+    archived = [*finals.values(), snapshot.name]
+    pids = union_all(archive.read(name).selectExpr(f"{literal(name)} AS table_name", "pid") for name in archived)
     counts = aggregate(pids, ["table_name"], "count(*) AS n_rows", "count(DISTINCT pid) AS n_pids")
-    manifest = text_column(spark, "table_name", sources).join(counts, "table_name", "left").fillna(0)
+    manifest = text_column(spark, "table_name", archived).join(counts, "table_name", "left").fillna(0)
     return manifest.selectExpr(f"'{season.tax_year}' AS season", "*")

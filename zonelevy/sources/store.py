@@ -78,6 +78,14 @@ class Store:
         table = self.latest(name) or {}
         return "data" in table and all(self._exists(folder) for folder in table["data"])
 
+    def version(self, name: str) -> list[str]:
+        """A value that differs whenever a table's rows may differ."""
+        return self.latest(name)["data"]
+
+    def is_current(self, name: str, basis: object) -> bool:
+        """Whether a table is stored and was made from the given basis, so that it need not be made again."""
+        return self.has(name) and self.latest(name).get("basis") == basis
+
     def read(self, name: str) -> DataFrame:
         """A table as last committed. Later writes do not disturb the returned DataFrame."""
         table = self.latest(name) or {}
@@ -99,10 +107,10 @@ class Store:
         tables = [self.latest(part) for part in parts]
         self.commit(name, schema=tables[0]["schema"], data=[folder for table in tables for folder in table["data"]])
 
-    def write(self, name: str, rows: DataFrame, **facts) -> DataFrame:
-        """Replace a table and return it as stored."""
+    def write(self, name: str, rows: DataFrame, basis: object = None) -> DataFrame:
+        """Replace a table and return it as stored. ``basis`` says what it was made from, for ``is_current``."""
         schema, folder = self._save(name, rows)
-        self.commit(name, schema=schema, data=[folder], **facts)
+        self.commit(name, schema=schema, data=[folder], basis=basis)
         return self._scan(schema, [folder])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -114,13 +122,19 @@ class Store:
         self.commit(name, schema=schema, data=[*table["data"], folder])
         return self._scan(schema, [folder])
 
-    def write_each(self, rows: DataFrame, column: str, names: Mapping[str, str]) -> DataFrame:
-        """Replace one table per value of ``column`` in a single pass; a value without rows gets an empty one."""
+    def write_each(
+        self, rows: DataFrame, column: str, names: Mapping[str, str], basis: Mapping[str, object] | None = None
+    ) -> DataFrame:
+        """Replace one table per value of ``column`` in a single pass; a value without rows gets an empty one.
+
+        ``basis`` says per value what its table was made from, for ``is_current``.
+        """
         batch, schema = f"data-{uuid.uuid4().hex}", rows.drop(column).schema.simpleString()
-        folders = {_plain(name): f"{batch}/{column}={_plain(value)}" for value, name in names.items()}
+        folders = {value: f"{batch}/{column}={_plain(value)}" for value in names}
         rows.write.partitionBy(column).parquet(f"{self.root}/{batch}")
-        for name, folder in folders.items():
-            self.commit(name, schema=schema, data=[folder] if self._exists(folder) else [])
+        for value, folder in folders.items():
+            data = [folder] if self._exists(folder) else []
+            self.commit(names[value], schema=schema, data=data, basis=basis and basis[value])
         return self._scan(rows.schema.simpleString(), [batch]).selectExpr(*rows.columns)
 
     def unused_folders(self) -> list[str]:
