@@ -62,6 +62,7 @@ ODD_ROWS = {
         ("unit", " one ", "T", "7"),
         ("unit", None, "F"),
         ("unit", "   "),
+        ("unit", "exempt", "T"),
         ("é😀", "two\t", "t"),
         (" padded", ""),
         ("too-long-pid", "three", "T"),

@@ -6,7 +6,7 @@ from zonelevy.functions.components import link_contractor
 from zonelevy.operators.relational import aggregate, skew_join
 from zonelevy.session import materialize
 
-HOPS_PER_CHECKPOINT = 4
+HOPS_PER_PASS = 4
 # Longer than any shortest path. Only steps that circle in a cycle keep doubling up to it.
 ENDLESS = 2**40
 
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     kind = links.schema["a"].dataType.simpleString()
     passes = []
-    while not passes or not links.isEmpty():
+    while not passes or not passes[-1].where("size(leaders) > 1").isEmpty():
         both_ways = links.where("a <> b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         # Sorted input gives a retried task the same chunks, and so the same leaders, as the attempt it replaces.
         local = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
@@ -74,7 +74,7 @@ def shortest_distances(links: DataFrame, starts: DataFrame, limit: float) -> Dat
     near = starts.where(f"distance <= {limit}D")
     reached = materialize(aggregate(near, ["node"], "min(distance) AS distance", "true AS closer"))
     while not (frontier := reached.where("closer")).isEmpty():
-        for _ in range(HOPS_PER_CHECKPOINT):
+        for _ in range(HOPS_PER_PASS):
             hops = skew_join(frontier, links, "node").where(f"distance + length <= {limit}D")
             frontier = aggregate(hops, ["b AS node"], "min(distance + length) AS distance")
         candidates = reached.selectExpr("node", "distance", "distance AS before").unionByName(frontier, True)

@@ -6,7 +6,6 @@ meets only the few edges in its own tiles, and none at all in a tile that the zo
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,10 +13,12 @@ from pyspark.sql import functions as F
 from zonelevy.functions.clipping import STACKED_PIECE, piece_cutter
 from zonelevy.functions.segments import ddl
 from zonelevy.functions.shapes import finite, valid_only, with_bounding_box
+from zonelevy.operators.relational import aggregate, union_all
 
 TILE = ("tile_x", "tile_y")
 
 MOST_TILES_PER_POINT = 8
+MOST_POINTS_PER_TILE = 1_000
 FEWEST_TILES_ACROSS = 16
 MOST_TILES_PER_TASK = 100_000
 
@@ -38,9 +39,10 @@ def _boxes(features: DataFrame) -> DataFrame:
 def _profiles(tables: list[DataFrame], extent=(-math.inf, -math.inf, math.inf, math.inf)) -> list[Row]:
     """One row of size statistics per non-empty table, counting only what lies within ``extent``."""
     west, south, east, north = (f"double('{side}')" for side in extent)
-    boxes = reduce(DataFrame.union, (_boxes(table).selectExpr("*", f"{n} AS source") for n, table in enumerate(tables)))
+    boxes = union_all(_boxes(table).selectExpr("*", f"{number} AS source") for number, table in enumerate(tables))
     sized = boxes.selectExpr(
         "*",
+        "2 * (xmax - xmin + ymax - ymin) AS girth",
         f"greatest(least(xmax, {east}) - greatest(xmin, {west}), 0) AS width",
         f"greatest(least(ymax, {north}) - greatest(ymin, {south}), 0) AS height",
     )
@@ -50,9 +52,21 @@ def _profiles(tables: list[DataFrame], extent=(-math.inf, -math.inf, math.inf, m
         "sum(width + height) AS length",
         "sum(width * height) AS area",
         "max(width * height) AS largest",
-        "approx_percentile(2 * (xmax - xmin + ymax - ymin) / n_points, 0.25, 100) AS short_edge",
+        "least(approx_percentile(girth / n_points, 0.25, 100), sum(girth) / sum(n_points)) AS short_edge",
     )
-    return sorted(sized.groupBy("source").agg(*map(F.expr, statistics)).collect())
+    return sorted(aggregate(sized, ["source"], *statistics).collect())
+
+
+def _common_extent(profiles: list[Row]) -> tuple[float, float, float, float]:
+    wests, souths, easts, norths = zip(*(profile.extent for profile in profiles))
+    west, south = max(wests), max(souths)
+    return west, south, max(min(easts), west), max(min(norths), south)
+
+
+def _largest_useful(profiles: list[Row], extent: tuple[float, ...]) -> float:
+    """The largest tile size that still gives enough join keys to spread the data over a cluster."""
+    tiles_across = max(FEWEST_TILES_ACROSS, math.sqrt(sum(p.n_points for p in profiles) / MOST_POINTS_PER_TILE))
+    return max(extent[2] - extent[0], extent[3] - extent[1]) / tiles_across
 
 
 def _smallest_affordable(profiles: list[Row]) -> float:
@@ -84,11 +98,8 @@ class Grid:
         profiles = _profiles(list(tables))
         if not profiles:
             return cls(1.0, (0.0, 0.0, 0.0, 0.0), 0.0)
-        wests, souths, easts, norths = zip(*(p.extent for p in (profiles[:1] if all_of_first else profiles)))
-        west, south = max(wests), max(souths)
-        extent = (west, south, max(min(easts), west), max(min(norths), south))
-        across = max(extent[2] - west, extent[3] - south)
-        size = min(edges_across * max(p.short_edge for p in profiles), across / FEWEST_TILES_ACROSS)
+        extent = _common_extent(profiles[:1] if all_of_first else profiles)
+        size = min(edges_across * max(p.short_edge for p in profiles), _largest_useful(profiles, extent))
         if _smallest_affordable(profiles) > 2 * size:
             # Huge outliers would coarsen the grid for everyone, so count only what will really be cut.
             profiles = _profiles([valid_only(t) if "geom" in t.columns else t for t in tables], extent)

@@ -85,11 +85,9 @@ class TiledZones:
         return self.grid.cut(parcels.selectExpr("object_id", "pid", "geom"))
 
 
-def overlay_summary(
-    parcels: DataFrame, zones: DataFrame, layers: Sequence[str], records: DataFrame | None = None
-) -> DataFrame:
+def overlay_summary(parcels: DataFrame, zones: DataFrame, layers: Sequence[str]) -> DataFrame:
     """The summary of laying each of the named layers over the parcels."""
-    return summarize(TiledZones(zones, layers, Grid.fit(parcels, zones)).fragments(parcels, records))
+    return summarize(TiledZones(zones, layers, Grid.fit(parcels, zones)).fragments(parcels))
 
 
 def zone_overlaps(parcels: DataFrame, zones: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from zonelevy.functions.depth import ground_of_depth
 from zonelevy.functions.outline import shape_from_pieces
 from zonelevy.functions.shapes import fields_of
 from zonelevy.operators.grid import TILE, Grid
-from zonelevy.operators.relational import aggregate
+from zonelevy.operators.relational import aggregate, skew_join
 
 BOXES_OVERLAP = "a.xmin < b.xmax AND b.xmin < a.xmax AND a.ymin < b.ymax AND b.ymin < a.ymax"
+PIECES_PER_CELL = 200
 PIECES_PER_MERGE = 32
 TILES_ACROSS_SHEET = 16
 
@@ -72,6 +73,23 @@ def shared_area(left: DataFrame, right: DataFrame, keep: Sequence[str], conditio
     return aggregate(terms, terms.columns[:-1], "sum(area) AS area")
 
 
+def shared_area_within(pieces: DataFrame, keep: Sequence[str], condition: str, grid: Grid) -> DataFrame:
+    """``shared_area`` of a table with itself. Reads ``pieces`` several times.
+
+    A crowded tile is divided into cells about the size of its pieces, so that it never forms all of its pairs. A
+    pair counts only in the cell that holds the lower left corner of their boxes' overlap.
+    """
+    cell = f"greatest(sqrt(avg(pow(xmax - xmin + ymax - ymin, 2))), {grid.size}D / count(*)) AS cell"
+    crowded = aggregate(pieces, TILE, "count(*) AS n", cell).where(f"n > {PIECES_PER_CELL}").drop("n")
+    celled = skew_join(pieces, crowded, TILE, "left").fillna(2 * grid.size, ["cell"])
+    for axis in "xy":
+        cells = f"sequence(floor({axis}min / cell), floor({axis}max / cell))"
+        celled = celled.selectExpr("*", f"explode({cells}) AS cell_{axis}")
+        holds_corner = f"a.cell_{axis} = floor(greatest(a.{axis}min, b.{axis}min) / a.cell)"
+        condition = f"({condition}) AND a.cell_{axis} = b.cell_{axis} AND {holds_corner}"
+    return shared_area(celled, celled, keep, condition)
+
+
 def _ground(rows: DataFrame, keep: Sequence[str], spans: str, depth: int, grid: Grid) -> DataFrame:
     piece = fields_of(ground_of_depth(F.expr(spans), depth, grid.size))
     return rows.select(*map(F.expr, keep), piece).where("area > 0")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelevy.config import CURRENT, Season
 from zonelevy.functions.text import too_long
 from zonelevy.operators.billing import bill, condo_links, file_under_payer, payers
-from zonelevy.operators.overlay import measure_records, overlay_summary
+from zonelevy.operators.grid import Grid
+from zonelevy.operators.overlay import TiledZones, measure_records, summarize
 from zonelevy.operators.ranking import assign_codes
 from zonelevy.operators.relational import skew_join
 from zonelevy.operators.roll import mark_removed, stamp
@@ -68,10 +69,15 @@ class Assessment:
         """``object_id``, ``pid``, ``problem``, ``area``: every polygon record, validated and measured."""
         return measure_records(self.tables.parcels)
 
+    @cached_property
+    def tiled_zones(self) -> TiledZones:
+        """The valid zones in force, cut to a grid that suits the parcels."""
+        return TiledZones(self.zones, self.season.layer_names, Grid.fit(self.tables.parcels, self.zones))
+
     @cached_property
     def overlay(self) -> DataFrame:
         """``layer``, ``pid``, ``code``, ``frequency``, ``area``: each parcel's ground per code, null included."""
-        return overlay_summary(self.tables.parcels, self.zones, self.season.layer_names, self.records)
+        return summarize(self.tiled_zones.fragments(self.tables.parcels, self.records))
 
     @cached_property
     def assigned(self) -> DataFrame:

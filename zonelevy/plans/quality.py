@@ -11,9 +11,9 @@ from zonelevy.operators import regions
 from zonelevy.operators.audit import with_start_date
 from zonelevy.operators.billing import condo_links, with_account_counts
 from zonelevy.operators.grid import Grid
-from zonelevy.operators.overlay import TiledZones, summarize, zone_overlaps
+from zonelevy.operators.overlay import zone_overlaps
 from zonelevy.operators.predicates import locate_in_layer
-from zonelevy.operators.ranking import dominant_code, rank_codes
+from zonelevy.operators.ranking import rank_codes
 from zonelevy.operators.relational import aggregate, skew_join, text_column, union_all
 from zonelevy.plans.assessment import Assessment
 from zonelevy.session import concurrently, materialize
@@ -53,9 +53,10 @@ def preflight_checks(
 def overlapping_zones(spark: SparkSession, inputs: str, season: Season = CURRENT) -> DataFrame:
     """Find the pairs of zones of one layer that share ground."""
     zones = Assessment(Inputs.of(spark, inputs), season).zones.selectExpr("layer", "zone_id", "code", "geom")
-    pieces = materialize(Grid.fit(zones).cut(zones))
+    grid = Grid.fit(zones)
+    pieces = materialize(grid.cut(zones))
     pair = ["a.zone_id AS zone_a", "b.zone_id AS zone_b", "a.layer", "a.code AS code_a", "b.code AS code_b"]
-    shared = regions.shared_area(pieces, pieces, pair, "a.layer = b.layer AND a.zone_id < b.zone_id")
+    shared = regions.shared_area_within(pieces, pair, "a.layer = b.layer AND a.zone_id < b.zone_id", grid)
     same_code = f"code_a <=> code_b OR {blank('code_a')} AND {blank('code_b')} AS same_code"
     return shared.where(f"area >= {SLIVER}").selectExpr("* EXCEPT (area)", same_code, "area AS overlap_area")
 
@@ -63,10 +64,11 @@ def overlapping_zones(spark: SparkSession, inputs: str, season: Season = CURRENT
 def overlapping_parcels(spark: SparkSession, inputs: str, tolerance: float = AREA_TOLERANCE) -> DataFrame:
     """Find the pairs of records that share ground, telling copies (SAME_GROUND) from an OVERLAP."""
     parcels = Inputs.of(spark, inputs).parcels
-    measured = with_measures(parcels).selectExpr("object_id", "pid", "area AS whole", "geom")
-    pieces = materialize(Grid.fit(parcels, edges_across=5).cut(measured))
+    grid = Grid.fit(parcels, edges_across=8)
+    pieces = materialize(grid.cut(with_measures(parcels).selectExpr("object_id", "pid", "area AS whole", "geom")))
     pair = ["a.object_id AS object_a", "b.object_id AS object_b", "a.pid AS pid_a", "b.pid AS pid_b"]
-    shared = regions.shared_area(pieces, pieces, [*pair, "a.whole + b.whole AS together"], "a.object_id < b.object_id")
+    together = "a.whole + b.whole AS together"
+    shared = regions.shared_area_within(pieces, [*pair, together], "a.object_id < b.object_id", grid)
     kind = f"if(together - 2 * area < {tolerance}D, 'SAME_GROUND', 'OVERLAP') AS kind"
     return shared.where(f"area > {tolerance}D").selectExpr("* EXCEPT (together, area)", "area AS overlap_area", kind)
 
@@ -76,11 +78,10 @@ def codes_lost_to_overlap(
 ) -> DataFrame:
     """Find the codes that a parcel silently loses because their zones overlap the winner's on its ground."""
     run = Assessment.fresh(spark, inputs, output, season.single_code_layers())
-    parcels, grid = run.tables.parcels, Grid.fit(run.tables.parcels, run.zones)
-    zones = TiledZones(run.zones, run.season.layer_names, grid)
-    winners = dominant_code(summarize(zones.fragments(parcels))).selectExpr("layer", "pid", "code AS kept_code")
+    parcels, zones, grid = run.tables.parcels, run.tiled_zones.pieces, run.tiled_zones.grid
+    winners = run.assigned.selectExpr("layer", "pid", "code AS kept_code")
 
-    ground = materialize(regions.dissolve(zones.pieces.where(f"NOT {blank('code')}"), ["layer", "code"], grid))
+    ground = materialize(regions.dissolve(zones.where(f"NOT {blank('code')}"), ["layer", "code"], grid))
     two_codes = ["a.layer", "a.code AS one", "b.code AS other"]
     contested = regions.intersect(ground, ground, two_codes, "a.layer = b.layer AND a.code < b.code", grid)
     shared = regions.shared_area(grid.cut(parcels.select("pid", "geom")), contested, ["layer", "pid", "one", "other"])

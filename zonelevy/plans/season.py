@@ -67,14 +67,17 @@ def store_overlay(run: Assessment) -> DataFrame:
     A stored summary of the same snapshot and the very same zones is kept. A restart thus skips the costliest
     step, and a corrected boundary costs only its own layer.
     """
-    concurrently(run.tables.spark, partial(quarantine_shapes, run), run.report_empty_layers)
+    run.report_empty_layers()
     fabric = run.store.version(recorded_snapshot(run.store, run.season).name)
     basis = {layer: {"parcels": fabric, "zones": run.zone_fingerprints.get(layer)} for layer in run.season.layer_names}
     names = run.table_names("overlay")
-    if stale := [layer for layer in names if not run.store.is_current(names[layer], basis[layer])]:
-        redone = Assessment(run.tables, run.season.with_layers(*stale), run.store)
-        redone.records = run.records
-        redone.save("overlay", basis)
+    stale = [layer for layer in names if not run.store.is_current(names[layer], basis[layer])]
+    if len(stale) == len(names):
+        concurrently(run.tables.spark, partial(quarantine_shapes, run), lambda: run.tiled_zones.cover)
+        return run.save("overlay", basis)
+    if stale:
+        quarantine_shapes(run)
+        Assessment(run.tables, run.season.with_layers(*stale), run.store).save("overlay", basis)
     return run.load("overlay")
 
 

@@ -1,6 +1,6 @@
 WITH owed AS (
     SELECT layer, pid, trim(aan, ' ') AS aan, code FROM dominant_zone JOIN accounts USING (pid)
     UNION ALL
-    SELECT layer, unit_pid, aan, code FROM inherited_levies
+    SELECT layer, unit_pid, aan, code FROM unit_levies
 )
 SELECT * FROM owed SEMI JOIN exemptions USING (aan) WHERE layer = 'fire' AND aan <> ''

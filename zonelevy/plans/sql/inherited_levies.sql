@@ -1,3 +1 @@
-SELECT layer, r.pid AS common_pid, a.pid AS unit_pid, trim(aan, ' ') AS aan, code
-FROM dominant_zone JOIN relations r USING (pid) JOIN accounts a ON a.pid = r.related_pid
-WHERE rel_name = 'CONDO COMMON PARCEL' AND trim(aan, ' ') <> ''
+SELECT * FROM unit_levies u WHERE NOT (layer = 'fire' AND EXISTS (FROM exemptions e WHERE e.aan = u.aan))

@@ -1,8 +1,9 @@
 -- Per zone, the records that lie wholly inside it and those that meet it at all, which bound any fair preview.
-SELECT z.zone_id, count(*) FILTER (NOT rings_meet) AS certain_records, count(object_id) AS possible_records,
-       coalesce(sum(p.area) FILTER (NOT rings_meet), 0) AS certain_area, coalesce(sum(p.area), 0) AS possible_area
-FROM zones_in_force z
-SEMI JOIN active_layers USING (layer)
-LEFT JOIN all_contacts USING (zone_id)
-LEFT JOIN measured_parcels p USING (object_id)
-WHERE z.is_valid GROUP BY z.zone_id
+WITH met AS (
+    SELECT zone_id, area, NOT rings_meet AND shared > area - 1e-6 AS inside
+    FROM all_contacts JOIN measured_parcels USING (object_id)
+)
+SELECT zone_id, count(*) FILTER (inside) AS certain_records, count(inside) AS possible_records,
+       coalesce(sum(met.area) FILTER (inside), 0) AS certain_area, coalesce(sum(met.area), 0) AS possible_area
+FROM zones_in_force SEMI JOIN active_layers USING (layer) LEFT JOIN met USING (zone_id)
+WHERE is_valid GROUP BY zone_id

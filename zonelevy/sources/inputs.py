@@ -8,6 +8,9 @@ from zonelevy.session import concurrently
 from zonelevy.sources.schemas import INPUT_SCHEMAS, conform
 from zonelevy.sources.store import Store
 
+# A backlog in a feed is worked off in batches of about this size, each of which is kept if the stream stops.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 class Inputs:
     """Input tables as attributes, such as ``tables.parcels``, each checked against its schema on first use.
@@ -52,12 +55,10 @@ class Inputs:
         """The entries of one hand-kept list: ``removal``, ``addition``, ``watch`` or ``trace``."""
         return self.manual_lists.where(f"list_name = {literal(name)}").drop("list_name")
 
-    def feed(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def feed(self, name: str) -> DataFrame:
         """An edit feed as a stream of the Parquet files that arrive under its name."""
         self.check(name)
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # As a pattern, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

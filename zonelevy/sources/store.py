@@ -6,8 +6,8 @@ go to a new folder, and a small JSON commit, renamed into place afterwards, poin
     roll/_commit-00000002-<id>.json
     roll/data-<id>/part-*.parquet
 
-Readers follow the newest commit and never see rows that have none. Nothing is ever deleted here;
-``Store.unused_folders`` lists what housekeeping may remove.
+Readers follow the newest commit and never see rows that have none. A table may have any number of readers, but
+one writer at a time. Nothing is ever deleted here; ``Store.unused_folders`` lists what housekeeping may remove.
 """
 
 import json
@@ -51,10 +51,10 @@ class Store:
 
     def latest(self, name: str) -> dict | None:
         """The newest commit under a name."""
-        commits = self._find(f"{_plain(name)}/_commit-*.json")
-        if not commits:
+        newest = self._newest_commit(name)
+        if newest is None:
             return None
-        stream = self._files.open(self._path(max(commits)))
+        stream = self._files.open(newest)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -62,8 +62,8 @@ class Store:
 
     def commit(self, name: str, **facts) -> None:
         """Record facts under a name, in one atomic step. Those of a table are its ``schema`` and ``data``."""
-        newest = max(self._find(f"{_plain(name)}/_commit-*.json"), default=None)
-        number = int(posixpath.basename(newest).split("-")[1]) + 1 if newest else 1
+        newest = self._newest_commit(name)
+        number = 1 if newest is None else int(newest.getName().split("-")[1]) + 1
         path = f"{self.root}/{name}/_commit-{number:08}-{uuid.uuid4().hex}.json"
         stream = self._files.create(self._path(f"{path}.draft"), False)
         try:
@@ -155,6 +155,13 @@ class Store:
     def _exists(self, folder: str) -> bool:
         return self._files.exists(self._path(f"{self.root}/{folder}"))
 
+    def _newest_commit(self, name: str):
+        commits = self._glob(f"{_plain(name)}/_commit-*.json")
+        return commits[len(commits) - 1].getPath() if commits else None
+
     def _find(self, pattern: str) -> list[str]:
-        matches = self._files.globStatus(self._path(f"{self.root}/{pattern}")) or ()
-        return [match.getPath().toString() for match in matches]
+        return [match.getPath().toString() for match in self._glob(pattern)]
+
+    def _glob(self, pattern: str):
+        """The statuses of the matching paths, sorted by name."""
+        return self._files.globStatus(self._path(f"{self.root}/{pattern}")) or ()
