@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bag
+from tests.support import bag, frame, polygon
 from zonelevy import Layer, Season, Store, cli
 from zonelevy.config import CURRENT, INFANT, UNIT
-from zonelevy.plans import fabric_audit, lineage
+from zonelevy.plans import fabric_audit, lineage, spatial
 
 
 def read_csv(folder):
@@ -66,6 +66,19 @@ def test_a_trace_takes_any_pids_and_needs_no_stored_run(spark, town, tmp_path, e
     assert bag(spark.read.parquet(str(tmp_path / "trace"))) == bag(wanted)
 
 
+def test_contacts_can_be_asked_for_chosen_parcels(spark, town, expected):
+    wanted = spark.createDataFrame(expected["parcel_zone_contacts"]).where("pid = 'é😀'")
+    assert bag(spatial.parcel_zone_contacts(spark, town, pids=["é😀"])) == bag(wanted)
+    assert set(bag(wanted, "contact")) == {("OVERLAPS",), ("TOUCHES",)}
+
+
+def test_shapes_go_to_csv_as_well_known_text(spark, tmp_path):
+    shapes = [(1, "a", polygon((0, 0), (1.5, 0), (0, 1))), (2, "b", []), (3, "c", None)]
+    cli.write_report(frame(spark, "parcels", shapes), str(tmp_path / "shapes"), "csv")
+    texts = [row["geom"] for row in read_csv(tmp_path / "shapes")]
+    assert texts == ["MULTIPOLYGON (((0.0 0.0, 1.5 0.0, 0.0 1.0, 0.0 0.0)))", "MULTIPOLYGON EMPTY", ""]
+
+
 def test_a_monitor_runs_from_the_command_line(spark, town, capsys):
     cli.main(["stream_timing_gap", "--inputs", town])
     assert "WAITING" in capsys.readouterr().out

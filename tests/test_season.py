@@ -74,10 +74,10 @@ def test_a_new_layer_needs_only_its_rules(spark, tmp_path):
         parcels=[(1, "common", box(0, 0, 10, 10))],
         zones=[zone(n, "lights", f"L00{n}", box(0, 0, width, 10)) for n, width in enumerate([4, 5, 9])],
         relations=[("common", "unit", COMMON)],
-        accounts=[("unit", " 01 "), ("unit", "02"), ("unit", " ")],
+        accounts=[("unit", " 01 "), ("unit", "01"), ("unit", "02"), ("unit", " ")],
         exemptions=[("02",)],
     )
-    lights = CURRENT.with_layers(Layer("lights", rule="majority", exemptions=True))
+    lights = replace(CURRENT, merge_repeats=True).with_layers(Layer("lights", rule="majority", exemptions=True))
     billed = layers.layer_table(spark, inputs, "lights", season=lights)
     assert bag(billed) == {("unit", "01", "L001"): 1, ("unit", "01", "L002"): 1}
 

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import bag, frame
 from zonelevy import Inputs, Store
+from zonelevy.cli import write_report
 from zonelevy.config import CURRENT
 from zonelevy.plans.feeds import sync_input_tables
 from zonelevy.sources.schemas import SchemaError
@@ -74,6 +75,21 @@ def test_narrower_types_other_case_and_extra_columns_are_accepted(spark):
     assert bag(Inputs(spark, account_points=points).account_points) == {(7, "a", 1, 2): 1}
 
 
+@pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
+def test_inputs_keep_their_exact_text_in_any_format(spark, tmp_path, file_format):
+    links = frame(spark, "accounts", [("00000001", " 007 ", "T"), ("é", "", None, 'a,"b"'), ("2", None)])
+    write_report(links, str(tmp_path / f"accounts.{file_format}"), file_format)
+    assert bag(Inputs(spark, tmp_path).accounts) == bag(links)
+
+
+def test_a_missing_table_or_a_wrong_header_is_refused(spark, tmp_path):
+    (tmp_path / "exemptions.csv").write_text("pid\n00000001\n")
+    with pytest.raises(FileNotFoundError, match="no table zones"):
+        Inputs(spark, tmp_path).check("zones")
+    with pytest.raises(Exception, match="header does not conform"):
+        Inputs(spark, tmp_path).exemptions.collect()
+
+
 def test_a_snapshot_lasts_for_its_tax_year_or_until_its_record_is_cleared(spark, store):
     def freeze(n_records, season):
         name, parcels = freeze_snapshot(spark.range(n_records), store, season)
@@ -104,3 +120,6 @@ def test_a_sync_goes_on_past_a_failure_and_its_target_serves_as_inputs(spark, to
     target = Inputs(spark, tmp_path)
     assert bag(target.accounts) == bag(source.accounts)
     assert bag(target.zones, "zone_id") == bag(source.zones.where("layer IN ('bid', 'fire')"), "zone_id")
+
+    sync_input_tables(spark, town, str(tmp_path), names=["bid"], filters=["bid: zone_id < 3"])
+    assert bag(Inputs(spark, tmp_path).zones.where("layer = 'bid'"), "zone_id") == {(1,): 1, (2,): 1}

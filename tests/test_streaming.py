@@ -1,14 +1,18 @@
 """The monitors give the same results however the feeds are ordered, batched, repeated or interrupted."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, bag, frame
+from tests.support import arrow_table, assert_same_rows, bag, edit, frame
 from zonelevy import Store
+from zonelevy.config import CURRENT
+from zonelevy.sources.schemas import INPUT_SCHEMAS
 from zonelevy.streaming import live, monitors
 
 FEEDS = ("parcel_edits", "account_edits")
@@ -40,6 +44,42 @@ def test_shuffled_overlapping_deliveries_and_a_crash_change_nothing(name, spark,
     assert_same_rows(monitor(spark, str(inputs), output).toArrow(), expected[name])
 
 
+def test_a_running_monitor_picks_up_new_files(spark, tmp_path):
+    feed, store = tmp_path / "parcel_edits.parquet", Store(spark, tmp_path / "output")
+    feed.mkdir()
+
+    def deliver(edit_id):
+        rows = arrow_table(INPUT_SCHEMAS["parcel_edits"], [edit(edit_id, 0, "delete", object_id=1, pid="p")])
+        pq.write_table(rows, feed / "_arriving")
+        (feed / "_arriving").rename(feed / f"{edit_id}.parquet")
+
+    def await_count(n_edits):
+        deadline = time.monotonic() + 120
+        while not (store.has("edit_activity") and (n_edits,) in bag(store.read("edit_activity"), "n_edits")):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    deliver(1)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.stream_edit_activity, spark, str(tmp_path), store.root, every_seconds=1)
+        try:
+            await_count(1)
+            deliver(2)
+            await_count(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert bag(running.result(), "n_edits", "n_pids") == {(2, 1): 1}
+
+
+def test_unreadable_and_invalid_shapes_in_the_feed_are_quarantined(spark, town, tmp_path):
+    monitors.stream_zone_assignment(spark, town, str(tmp_path), CURRENT.with_layers("bid"))
+    reasons = bag(Store(spark, tmp_path / "quarantine").read("live_shapes").where("edit_id < 20"), "edit_id", "reason")
+    unreadable, empty = {(n, "UNREADABLE") for n in (2, 8, 9)}, {(n, "EMPTY_PART") for n in (6, 7)}
+    assert set(reasons) == unreadable | empty | {(11, "MISSING")}
+
+
 def test_compacting_keeps_the_latest_row_of_every_key(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(live, "BATCHES_BEFORE_COMPACTING", 2)
     store = Store(spark, tmp_path)

@@ -8,9 +8,10 @@ from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import Season
+from zonelevy.functions.shapes import well_known_text
 from zonelevy.plans import (
     boundaries,
     changes,
@@ -65,8 +66,18 @@ SEASON_OPTIONS = {
 }
 HELP = {
     "inputs": "the folder of input tables",
-    "output": "the season's folder of stored tables",
+    "output": "the season's folder of stored tables; where it is optional, leaving it out makes a trial run",
     "config": "a TOML file with the season's dates and layers, which the options below override",
+    "layers": "the levy layers to work out",
+    "snapshot_day": "the day on which the fabric is frozen, as 2026-07-06",
+    "tax_year": "the year that the roll bills",
+    "run_time": "the time stamped on the roll, as 2026-07-06T12:00",
+    "boundary_day": "the day on which zones must be in force",
+    "vintage_year": "the year in the description of yearly zones",
+    "aans": "only these accounts",
+    "pids": "only these parcels",
+    "afresh": "replace the recorded snapshot",
+    "every_seconds": "keep running, and look for new edits this often",
     "report": "a new folder to write the job's result to; without it the first rows are printed",
 }
 
@@ -117,6 +128,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def write_report(rows: DataFrame, folder: str, file_format: str) -> None:
+    """Write a job's result to a folder that does not exist yet."""
+    if file_format == "csv" and "geom" in rows.columns:
+        rows = rows.withColumn("geom", well_known_text("geom"))
+    # Spaces around an account number can be the very fault that a report shows.
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.format(file_format).options(header=True, escape='"', **keep_spaces).save(folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then write or print its result."""
     options = vars(build_parser().parse_args(arguments))
@@ -134,8 +154,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = job(spark, **options)
     if report:
-        # Spaces around an account number can be the very fault that a report shows.
-        exact_text = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        result.write.format(file_format).options(**exact_text).save(report)
+        write_report(result, report, file_format)
     else:
         result.show(truncate=40)

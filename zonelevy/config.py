@@ -84,6 +84,7 @@ class Season:
         boundary_day: the day on which zones must be in force; the snapshot day if unset.
         vintage_year: the year in the description of yearly zones; that of the boundary day if unset.
         omitted_codes: zones with these codes are left out.
+        merge_repeats: whether identical rows of a final table are billed once, instead of once each.
         earlier_runs: the days of the last two runs, oldest first, which audits look back on.
     """
 
@@ -94,6 +95,7 @@ class Season:
     boundary_day: date | None = None
     vintage_year: int | None = None
     omitted_codes: tuple[str, ...] = ()
+    merge_repeats: bool = False
     earlier_runs: tuple[date, date] = (date(2025, 8, 11), date(2026, 1, 22))
 
     def __post_init__(self):

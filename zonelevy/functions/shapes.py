@@ -16,6 +16,16 @@ def finite(*columns: str) -> str:
     return "(" + " AND ".join(f"(abs({name}) < double('inf')) IS TRUE" for name in columns) + ")"
 
 
+def well_known_text(shape: str) -> Column:
+    """A shape as the text that mapping tools read."""
+
+    def listed(items: str, item: str, text: str) -> str:
+        return f"if(size({items}) = 0, 'EMPTY', '(' || array_join(transform({items}, {item} -> {text}), ', ') || ')')"
+
+    ring = listed("ring", "point", "point.x || ' ' || point.y")
+    return F.expr("'MULTIPOLYGON ' || " + listed(shape, "polygon", listed("polygon", "ring", ring)))
+
+
 def fields_of(struct: Column) -> Column:
     """Select a struct's fields as columns.
 

@@ -39,10 +39,14 @@ def rank_codes(overlay: DataFrame) -> DataFrame:
         f"if(area >= lag(area) OVER ({by_area}) - {SLIVER}, NULL, row_number() OVER ({by_area})) AS opens_chain",
     ).selectExpr("*", f"max(opens_chain) OVER ({by_area}) AS first_rank")
     entry = "struct(code IS NULL AS uncovered, code, area, share)"
-    chains = aggregate(placed, ["layer", "pid", "first_rank"], f"sort_array(collect_list({entry})) AS chain")
-    waiting = "array_except(chain, ranked)"
-    next_winner = f"slice(filter({waiting}, c -> c.area >= array_max({waiting}.area) - {SLIVER}), 1, 1)"
-    settled = f"aggregate(chain, slice(chain, 1, 0), (ranked, _) -> ranked || {next_winner})"
+    chains = aggregate(placed, ["layer", "pid", "first_rank"], f"collect_list({entry}) AS chain")
+    largest_first = "array_sort(chain, (p, q) -> int(sign(q.area - p.area)))"
+    winner = f"array_min(filter(s.waiting, c -> c.area >= s.waiting[0].area - {SLIVER}))"
+    settled = f"""aggregate(
+        chain,
+        struct(slice(chain, 1, 0) AS ranked, {largest_first} AS waiting),
+        (s, _) -> struct(array_append(s.ranked, {winner}) AS ranked, array_remove(s.waiting, {winner}) AS waiting),
+        s -> s.ranked)"""
     in_order = f"posexplode(if(size(chain) = 1, chain, {settled})) AS (place, entry)"
     return chains.selectExpr("layer", "pid", "first_rank", in_order).selectExpr(
         "layer", "pid", "entry.code", "entry.area", "first_rank + place AS area_rank", "entry.share"

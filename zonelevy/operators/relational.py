@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelevy.functions.text import SEPARATOR, array_of
+from zonelevy.functions.text import SEPARATOR
 
 COPIES_PER_TASK = 10_000
 SIDES = ("old", "new")
@@ -23,8 +24,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def text_column(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
-    """A one-column table of a few given values."""
-    return spark.sql(f"SELECT explode(CAST({array_of(values)} AS array<string>)) AS {name}")
+    """A one-column table of the given values."""
+    return spark.createDataFrame(pa.table({name: pa.array(list(values), pa.string())}))
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -21,7 +21,7 @@ def mark_removed(rows: DataFrame, removals: DataFrame) -> DataFrame:
     return skew_join(rows, listed, ["pid", "code"], "left").selectExpr(*rows.columns, "listed IS NOT NULL AS removed")
 
 
-def judge_additions(additions: DataFrame, roll: DataFrame) -> DataFrame:
+def classify_additions(additions: DataFrame, roll: DataFrame) -> DataFrame:
     """Each distinct addition with its ``outcome``: REJECTED (with a ``reason``), PRESENT already, or ADDED."""
     entries = additions.selectExpr("pid", "trim(aan) AS aan", "code").distinct()
     present = skew_join(roll, entries, LEVY, "semi").selectExpr(*LEVY, "true AS present").distinct()

@@ -102,7 +102,8 @@ class Assessment:
     @cached_property
     def final(self) -> DataFrame:
         """``layer``, ``pid``, ``aan``, ``code``: the final tables of all layers."""
-        return self.billed.where("reason IS NULL").drop("reason")
+        rows = self.billed.where("reason IS NULL").drop("reason")
+        return rows.distinct() if self.season.merge_repeats else rows
 
     @cached_property
     def roll(self) -> DataFrame:

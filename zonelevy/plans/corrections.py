@@ -11,7 +11,7 @@ from zonelevy.config import CURRENT, FULL_FIRE_RATE, REDUCED_FIRE_RATE, Season
 from zonelevy.operators import edits
 from zonelevy.operators.billing import condo_links
 from zonelevy.operators.relational import aggregate, both_sides, fan_out, skew_join, union_all
-from zonelevy.operators.roll import LEVY, judge_additions, mark_removed, stamp, supersede
+from zonelevy.operators.roll import LEVY, classify_additions, mark_removed, stamp, supersede
 from zonelevy.plans.assessment import ROLL, Assessment
 from zonelevy.plans.feeds import live_parcels
 from zonelevy.plans.season import quarantine
@@ -32,12 +32,12 @@ def apply_removals(spark: SparkSession, inputs: str, output: str | None = None,
 
 def _merge_additions(run: Assessment) -> DataFrame:
     roll = run.stored_roll()
-    judged = materialize(judge_additions(run.tables.manual_list("addition"), roll))
-    quarantine(run.store).write("additions", judged.where("outcome = 'REJECTED'").drop("outcome"))
-    added = stamp(judged.where("outcome = 'ADDED'"), run.season)
+    entries = materialize(classify_additions(run.tables.manual_list("addition"), roll))
+    quarantine(run.store).write("additions", entries.where("outcome = 'REJECTED'").drop("outcome"))
+    added = stamp(entries.where("outcome = 'ADDED'"), run.season)
     if not added.isEmpty():
         run.store.append(ROLL, union_all([roll.limit(0), added]))
-    return judged.drop("reason")
+    return entries.drop("reason")
 
 
 def apply_additions(spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT) -> DataFrame:

@@ -8,6 +8,10 @@ from zonelevy.session import concurrently
 from zonelevy.sources.schemas import INPUT_SCHEMAS, conform
 from zonelevy.sources.store import Store
 
+TYPED_FORMATS, TEXT_FORMATS = ("parquet", "orc"), ("json", "csv")
+# With a null marker of its own, CSV reads a quoted empty value as empty and only an absent one as null.
+STRICT_TEXT = {"mode": "FAILFAST", "header": True, "enforceSchema": False, "escape": '"', "nullValue": r"\N"}
+
 # A backlog in a feed is worked off in batches of about this size, each of which is kept if the stream stops.
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -15,8 +19,9 @@ BYTES_PER_BATCH = 64 * 2**30
 class Inputs:
     """Input tables as attributes, such as ``tables.parcels``, each checked against its schema on first use.
 
-    A table is ``<folder>/<name>.parquet``, a file or a folder of files, unless the folder is a ``Store`` that
-    holds it. Tables from anywhere else can be passed as DataFrames by name. ``geom`` may be well-known binary.
+    A table is ``<folder>/<name>.parquet`` (or ``.orc``, ``.json``, ``.csv``), a file or a folder of files, unless
+    the folder is a ``Store`` that holds it. Tables from anywhere else, such as a catalog or a database, can be
+    passed as DataFrames by name. ``geom`` may be well-known binary.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
@@ -33,11 +38,7 @@ class Inputs:
         if name not in INPUT_SCHEMAS:
             raise AttributeError(f"There is no input table named {name}.")
         if name not in self._tables:
-            if self.folder is None:
-                raise ValueError(f"Table {name} is needed, but neither it nor a folder was given.")
-            store = Store(self.spark, self.folder)
-            table = store.read(name) if store.has(name) else self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-            self._tables[name] = _checked(table, name)
+            self._tables[name] = _checked(self._open(name), name)
         return self._tables[name]
 
     def check(self, *names: str) -> "Inputs":
@@ -62,6 +63,21 @@ class Inputs:
         # As a pattern, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def _open(self, name: str) -> DataFrame:
+        if self.folder is None:
+            raise ValueError(f"Table {name} is needed, but neither it nor a folder was given.")
+        store = Store(self.spark, self.folder)
+        if store.has(name):
+            return store.read(name)
+        for file_format in (*TYPED_FORMATS, *TEXT_FORMATS):
+            if store.holds_path(f"{name}.{file_format}"):
+                reader = self.spark.read.format(file_format)
+                if file_format in TEXT_FORMATS:
+                    # Guessing types would turn account numbers into integers and lose their leading zeros.
+                    reader = reader.schema(INPUT_SCHEMAS[name]).options(**STRICT_TEXT)
+                return reader.load(f"{self.folder}/{name}.{file_format}")
+        raise FileNotFoundError(f"There is no table {name} in {self.folder}.")
+
 
 def _checked(table: DataFrame, name: str) -> DataFrame:
     if ("geom", "binary") in table.dtypes:

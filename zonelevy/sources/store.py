@@ -76,7 +76,11 @@ class Store:
     def has(self, name: str) -> bool:
         """Whether a table is committed and its files are still there."""
         table = self.latest(name) or {}
-        return "data" in table and all(self._exists(folder) for folder in table["data"])
+        return "data" in table and all(self.holds_path(folder) for folder in table["data"])
+
+    def holds_path(self, path: str) -> bool:
+        """Whether a file or folder exists below the root."""
+        return self._files.exists(self._path(f"{self.root}/{path}"))
 
     def version(self, name: str) -> list[str]:
         """A value that differs whenever a table's rows may differ."""
@@ -133,7 +137,7 @@ class Store:
         folders = {value: f"{batch}/{column}={_plain(value)}" for value in names}
         rows.write.partitionBy(column).parquet(f"{self.root}/{batch}")
         for value, folder in folders.items():
-            data = [folder] if self._exists(folder) else []
+            data = [folder] if self.holds_path(folder) else []
             self.commit(names[value], schema=schema, data=data, basis=basis and basis[value])
         return self._scan(rows.schema.simpleString(), [batch]).selectExpr(*rows.columns)
 
@@ -152,9 +156,6 @@ class Store:
             return self.spark.createDataFrame([], StructType.fromDDL(schema)).limit(0)
         return self.spark.read.schema(StructType.fromDDL(schema)).parquet(*(f"{self.root}/{f}" for f in folders))
 
-    def _exists(self, folder: str) -> bool:
-        return self._files.exists(self._path(f"{self.root}/{folder}"))
-
     def _newest_commit(self, name: str):
         commits = self._glob(f"{_plain(name)}/_commit-*.json")
         return commits[len(commits) - 1].getPath() if commits else None
