@@ -13,6 +13,7 @@ from zonelevy.operators.predicates import locate_in_layer
 from zonelevy.operators.relational import fan_out, long_list, repeat_rows
 from zonelevy.plans import fabric_audit
 from zonelevy.session import scratch_folder
+from zonelevy.sources import inputs
 
 # A third of the rows share one key.
 HOT_KEY = "string(if(id % 3 = 0, 0, id))"
@@ -54,6 +55,15 @@ def test_points_stacked_on_one_spot_are_split(cluster):
     assert "skew=true" in executed_plan(locate_in_layer(points, zones, Grid(8.0, (0, 0, 250, 250))))
 
 
+def test_shapes_in_one_large_row_group_are_dealt_out(spark, town, monkeypatch):
+    def n_tasks():
+        return Inputs(spark, town).parcels.selectExpr("spark_partition_id()").distinct().count()
+
+    assert n_tasks() == 1
+    monkeypatch.setattr(inputs, "SMALL_FILE", 1000)
+    assert n_tasks() == spark.sparkContext.defaultParallelism
+
+
 def test_large_repeat_counts_are_whole(spark):
     rows = frame(spark, "name string, n bigint", [("one", 1), ("edge", 10_000), ("many", 35_001)])
     assert dict(repeat_rows(rows, "n").groupBy("name").count().collect()) == dict(rows.collect())

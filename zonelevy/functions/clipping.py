@@ -100,13 +100,17 @@ def piece_cutter(size: float, frame: tuple[int, ...], whole_edges: bool):
         for batch in batches:
             found = inspect_shapes(batch["geom"])
             clipped = clip_to_tiles(found.shape_of_edge, found.edges, size, frame, whole_edges)
-            measures = measure_ground(clipped.tile_of_span, clipped.spans, len(clipped.shape))
+            if whole_edges:
+                measures = measure_ground(found.shape_of_edge, found.edges, len(batch))[:, clipped.shape]
+            else:
+                measures = measure_ground(clipped.tile_of_span, clipped.spans, len(clipped.shape))
             rim, under_stack = np.flatnonzero((measures[0] > 0) | whole_edges), np.flatnonzero(clipped.solid_above)
             tile, solid = np.concatenate([rim, under_stack]), np.repeat([False, True], [len(rim), len(under_stack)])
             first = np.maximum(clipped.row[tile] + solid, frame[1])
             last = np.minimum(clipped.row[tile] + solid * clipped.solid_above[tile], frame[3])
             tile, solid, first, last = (values[first <= last] for values in (tile, solid, first, last))
-            measures = np.where(solid, np.array([[size * size, 0, 0, size, size]]).T, measures[:, tile])
+            whole_tile = np.array([[size * size, 0, 0, size, size]]).T
+            measures = np.where(solid & (not whole_edges), whole_tile, measures[:, tile])
             spans = to_arrow(clipped.tile_of_span, clipped.spans, len(clipped.shape)).take(pa.array(tile, mask=solid))
             attributes = batch.drop_columns("geom").take(clipped.shape[tile])
             yield pa.RecordBatch.from_arrays(

@@ -59,15 +59,15 @@ def net_intervals(line, start, end):
 
 
 def measure_ground(row, spans, n_rows):
-    """Area, xmin, ymin, xmax and ymax of each row's ground, for spans measured from their tile's corner."""
+    """Area, xmin, ymin, xmax and ymax of each row's ground. Strips that nothing cancels end at height 0."""
     x1, y1, x2, y2 = spans
-    measures = np.array([np.zeros(n_rows), *np.full((2, n_rows), np.inf), *np.zeros((2, n_rows))])
+    measures = np.array([np.zeros(n_rows), *np.full((2, n_rows), np.inf), *np.full((2, n_rows), -np.inf)])
     np.add.at(measures[0], row, (x2 - x1) * (y1 + y2) / 2)
     for axis, ends in enumerate([(x1, x2), (y1, y2)]):
         np.minimum.at(measures[1 + axis], row, np.minimum(*ends))
         np.maximum.at(measures[3 + axis], row, np.maximum(*ends))
     reaches_floor = np.bincount(row, x2 - x1, n_rows) > 1e-10
-    measures[2, reaches_floor] = 0
+    measures[2, reaches_floor] = np.minimum(measures[2, reaches_floor], 0)
     return measures
 
 

@@ -110,7 +110,7 @@ class Grid:
         """Replace each valid ``geom`` by its pieces: the tile, ``area``, a bounding box and ``spans``.
 
         A piece that fills its tile has null spans. Pieces cut with ``whole_edges`` serve exact tests for
-        touching, and their area and box mean nothing.
+        touching; they keep the stored coordinates, and the area and box of their whole shape.
         """
         frame = tuple(math.floor(side / self.size) for side in self.extent)
         cutter = piece_cutter(self.size, frame, whole_edges)

@@ -16,14 +16,21 @@ def _side(edge: str, x: str, y: str) -> str:
     return f"sign(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
 
 
-_POINT_INSIDE = f"""
-    b.spans IS NULL OR 0 < aggregate(b.spans, 0, (depth, e) -> depth + CASE
-        WHEN (e.x1 <= a.x) = (e.x2 <= a.x) THEN 0
-        WHEN e.x1 <= a.x THEN if({_side("e", "a.x", "a.y")} < 0, 1, 0)
-        ELSE if({_side("e", "a.x", "a.y")} > 0, -1, 0) END)"""
-_POINT_ON_RING = f"""
-    exists(b.spans, e -> a.x >= least(e.x1, e.x2) AND a.x <= greatest(e.x1, e.x2)
-        AND a.y >= least(e.y1, e.y2) AND a.y <= greatest(e.y1, e.y2) AND {_side("e", "a.x", "a.y")} = 0)"""
+def _holds_point(rings_count: bool) -> str:
+    """Whether piece ``b`` holds point ``a``, by the depth that the spans above the point add up to."""
+    side = _side("e", "a.x", "a.y")
+    on_ring = f"WHEN {side} = 0 AND (e.y1 - a.y) * (e.y2 - a.y) <= 0 THEN NULL" if rings_count else ""
+    depth = f"""aggregate(b.spans, 0, (depth, e) -> CASE
+        WHEN (e.x1 - a.x) * (e.x2 - a.x) > 0 THEN depth
+        {on_ring}
+        WHEN a.x < e.x2 AND {side} < 0 THEN depth + 1
+        WHEN a.x < e.x1 AND {side} > 0 THEN depth - 1
+        ELSE depth END)"""
+    # The depth is null on a ring and in a solid tile.
+    return f"a.x >= b.xmin AND a.x <= b.xmax AND a.y >= b.ymin AND a.y <= b.ymax AND coalesce({depth}, 1) > 0"
+
+
+_BOXES_MEET = "a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"
 _EDGES_MEET = f"""
     least(p.x1, p.x2) <= greatest(q.x1, q.x2) AND least(q.x1, q.x2) <= greatest(p.x1, p.x2)
     AND least(p.y1, p.y2) <= greatest(q.y1, q.y2) AND least(q.y1, q.y2) <= greatest(p.y1, p.y2)
@@ -31,13 +38,18 @@ _EDGES_MEET = f"""
     AND {_side("q", "p.x1", "p.y1")} * {_side("q", "p.x2", "p.y2")} <= 0"""
 
 
+def grid_for_points(features: DataFrame, zones: DataFrame) -> Grid:
+    """A grid finer than an overlay's: a point lies in one tile whatever its size, and then meets fewer edges."""
+    return Grid.fit(features, zones, edges_across=6)
+
+
 def locate_in_layer(points: DataFrame, zones: DataFrame, grid: Grid) -> DataFrame:
     """Each finite point once per zone of its own ``layer`` that holds it, rings included.
 
     Adds ``zone_id`` and ``code``. A point that no zone holds is kept once, with nulls.
     """
     pieces = grid.cut(zones.selectExpr("layer", "zone_id", "code", "geom"), whole_edges=True)
-    holds = f"a.layer = b.layer AND ({_POINT_INSIDE} OR {_POINT_ON_RING})"
+    holds = f"a.layer = b.layer AND {_holds_point(rings_count=True)}"
     found = join_on_tile(grid.locate(points), pieces, holds, "left")
     return found.selectExpr(*(f"a.{name}" for name in points.columns), "b.zone_id", "b.code")
 
@@ -45,7 +57,7 @@ def locate_in_layer(points: DataFrame, zones: DataFrame, grid: Grid) -> DataFram
 def zones_around(points: DataFrame, zones: DataFrame, grid: Grid) -> DataFrame:
     """Each finite point with the ``zone_id`` of each zone around it. A ring belongs to just one of its sides."""
     pieces = grid.cut(zones.selectExpr("zone_id", "geom"), whole_edges=True)
-    found = join_on_tile(grid.locate(points), pieces, _POINT_INSIDE)
+    found = join_on_tile(grid.locate(points), pieces, _holds_point(rings_count=False))
     return found.selectExpr(*(f"a.{name}" for name in points.columns), "b.zone_id")
 
 
@@ -58,7 +70,7 @@ def contacts(parcels: DataFrame, zones: DataFrame) -> DataFrame:
         return f"least({span}.y1, {span}.y2) < (a.tile_y + 1) * {grid.size}D"
 
     meeting_edges = (
-        join_on_tile(grid.cut(parcels, whole_edges=True), grid.cut(zones, whole_edges=True))
+        join_on_tile(grid.cut(parcels, whole_edges=True), grid.cut(zones, whole_edges=True), _BOXES_MEET)
         .selectExpr("*", "explode(b.spans) AS q")
         .where(is_no_lid("q"))
         .selectExpr("*", "explode(a.spans) AS p")

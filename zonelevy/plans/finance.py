@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelevy.config import CURRENT, Season
 from zonelevy.functions.shapes import valid_only, with_measures
 from zonelevy.operators.billing import bill, file_under_payer
-from zonelevy.operators.grid import Grid
-from zonelevy.operators.predicates import zones_around
+from zonelevy.operators.predicates import grid_for_points, zones_around
 from zonelevy.operators.relational import aggregate, union_all
 from zonelevy.plans.assessment import Assessment
 
@@ -74,7 +73,7 @@ def approx_levied_area_preview(
     corner = "get(flatten(flatten(geom)), 0)"
     records = with_measures(run.tables.parcels).where("problem IS NULL")
     corners = records.selectExpr("area", f"{corner}.x AS x", f"{corner}.y AS y")
-    held = zones_around(corners, run.zones, Grid.fit(run.tables.parcels, run.zones))
+    held = zones_around(corners, run.zones, grid_for_points(run.tables.parcels, run.zones))
 
     # Decimals add up to the same total in any order.
     area = "double(sum(CAST(area AS decimal(38, 12)))) AS approx_area"

@@ -14,6 +14,8 @@ STRICT_TEXT = {"mode": "FAILFAST", "header": True, "enforceSchema": False, "esca
 
 # A backlog in a feed is worked off in batches of about this size, each of which is kept if the stream stops.
 BYTES_PER_BATCH = 64 * 2**30
+# Shuffling a file below this size takes longer than working through it in one task.
+SMALL_FILE = 5 * 2**20
 
 
 class Inputs:
@@ -70,15 +72,24 @@ class Inputs:
         if store.has(name):
             return store.read(name)
         for file_format in (*TYPED_FORMATS, *TEXT_FORMATS):
-            if store.holds_path(f"{name}.{file_format}"):
+            if store.holds_path(path := f"{name}.{file_format}"):
                 reader = self.spark.read.format(file_format)
                 if file_format in TEXT_FORMATS:
                     # Guessing types would turn account numbers into integers and lose their leading zeros.
                     reader = reader.schema(INPUT_SCHEMAS[name]).options(**STRICT_TEXT)
-                return reader.load(f"{self.folder}/{name}.{file_format}")
+                table = reader.load(f"{self.folder}/{path}")
+                return _spread(table, store.file_size(path)) if "geom" in table.columns else table
         raise FileNotFoundError(f"There is no table {name} in {self.folder}.")
 
 
+def _spread(shapes: DataFrame, file_size: int) -> DataFrame:
+    """Deal out a large single file to all cores if it has too few row groups, since shapes are costly per row."""
+    cores = shapes.sparkSession.sparkContext.defaultParallelism
+    if file_size > SMALL_FILE and shapes.selectExpr("spark_partition_id()").distinct().count() <= cores / 2:
+        return shapes.repartition(cores)
+    return shapes
+
+
 def _checked(table: DataFrame, name: str) -> DataFrame:
     if ("geom", "binary") in table.dtypes:
         table = table.withColumn("geom", shape_from_wkb("geom"))

@@ -82,6 +82,10 @@ class Store:
         """Whether a file or folder exists below the root."""
         return self._files.exists(self._path(f"{self.root}/{path}"))
 
+    def file_size(self, path: str) -> int:
+        """The size of a file below the root; next to nothing for a folder."""
+        return self._files.getFileStatus(self._path(f"{self.root}/{path}")).getLen()
+
     def version(self, name: str) -> list[str]:
         """A value that differs whenever a table's rows may differ."""
         return self.latest(name)["data"]
