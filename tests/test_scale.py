@@ -9,6 +9,7 @@ from zonelevy import Assessment, Inputs
 from zonelevy.config import DESIGNATION_RANKS
 from zonelevy.operators.billing import prioritize_by_account
 from zonelevy.operators.grid import Grid
+from zonelevy.operators.overlay import overlay_summary
 from zonelevy.operators.predicates import locate_in_layer
 from zonelevy.operators.relational import fan_out, long_list, repeat_rows
 from zonelevy.plans import fabric_audit
@@ -64,6 +65,14 @@ def test_shapes_in_one_large_row_group_are_dealt_out(spark, town, monkeypatch):
     assert n_tasks() == spark.sparkContext.defaultParallelism
 
 
+def test_copies_of_a_zone_over_copies_of_a_parcel_are_counted_without_being_paired(spark):
+    copies = "explode(sequence(1L, 30000L))"
+    parcels = frame(spark, "parcels", [(0, "p", box(0, 0, 10, 10))]).selectExpr(f"{copies} AS object_id", "pid", "geom")
+    zones = frame(spark, "zones", [zone(0, "bid", "B000", box(0, 0, 4, 10))])
+    summary = overlay_summary(parcels, zones.selectExpr(f"{copies} AS zone_id", "layer", "code", "geom"), ["bid"])
+    assert bag(summary, "code", "frequency", "area") == {("B000", 9e8, 36e9): 1, (None, 30_000, 1_800_000): 1}
+
+
 def test_large_repeat_counts_are_whole(spark):
     rows = frame(spark, "name string, n bigint", [("one", 1), ("edge", 10_000), ("many", 35_001)])
     assert dict(repeat_rows(rows, "n").groupBy("name").count().collect()) == dict(rows.collect())

@@ -44,6 +44,39 @@ def _tiles_met(edges, size, frame):
     return edge[part], col[part], low[part] + offset, offset == 0
 
 
+def _lids(tile, edges, left, top, size, corner_depth):
+    """Level ``(tile, start, end)`` intervals that shade each tile as the edges wholly above it would.
+
+    Those edges form chains, and only a chain's ends matter. It ends on a side of the column, which
+    ``corner_depth`` has summed up, or at an end of one of the tile's own edges.
+    """
+    right = left + size
+    i = np.repeat(np.flatnonzero(run_starts(tile)), np.abs(corner_depth))
+    across = np.where(corner_depth[tile[i]] > 0, [left[i], right[i]], [right[i], left[i]])
+    starts_above, ends_above = (edges[::2] > left) & (edges[::2] < right) & (edges[1::2] >= top)
+    return [
+        (tile[i], *across),
+        (tile[starts_above], right[starts_above], edges[0, starts_above]),
+        (tile[ends_above], edges[2, ends_above], right[ends_above]),
+    ]
+
+
+def _trimmed(tile, edges, size):
+    """Edges cut to a tile at the origin, as their tiles and spans, and lids for the parts cut off above it."""
+    x = np.clip(edges[::2], 0, size)
+    y = _heights(edges, x)
+    inner_y = np.clip(y, 0, size)
+    share = np.clip((inner_y - y[0]) / np.where(y[0] == y[1], 1.0, y[1] - y[0]), 0, 1)
+    inner_x = np.where(inner_y == y, x, x[0] + share * (x[1] - x[0]))
+    starts_above, ends_above = y > size
+    lids = [
+        (tile[starts_above], x[0, starts_above], inner_x[0, starts_above]),
+        (tile[ends_above], inner_x[1, ends_above], x[1, ends_above]),
+    ]
+    shades = (inner_x[0] != inner_x[1]) & (inner_y.max(axis=0) > 0)
+    return tile[shades], np.array([inner_x[0], inner_y[0], inner_x[1], inner_y[1]])[:, shades], lids
+
+
 def clip_to_tiles(shape, edges, size, frame, whole_edges=False) -> Clipped:
     """Describe each shape, in every tile that its boundary meets, by spans that hold inside that tile.
 
@@ -60,34 +93,43 @@ def clip_to_tiles(shape, edges, size, frame, whole_edges=False) -> Clipped:
     tile, left, floor = np.cumsum(opens) - 1, col * size, row * size
     if not whole_edges:
         edges, left, floor = edges - [left, floor, left, floor], np.zeros(len(tile)), np.zeros(len(tile))
-    right, top = left + size, floor + size
-    x = np.clip(edges[::2], left, right)
 
     # Rings are closed, so the edges that cross a column's left side above a tile balance the others.
-    depth = -np.cumsum(((x[0] == left).astype(np.int64) - (x[1] == left)) * lowest)[np.roll(opens, -1)]
-    solid_above = np.where(depth > 0, np.roll(row[opens], -1) - row[opens] - 1, 0)
-
-    # Chains of edges above the tile shrink to lids between the column's sides and the tile's own edges.
-    i = np.repeat(np.flatnonzero(opens), np.abs(depth))
-    lids = [(tile[i], *np.where(depth[tile[i]] > 0, [left[i], right[i]], [right[i], left[i]]))]
-    enters, leaves = (x > left) & (x < right) & (edges[1::2] >= top)
-    lids += [(tile[enters], right[enters], x[0, enters]), (tile[leaves], x[1, leaves], right[leaves])]
+    crosses_left = (edges[0] <= left).astype(np.int64) - (edges[2] <= left)
+    corner_depth = -np.cumsum(crosses_left * lowest)[np.roll(opens, -1)]
+    solid_above = np.where(corner_depth > 0, np.roll(row[opens], -1) - row[opens] - 1, 0)
 
-    keep = np.ones(len(tile), bool)
+    lids = _lids(tile, edges, left, floor + size, size, corner_depth)
     if not whole_edges:
-        y = _heights(edges, x)
-        inner_y = np.clip(y, 0, size)
-        share = np.clip((inner_y - y[0]) / np.where(y[0] == y[1], 1.0, y[1] - y[0]), 0, 1)
-        inner_x = np.where(inner_y == y, x, x[0] + share * (x[1] - x[0]))
-        enters, leaves = y > size
-        lids += [(tile[enters], x[0, enters], inner_x[0, enters]), (tile[leaves], inner_x[1, leaves], x[1, leaves])]
-        edges = np.array([inner_x[0], inner_y[0], inner_x[1], inner_y[1]])
-        keep = (inner_x[0] != inner_x[1]) & (inner_y.max(axis=0) > 0)
-
+        tile, edges, more_lids = _trimmed(tile, edges, size)
+        lids += more_lids
     lid_tile, lid_start, lid_end = net_intervals(*map(np.concatenate, zip(*lids)))
-    level = top[opens][lid_tile]
-    spans = np.concatenate([edges[:, keep], [lid_start, level, lid_end, level]], axis=1)
-    return Clipped(shape[opens], col[opens], row[opens], solid_above, np.concatenate([tile[keep], lid_tile]), spans)
+    level = floor[opens][lid_tile] + size
+    spans = np.concatenate([edges, [lid_start, level, lid_end, level]], axis=1)
+    return Clipped(shape[opens], col[opens], row[opens], solid_above, np.concatenate([tile, lid_tile]), spans)
+
+
+def _cut_batch(batch: pa.RecordBatch, size: float, frame: tuple[int, ...], whole_edges: bool) -> pa.RecordBatch:
+    found = inspect_shapes(batch["geom"])
+    clipped = clip_to_tiles(found.shape_of_edge, found.edges, size, frame, whole_edges)
+    if whole_edges:
+        measures = measure_ground(found.shape_of_edge, found.edges, len(batch))[:, clipped.shape]
+    else:
+        measures = measure_ground(clipped.tile_of_span, clipped.spans, len(clipped.shape))
+
+    # A tile on the boundary gives a row for its own ground, and another for any solid tiles on top of it.
+    own, under_stack = np.flatnonzero((measures[0] > 0) | whole_edges), np.flatnonzero(clipped.solid_above)
+    tile, solid = np.concatenate([own, under_stack]), np.repeat([False, True], [len(own), len(under_stack)])
+    first = np.maximum(clipped.row[tile] + solid, frame[1])
+    last = np.minimum(clipped.row[tile] + solid * clipped.solid_above[tile], frame[3])
+    tile, solid, first, last = (values[first <= last] for values in (tile, solid, first, last))
+
+    whole_tile = np.array([[size * size, 0, 0, size, size]]).T
+    measures = np.where(solid & (not whole_edges), whole_tile, measures[:, tile])
+    spans = to_arrow(clipped.tile_of_span, clipped.spans, len(clipped.shape)).take(pa.array(tile, mask=solid))
+    attributes = batch.drop_columns("geom").take(clipped.shape[tile])
+    columns = [*attributes.columns, clipped.col[tile], first, last, *measures, spans]
+    return pa.RecordBatch.from_arrays(columns, [*attributes.schema.names, *STACKED_PIECE])
 
 
 def piece_cutter(size: float, frame: tuple[int, ...], whole_edges: bool):
@@ -98,24 +140,6 @@ def piece_cutter(size: float, frame: tuple[int, ...], whole_edges: bool):
 
     def cut_into_pieces(batches):
         for batch in batches:
-            found = inspect_shapes(batch["geom"])
-            clipped = clip_to_tiles(found.shape_of_edge, found.edges, size, frame, whole_edges)
-            if whole_edges:
-                measures = measure_ground(found.shape_of_edge, found.edges, len(batch))[:, clipped.shape]
-            else:
-                measures = measure_ground(clipped.tile_of_span, clipped.spans, len(clipped.shape))
-            rim, under_stack = np.flatnonzero((measures[0] > 0) | whole_edges), np.flatnonzero(clipped.solid_above)
-            tile, solid = np.concatenate([rim, under_stack]), np.repeat([False, True], [len(rim), len(under_stack)])
-            first = np.maximum(clipped.row[tile] + solid, frame[1])
-            last = np.minimum(clipped.row[tile] + solid * clipped.solid_above[tile], frame[3])
-            tile, solid, first, last = (values[first <= last] for values in (tile, solid, first, last))
-            whole_tile = np.array([[size * size, 0, 0, size, size]]).T
-            measures = np.where(solid & (not whole_edges), whole_tile, measures[:, tile])
-            spans = to_arrow(clipped.tile_of_span, clipped.spans, len(clipped.shape)).take(pa.array(tile, mask=solid))
-            attributes = batch.drop_columns("geom").take(clipped.shape[tile])
-            yield pa.RecordBatch.from_arrays(
-                [*attributes.columns, clipped.col[tile], first, last, *measures, spans],
-                attributes.schema.names + list(STACKED_PIECE),
-            )
+            yield _cut_batch(batch, size, frame, whole_edges)
 
     return cut_into_pieces

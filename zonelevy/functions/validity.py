@@ -76,67 +76,98 @@ def _polygons_cut_apart(touches):
     return cut
 
 
-def inspect_shapes(shapes: pa.Array) -> Inspection:
-    """Check the structure, the edges and the nesting of every shape in a batch."""
-    polygons = shapes.flatten()
-    rings = polygons.flatten()
-    x, y = (axis.to_numpy(zero_copy_only=False) for axis in rings.flatten().flatten())
-    shape_of_polygon, _ = expand(list_sizes(shapes))
-    polygon_of_ring, ring_number = expand(list_sizes(polygons))
-    ring_of_point, point_number = expand(list_sizes(rings))
-    shape_of_ring = shape_of_polygon[polygon_of_ring]
-    sound = len(PROBLEMS)
-    verdict = np.full(len(shapes), sound)
-
-    def reject(which, problem):
-        verdict[which] = np.minimum(verdict[which], PROBLEMS.index(problem))
-
-    first = point_number == 0
+class _Batch:
+    """A batch of shapes flattened to arrays, with the first problem found so far in each shape."""
+
+    def __init__(self, shapes: pa.Array):
+        self.shapes, self.polygons = shapes, shapes.flatten()
+        self.rings = self.polygons.flatten()
+        self.shape_of_polygon, _ = expand(list_sizes(shapes))
+        self.polygon_of_ring, ring_number = expand(list_sizes(self.polygons))
+        self.shape_of_ring, self.is_shell = self.shape_of_polygon[self.polygon_of_ring], ring_number == 0
+        self.verdict = np.full(len(shapes), len(PROBLEMS))
+
+    @property
+    def sound(self):
+        return self.verdict == len(PROBLEMS)
+
+    def reject(self, shapes, problem: str) -> None:
+        self.verdict[shapes] = np.minimum(self.verdict[shapes], PROBLEMS.index(problem))
+
+
+def _check_structure(batch: _Batch):
+    """Reject shapes with missing parts or malformed rings. Returns the ring and ends of the others' edges."""
+    x, y = (axis.to_numpy(zero_copy_only=False) for axis in batch.rings.flatten().flatten())
+    ring, point_number = expand(list_sizes(batch.rings))
+    shape, first = batch.shape_of_ring[ring], point_number == 0
     last = np.roll(first, -1)
     moves = ~last & ((x != np.roll(x, -1)) | (y != np.roll(y, -1)))
-    reject(shapes.is_null().to_numpy(zero_copy_only=False), "NULL_SHAPE")
-    reject(list_sizes(shapes) == 0, "EMPTY_PART")
-    reject(shape_of_polygon[list_sizes(polygons) == 0], "EMPTY_PART")
-    reject(shape_of_ring[list_sizes(rings) == 0], "EMPTY_PART")
-    reject(shape_of_ring[ring_of_point[~(np.isfinite(x) & np.isfinite(y))]], "BAD_COORDINATE")
-    reject(shape_of_ring[ring_of_point[first][(x[first] != x[last]) | (y[first] != y[last])]], "OPEN_RING")
-    reject(shape_of_ring[np.bincount(ring_of_point[moves], minlength=len(rings)) < 3], "SHORT_RING")
-
-    i = np.flatnonzero(moves & (verdict == sound)[shape_of_ring][ring_of_point])
-    edges, ring = np.array([x[i], y[i], x[i + 1], y[i + 1]]), ring_of_point[i]
-    polygon, shape = polygon_of_ring[ring], shape_of_ring[ring]
+
+    batch.reject(batch.shapes.is_null().to_numpy(zero_copy_only=False), "NULL_SHAPE")
+    batch.reject(list_sizes(batch.shapes) == 0, "EMPTY_PART")
+    batch.reject(batch.shape_of_polygon[list_sizes(batch.polygons) == 0], "EMPTY_PART")
+    batch.reject(batch.shape_of_ring[list_sizes(batch.rings) == 0], "EMPTY_PART")
+    batch.reject(shape[~(np.isfinite(x) & np.isfinite(y))], "BAD_COORDINATE")
+    batch.reject(shape[first][(x[first] != x[last]) | (y[first] != y[last])], "OPEN_RING")
+    batch.reject(batch.shape_of_ring[np.bincount(ring[moves], minlength=len(batch.rings)) < 3], "SHORT_RING")
+
+    i = np.flatnonzero(moves & batch.sound[shape])
+    return ring[i], np.array([x[i], y[i], x[i + 1], y[i + 1]])
+
+
+def _ring_starts(ring):
+    """For each edge, the first edge of its ring."""
     opens = run_starts(ring)
-    ring_start = np.flatnonzero(opens)[np.cumsum(opens) - 1]
-    following = np.where(np.roll(opens, -1), ring_start, np.arange(len(ring)) + 1)
+    return np.flatnonzero(opens)[np.cumsum(opens) - 1]
+
 
+def _check_meetings(batch: _Batch, ring, edges) -> None:
+    """Reject rings that meet themselves, cross one another, or touch so as to cut an interior apart."""
+    polygon, shape = batch.polygon_of_ring[ring], batch.shape_of_ring[ring]
+    following = np.where(np.roll(run_starts(ring), -1), _ring_starts(ring), np.arange(len(ring)) + 1)
     dx, dy = edges[2:] - edges[:2]
     folds_back = (dx * dy[following] == dy * dx[following]) & (dx * dx[following] + dy * dy[following] < 0)
-    reject(shape[folds_back], "SELF_INTERSECTION")
+    batch.reject(shape[folds_back], "SELF_INTERSECTION")
+
     touches = set()
     for a, b, point in _meetings(shape, edges, following):
-        reject(shape[a[ring[a] == ring[b]]], "SELF_INTERSECTION")
-        reject(shape[a[np.isnan(point)]], "RINGS_CROSS")
-        inner = (polygon[a] == polygon[b]) & (verdict[shape[a]] == sound)
+        batch.reject(shape[a[ring[a] == ring[b]]], "SELF_INTERSECTION")
+        batch.reject(shape[a[np.isnan(point)]], "RINGS_CROSS")
+        inner = (polygon[a] == polygon[b]) & batch.sound[shape[a]]
         for edge in (a[inner], b[inner]):
             touches.update(zip(polygon[edge].tolist(), ring[edge].tolist(), point[inner].tolist()))
+    batch.reject(batch.shape_of_polygon[_polygons_cut_apart(touches)], "SPLIT_INTERIOR")
+
 
-    strips = dx * (edges[1] - edges[1, ring_start] + dy / 2)
-    turn_around = ((np.bincount(ring, strips, len(rings)) > 0) != (ring_number == 0))[ring]
-    edges = np.where(turn_around, edges[[2, 3, 0, 1]], edges)
+def _check_nesting(batch: _Batch, ring, edges) -> None:
+    """A misplaced hole gives its polygon a depth below zero, and overlapping polygons a depth above one."""
+    uncrossed = batch.verdict >= PROBLEMS.index("BAD_NESTING")
+    several_rings = np.bincount(batch.shape_of_ring, minlength=len(batch.shapes)) > 1
+    nested = (uncrossed & several_rings)[batch.shape_of_ring[ring]]
+    ring, edges = ring[nested], edges[:, nested]
+    for owner in (batch.polygon_of_ring, batch.shape_of_ring):
+        edge, _, _, depth = stack_spans(owner[ring], edges)
+        batch.reject(batch.shape_of_ring[ring[edge[(depth < 0) | (depth > 1)]]], "BAD_NESTING")
 
-    # A misplaced hole gives its polygon a depth below zero, and overlapping polygons a depth above one.
-    nested = np.flatnonzero(((np.bincount(shape_of_ring, minlength=len(shapes)) > 1) & (verdict == sound))[shape])
-    for owner in (polygon, shape):
-        edge, _, _, depth = stack_spans(owner[nested], edges[:, nested])
-        reject(shape[nested[edge[(depth < 0) | (depth > 1)]]], "BAD_NESTING")
-    reject(shape_of_polygon[_polygons_cut_apart(touches)], "SPLIT_INTERIOR")
 
-    valid = verdict == sound
+def inspect_shapes(shapes: pa.Array) -> Inspection:
+    """Check the structure, the edges and the nesting of every shape in a batch."""
+    batch = _Batch(shapes)
+    ring, edges = _check_structure(batch)
+    _check_meetings(batch, ring, edges)
+
+    dx, dy = edges[2:] - edges[:2]
+    strips = dx * (edges[1] - edges[1, _ring_starts(ring)] + dy / 2)
+    backwards = ((np.bincount(ring, strips, len(batch.rings)) > 0) != batch.is_shell)[ring]
+    edges, strips = np.where(backwards, edges[[2, 3, 0, 1]], edges), np.where(backwards, -strips, strips)
+    _check_nesting(batch, ring, edges)
+
+    shape, valid = batch.shape_of_ring[ring], batch.sound
     area, perimeter = (
         pa.array(np.bincount(shape, per_edge, len(shapes)), pa.float64(), mask=~valid)
-        for per_edge in (np.where(turn_around, -strips, strips), np.hypot(dx, dy))
+        for per_edge in (strips, np.hypot(dx, dy))
     )
-    problem = pa.array([*PROBLEMS, None]).take(verdict)
+    problem = pa.array([*PROBLEMS, None]).take(batch.verdict)
     return Inspection(problem, area, perimeter, shape[valid[shape]], edges[:, valid[shape]])
 
 

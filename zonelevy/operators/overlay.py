@@ -24,12 +24,29 @@ def measure_records(parcels: DataFrame) -> DataFrame:
     return with_measures(parcels).selectExpr("object_id", "pid", "problem", "area")
 
 
+def collapse_copies(zones: DataFrame) -> DataFrame:
+    """One zone for all with the same layer, code and shape, with their number as ``copies``.
+
+    Wherever the individual ids do not matter, this keeps a heap of copies from meeting every parcel many times.
+    """
+    return aggregate(zones, ["layer", "code", "geom"], "min(zone_id) AS zone_id", "count(*) AS copies")
+
+
+def _cut_zones(zones: DataFrame, grid: Grid) -> DataFrame:
+    copies = "copies" if "copies" in zones.columns else "1L AS copies"
+    return grid.cut(zones.selectExpr("layer", "zone_id", "code", copies, "geom"))
+
+
+def _cut_parcels(parcels: DataFrame, grid: Grid) -> DataFrame:
+    return grid.cut(parcels.selectExpr("object_id", "pid", "geom"))
+
+
 class TiledZones:
     """Zones cut to a grid, ready to be laid over any number of parcel tables. Invalid shapes take no part."""
 
     def __init__(self, zones: DataFrame, layers: Sequence[str], grid: Grid):
         self.layers, self.grid = layers, grid
-        self.pieces = materialize(grid.cut(zones.selectExpr("layer", "zone_id", "code", "geom")))
+        self.pieces = materialize(_cut_zones(zones, grid))
 
     @cached_property
     def cover(self) -> DataFrame:
@@ -46,8 +63,8 @@ class TiledZones:
 
         Slivers are dropped. ``records`` is ``measure_records(parcels)``, for callers that already have it.
         """
-        lots = self._cut(parcels)
-        inside = regions.shared_area(lots, self.pieces, FRAGMENT)
+        lots = _cut_parcels(parcels, self.grid)
+        inside = regions.shared_area(lots, self.pieces, [*FRAGMENT, "copies"])
         outside = self._uncovered(lots, measure_records(parcels) if records is None else records)
         return union_all([inside, outside]).where(f"area >= {SLIVER}")
 
@@ -62,7 +79,7 @@ class TiledZones:
         whole = sized.where(is_whole).join(parcels.select("object_id", "geom"), "object_id")
 
         cut = sized.where(f"NOT {is_whole}").selectExpr(*FRAGMENT, "area AS fragment_area")
-        pieces = materialize(skew_join(cut, self._cut(parcels).drop("pid").hint("merge"), "object_id"))
+        pieces = materialize(skew_join(cut, _cut_parcels(parcels, self.grid).drop("pid").hint("merge"), "object_id"))
         keep = [f"a.{name}" for name in cut.columns]
         inside = regions.intersect(pieces, self.pieces, keep, "a.zone_id = b.zone_id", self.grid)
         outside = regions.subtract(pieces.where("zone_id IS NULL"), self.cover, keep, "a.layer = b.layer", self.grid)
@@ -78,27 +95,23 @@ class TiledZones:
         return (
             aggregate(union_all([covered, whole]), ["object_id", "pid"], f"array({left_over}) AS areas")
             .selectExpr("object_id", "pid", "posexplode(areas) AS (layer_no, area)")
-            .selectExpr(f"{array_of(self.layers)}[layer_no] AS layer", "object_id", "pid", "area")
+            .selectExpr(f"{array_of(self.layers)}[layer_no] AS layer", "object_id", "pid", "1L AS copies", "area")
         )
 
-    def _cut(self, parcels: DataFrame) -> DataFrame:
-        return self.grid.cut(parcels.selectExpr("object_id", "pid", "geom"))
-
 
 def overlay_summary(parcels: DataFrame, zones: DataFrame, layers: Sequence[str]) -> DataFrame:
     """The summary of laying each of the named layers over the parcels."""
-    return summarize(TiledZones(zones, layers, Grid.fit(parcels, zones)).fragments(parcels))
+    return summarize(TiledZones(collapse_copies(zones), layers, Grid.fit(parcels, zones)).fragments(parcels))
 
 
 def zone_overlaps(parcels: DataFrame, zones: DataFrame) -> DataFrame:
-    """Only the fragments that lie in a zone, which is cheaper where uncovered ground does not matter."""
+    """Only the fragments in a zone, copies collapsed. This is cheaper where uncovered ground does not matter."""
     grid = Grid.fit(parcels, zones)
-    lots = grid.cut(parcels.select("object_id", "pid", "geom"))
-    pieces = grid.cut(zones.select("layer", "zone_id", "code", "geom"))
-    return regions.shared_area(lots, pieces, FRAGMENT).where(f"area >= {SLIVER}")
+    lots, pieces = _cut_parcels(parcels, grid), _cut_zones(collapse_copies(zones), grid)
+    return regions.shared_area(lots, pieces, [*FRAGMENT, "copies"]).where(f"area >= {SLIVER}")
 
 
 def summarize(fragments: DataFrame, keys: Sequence[str] = ("layer", "pid")) -> DataFrame:
     """Count fragments and sum their area per code. Blank codes join uncovered ground under the null code."""
     code = f"if({blank('code')}, NULL, code) AS code"
-    return aggregate(fragments, [*keys, code], "count(*) AS frequency", "coalesce(sum(area), 0) AS area")
+    return aggregate(fragments, [*keys, code], "sum(copies) AS frequency", "coalesce(sum(copies * area), 0) AS area")

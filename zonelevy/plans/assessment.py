@@ -10,7 +10,7 @@ from zonelevy.config import CURRENT, Season
 from zonelevy.functions.text import too_long
 from zonelevy.operators.billing import bill, condo_links, file_under_payer, payers
 from zonelevy.operators.grid import Grid
-from zonelevy.operators.overlay import TiledZones, measure_records, summarize
+from zonelevy.operators.overlay import TiledZones, collapse_copies, measure_records, summarize
 from zonelevy.operators.ranking import assign_codes
 from zonelevy.operators.relational import skew_join
 from zonelevy.operators.roll import mark_removed, stamp
@@ -72,7 +72,8 @@ class Assessment:
     @cached_property
     def tiled_zones(self) -> TiledZones:
         """The valid zones in force, cut to a grid that suits the parcels."""
-        return TiledZones(self.zones, self.season.layer_names, Grid.fit(self.tables.parcels, self.zones))
+        grid = Grid.fit(self.tables.parcels, self.zones)
+        return TiledZones(collapse_copies(self.zones), self.season.layer_names, grid)
 
     @cached_property
     def overlay(self) -> DataFrame:

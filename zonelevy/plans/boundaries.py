@@ -9,6 +9,7 @@ from zonelevy.functions.shapes import finite, with_measures
 from zonelevy.functions.text import array_of, literal
 from zonelevy.operators import network, regions
 from zonelevy.operators.grid import Grid
+from zonelevy.operators.overlay import collapse_copies
 from zonelevy.operators.predicates import grid_for_points, locate_in_layer
 from zonelevy.operators.relational import aggregate, skew_join, text_column, union_all
 from zonelevy.operators.zones import select_zones
@@ -116,7 +117,8 @@ def fire_boundary_review(
     served = hydrant_street_reach(spark, tables, season, service_distance)
     nodes = network.junctions(tables.streets).selectExpr("*", "'fire' AS layer")
     boundary = select_zones(tables.zones, season.with_layers("fire"))
-    located = locate_in_layer(nodes, boundary, grid_for_points(network.drawn(tables.streets), boundary))
+    grid = grid_for_points(network.drawn(tables.streets), boundary)
+    located = locate_in_layer(nodes, collapse_copies(boundary), grid)
     proposals = (
         aggregate(located, ["node_id", "x", "y"], "count(zone_id) > 0 AS inside")
         .join(served, "node_id", "left")

@@ -11,7 +11,7 @@ from zonelevy.operators import regions
 from zonelevy.operators.audit import with_start_date
 from zonelevy.operators.billing import condo_links, with_account_counts
 from zonelevy.operators.grid import Grid
-from zonelevy.operators.overlay import zone_overlaps
+from zonelevy.operators.overlay import collapse_copies, zone_overlaps
 from zonelevy.operators.predicates import grid_for_points, locate_in_layer
 from zonelevy.operators.ranking import rank_codes
 from zonelevy.operators.relational import aggregate, skew_join, text_column, union_all
@@ -177,7 +177,8 @@ def points_outside_zone(
     """Export the points of billed accounts that lie outside the levy's boundary, explained where possible."""
     run = Assessment.as_run(spark, inputs, output, season).keep("overlay")
     grid = grid_for_points(run.tables.account_points, run.zones)
-    located = materialize(locate_in_layer(_billed_points(run, "layer"), run.zones, grid).drop("x", "y", "code"))
+    located = locate_in_layer(_billed_points(run, "layer"), collapse_copies(run.zones), grid)
+    located = materialize(located.drop("x", "y", "code"))
 
     by_point = located.where("zone_id IS NOT NULL").selectExpr("layer", "aan", "true AS has_point")
     owners = skew_join(run.overlay.where("code IS NOT NULL"), run.tables.accounts, "pid")

@@ -13,7 +13,7 @@ from zonelevy.functions.text import code_list
 from zonelevy.operators import edits
 from zonelevy.operators.billing import condo_links, passed_to_units
 from zonelevy.operators.grid import Grid
-from zonelevy.operators.overlay import TiledZones, summarize
+from zonelevy.operators.overlay import TiledZones, collapse_copies, summarize
 from zonelevy.operators.ranking import dominant_code
 from zonelevy.operators.relational import aggregate, skew_join, union_all
 from zonelevy.operators.timing import first_events, timing_gaps
@@ -83,7 +83,8 @@ def stream_zone_assignment(
     Each record is assessed by its latest usable shape alone. Unreadable and invalid shapes are quarantined.
     """
     run = Assessment.fresh(spark, inputs, output, season.single_code_layers())
-    zones = TiledZones(run.zones, run.season.layer_names, Grid.fit(run.zones, min_size=SMALLEST_TILE)).keep_cover()
+    grid = Grid.fit(run.zones, min_size=SMALLEST_TILE)
+    zones = TiledZones(collapse_copies(run.zones), run.season.layer_names, grid).keep_cover()
     assignments = LiveTable(run.store, "live_assignments", ["object_id"], _ASSIGNMENTS)
     rejects = LiveTable(quarantine(run.store), "live_shapes", ["edit_id"], _REJECTS)
 
