@@ -6,17 +6,17 @@ from pyspark.sql import SparkSession
 from tests.odd_rows import ODD_ROWS
 from tests.support import SqlResults, sample_folder, write_inputs
 from zonelevy.plans.season import season_roll
+from zonelevy.session import start_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    session = start_session(
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -27,6 +27,7 @@ from zonelevy.plans import (
     spatial,
     trace,
 )
+from zonelevy.session import start_session
 from zonelevy.streaming import monitors
 
 JOB_MODULES = (
@@ -46,16 +47,6 @@ JOB_MODULES = (
     monitors,
 )
 
-# Used wherever the cluster has not chosen its own. Tile joins do much work per byte, so their skew is worth
-# splitting early; and the streams keep a row per key for good, which should not sit on the heap.
-SETTINGS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
 SEASON_OPTIONS = {
     "layers": Sequence[str],
     "snapshot_day": date,
@@ -148,11 +139,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"zonelevy {name}").getOrCreate().newSession()
-    for key, value in SETTINGS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
-
-    result = job(spark, **options)
+    result = job(start_session(SparkSession.builder.appName(f"zonelevy {name}")), **options)
     if report:
         write_report(result, report, file_format)
     else:

@@ -1,4 +1,4 @@
-"""Intermediate results and scratch space that are safe on a cluster."""
+"""Spark settings, and intermediate results and scratch space that are safe on a cluster."""
 
 import tempfile
 import uuid
@@ -10,6 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 MOST_CONCURRENT_JOBS = 6
 
+# A season generates more classes than Spark keeps by default, so each further job would compile them all again.
+STARTUP_SETTINGS = {"spark.sql.codegen.cache.maxEntries": "2000"}
+
+# Used wherever the cluster has not chosen its own. Tile joins do much work per byte, so their skew is worth
+# splitting early; and the streams keep a row per key for good, which should not sit on the heap.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """A session with the settings that suit these jobs. They give the same results in any other."""
+    spark = (builder or SparkSession.builder).config(map=STARTUP_SETTINGS).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
