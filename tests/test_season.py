@@ -27,7 +27,7 @@ def test_a_season_stores_its_tables_and_says_what_it_set_aside(spark, output, ex
     set_aside = season.quarantine(store)
     assert set_aside.read("parcels").count() == expected["parcel_geometry_profile"]["is_valid"].to_pylist().count(False)
     assert (16, "halved", "SPLIT_INTERIOR") in bag(set_aside.read("parcels"))
-    assert (14, "stormwater", "M090", "EMPTY_PART") in bag(set_aside.read("zones"))
+    assert (14, "M090", "EMPTY_PART") in bag(set_aside.read("stormwater_zones"))
     assert ("too-long-pid", "three", "M050", "PID_TOO_LONG") in bag(set_aside.read("fire_final"))
     assert ("unit", "one", "A0100", "CODE_TOO_LONG") in bag(set_aside.read("comfac_final"))
 
@@ -57,6 +57,7 @@ def test_a_rerun_overlays_only_the_layers_whose_zones_changed(spark, town, outpu
 
     assert ("common", "one", "B080") in bag(layers.layer_bid(spark, corrected, output))
     assert [layer for layer in before if store.version(f"{layer}_overlay") != before[layer]] == ["bid"]
+    assert (14,) in bag(season.quarantine(store).read("stormwater_zones"), "zone_id")
     roll = bag(season.season_roll(spark, corrected, output), *LEVY)
     assert ("common", "one", "B080") in roll and ("common", "one", "M050") not in roll
     assert [layer for layer in before if store.version(f"{layer}_overlay") != before[layer]] == ["bid", "fire"]

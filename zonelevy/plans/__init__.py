@@ -1,5 +1,5 @@
-"""Batch jobs. Each takes a session and the folder of input tables, and returns its result as a DataFrame.
+"""Batch jobs. Each takes a session and the folder of input tables (or an ``Inputs``), and returns a DataFrame.
 
-Jobs that store tables also take an ``output`` folder. Without one they use a new folder under
-``spark.checkpoint.dir``, which suits trial runs.
+Jobs that store tables, or can start from stored ones, also take the season's ``output`` folder. Without one they
+use a new folder under ``spark.checkpoint.dir``, which suits trial runs.
 """

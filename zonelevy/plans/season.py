@@ -49,15 +49,16 @@ def on_frozen_fabric(tables: Inputs, store: Store, season: Season) -> Assessment
 
 def quarantine_shapes(run: Assessment) -> None:
     """Set aside the parcels and the zones in force whose shapes are null or invalid."""
+    aside = quarantine(run.store)
 
-    def set_aside(name: str, measured: DataFrame, *columns: str) -> None:
-        invalid = measured.where("problem IS NOT NULL").selectExpr(*columns, "problem AS reason")
-        quarantine(run.store).write(name, invalid)
+    def invalid(measured: DataFrame, *columns: str) -> DataFrame:
+        return measured.where("problem IS NOT NULL").selectExpr(*columns, "problem AS reason")
 
+    zones = invalid(with_measures(run.zones), "layer", "zone_id", "code")
     concurrently(
         run.tables.spark,
-        lambda: set_aside("parcels", run.keep("records").records, "object_id", "pid"),
-        lambda: set_aside("zones", with_measures(run.zones), "zone_id", "layer", "code"),
+        lambda: aside.write("parcels", invalid(run.keep("records").records, "object_id", "pid")),
+        lambda: aside.write_each(zones, "layer", run.table_names("zones")),
     )
 
 

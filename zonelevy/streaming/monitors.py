@@ -26,6 +26,7 @@ from zonelevy.streaming.live import LiveTable, follow
 
 # Zones are tiled before any parcel has arrived, so the tiles must at least suit an ordinary lot.
 SMALLEST_TILE = 64.0
+SALTS = 256
 
 _ACTIVITY = "edit_day date, op string, n_edits bigint, n_pids bigint, n_late bigint"
 _GAPS = "pid string, linked_at timestamp_ntz, drawn_at timestamp_ntz, status string"
@@ -45,8 +46,10 @@ def stream_edit_activity(
     late = "received_at > edited_at + INTERVAL 24 HOURS AS late"
 
     # Streams have no distinct count, so each row mentions its edit and its parcel, and only first mentions pass.
+    # A salted pass comes first, so that no task sees every mention of a much-edited parcel.
     both = "inline(array(struct(edit_id, string(NULL) AS pid), struct(bigint(NULL) AS edit_id, pid)))"
-    mentions = feed.selectExpr("date(edited_at) AS edit_day", "op", late, both).dropDuplicates([*day, "edit_id", "pid"])
+    salted = feed.selectExpr("date(edited_at) AS edit_day", "op", late, f"pmod(hash(edit_id), {SALTS}) AS salt", both)
+    mentions = salted.dropDuplicates([*day, "edit_id", "pid", "salt"]).dropDuplicates([*day, "edit_id", "pid"])
     counts = "count(edit_id) AS n_edits", "count(pid) AS n_pids", "count_if(late AND edit_id IS NOT NULL) AS n_late"
     follow(store, {activity.name: (aggregate(mentions, day, *counts), activity.update)}, every_seconds)
     return activity.read()
