@@ -106,6 +106,12 @@ class Grid:
         size = max(size, min_size, _smallest_affordable(profiles), max(1.0, *map(abs, extent)) * 2.0**-32)
         return cls(2.0 ** round(math.log2(size)), extent, max((p.largest for p in profiles), default=0.0))
 
+    def near(self, shapes: DataFrame) -> DataFrame:
+        """The shapes whose bounding boxes meet the extent. For a few parcels, that spares cutting most zones."""
+        west, south, east, north = self.extent
+        meets = f"xmax >= {west}D AND ymax >= {south}D AND xmin <= {east}D AND ymin <= {north}D"
+        return with_bounding_box(shapes).where(meets).selectExpr(*shapes.columns)
+
     def cut(self, shapes: DataFrame, whole_edges: bool = False) -> DataFrame:
         """Replace each valid ``geom`` by its pieces: the tile, ``area``, a bounding box and ``spans``.
 

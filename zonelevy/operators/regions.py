@@ -13,7 +13,7 @@ from zonelevy.functions.depth import ground_of_depth
 from zonelevy.functions.outline import shape_from_pieces
 from zonelevy.functions.shapes import fields_of
 from zonelevy.operators.grid import TILE, Grid
-from zonelevy.operators.relational import aggregate, skew_join
+from zonelevy.operators.relational import aggregate, skew_join, union_all
 
 BOXES_OVERLAP = "a.xmin < b.xmax AND b.xmin < a.xmax AND a.ymin < b.ymax AND b.ymin < a.ymax"
 PIECES_PER_CELL = 200
@@ -111,21 +111,28 @@ def subtract(left: DataFrame, right: DataFrame, keep: Sequence[str], condition:
 
 
 def dissolve(pieces: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
-    """Merge pieces into one per key and tile, in which ground counts once. Reads ``pieces`` twice.
+    """Merge pieces into one per key and tile, in which ground counts once. Reads ``pieces`` several times.
 
-    Crowded tiles merge as a tree of salted groups, so that no group holds more than a few dozen pieces.
+    Crowded tiles first merge as a tree of salted groups, so that no group holds more than a few dozen pieces.
     Exact copies share a salt and collapse before the shuffle.
     """
+    place = [*keys, *TILE]
 
-    def merge(rows: DataFrame, *salt: str) -> DataFrame:
+    def merge(rows: DataFrame, keep: Sequence[str], *salt: str) -> DataFrame:
         spans = "if(bool_or(spans IS NULL), NULL, flatten(collect_set(spans))) AS spans"
-        return _ground(aggregate(rows, [*keys, *TILE, *salt], spans), [*keys, *TILE], grid.spans(), 1, grid)
-
-    crowd = aggregate(pieces, [*keys, *TILE], "count(*) AS n").selectExpr("coalesce(max(n), 0)").first()[0]
-    while crowd > PIECES_PER_MERGE:
-        crowd = math.ceil(crowd / PIECES_PER_MERGE)
-        pieces = merge(pieces, f"pmod(xxhash64(spans), {crowd})")
-    return merge(pieces)
+        return _ground(aggregate(rows, [*keep, *salt], spans), keep, grid.spans(), 1, grid)
+
+    crowds = aggregate(pieces, place, "count(*) AS crowd").where(f"crowd > {PIECES_PER_MERGE}")
+    largest = crowds.selectExpr("max(crowd)").first()[0]
+    if largest is None:
+        return merge(pieces, place)
+
+    crowded = skew_join(pieces, crowds, place)
+    while largest > PIECES_PER_MERGE:
+        largest = math.ceil(largest / PIECES_PER_MERGE)
+        fewer = crowded.withColumn("crowd", F.expr(f"ceil(crowd / {PIECES_PER_MERGE})"))
+        crowded = merge(fewer, [*place, "crowd"], "pmod(xxhash64(spans), crowd)")
+    return merge(union_all([skew_join(pieces, crowds, place, "anti"), crowded]), place)
 
 
 def outline(pieces: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:

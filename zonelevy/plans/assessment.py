@@ -73,7 +73,7 @@ class Assessment:
     def tiled_zones(self) -> TiledZones:
         """The valid zones in force, cut to a grid that suits the parcels."""
         grid = Grid.fit(self.tables.parcels, self.zones)
-        return TiledZones(collapse_copies(self.zones), self.season.layer_names, grid)
+        return TiledZones(collapse_copies(grid.near(self.zones)), self.season.layer_names, grid)
 
     @cached_property
     def overlay(self) -> DataFrame:
