@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame
 
 from zonelevy.config import SLIVER, Layer
 from zonelevy.functions.text import among, literal
-from zonelevy.operators.relational import aggregate, union_all
+from zonelevy.operators.relational import aggregate
 
 
-def dominant_code(overlay: DataFrame, parcel: str = "pid") -> DataFrame:
+def dominant_code(overlay: DataFrame, parcel: str = "pid", uncontested: Sequence[str] = ()) -> DataFrame:
     """The ``code`` that covers most of each parcel in each ``layer``, with its ``area``.
 
     Uncovered ground competes as the null code, and a parcel that it wins gets no row. Areas within a sliver of
-    the largest tie, and then the lowest code wins, null last.
+    the largest tie, and then the lowest code wins, null last. In ``uncontested`` layers every code wins.
     """
-    # Layers are peers within a parcel's window, which is cheaper than a tiny window for each.
-    same_layer = f"PARTITION BY {parcel} ORDER BY layer RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
-    ranked = overlay.selectExpr("*", f"max(area) OVER ({same_layer}) AS largest")
+    entrants = overlay.selectExpr("*", f"if({among('layer', uncontested)}, code, NULL) AS contest")
+    # Contests are peers within a parcel's window, which is cheaper than a tiny window for each.
+    same_contest = f"PARTITION BY {parcel} ORDER BY layer, contest RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+    ranked = entrants.selectExpr("*", f"max(area) OVER ({same_contest}) AS largest")
     contenders = ranked.where(f"code IS NOT NULL AND area >= largest - {SLIVER}")
-    winners = aggregate(contenders, [parcel, "layer"], "min(code) AS code", "min_by(area, code) AS area")
+    winners = aggregate(contenders, [parcel, "layer", "contest"], "min(code) AS code", "min_by(area, code) AS area")
     return winners.selectExpr("layer", parcel, "code", "area")
 
 
@@ -58,18 +59,12 @@ def assign_codes(overlay: DataFrame, records: DataFrame, layers: Sequence[Layer]
 
     ``records`` gives each record's ``pid`` and ``area``; only the majority rule reads it.
     """
-
-    def any_overlap(rows: DataFrame) -> DataFrame:
-        return rows.where("code IS NOT NULL")
-
-    def majority(rows: DataFrame) -> DataFrame:
-        own = aggregate(records, ["pid"], "sum(area) AS own_area")
-        return any_overlap(rows).join(own, "pid").where(f"area >= own_area / 2 - {SLIVER}")
-
-    held = [
-        decide(overlay.where(among("layer", names))).selectExpr("layer", "pid", "code", "area")
-        for rule, decide in {"dominant": dominant_code, "any": any_overlap, "majority": majority}.items()
-        if (names := [layer.name for layer in layers if layer.rule == rule])
-    ]
-    unlisted = [f"(layer = {literal(x.name)} AND NOT {among('code', x.codes)})" for x in layers if x.codes]
-    return union_all(held).where(f"NOT ({' OR '.join(unlisted) or 'false'})")
+    uncontested = [layer.name for layer in layers if layer.rule != "dominant"]
+    held = dominant_code(overlay, uncontested=uncontested)
+    if by_majority := [layer.name for layer in layers if layer.rule == "majority"]:
+        sized = held.join(aggregate(records, ["pid"], "sum(area) AS own_area"), "pid")
+        held = sized.where(f"NOT {among('layer', by_majority)} OR area >= own_area / 2 - {SLIVER}")
+    for layer in layers:
+        if layer.codes:
+            held = held.where(f"layer <> {literal(layer.name)} OR {among('code', layer.codes)}")
+    return held.selectExpr("layer", "pid", "code", "area")

@@ -10,12 +10,12 @@ from zonelevy.config import CURRENT, Season
 from zonelevy.functions.text import too_long
 from zonelevy.operators.billing import bill, condo_links, file_under_payer, payers
 from zonelevy.operators.grid import Grid
-from zonelevy.operators.overlay import TiledZones, collapse_copies, measure_records, summarize
+from zonelevy.operators.overlay import TiledZones, collapse_copies, measure_records, summarize, zone_overlaps
 from zonelevy.operators.ranking import assign_codes
 from zonelevy.operators.relational import skew_join
 from zonelevy.operators.roll import mark_removed, stamp
 from zonelevy.operators.zones import fingerprints, select_zones
-from zonelevy.session import materialize
+from zonelevy.session import concurrently, materialize
 from zonelevy.sources.inputs import Inputs
 from zonelevy.sources.snapshot import recorded_snapshot
 from zonelevy.sources.store import Store
@@ -78,12 +78,18 @@ class Assessment:
     @cached_property
     def overlay(self) -> DataFrame:
         """``layer``, ``pid``, ``code``, ``frequency``, ``area``: each parcel's ground per code, null included."""
+        concurrently(self.tables.spark, lambda: self.keep("records"), lambda: self.tiled_zones.cover)
         return summarize(self.tiled_zones.fragments(self.tables.parcels, self.records))
 
     @cached_property
     def assigned(self) -> DataFrame:
         """``layer``, ``pid``, ``code``, ``area``: the codes that each parcel holds."""
-        return assign_codes(self.overlay, self.records, self.season.layers)
+        uncovered_competes = any(layer.rule == "dominant" for layer in self.season.layers)
+        if uncovered_competes or "overlay" in self._computed:
+            summary = self.overlay
+        else:
+            summary = summarize(zone_overlaps(self.tables.parcels, self.zones))
+        return assign_codes(summary, self.records, self.season.layers)
 
     @cached_property
     def payers(self) -> DataFrame:

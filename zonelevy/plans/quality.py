@@ -13,7 +13,7 @@ from zonelevy.operators.billing import condo_links, with_account_counts
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.overlay import collapse_copies, zone_overlaps
 from zonelevy.operators.predicates import grid_for_points, locate_in_layer
-from zonelevy.operators.ranking import rank_codes
+from zonelevy.operators.ranking import assign_codes, rank_codes
 from zonelevy.operators.relational import aggregate, skew_join, text_column, union_all
 from zonelevy.plans.assessment import Assessment
 from zonelevy.session import concurrently, materialize
@@ -112,7 +112,8 @@ def borderline_parcels(
         .where(f"area_rank = 1 AND abs(area - rival_area) <= {tolerance}D")
         .selectExpr("* EXCEPT (area_rank, share)", "'NEAR_TIE' AS reason")
     )
-    slivers = under_rule(run.assigned, "any").where(f"area <= {tolerance}D").selectExpr("*", "'SLIVER' AS reason")
+    held = assign_codes(under_rule(run.overlay, "any"), run.records, season.layers)
+    slivers = held.where(f"area <= {tolerance}D").selectExpr("*", "'SLIVER' AS reason")
     return union_all([near_ties, slivers])
 
 
@@ -120,7 +121,8 @@ def taxdes_coverage_gaps(
     spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT
 ) -> DataFrame:
     """Find the parcels inside the core boundary, which is the stormwater layer, that get no tax designation."""
-    run = Assessment.as_run(spark, inputs, output, season.with_layers("stormwater", "taxdes")).keep("overlay")
+    run = Assessment.as_run(spark, inputs, output, season.with_layers("stormwater", "taxdes"))
+    run.keep("overlay", "assigned")
     core = run.assigned.where("layer = 'stormwater'").selectExpr("pid", "area AS core_area")
     areas = aggregate(
         run.overlay.where("layer = 'taxdes'"),
