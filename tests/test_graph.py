@@ -44,7 +44,9 @@ def test_goals_are_reached_by_the_fewest_steps(spark, nearest_only):
     assert bag(graph.reachable_goals(*tables, nearest_only)) == dict.fromkeys(wanted, 1)
 
 
-def test_components_are_found_across_many_small_tasks(spark):
+@pytest.mark.parametrize("links_at_once", [0, graph.LINKS_AT_ONCE])
+def test_components_are_found_across_many_small_tasks(spark, monkeypatch, links_at_once):
+    monkeypatch.setattr(graph, "LINKS_AT_ONCE", links_at_once)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     links = [(str(a), str(b)) for a, b in tangled_links() if a != b]

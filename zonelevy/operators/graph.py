@@ -1,8 +1,10 @@
 """Searches over tables of links from ``a`` to ``b``. Each repeats joins until nothing changes any more."""
 
+import math
+
 from pyspark.sql import DataFrame
 
-from zonelevy.functions.components import link_contractor
+from zonelevy.functions.components import LINKS_AT_ONCE, link_contractor
 from zonelevy.operators.relational import aggregate, skew_join
 from zonelevy.session import materialize
 
@@ -11,18 +13,20 @@ HOPS_PER_PASS = 4
 ENDLESS = 2**40
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_links: float = math.inf) -> DataFrame:
     """Each linked ``node`` with its ``component``, named after one of its nodes. Direction does not matter.
 
     Every task contracts its own links, and nodes that several tasks saw link their leaders for the next pass.
-    Leaders are drawn at random, so each pass removes a constant share of the nodes, also from long chains.
+    Leaders are drawn at random, so each pass removes a constant share of the nodes, also from long chains. Once the
+    links that are left fit one chunk, a single pass ends the search; ``n_links`` may say so from the start.
     """
     kind = links.schema["a"].dataType.simpleString()
     passes = []
-    while not passes or not passes[-1].where("size(leaders) > 1").isEmpty():
+    while not passes or (n_links := passes[-1].selectExpr("sum(size(leaders) - 1)").first()[0]):
         both_ways = links.where("a <> b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+        spread = both_ways.repartition(1) if 2 * n_links < LINKS_AT_ONCE else both_ways.hint("rebalance", "a")
         # Sorted input gives a retried task the same chunks, and so the same leaders, as the attempt it replaces.
-        local = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
+        local = spread.sortWithinPartitions("a", "b")
         led = local.mapInArrow(link_contractor(len(passes)), f"node {kind}, leader {kind}")
         passes.append(materialize(aggregate(led, ["node"], "sort_array(collect_set(leader)) AS leaders")))
         links = passes[-1].selectExpr("leaders[0] AS a", "explode(leaders) AS b").where("a <> b").distinct()
