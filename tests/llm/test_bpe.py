@@ -13,6 +13,7 @@ from tests.support import frame
 from zonelevy.llm.automaton import NONE, TokenAutomaton
 from zonelevy.llm.bpe import BpeDecoder, BpeEncoder, decode_tokens, encode_texts, read_tokenizer
 from zonelevy.llm.ragged import Ragged
+from zonelevy.llm.token_files import library_encoder
 
 
 def merge_in_order(word: list[int], merges: list[tuple[int, int]], n_symbols: int) -> list[int]:
@@ -50,7 +51,8 @@ def codecs(request):
     definition = read_tokenizer(request.param)
     encoder = BpeEncoder(definition)
     library = Tokenizer.from_str(json.dumps(definition))
-    return library, encoder.splitter.text_encoder(encoder.encode), BpeDecoder(definition)
+    in_batches = library_encoder(json.dumps(definition))
+    return library, in_batches, encoder.splitter.text_encoder(encoder.encode), BpeDecoder(definition)
 
 
 PIECES = st.text() | st.sampled_from([" ", "\n", "'s", "'LL", "<|endoftext|>", "<|", "́", "aaaaa", "The", "\x85"])
@@ -59,10 +61,10 @@ PIECES = st.text() | st.sampled_from([" ", "\n", "'s", "'LL", "<|endoftext|>", "
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.lists(PIECES).map("".join), max_size=4))
 def test_any_text_is_encoded_and_decoded_as_by_the_library(codecs, texts):
-    library, encode, decoder = codecs
+    library, in_batches, encode, decoder = codecs
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     ids = encode(pa.array(texts, pa.string()))
-    assert ids.to_lists().to_pylist() == expected
+    assert ids.to_lists().to_pylist() == expected == in_batches(pa.array(texts, pa.string())).to_lists().to_pylist()
     assert decoder.decode(ids).cast("string").to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 

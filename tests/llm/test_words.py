@@ -5,7 +5,8 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from zonelevy.llm.ragged import Ragged, remembering
+from zonelevy.llm.memo import remembering
+from zonelevy.llm.ragged import Ragged
 from zonelevy.llm.words import Words, alphanumeric, hash_windows
 
 TEXTS = st.lists(st.none() | st.text("aAbé\U0001f600\x00\x1c  \t\n\v", max_size=40), max_size=6)
@@ -43,11 +44,11 @@ def test_remembered_answers_stay_right_beyond_the_memory():
         asked.extend(spelt)
         return Ragged.of_bytes(pa.array([word[::-1] for word in spelt], pa.string()))
 
-    look_up = remembering(reverse, most_bytes=5)
+    look_up = remembering(reverse, most_bytes=4)
     for batch in (["ab", "cd", "ab"], ["cd", "efg"], ["efg", "ab"], []):
         answers = look_up(Ragged.of_bytes(pa.array(batch, pa.string())))
         assert answers.to_strings().to_pylist() == [word[::-1] for word in batch]
-    assert asked == ["ab", "cd", "efg", "efg"]
+    assert asked == ["", "ab", "cd", "efg", "efg"]
 
 
 def test_sums_pass_over_empty_rows():

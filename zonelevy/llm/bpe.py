@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 
 from zonelevy.llm.automaton import TokenAutomaton
 from zonelevy.llm.frames import text_function, valid_text
-from zonelevy.llm.ragged import Ragged, bounds_of, remembering
+from zonelevy.llm.memo import once_per_worker, remembering
+from zonelevy.llm.ragged import Ragged, bounds_of
 from zonelevy.llm.words import Words, per_character
 
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -153,7 +154,7 @@ def encode_texts(docs: DataFrame, tokenizer: dict, output: str = "tokens") -> Da
     repeats and other columns play no part, and no rows give no rows.
     """
     encoder = BpeEncoder(tokenizer)
-    encode = encoder.splitter.text_encoder(encoder.encode)
+    encode = once_per_worker(docs.sparkSession, lambda: encoder.splitter.text_encoder(encoder.encode))
 
     def run_automaton(texts: pa.Array) -> dict:
         ids = encode(texts)

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from zonelevy.llm.frames import text_function, total_counts, valid_text
-from zonelevy.llm.ragged import Ragged, ranges, remembering
+from zonelevy.llm.memo import once_per_worker, remembering
+from zonelevy.llm.ragged import Ragged, ranges
 from zonelevy.llm.words import Words, buckets, is_letter_or_mark, mix, per_character
 
 # The letters that digits and symbols commonly stand for.
@@ -189,7 +190,7 @@ def restore_texts(docs: DataFrame, model: CharacterModel, output: str = "restore
 
     Stretches without a letter, such as numbers, stay as they are. A null text is empty, and long ones are read whole.
     """
-    restore = text_restorer(model)
+    restore = once_per_worker(docs.sparkSession, lambda: text_restorer(model))
 
     def deobfuscate(texts: pa.Array) -> dict:
         return {"text": restore(texts)}

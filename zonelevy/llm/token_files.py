@@ -9,6 +9,7 @@ therefore skips all other groups without decoding a token.
 """
 
 import json
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 
 from zonelevy.llm.bpe import PreSplitter
 from zonelevy.llm.frames import map_texts, valid_text
+from zonelevy.llm.memo import once_per_worker
 from zonelevy.llm.ragged import Ragged
 
 _TOKENS = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
@@ -25,17 +27,15 @@ _PARTS = "part int, base long"
 MOST_BROADCAST_PARTS = 4_000_000
 
 
-def library_encoder(tokenizer: dict):
+def library_encoder(definition: str):
     """A function from a batch of texts to their ids by the ``tokenizers`` library, for any kind of model."""
-    definition, library = json.dumps(tokenizer), None
+    library, splitter = Tokenizer.from_str(definition), PreSplitter(json.loads(definition))
 
     def encode_pieces(pieces: Ragged) -> Ragged:
-        nonlocal library
-        library = library or Tokenizer.from_str(definition)
         texts = pieces.to_strings().to_numpy(zero_copy_only=False)
         return Ragged.of_lists([library.encode(text, add_special_tokens=False).ids for text in texts], np.int32)
 
-    return PreSplitter(tokenizer).text_encoder(encode_pieces)
+    return splitter.text_encoder(encode_pieces)
 
 
 def write_token_files(
@@ -52,8 +52,9 @@ def write_token_files(
     with one id are ordered by a hash of their text, and repeated rows are all written. Other columns are left out.
     No rows give a corpus that reads back empty.
     """
+    encode = once_per_worker(docs.sparkSession, partial(library_encoder, json.dumps(tokenizer)))
     # Each task gets its own copy of this closure, so `written` counts within one part.
-    encode, written = library_encoder(tokenizer), 0
+    written = 0
 
     def encode_part(batch: pa.RecordBatch) -> dict:
         nonlocal written

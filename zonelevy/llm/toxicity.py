@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from zonelevy.llm.deobfuscation import CharacterModel, restore_texts, text_restorer, train_character_model
 from zonelevy.llm.frames import map_texts, text_function, total_counts, valid_text, with_sampled_labels
+from zonelevy.llm.memo import once_per_worker
 from zonelevy.llm.ragged import Ragged, bounds_of, ranges
 from zonelevy.llm.words import Words, buckets, hash_spans
 from zonelevy.session import materialize
@@ -131,7 +132,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicit
     A null or empty text scores like any other without cues. Long texts are read whole, each row is scored from its
     own text alone, and no rows give no rows.
     """
-    restore = text_restorer(model.characters)
+    restore = once_per_worker(docs.sparkSession, lambda: text_restorer(model.characters))
 
     def score(texts: pa.Array) -> dict:
         found, densities = _densities(restore(texts), model.cues)
