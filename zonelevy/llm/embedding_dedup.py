@@ -210,7 +210,8 @@ def find_similar_vectors(
     points = materialize(distinct.withColumns(roots | {"vector": F.arrow_udf(_unit_vectors, "binary")("vector")}))
 
     partners = _partners(points.drop("first"), threshold, cell_values)
-    components = connected_components(partners.selectExpr("point AS a", "leader AS b")).toDF("point", "component")
+    links = partners.selectExpr("point AS a", "leader AS b")
+    components = connected_components(links, links.count()).toDF("point", "component")
     placed = points.select("point", "first").join(components, "point", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "point")))
     names = aggregate(placed, ["component"], "min(first) AS component_id")
