@@ -3,22 +3,31 @@
 import struct
 from math import inf
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import bag, box, box_ring, frame, polygon, wkb
 from zonelevy import Inputs
-from zonelevy.functions.wkb import read_shape
+from zonelevy.functions.wkb import read_shapes
 from zonelevy.plans.spatial import parcel_geometry_profile
 
 SQUARE = box(0, 0, 1, 1)
 HOLED_AND_SPLIT = [[box_ring(0, 0, 10, 10), box_ring(2, 2, 4, 4)], [box_ring(20, 0, 21, 1)]]
 
 
+def read_shape(data):
+    """One value, decoded between two others that it must not disturb."""
+    before, shape, after = read_shapes(pa.array([b"", wkb(SQUARE), data, wkb(SQUARE, ">")])[1:]).to_pylist()
+    assert before == after and len(before[0][0]) == 5
+    assert read_shapes(pa.array([data], pa.binary())).to_pylist() == [shape]
+    return shape
+
+
 def decoded(data):
     shape = read_shape(data)
-    return shape and [[list(map(tuple, ring)) for ring in rings] for rings in shape]
+    return shape and [[[(point["x"], point["y"]) for point in ring] for ring in rings] for rings in shape]
 
 
 @pytest.mark.parametrize("shape", [SQUARE, HOLED_AND_SPLIT, [], [[]], [[[]]]])

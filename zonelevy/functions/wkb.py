@@ -1,58 +1,71 @@
-"""Decode well-known binary into shapes."""
-
-import struct
+"""Decode well-known binary into shapes, a whole Arrow batch at a time."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonelevy.functions.segments import shapes_to_arrow
+from zonelevy.functions.segments import expand, nest
 from zonelevy.functions.shapes import SHAPE
 
-# The format's marks for byte order and for the two-dimensional area types.
-BYTE_ORDERS = {0: ">", 1: "<"}
+# The format's marks for byte order and for the two-dimensional area types, and the sizes of its parts.
+BIG_ENDIAN, LITTLE_ENDIAN = 0, 1
 POLYGON, MULTIPOLYGON = 3, 6
+_HEADER, _COUNT, _POINT = 9, 4, 16
 
 
-def _header(data: bytes, at: int):
-    order = BYTE_ORDERS[data[at]]
-    return order, *struct.unpack_from(order + "II", data, at + 1), at + 9
-
-
-def _polygon(data: bytes, at: int):
-    order, kind, n_rings, at = _header(data, at)
-    if kind != POLYGON:
-        raise ValueError(f"type {kind} is not a polygon")
-    rings = []
-    for _ in range(n_rings):
-        (n_points,) = struct.unpack_from(order + "I", data, at)
-        rings.append(np.frombuffer(data, order + "f8", 2 * n_points, at + 4).reshape(-1, 2))
-        at += 4 + 16 * n_points
-    return rings, at
-
-
-def read_shape(data: bytes | None) -> list | None:
-    """The polygons of exactly one complete Polygon or MultiPolygon with finite coordinates, else ``None``."""
-    if data is None:
-        return None
-    try:
-        _, kind, count, body = _header(data, 0)
-        n_polygons, at = (count, body) if kind == MULTIPOLYGON else (1, 0)
-        polygons = []
-        for _ in range(n_polygons):
-            rings, at = _polygon(data, at)
-            polygons.append(rings)
-    except (LookupError, ValueError, struct.error):
-        return None
-    is_finite = all(np.isfinite(ring).all() for rings in polygons for ring in rings)
-    return polygons if at == len(data) and is_finite else None
+def _numbers(data: np.ndarray, at: np.ndarray, order: np.ndarray, kind: str) -> np.ndarray:
+    """The number that starts at each offset, in its own byte order."""
+    little = np.ndarray(len(data) - 7, f"<{kind}", data, strides=(1,))[at]
+    return np.where(order == BIG_ENDIAN, little.byteswap(), little)
 
 
-def shape_from_wkb(wkb: Column | str) -> Column:
-    """The shape in a binary column; null where it is missing or unreadable. It need not be valid."""
+def _walk(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Step through all values at once, a polygon's header or a ring at a time.
+
+    Returns which values are complete, and each step's value, offset, byte order, count and whether it is a ring.
+    """
+    order = data[starts]
+    is_multi = (order <= LITTLE_ENDIAN) & (_numbers(data, starts + 1, order, "u4") == MULTIPOLYGON)
+    polygons_left = np.where(is_multi, _numbers(data, starts + 5, order, "u4"), 1).astype(np.int64)
+    rings_left, at = np.zeros(len(starts), np.int64), starts + _HEADER * is_multi
+    sound, steps = at <= ends, [np.empty((5, 0), np.int64)]
+    rows = np.flatnonzero(sound & (polygons_left > 0))
+    while len(rows):
+        here, is_ring = at[rows], rings_left[rows] > 0
+        own = order[rows] = np.where(is_ring, order[rows], data[here])
+        count = _numbers(data, np.where(is_ring, here, here + 5), own, "u4").astype(np.int64)
+        is_polygon = (own <= LITTLE_ENDIAN) & (_numbers(data, here + 1, own, "u4") == POLYGON)
+        at[rows] += np.where(is_ring, _COUNT + _POINT * count, _HEADER)
+        sound[rows] = (is_ring | is_polygon) & (at[rows] <= ends[rows])
+        rings_left[rows] = np.where(is_ring, rings_left[rows] - 1, count)
+        polygons_left[rows] -= ~is_ring
+        steps.append([rows, here, own, count, is_ring])
+        rows = rows[sound[rows] & (polygons_left[rows] + rings_left[rows] > 0)]
+    return sound & (at == ends), np.hstack(steps)
+
 
-    def decode_wkb(values: pa.Array) -> pa.Array:
-        return shapes_to_arrow([read_shape(data) for data in values.to_pylist()])
+def read_shapes(values: pa.Array) -> pa.Array:
+    """The polygons of each value that is exactly one Polygon or MultiPolygon with finite coordinates, else null."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    data = np.append(np.frombuffer(data or b"", np.uint8), np.zeros(2 * _HEADER, np.uint8))
+    readable, steps = _walk(data, bounds[:-1], bounds[1:])
 
-    return F.arrow_udf(decode_wkb, SHAPE)(wkb)
+    steps = steps[:, readable[steps[0]]]
+    row, at, order, count, is_ring = steps[:, np.argsort(steps[1])]
+    rings, polygons = np.flatnonzero(is_ring), np.flatnonzero(is_ring == 0)
+    ring, number = expand(count[rings])
+    ring = rings[ring]
+    x, y = (_numbers(data, at[ring] + _COUNT + _POINT * number + shift, order[ring], "f8") for shift in (0, 8))
+    readable[row[ring[~(np.isfinite(x) & np.isfinite(y))]]] = False
+
+    nested = nest(count[polygons], nest(count[rings], pa.StructArray.from_arrays([x, y], ("x", "y"))))
+    shapes = nest(np.bincount(row[polygons], minlength=len(values)), nested)
+    return shapes.take(pa.array(np.arange(len(values)), mask=~readable))
+
+
+def shape_from_wkb(wkb: Column | str) -> Column:
+    """The shape in a binary column; null where it is missing or unreadable. It need not be valid."""
+    return F.arrow_udf(read_shapes, SHAPE)(wkb)
