@@ -21,6 +21,8 @@ SHAPE_TYPE = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.fl
 
 
 def sample_folder(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
