@@ -1,10 +1,11 @@
-"""Clip a batch of shape boundaries to square tiles. The work follows the boundary's length, not the area."""
+"""Clip a batch of shape boundaries to tiles. The work follows the boundary's length, not the area."""
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from zonelevy.functions.axis import Axis
 from zonelevy.functions.segments import PIECE, expand, height_at, measure_ground, net_intervals, run_starts, to_arrow
 from zonelevy.functions.validity import inspect_shapes
 
@@ -22,8 +23,8 @@ class Clipped(NamedTuple):
     spans: np.ndarray
 
 
-def _cell(value, size, lowest, highest):
-    return np.clip(np.floor(value / size), lowest, highest).astype(np.int64)
+def _cell(value, axis, lowest, highest):
+    return np.clip(axis.tile(value), lowest, highest).astype(np.int64)
 
 
 def _heights(edges, x):
@@ -31,26 +32,25 @@ def _heights(edges, x):
     return np.where(x == edges[::2], edges[1::2], height_at(edges, x))
 
 
-def _tiles_met(edges, size, frame):
+def _tiles_met(edges, columns, rows, frame):
     """Each edge once per tile that it meets: edge, column, row, and whether that is its lowest in the column."""
     first_col, first_row, last_col, last_row = frame
-    start = _cell(np.minimum(edges[0], edges[2]), size, first_col, last_col + 1)
-    edge, offset = expand(_cell(np.maximum(edges[0], edges[2]), size, first_col - 1, last_col) - start + 1)
+    start = _cell(np.minimum(edges[0], edges[2]), columns, first_col, last_col + 1)
+    edge, offset = expand(_cell(np.maximum(edges[0], edges[2]), columns, first_col - 1, last_col) - start + 1)
     col, edges = start[edge] + offset, edges[:, edge]
-    x = np.clip(edges[::2], col * size, (col + 1) * size)
+    x = np.clip(edges[::2], columns.border(col), columns.border(col + 1))
     y, slack = _heights(edges, x), np.where(x == edges[::2], 0, 1e-12 * np.abs(edges[1::2]).sum(axis=0))
-    low = _cell((y - slack).min(axis=0), size, first_row - 1, last_row + 1)
-    part, offset = expand(_cell((y + slack).max(axis=0), size, first_row - 1, last_row + 1) - low + 1)
+    low = _cell((y - slack).min(axis=0), rows, first_row - 1, last_row + 1)
+    part, offset = expand(_cell((y + slack).max(axis=0), rows, first_row - 1, last_row + 1) - low + 1)
     return edge[part], col[part], low[part] + offset, offset == 0
 
 
-def _lids(tile, edges, left, top, size, corner_depth):
+def _lids(tile, edges, left, right, top, corner_depth):
     """Level ``(tile, start, end)`` intervals that shade each tile as the edges wholly above it would.
 
     Those edges form chains, and only a chain's ends matter. It ends on a side of the column, which
     ``corner_depth`` has summed up, or at an end of one of the tile's own edges.
     """
-    right = left + size
     i = np.repeat(np.flatnonzero(run_starts(tile)), np.abs(corner_depth))
     across = np.where(corner_depth[tile[i]] > 0, [left[i], right[i]], [right[i], left[i]])
     starts_above, ends_above = (edges[::2] > left) & (edges[::2] < right) & (edges[1::2] >= top)
@@ -61,14 +61,14 @@ def _lids(tile, edges, left, top, size, corner_depth):
     ]
 
 
-def _trimmed(tile, edges, size):
+def _trimmed(tile, edges, width, height):
     """Edges cut to a tile at the origin, as their tiles and spans, and lids for the parts cut off above it."""
-    x = np.clip(edges[::2], 0, size)
+    x = np.clip(edges[::2], 0, width)
     y = _heights(edges, x)
-    inner_y = np.clip(y, 0, size)
+    inner_y = np.clip(y, 0, height)
     share = np.clip((inner_y - y[0]) / np.where(y[0] == y[1], 1.0, y[1] - y[0]), 0, 1)
     inner_x = np.where(inner_y == y, x, x[0] + share * (x[1] - x[0]))
-    starts_above, ends_above = y > size
+    starts_above, ends_above = y > height
     lids = [
         (tile[starts_above], x[0, starts_above], inner_x[0, starts_above]),
         (tile[ends_above], inner_x[1, ends_above], x[1, ends_above]),
@@ -77,7 +77,7 @@ def _trimmed(tile, edges, size):
     return tile[shades], np.array([inner_x[0], inner_y[0], inner_x[1], inner_y[1]])[:, shades], lids
 
 
-def clip_to_tiles(shape, edges, size, frame, whole_edges=False) -> Clipped:
+def clip_to_tiles(shape, edges, columns: Axis, rows: Axis, frame, whole_edges=False) -> Clipped:
     """Describe each shape, in every tile that its boundary meets, by spans that hold inside that tile.
 
     Whatever lies above a tile is replaced by level *lids* along its top. Spans are cut to the tile and
@@ -86,32 +86,33 @@ def clip_to_tiles(shape, edges, size, frame, whole_edges=False) -> Clipped:
     ``frame`` is (first column, first row, last column, last row); one row on each side stands in for all
     that lies above or below it.
     """
-    edge, col, row, lowest = _tiles_met(edges, size, frame)
+    edge, col, row, lowest = _tiles_met(edges, columns, rows, frame)
     order = np.lexsort((row, col, shape[edge]))
     shape, col, row, lowest, edges = shape[edge[order]], col[order], row[order], lowest[order], edges[:, edge[order]]
     opens = run_starts(shape, col, row)
-    tile, left, floor = np.cumsum(opens) - 1, col * size, row * size
+    tile, left, floor = np.cumsum(opens) - 1, columns.border(col), rows.border(row)
+    right, top = columns.border(col + 1), rows.border(row + 1)
     if not whole_edges:
-        edges, left, floor = edges - [left, floor, left, floor], np.zeros(len(tile)), np.zeros(len(tile))
+        edges, left, right, top = edges - [left, floor, left, floor], np.zeros(len(tile)), right - left, top - floor
 
     # Rings are closed, so the edges that cross a column's left side above a tile balance the others.
     crosses_left = (edges[0] <= left).astype(np.int64) - (edges[2] <= left)
     corner_depth = -np.cumsum(crosses_left * lowest)[np.roll(opens, -1)]
     solid_above = np.where(corner_depth > 0, np.roll(row[opens], -1) - row[opens] - 1, 0)
 
-    lids = _lids(tile, edges, left, floor + size, size, corner_depth)
+    lids = _lids(tile, edges, left, right, top, corner_depth)
     if not whole_edges:
-        tile, edges, more_lids = _trimmed(tile, edges, size)
+        tile, edges, more_lids = _trimmed(tile, edges, right, top)
         lids += more_lids
     lid_tile, lid_start, lid_end = net_intervals(*map(np.concatenate, zip(*lids)))
-    level = floor[opens][lid_tile] + size
+    level = top[opens][lid_tile]
     spans = np.concatenate([edges, [lid_start, level, lid_end, level]], axis=1)
     return Clipped(shape[opens], col[opens], row[opens], solid_above, np.concatenate([tile, lid_tile]), spans)
 
 
-def _cut_batch(batch: pa.RecordBatch, size: float, frame: tuple[int, ...], whole_edges: bool) -> pa.RecordBatch:
-    found = inspect_shapes(batch["geom"])
-    clipped = clip_to_tiles(found.shape_of_edge, found.edges, size, frame, whole_edges)
+def _cut_batch(batch: pa.RecordBatch, columns, rows, frame, whole_edges: bool, all_valid: bool) -> pa.RecordBatch:
+    found = inspect_shapes(batch["geom"], all_valid)
+    clipped = clip_to_tiles(found.shape_of_edge, found.edges, columns, rows, frame, whole_edges)
     if whole_edges:
         measures = measure_ground(found.shape_of_edge, found.edges, len(batch))[:, clipped.shape]
     else:
@@ -123,16 +124,19 @@ def _cut_batch(batch: pa.RecordBatch, size: float, frame: tuple[int, ...], whole
     first = np.maximum(clipped.row[tile] + solid, frame[1])
     last = np.minimum(clipped.row[tile] + solid * clipped.solid_above[tile], frame[3])
     tile, solid, first, last = (values[first <= last] for values in (tile, solid, first, last))
+    stack, first, last = rows.uniform_runs(first, last)
+    tile, solid, col = tile[stack], solid[stack], clipped.col[tile[stack]]
 
-    whole_tile = np.array([[size * size, 0, 0, size, size]]).T
+    width, height = columns.border(col + 1) - columns.border(col), rows.border(first + 1) - rows.border(first)
+    whole_tile = np.array([width * height, 0 * width, 0 * height, width, height])
     measures = np.where(solid & (not whole_edges), whole_tile, measures[:, tile])
     spans = to_arrow(clipped.tile_of_span, clipped.spans, len(clipped.shape)).take(pa.array(tile, mask=solid))
     attributes = batch.drop_columns("geom").take(clipped.shape[tile])
-    columns = [*attributes.columns, clipped.col[tile], first, last, *measures, spans]
-    return pa.RecordBatch.from_arrays(columns, [*attributes.schema.names, *STACKED_PIECE])
+    pieces = [*attributes.columns, col, first, last, *measures, spans]
+    return pa.RecordBatch.from_arrays(pieces, [*attributes.schema.names, *STACKED_PIECE])
 
 
-def piece_cutter(size: float, frame: tuple[int, ...], whole_edges: bool):
+def piece_cutter(columns: Axis, rows: Axis, frame: tuple[int, ...], whole_edges: bool, all_valid: bool):
     """A ``mapInArrow`` function from rows with a ``geom`` to their pieces, in the columns of ``STACKED_PIECE``.
 
     A stack of wholly covered tiles is one row, from ``tile_y`` to ``last_tile_y``, for Spark to explode.
@@ -140,6 +144,6 @@ def piece_cutter(size: float, frame: tuple[int, ...], whole_edges: bool):
 
     def cut_into_pieces(batches):
         for batch in batches:
-            yield _cut_batch(batch, size, frame, whole_edges)
+            yield _cut_batch(batch, columns, rows, frame, whole_edges, all_valid)
 
     return cut_into_pieces

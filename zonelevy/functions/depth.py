@@ -89,19 +89,19 @@ def _spans_around(row, spans, wanted):
     return row[span[head]], np.where(below[head], welded, welded[[2, 3, 0, 1]])
 
 
-def pieces_of_depth(lists: pa.Array, wanted: int, tile_size: float) -> pa.Array:
+def pieces_of_depth(lists: pa.Array, wanted: int, tile_areas: np.ndarray) -> pa.Array:
     """For each list of spans, the piece where they are at least ``wanted`` deep."""
     row, border = _spans_around(*from_arrow(lists), wanted)
     measures = measure_ground(row, border, len(lists))
-    unless_solid = pa.array(np.arange(len(lists)), mask=measures[0] > tile_size**2 * (1 - 1e-14))
+    unless_solid = pa.array(np.arange(len(lists)), mask=measures[0] > tile_areas * (1 - 1e-14))
     return pa.StructArray.from_arrays([*measures, to_arrow(row, border, len(lists)).take(unless_solid)], list(PIECE))
 
 
-def ground_of_depth(spans: Column, wanted: int, tile_size: float) -> Column:
+def ground_of_depth(spans: Column, wanted: int, tile_area: Column) -> Column:
     """The piece where an array of spans is at least ``wanted`` deep, as a struct of the ``PIECE`` fields."""
 
-    def threshold_depth(lists: pa.Array) -> pa.Array:
-        parts = (lists.take(rows) for rows in chunks(list_sizes(lists), SPANS_AT_ONCE))
-        return pa.concat_arrays([pieces_of_depth(part, wanted, tile_size) for part in parts])
+    def threshold_depth(lists: pa.Array, tile_areas: pa.Array) -> pa.Array:
+        parts, areas = chunks(list_sizes(lists), SPANS_AT_ONCE), tile_areas.to_numpy()
+        return pa.concat_arrays([pieces_of_depth(lists.take(rows), wanted, areas[rows]) for rows in parts])
 
-    return F.arrow_udf(threshold_depth, ddl(PIECE))(spans)
+    return F.arrow_udf(threshold_depth, ddl(PIECE))(spans, tile_area)

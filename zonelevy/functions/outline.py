@@ -92,15 +92,16 @@ def _encloses(shell, hole) -> bool:
 
 
 def _polygons(rings) -> list:
-    """Put each hole into the smallest shell around it, given (signed area, ring) pairs."""
+    """Put each hole into the smallest shell around it, given (signed area, ring) pairs. All go from west to east."""
+    rings = sorted(rings, key=lambda pair: pair[1][:2].tolist())
     polygons = [[ring] for area, ring in sorted(rings, key=lambda pair: pair[0]) if area > 0]
     for hole in (ring for area, ring in rings if area < 0 and polygons):
         next((polygon for polygon in polygons[:-1] if _encloses(polygon[0], hole)), polygons[-1]).append(hole)
-    return polygons
+    return sorted(polygons, key=lambda polygon: polygon[0][:2].tolist())
 
 
 def outline_batch(pieces: pa.Array) -> pa.Array:
-    """One shape per list of ``(left, floor, spans)`` pieces."""
+    """One shape per list of ``(left, floor, spans)`` pieces. Every ring starts at its westernmost corner."""
     left, floor, lists = pieces.flatten().flatten()
     piece, spans = seg.from_arrow(lists)
     left, floor = left.to_numpy()[piece], floor.to_numpy()[piece]
@@ -110,7 +111,8 @@ def outline_batch(pieces: pa.Array) -> pa.Array:
     row, start, end = _split_at_corners(*_borders(row[wide], spans[:, wide], floor[wide]))
     rings = defaultdict(list)
     for ring in _rings(row, start, end):
-        points = end[ring + ring[:1]]
+        first = end[ring].argmin()
+        points = end[ring[first:] + ring[: first + 1]]
         area = np.vdot(points[1:] - points[0], points[:-1] - points[0]).imag / 2
         rings[row[ring[0]]].append((area, points.view(np.float64).reshape(-1, 2)))
     return seg.shapes_to_arrow([_polygons(rings[i]) for i in range(len(pieces))])

@@ -9,6 +9,8 @@ SHAPE = "array<array<array<struct<x:double,y:double>>>>"
 
 # All stored points, closing points included. Null polygons and rings hold none.
 N_POINTS = "bigint(coalesce(array_size(flatten(array_compact(flatten(array_compact(geom))))), 0))"
+# Hashing the sizes too tells a hole from a second polygon with the same points.
+SHAPE_HASH = "xxhash64(transform(geom, polygon -> transform(polygon, ring -> size(ring)) || array(-2)), geom)"
 
 
 def finite(*columns: str) -> str:
@@ -35,6 +37,22 @@ def fields_of(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
+def edges_of(shapes: DataFrame, *keys: str) -> DataFrame:
+    """One ``x1, y1, x2, y2`` row per edge, with its place in its shape."""
+    return (
+        shapes.selectExpr(*keys, "posexplode(geom) AS (polygon_no, polygon)")
+        .selectExpr("* EXCEPT (polygon)", "posexplode(polygon) AS (ring_no, ring)")
+        .selectExpr("*", "explode(sequence(0, size(ring) - 2)) AS edge_no")
+        .selectExpr(
+            "* EXCEPT (ring)",
+            "ring[edge_no].x AS x1",
+            "ring[edge_no].y AS y1",
+            "ring[edge_no + 1].x AS x2",
+            "ring[edge_no + 1].y AS y2",
+        )
+    )
+
+
 def with_bounding_box(shapes: DataFrame) -> DataFrame:
     """Add ``xmin``, ``ymin``, ``xmax`` and ``ymax``, which are null for a shape without points."""
     box = "array_min(xy.x) AS xmin, array_min(xy.y) AS ymin, array_max(xy.x) AS xmax, array_max(xy.y) AS ymax"
@@ -50,3 +68,8 @@ def with_measures(shapes: DataFrame) -> DataFrame:
 def valid_only(shapes: DataFrame) -> DataFrame:
     """The rows whose shape is valid."""
     return with_measures(shapes).where("problem IS NULL").select(shapes.columns)
+
+
+def surveyed(shapes: DataFrame) -> DataFrame:
+    """Add the measures, the bounding box and ``n_points``: all that later steps need to know without the shape."""
+    return with_bounding_box(with_measures(shapes)).selectExpr("*", "array_size(flatten(flatten(geom))) AS n_points")

@@ -12,6 +12,11 @@ def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def quoted(name: str) -> str:
+    """Any column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def array_of(values: Iterable[str]) -> str:
     """Strings as a SQL array."""
     return f"array({', '.join(map(literal, values))})"

@@ -150,17 +150,19 @@ def _check_nesting(batch: _Batch, ring, edges) -> None:
         batch.reject(batch.shape_of_ring[ring[edge[(depth < 0) | (depth > 1)]]], "BAD_NESTING")
 
 
-def inspect_shapes(shapes: pa.Array) -> Inspection:
-    """Check the structure, the edges and the nesting of every shape in a batch."""
+def inspect_shapes(shapes: pa.Array, all_valid: bool = False) -> Inspection:
+    """Check the structure, the edges and the nesting of every shape in a batch, unless they are ``all_valid``."""
     batch = _Batch(shapes)
     ring, edges = _check_structure(batch)
-    _check_meetings(batch, ring, edges)
+    if not all_valid:
+        _check_meetings(batch, ring, edges)
 
     dx, dy = edges[2:] - edges[:2]
     strips = dx * (edges[1] - edges[1, _ring_starts(ring)] + dy / 2)
     backwards = ((np.bincount(ring, strips, len(batch.rings)) > 0) != batch.is_shell)[ring]
     edges, strips = np.where(backwards, edges[[2, 3, 0, 1]], edges), np.where(backwards, -strips, strips)
-    _check_nesting(batch, ring, edges)
+    if not all_valid:
+        _check_nesting(batch, ring, edges)
 
     shape, valid = batch.shape_of_ring[ring], batch.sound
     area, perimeter = (

@@ -1,31 +1,46 @@
-"""A square grid that turns every spatial join into an equi-join on the tile.
+"""A grid that turns every spatial join into an equi-join on the tile.
 
 Shapes are cut into one *piece* per tile. A county-sized zone is thus never copied onto a parcel: each parcel
 meets only the few edges in its own tiles, and none at all in a tile that the zone covers completely.
+
+The land gets square tiles that suit its lots. Shapes that lie or reach far beyond it get columns and rows of their
+own size, so they are measured as precisely as their coordinates allow and have no say in the tiles of the land.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from zonelevy.functions.axis import Axis, power_of_two
 from zonelevy.functions.clipping import STACKED_PIECE, piece_cutter
 from zonelevy.functions.segments import ddl
 from zonelevy.functions.shapes import finite, valid_only, with_bounding_box
 from zonelevy.operators.relational import aggregate, union_all
+from zonelevy.session import materialize
 
 TILE = ("tile_x", "tile_y")
+BOX = ("xmin", "ymin", "xmax", "ymax")
 
 MOST_TILES_PER_POINT = 8
 MOST_POINTS_PER_TILE = 1_000
 FEWEST_TILES_ACROSS = 16
 MOST_TILES_PER_TASK = 100_000
+# No map of the earth in metres or feet has coordinates of 2 ** 28.
+_EARTHLY_BITS = 28
+# Where outliers must be kept apart, the land is taken to lie around all but this share of the features on each side.
+_STRAY_SHARE = 0.005
+
+Extent = tuple[float, float, float, float]
 
 
 def _boxes(features: DataFrame) -> DataFrame:
-    """The finite bounding boxes of a table of shapes, of ``x1, y1, x2, y2`` segments or of ``x, y`` points."""
-    if "geom" in features.columns:
+    """The finite bounding boxes of measured records, of shapes, of ``x1, y1, x2, y2`` segments or of points."""
+    if {"problem", "n_points", *BOX} <= set(features.columns):
+        boxes = features.where("problem IS NULL")
+    elif "geom" in features.columns:
         boxes = with_bounding_box(features.selectExpr("geom", "array_size(flatten(flatten(geom))) AS n_points"))
     elif "x1" in features.columns:
         corners = [f"least({axis}1, {axis}2) AS {axis}min" for axis in "xy"]
@@ -33,13 +48,16 @@ def _boxes(features: DataFrame) -> DataFrame:
         boxes = features.selectExpr(*corners, "4 AS n_points")
     else:
         boxes = features.selectExpr("x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax", "1 AS n_points")
-    return boxes.selectExpr("xmin", "ymin", "xmax", "ymax", "n_points").where(finite("(xmax - xmin) * (ymax - ymin)"))
+    return boxes.selectExpr(*BOX, "n_points").where(finite("(xmax - xmin) * (ymax - ymin)"))
+
 
+def _all_boxes(tables: list[DataFrame]) -> DataFrame:
+    return union_all(_boxes(table).selectExpr("*", f"{number} AS source") for number, table in enumerate(tables))
 
-def _profiles(tables: list[DataFrame], extent=(-math.inf, -math.inf, math.inf, math.inf)) -> list[Row]:
+
+def _profiles(boxes: DataFrame, extent: Extent = (-math.inf, -math.inf, math.inf, math.inf)) -> list[Row]:
     """One row of size statistics per non-empty table, counting only what lies within ``extent``."""
     west, south, east, north = (f"double('{side}')" for side in extent)
-    boxes = union_all(_boxes(table).selectExpr("*", f"{number} AS source") for number, table in enumerate(tables))
     sized = boxes.selectExpr(
         "*",
         "2 * (xmax - xmin + ymax - ymin) AS girth",
@@ -57,13 +75,13 @@ def _profiles(tables: list[DataFrame], extent=(-math.inf, -math.inf, math.inf, m
     return sorted(aggregate(sized, ["source"], *statistics).collect())
 
 
-def _common_extent(profiles: list[Row]) -> tuple[float, float, float, float]:
+def _common_extent(profiles: list[Row]) -> Extent:
     wests, souths, easts, norths = zip(*(profile.extent for profile in profiles))
     west, south = max(wests), max(souths)
     return west, south, max(min(easts), west), max(min(norths), south)
 
 
-def _largest_useful(profiles: list[Row], extent: tuple[float, ...]) -> float:
+def _largest_useful(profiles: list[Row], extent: Extent) -> float:
     """The largest tile size that still gives enough join keys to spread the data over a cluster."""
     tiles_across = max(FEWEST_TILES_ACROSS, math.sqrt(sum(p.n_points for p in profiles) / MOST_POINTS_PER_TILE))
     return max(extent[2] - extent[0], extent[3] - extent[1]) / tiles_across
@@ -75,63 +93,140 @@ def _smallest_affordable(profiles: list[Row]) -> float:
     return max(math.sqrt(sum(p.area for p in profiles) / budget), sum(p.length for p in profiles) / budget)
 
 
+def _occupied(boxes: DataFrame, axis: str, low: float, high: float, margin: float) -> tuple[list[float], list[float]]:
+    """Along one axis, the two ends of the land, and the ends of all stretches in which boxes begin or end.
+
+    Earthly coordinates form one stretch, and each further power of two another. Stretches have a margin, so that no
+    shape comes within rounding error of the far wider tiles beside them.
+    """
+    sides = boxes.selectExpr(f"explode(array(greatest({axis}min, {low}D), least({axis}max, {high}D))) AS side")
+    sides = sides.selectExpr(f"least(greatest(side, {low}D), {high}D) AS side")
+    magnitude = f"sign(side) * greatest(floor(log2(abs(side))) + 1 - {_EARTHLY_BITS}, 0)"
+    bulk = f"approx_percentile(side, array({_STRAY_SHARE}D, {1 - _STRAY_SHARE}D), 1000) AS bulk"
+    bands = aggregate(sides, [magnitude], "count(*) AS n", "min(side) AS low", "max(side) AS high", bulk).collect()
+
+    def widened(first: float, last: float, share: float) -> list[float]:
+        extra = max(share * (last - first), margin, 2.0**-36 * max(abs(first), abs(last)))
+        return [first - extra, last + extra]
+
+    busiest = max(bands, key=lambda band: (band.n, -abs(band.low)))
+    stretches = {band.low: widened(band.low, band.high, 1 / FEWEST_TILES_ACROSS) for band in bands}
+    land = sorted(stretches[busiest.low] + widened(*busiest.bulk, 1))[1:3]
+    return land, sorted({*land, *(end for stretch in stretches.values() for end in stretch)})
+
+
+def _graded_axis(land: list[float], marks: list[float], size: float, min_size: float) -> Axis:
+    """Tiles of the given size across the land, and a few across each other stretch between two marks."""
+    steps = [
+        min(size, end - start) if land[0] <= start < land[1] else max((end - start) / FEWEST_TILES_ACROSS, min_size)
+        for start, end in zip(marks, marks[1:])
+    ]
+    finest = [2.0**-44 * max(1.0, abs(start), abs(end)) for start, end in zip(marks, marks[1:])]
+    return Axis([power_of_two(max(pair)) for pair in zip(steps, finest)], marks[1:-1])
+
+
 @dataclass(frozen=True)
 class Grid:
-    """Tiles of side ``size``, a power of two so that tile borders are exact, that cover ``extent``.
+    """Tiles that cover ``extent``. On the land their side is ``size``, a power of two so that borders are exact.
 
-    ``largest`` is the largest area that a single shape is expected to cover.
+    ``largest`` is the largest area that a single shape is expected to cover there. ``graded`` holds the columns and
+    the rows if they are not the same throughout.
     """
 
     size: float
-    extent: tuple[float, float, float, float]
+    extent: Extent
     largest: float = math.inf
+    graded: tuple[Axis, Axis] | None = None
 
     @classmethod
     def fit(
-        cls, *tables: DataFrame, edges_across: float = 12, min_size: float = 0.0, all_of_first: bool = False
+        cls,
+        *tables: DataFrame,
+        edges_across: float = 12,
+        min_size: float = 0.0,
+        max_size: float = math.inf,
+        all_of_first: bool = False,
     ) -> "Grid":
         """Choose a grid for joining tables of features, over the ground that they have in common.
 
         A tile is about ``edges_across`` edges wide, going by the lower quartile of edge lengths so that dense
         towns set the size and not open country. With ``all_of_first`` the grid covers the whole first table.
+        ``max_size`` holds unless it would take thousands of times more pieces than the shapes have points.
         """
-        profiles = _profiles(list(tables))
+
+        def wanted_size(profiles: list[Row], land: Extent) -> float:
+            return min(edges_across * max(p.short_edge for p in profiles), _largest_useful(profiles, land))
+
+        def final_size(profiles: list[Row], land: Extent) -> float:
+            affordable, finest = _smallest_affordable(profiles), max(1.0, *map(abs, land)) * 2.0**-44
+            size = min(max(wanted_size(profiles, land), min_size, affordable), max_size)
+            return power_of_two(max(size, affordable / 64, finest))
+
+        profiles = _profiles(_all_boxes(list(tables)))
+        if profiles:
+            extent = _common_extent(profiles[:1] if all_of_first else profiles)
+            is_earthly = max(map(abs, extent)) < 2**_EARTHLY_BITS
+            if is_earthly and _smallest_affordable(profiles) <= 2 * wanted_size(profiles, extent):
+                return cls(final_size(profiles, extent), extent, max(p.largest for p in profiles))
+            # There are outliers. Invalid ones are never cut, and the others must not coarsen the grid for everyone.
+            unchecked = [valid_only(t) if "geom" in t.columns and "problem" not in t.columns else t for t in tables]
+            boxes = materialize(_all_boxes(unchecked))
+            profiles = _profiles(boxes)
         if not profiles:
             return cls(1.0, (0.0, 0.0, 0.0, 0.0), 0.0)
+
         extent = _common_extent(profiles[:1] if all_of_first else profiles)
-        size = min(edges_across * max(p.short_edge for p in profiles), _largest_useful(profiles, extent))
-        if _smallest_affordable(profiles) > 2 * size:
-            # Huge outliers would coarsen the grid for everyone, so count only what will really be cut.
-            profiles = _profiles([valid_only(t) if "geom" in t.columns else t for t in tables], extent)
-        size = max(size, min_size, _smallest_affordable(profiles), max(1.0, *map(abs, extent)) * 2.0**-32)
-        return cls(2.0 ** round(math.log2(size)), extent, max((p.largest for p in profiles), default=0.0))
+        across, up = (_occupied(boxes, axis, *extent[n::2], max(min_size, 1.0)) for n, axis in enumerate("xy"))
+        land = across[0][0], up[0][0], across[0][1], up[0][1]
+        profiles = _profiles(boxes, land)
+        size = final_size(profiles, land)
+        graded = _graded_axis(*across, size, min_size), _graded_axis(*up, size, min_size)
+        return cls(size, extent, max(p.largest for p in profiles), graded)
+
+    @cached_property
+    def columns(self) -> Axis:
+        return self.graded[0] if self.graded else Axis([self.size])
+
+    @cached_property
+    def rows(self) -> Axis:
+        return self.graded[1] if self.graded else Axis([self.size])
+
+    def sides(self, table: str = "") -> tuple[str, str]:
+        """SQL for the width and the height of a row's tile. ``table`` is the prefix of its columns, such as ``a.``."""
+        return self.columns.width_sql(f"{table}tile_x"), self.rows.width_sql(f"{table}tile_y")
+
+    def corner(self, table: str = "") -> tuple[str, str]:
+        """SQL for the west and the south side of a row's tile."""
+        return self.columns.border_sql(f"{table}tile_x"), self.rows.border_sql(f"{table}tile_y")
 
     def near(self, shapes: DataFrame) -> DataFrame:
         """The shapes whose bounding boxes meet the extent. For a few parcels, that spares cutting most zones."""
         west, south, east, north = self.extent
         meets = f"xmax >= {west}D AND ymax >= {south}D AND xmin <= {east}D AND ymin <= {north}D"
-        return with_bounding_box(shapes).where(meets).selectExpr(*shapes.columns)
+        boxed = shapes if "xmin" in shapes.columns else with_bounding_box(shapes)
+        return boxed.where(meets).selectExpr(*shapes.columns)
 
-    def cut(self, shapes: DataFrame, whole_edges: bool = False) -> DataFrame:
+    def cut(self, shapes: DataFrame, whole_edges: bool = False, all_valid: bool = False) -> DataFrame:
         """Replace each valid ``geom`` by its pieces: the tile, ``area``, a bounding box and ``spans``.
 
         A piece that fills its tile has null spans. Pieces cut with ``whole_edges`` serve exact tests for
-        touching; they keep the stored coordinates, and the area and box of their whole shape.
+        touching; they keep the stored coordinates, and the area and box of their whole shape. Shapes that are
+        known to be ``all_valid`` are not validated again.
         """
-        frame = tuple(math.floor(side / self.size) for side in self.extent)
-        cutter = piece_cutter(self.size, frame, whole_edges)
+        frame = tuple(int(axis.tile(side)) for axis, side in zip((self.columns, self.rows) * 2, self.extent))
+        cutter = piece_cutter(self.columns, self.rows, frame, whole_edges, all_valid)
         stacks = shapes.mapInArrow(cutter, ddl(dict(shapes.drop("geom").dtypes) | STACKED_PIECE))
         if self.largest > MOST_TILES_PER_TASK * self.size**2:
             # A fixed partition count keeps the few rows that stand for very many tiles from being coalesced.
             stacks = stacks.repartition(int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *TILE)
         return stacks.withColumn("tile_y", F.expr("explode(sequence(tile_y, last_tile_y))")).drop("last_tile_y")
 
-    def spans(self, column: str = "spans") -> str:
+    def spans(self, table: str = "") -> str:
         """SQL for a piece's spans, written out as one lid where the piece fills its tile."""
-        side = f"{self.size}D"
-        return f"coalesce({column}, array(struct(0D AS x1, {side} AS y1, {side} AS x2, {side} AS y2)))"
+        width, height = self.sides(table)
+        return f"coalesce({table}spans, array(struct(0D AS x1, {height} AS y1, {width} AS x2, {height} AS y2)))"
 
     def locate(self, points: DataFrame) -> DataFrame:
         """The points with finite ``x`` and ``y``, each with the tile that holds it."""
-        tile = f"floor(x / {self.size}D) AS tile_x", f"floor(y / {self.size}D) AS tile_y"
+        tile = f"{self.columns.tile_sql('x')} AS tile_x", f"{self.rows.tile_sql('y')} AS tile_y"
         return points.where(finite("x", "y")).selectExpr("*", *tile)

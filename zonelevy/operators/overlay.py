@@ -6,12 +6,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from zonelevy.config import SLIVER
-from zonelevy.functions.shapes import with_measures
+from zonelevy.functions.shapes import surveyed, with_bounding_box
 from zonelevy.functions.text import array_of, blank
 from zonelevy.operators import regions
-from zonelevy.operators.grid import Grid
-from zonelevy.operators.relational import aggregate, skew_join, union_all
-from zonelevy.session import materialize
+from zonelevy.operators.grid import TILE, Grid
+from zonelevy.operators.relational import aggregate, if_small, skew_join, union_all
+from zonelevy.session import concurrently, materialize
 
 FRAGMENT = ("layer", "object_id", "zone_id", "pid", "code")
 
@@ -20,8 +20,8 @@ AREA_NOISE = 1e-7
 
 
 def measure_records(parcels: DataFrame) -> DataFrame:
-    """Each record's ``object_id``, ``pid``, ``problem`` and ``area``, without its shape."""
-    return with_measures(parcels).selectExpr("object_id", "pid", "problem", "area")
+    """Each record's ``object_id``, ``pid``, ``problem``, ``area``, bounding box and ``n_points``, without its shape."""
+    return surveyed(parcels.select("object_id", "pid", "geom")).drop("geom", "perimeter")
 
 
 def collapse_copies(zones: DataFrame) -> DataFrame:
@@ -32,41 +32,86 @@ def collapse_copies(zones: DataFrame) -> DataFrame:
     return aggregate(zones, ["layer", "code", "geom"], "min(zone_id) AS zone_id", "count(*) AS copies")
 
 
-def _cut_zones(zones: DataFrame, grid: Grid) -> DataFrame:
-    copies = "copies" if "copies" in zones.columns else "1L AS copies"
-    return grid.cut(zones.selectExpr("layer", "zone_id", "code", copies, "geom"))
+def surroundings(pieces: DataFrame, grid: Grid) -> DataFrame | None:
+    """Per tile, the box around the pieces in it and in the three to its north-east; ``None`` if those are many."""
+    west, south = grid.corner()
+    box = f"{west} + xmin AS west", f"{south} + ymin AS south", f"{west} + xmax AS east", f"{south} + ymax AS north"
+    tiles = ", ".join(f"struct(tile_x - {dx} AS tile_x, tile_y - {dy} AS tile_y)" for dx in (0, 1) for dy in (0, 1))
+    around = "min(west) AS west", "min(south) AS south", "max(east) AS east", "max(north) AS north"
+    return if_small(aggregate(pieces.selectExpr(*box, f"inline(array({tiles}))"), TILE, *around), bytes_per_row=48)
 
 
-def _cut_parcels(parcels: DataFrame, grid: Grid) -> DataFrame:
-    return grid.cut(parcels.selectExpr("object_id", "pid", "geom"))
+def shapes_within(shapes: DataFrame, around: DataFrame | None, grid: Grid) -> DataFrame:
+    """Leave out small shapes whose boxes miss the ``surroundings``, without a shuffle and before any Python runs."""
+    if around is None:
+        return shapes
+    column, row = grid.columns.tile_sql, grid.rows.tile_sql
+    corners = with_bounding_box(shapes).selectExpr("*", f"{column('xmin')} AS tile_x", f"{row('ymin')} AS tile_y")
+    is_small = f"try_subtract({column('xmax')}, tile_x) < 2 AND try_subtract({row('ymax')}, tile_y) < 2"
+    meets = "xmax >= west AND ymax >= south AND xmin <= east AND ymin <= north"
+    return corners.join(around, list(TILE), "left").where(f"({is_small}) IS NOT TRUE OR {meets}").select(shapes.columns)
 
 
 class TiledZones:
     """Zones cut to a grid, ready to be laid over any number of parcel tables. Invalid shapes take no part."""
 
-    def __init__(self, zones: DataFrame, layers: Sequence[str], grid: Grid):
+    def __init__(self, zones: DataFrame, layers: Sequence[str], grid: Grid, all_valid: bool = False):
+        """``zones`` have a ``geom``, or are pieces on this grid already."""
         self.layers, self.grid = layers, grid
-        self.pieces = materialize(_cut_zones(zones, grid))
+        zones = zones if "copies" in zones.columns else zones.selectExpr("*", "1L AS copies")
+        if "geom" in zones.columns:
+            zones = grid.cut(zones.select("layer", "zone_id", "code", "copies", "geom"), all_valid=all_valid)
+        self.pieces = materialize(zones)
 
     @cached_property
     def cover(self) -> DataFrame:
         """The union of each layer's zones. Adding up the zones instead would count their overlaps twice."""
         return regions.dissolve(self.pieces, ["layer"], self.grid)
 
+    @cached_property
+    def crowded(self) -> DataFrame | None:
+        """The tiles in which a parcel would meet too many zones, if there are any."""
+        crowded = regions.crowded_tiles(self.pieces, self.grid)
+        return None if crowded.isEmpty() else crowded
+
+    @cached_property
+    def around(self) -> DataFrame | None:
+        """Where a single layer has zones. Several layers together cover nearly all land."""
+        return surroundings(self.pieces, self.grid) if len(self.layers) == 1 else None
+
+    def prepare(self, *parts: str) -> "TiledZones":
+        """Work out the named properties side by side, along with those that every overlay needs."""
+        steps = (lambda part=part: getattr(self, part) for part in ("crowded", "around", *parts))
+        concurrently(self.pieces.sparkSession, *steps)
+        return self
+
     def keep_cover(self) -> "TiledZones":
         """Compute the cover once, for zones that will be used several times."""
-        self.cover = materialize(self.cover)
+        self.cover = materialize(self.prepare("cover").cover)
         return self
 
-    def fragments(self, parcels: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    def lots(self, parcels: DataFrame, invalid: DataFrame | None = None) -> DataFrame:
+        """The pieces of the records that may meet a zone. Given the ``invalid`` ids, none is validated again."""
+        shapes = parcels.selectExpr("object_id", "pid", "geom")
+        if invalid is not None:
+            shapes = shapes.join(invalid, "object_id", "anti")
+        return self.grid.cut(shapes_within(shapes, self.around, self.grid), all_valid=invalid is not None)
+
+    def overlaps(self, lots: DataFrame) -> DataFrame:
+        """The ``area`` that each record shares with each zone, slivers dropped."""
+        shared = regions.shared_area(lots, self.pieces, [*FRAGMENT, "copies"], crowded=self.crowded)
+        return shared.where(f"area >= {SLIVER}")
+
+    def fragments(
+        self, parcels: DataFrame, records: DataFrame | None = None, invalid: DataFrame | None = None
+    ) -> DataFrame:
         """The ``area`` that each record shares with each zone, and under a null zone what a layer leaves over.
 
         Slivers are dropped. ``records`` is ``measure_records(parcels)``, for callers that already have it.
         """
-        lots = _cut_parcels(parcels, self.grid)
-        inside = regions.shared_area(lots, self.pieces, [*FRAGMENT, "copies"])
+        lots = self.prepare("cover").lots(parcels, invalid)
         outside = self._uncovered(lots, measure_records(parcels) if records is None else records)
-        return union_all([inside, outside]).where(f"area >= {SLIVER}")
+        return union_all([self.overlaps(lots), outside.where(f"area >= {SLIVER}")])
 
     def fragments_with_shapes(self, parcels: DataFrame, records: DataFrame) -> DataFrame:
         """The fragments, each with its ``geom``. The grid must cover all of the parcels.
@@ -79,7 +124,8 @@ class TiledZones:
         whole = sized.where(is_whole).join(parcels.select("object_id", "geom"), "object_id")
 
         cut = sized.where(f"NOT {is_whole}").selectExpr(*FRAGMENT, "area AS fragment_area")
-        pieces = materialize(skew_join(cut, _cut_parcels(parcels, self.grid).drop("pid").hint("merge"), "object_id"))
+        divided = parcels.select("object_id", "geom").join(cut.select("object_id").distinct(), "object_id", "semi")
+        pieces = materialize(skew_join(cut, self.grid.cut(divided, all_valid=True).hint("merge"), "object_id"))
         keep = [f"a.{name}" for name in cut.columns]
         inside = regions.intersect(pieces, self.pieces, keep, "a.zone_id = b.zone_id", self.grid)
         outside = regions.subtract(pieces.where("zone_id IS NULL"), self.cover, keep, "a.layer = b.layer", self.grid)
@@ -104,11 +150,20 @@ def overlay_summary(parcels: DataFrame, zones: DataFrame, layers: Sequence[str])
     return summarize(TiledZones(collapse_copies(zones), layers, Grid.fit(parcels, zones)).fragments(parcels))
 
 
-def zone_overlaps(parcels: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_overlaps(parcels: DataFrame, zones: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
     """Only the fragments in a zone, copies collapsed. This is cheaper where uncovered ground does not matter."""
-    grid = Grid.fit(parcels, zones)
-    lots, pieces = _cut_parcels(parcels, grid), _cut_zones(collapse_copies(zones), grid)
-    return regions.shared_area(lots, pieces, [*FRAGMENT, "copies"]).where(f"area >= {SLIVER}")
+    tiled = TiledZones(collapse_copies(zones), layers, Grid.fit(parcels, zones)).prepare()
+    return tiled.overlaps(tiled.lots(parcels))
+
+
+def with_attributes(fragments: DataFrame, parcels: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add all columns of each fragment's record and zone but their shapes. A name that is taken gets a prefix."""
+    sides = (parcels.drop("pid"), "object_id", "parcel_"), (zones.drop("layer", "code"), "zone_id", "zone_")
+    for table, key, prefix in sides:
+        table, taken = table.drop("geom"), {name.lower() for name in fragments.columns} - {key}
+        renamed = table.toDF(*(prefix + name if name.lower() in taken else name for name in table.columns))
+        fragments = skew_join(fragments, renamed, key, "left")
+    return fragments
 
 
 def summarize(fragments: DataFrame, keys: Sequence[str] = ("layer", "pid")) -> DataFrame:

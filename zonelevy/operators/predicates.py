@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.overlay import AREA_NOISE
+from zonelevy.operators.proximity import distance_to_segment, tiles_within
 from zonelevy.operators.regions import area_terms, join_on_tile
 from zonelevy.operators.relational import aggregate, union_all
 
@@ -38,20 +39,49 @@ _EDGES_MEET = f"""
     AND {_side("q", "p.x1", "p.y1")} * {_side("q", "p.x2", "p.y2")} <= 0"""
 
 
+def _is_no_lid(span: str, grid: Grid) -> str:
+    return f"least({span}.y1, {span}.y2) < {grid.rows.border_sql('a.tile_y + 1')}"
+
+
 def grid_for_points(features: DataFrame, zones: DataFrame) -> Grid:
     """A grid finer than an overlay's: a point lies in one tile whatever its size, and then meets fewer edges."""
     return Grid.fit(features, zones, edges_across=6)
 
 
+def locate(points: DataFrame, shapes: DataFrame, grid: Grid, condition: str = "true") -> DataFrame:
+    """Each finite point ``a`` once per valid shape ``b`` that holds it, rings included, with that shape's columns.
+
+    A point that no shape holds is kept once, with nulls. Of columns with one name, the point's is kept.
+    """
+    holds = f"({condition}) AND {_holds_point(rings_count=True)}"
+    found = join_on_tile(grid.locate(points), grid.cut(shapes, whole_edges=True), holds, "left")
+    added = (f"b.{name}" for name in shapes.columns if name not in ("geom", *points.columns))
+    return found.selectExpr(*(f"a.{name}" for name in points.columns), *added)
+
+
 def locate_in_layer(points: DataFrame, zones: DataFrame, grid: Grid) -> DataFrame:
-    """Each finite point once per zone of its own ``layer`` that holds it, rings included.
+    """``locate`` among the zones of each point's own ``layer``. Adds ``zone_id`` and ``code``."""
+    return locate(points, zones.selectExpr("layer", "zone_id", "code", "geom"), grid, "a.layer = b.layer")
 
-    Adds ``zone_id`` and ``code``. A point that no zone holds is kept once, with nulls.
+
+def records_near(parcels: DataFrame, segments: DataFrame, radius: float) -> DataFrame:
+    """The ``object_id`` of each valid record whose ground comes within ``radius`` of an ``x1, y1, x2, y2`` segment.
+
+    Either one of its edges comes that close, or it holds the whole segment.
     """
-    pieces = grid.cut(zones.selectExpr("layer", "zone_id", "code", "geom"), whole_edges=True)
-    holds = f"a.layer = b.layer AND {_holds_point(rings_count=True)}"
-    found = join_on_tile(grid.locate(points), pieces, holds, "left")
-    return found.selectExpr(*(f"a.{name}" for name in points.columns), "b.zone_id", "b.code")
+    reach = [f"least({axis}1, {axis}2) - {radius}D AS {axis}min" for axis in "xy"]
+    reach += [f"greatest({axis}1, {axis}2) + {radius}D AS {axis}max" for axis in "xy"]
+    diagonals = segments.selectExpr(*reach).toDF("x1", "y1", "x2", "y2")
+    grid = Grid.fit(parcels, diagonals, edges_across=1, min_size=radius)
+    pieces = grid.cut(grid.near(parcels.select("object_id", "geom")), whole_edges=True)
+    lines = segments.selectExpr("*", *reach, "x1 AS x", "y1 AS y", "struct(x1, y1, x2, y2) AS q")
+
+    ends = ((f"{own}.x{end}", f"{own}.y{end}", f"{other}.") for own, other in ("pq", "qp") for end in "12")
+    close = f"least({', '.join(distance_to_segment(*end) for end in ends)}) <= {radius}D OR {_EDGES_MEET}"
+    starts_here = f"a.tile_x = {grid.columns.tile_sql('a.x')} AND a.tile_y = {grid.rows.tile_sql('a.y')}"
+    near = f"exists(b.spans, p -> {_is_no_lid('p', grid)} AND ({close})) OR {starts_here} AND {_holds_point(True)}"
+    pairs = join_on_tile(tiles_within(lines, radius, grid), pieces, f"{_BOXES_MEET} AND ({near})")
+    return pairs.select("object_id").distinct()
 
 
 def zones_around(points: DataFrame, zones: DataFrame, grid: Grid) -> DataFrame:
@@ -65,16 +95,12 @@ def contacts(parcels: DataFrame, zones: DataFrame) -> DataFrame:
     """Each record and zone that share at least one point: ``object_id``, ``zone_id``, ``code``, shared ``area``."""
     parcels, zones = parcels.select("object_id", "geom"), zones.select("zone_id", "code", "geom")
     grid, pair = Grid.fit(parcels, zones), ("object_id", "zone_id", "code")
-
-    def is_no_lid(span: str) -> str:
-        return f"least({span}.y1, {span}.y2) < (a.tile_y + 1) * {grid.size}D"
-
     meeting_edges = (
         join_on_tile(grid.cut(parcels, whole_edges=True), grid.cut(zones, whole_edges=True), _BOXES_MEET)
         .selectExpr("*", "explode(b.spans) AS q")
-        .where(is_no_lid("q"))
+        .where(_is_no_lid("q", grid))
         .selectExpr("*", "explode(a.spans) AS p")
-        .where(f"{_EDGES_MEET} AND {is_no_lid('p')}")
+        .where(f"{_EDGES_MEET} AND {_is_no_lid('p', grid)}")
         .selectExpr(*pair, "0D AS area", "true AS rings_meet")
     )
     evidence = union_all([area_terms(grid.cut(parcels), grid.cut(zones), pair), meeting_edges])

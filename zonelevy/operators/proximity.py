@@ -2,34 +2,45 @@
 
 from pyspark.sql import DataFrame
 
+from zonelevy.functions.axis import Axis
 from zonelevy.operators.grid import TILE, Grid
 from zonelevy.operators.regions import join_on_tile
 
 
-def _tiles_within(segments: DataFrame, radius: float, grid: Grid) -> DataFrame:
+def tiles_within(segments: DataFrame, radius: float, grid: Grid) -> DataFrame:
     """Each segment once per tile that may hold a point within ``radius``, following it column by column."""
     west, south, east, north = (f"{side}D" for side in grid.extent)
+    radius *= 1 + 1e-6
 
-    def tiles(low: str, high: str, floor: str, ceiling: str) -> str:
-        first = f"floor((least(greatest({low}, {floor}), {ceiling}) - {radius}D) / {grid.size}D)"
-        last = f"floor((greatest(least({high}, {ceiling}), {floor}) + {radius}D) / {grid.size}D)"
+    def tiles(axis: Axis, low: str, high: str, floor: str, ceiling: str) -> str:
+        first = axis.tile_sql(f"least(greatest({low}, {floor}), {ceiling}) - {radius}D")
+        last = axis.tile_sql(f"greatest(least({high}, {ceiling}), {floor}) + {radius}D")
         return f"explode(sequence({first}, {last}))"
 
     def height(x: str, if_upright: str) -> str:
         return f"if(x1 = x2, {if_upright}, y1 + (y2 - y1) * least(greatest(({x} - x1) / (x2 - x1), 0), 1))"
 
+    columns = tiles(grid.columns, "least(x1, x2)", "greatest(x1, x2)", west, east)
+    rows = tiles(grid.rows, "least(y_west, y_east)", "greatest(y_west, y_east)", south, north)
+    y_west = height(f"{grid.columns.border_sql('tile_x')} - {radius}D", "y1")
+    y_east = height(f"{grid.columns.border_sql('tile_x + 1')} + {radius}D", "y2")
     return (
-        segments.selectExpr("*", f"{tiles('least(x1, x2)', 'greatest(x1, x2)', west, east)} AS tile_x")
-        .selectExpr(
-            "*",
-            f"{height(f'tile_x * {grid.size}D - {radius}D', 'y1')} AS y_west",
-            f"{height(f'(tile_x + 1) * {grid.size}D + {radius}D', 'y2')} AS y_east",
-        )
-        .selectExpr("*", f"{tiles('least(y_west, y_east)', 'greatest(y_west, y_east)', south, north)} AS tile_y")
+        segments.selectExpr("*", f"{columns} AS tile_x")
+        .selectExpr("*", f"{y_west} AS y_west", f"{y_east} AS y_east")
+        .selectExpr("*", f"{rows} AS tile_y")
         .drop("y_west", "y_east")
     )
 
 
+def distance_to_segment(x: str, y: str, segment: str = "") -> str:
+    """SQL for the distance from a point to the ``x1, y1, x2, y2`` segment whose columns have the given prefix."""
+    dx, dy = f"({x} - {segment}x1)", f"({y} - {segment}y1)"
+    along_x, along_y = f"({segment}x2 - {segment}x1)", f"({segment}y2 - {segment}y1)"
+    projected = f"try_divide({dx} * {along_x} + {dy} * {along_y}, {along_x} * {along_x} + {along_y} * {along_y})"
+    share = f"least(greatest({projected}, 0), 1)"
+    return f"hypot({dx} - {share} * {along_x}, {dy} - {share} * {along_y})"
+
+
 def near_segments(points: DataFrame, segments: DataFrame, radius: float, grid: Grid | None = None) -> DataFrame:
     """Pair each ``x, y`` point with every ``x1, y1, x2, y2`` segment at most ``radius`` away.
 
@@ -37,7 +48,7 @@ def near_segments(points: DataFrame, segments: DataFrame, radius: float, grid: G
     lies. Coordinates must be finite, and the two tables must share no column name.
     """
     grid = grid or Grid.fit(points, segments, min_size=radius)
-    pairs = join_on_tile(grid.locate(points), _tiles_within(segments, radius * (1 + 1e-6), grid)).drop(*TILE)
+    pairs = join_on_tile(grid.locate(points), tiles_within(segments, radius, grid)).drop(*TILE)
     squared_length = "(x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)"
     share = f"least(greatest(try_divide((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1), {squared_length}), 0), 1)"
     distance = """CASE share WHEN 0 THEN hypot(x - x1, y - y1) WHEN 1 THEN hypot(x - x2, y - y2)

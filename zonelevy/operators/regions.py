@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from zonelevy.functions.depth import ground_of_depth
 from zonelevy.functions.outline import shape_from_pieces
-from zonelevy.functions.shapes import fields_of
+from zonelevy.functions.shapes import edges_of, fields_of
 from zonelevy.operators.grid import TILE, Grid
 from zonelevy.operators.relational import aggregate, skew_join, union_all
 
 BOXES_OVERLAP = "a.xmin < b.xmax AND b.xmin < a.xmax AND a.ymin < b.ymax AND b.ymin < a.ymax"
 PIECES_PER_CELL = 200
 PIECES_PER_MERGE = 32
-TILES_ACROSS_SHEET = 16
 
 
 def join_on_tile(left: DataFrame, right: DataFrame, condition: str = "true", how: str = "inner") -> DataFrame:
@@ -31,13 +30,39 @@ def join_on_tile(left: DataFrame, right: DataFrame, condition: str = "true", how
     return left.alias("a").join(right.hint("merge").alias("b"), F.expr(f"{same_tile} AND ({condition})"), how)
 
 
-def area_terms(left: DataFrame, right: DataFrame, keep: Sequence[str], condition: str = "true") -> DataFrame:
+def crowded_tiles(pieces: DataFrame, grid: Grid) -> DataFrame:
+    """The tiles that hold many pieces, each with the side of a ``cell`` about the size of those pieces."""
+    smallest = f"greatest({', '.join(grid.sides())}) / sqrt({PIECES_PER_CELL} * count(*))"
+    cell = f"greatest(sqrt(avg(pow(xmax - xmin + ymax - ymin, 2))), {smallest}) AS cell"
+    return aggregate(pieces, TILE, "count(*) AS n", cell).where(f"n > {PIECES_PER_CELL}").drop("n")
+
+
+def in_cells(pieces: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each piece once per ``cell_x`` and ``cell_y`` that its box meets. A tile that is not crowded is one cell."""
+    celled = skew_join(pieces, crowded, TILE, "left").fillna(math.inf, ["cell"])
+    for axis in "xy":
+        cells = f"sequence(floor({axis}min / cell), floor({axis}max / cell))"
+        celled = celled.selectExpr("*", f"explode({cells}) AS cell_{axis}")
+    return celled
+
+
+def area_terms(
+    left: DataFrame, right: DataFrame, keep: Sequence[str], condition: str = "true", crowded: DataFrame | None = None
+) -> DataFrame:
     """Rows whose signed ``area`` adds up to the ground that each left piece shares with each right piece.
 
     A piece is a signed sum of the strips under its spans, so the shared ground is the signed sum, over pairs
     of spans ``p`` and ``q``, of the strip under the lower of the two. That is plain arithmetic, which runs in
     generated code straight into a partial aggregate; no polygon is ever built.
+
+    The ``crowded`` tiles are divided into cells, so that they never form all of their pairs. A pair counts only
+    in the cell that holds the lower left corner of their boxes' overlap.
     """
+    if crowded is not None:
+        left, right = in_cells(left, crowded), in_cells(right, crowded)
+        for axis in "xy":
+            holds_corner = f"a.cell_{axis} = floor(greatest(a.{axis}min, b.{axis}min) / a.cell)"
+            condition = f"({condition}) AND a.cell_{axis} = b.cell_{axis} AND {holds_corner}"
     near_left_piece = "greatest(q.y1, q.y2) > a.ymin AND greatest(q.x1, q.x2) > a.xmin AND least(q.x1, q.x2) < a.xmax"
     strips = (
         join_on_tile(left, right, f"{BOXES_OVERLAP} AND ({condition})")
@@ -67,47 +92,37 @@ def area_terms(left: DataFrame, right: DataFrame, keep: Sequence[str], condition
     return strips.selectExpr(*strips.columns[: len(keep)], f"{term} AS area")
 
 
-def shared_area(left: DataFrame, right: DataFrame, keep: Sequence[str], condition: str = "true") -> DataFrame:
+def shared_area(
+    left: DataFrame, right: DataFrame, keep: Sequence[str], condition: str = "true", crowded: DataFrame | None = None
+) -> DataFrame:
     """The ``area`` that left and right pieces share, summed per value of the ``keep`` expressions."""
-    terms = area_terms(left, right, keep, condition)
+    terms = area_terms(left, right, keep, condition, crowded)
     return aggregate(terms, terms.columns[:-1], "sum(area) AS area")
 
 
 def shared_area_within(pieces: DataFrame, keep: Sequence[str], condition: str, grid: Grid) -> DataFrame:
-    """``shared_area`` of a table with itself. Reads ``pieces`` several times.
+    """``shared_area`` of a table with itself. Reads ``pieces`` several times."""
+    return shared_area(pieces, pieces, keep, condition, crowded_tiles(pieces, grid))
 
-    A crowded tile is divided into cells about the size of its pieces, so that it never forms all of its pairs. A
-    pair counts only in the cell that holds the lower left corner of their boxes' overlap.
-    """
-    cell = f"greatest(sqrt(avg(pow(xmax - xmin + ymax - ymin, 2))), {grid.size}D / count(*)) AS cell"
-    crowded = aggregate(pieces, TILE, "count(*) AS n", cell).where(f"n > {PIECES_PER_CELL}").drop("n")
-    celled = skew_join(pieces, crowded, TILE, "left").fillna(2 * grid.size, ["cell"])
-    for axis in "xy":
-        cells = f"sequence(floor({axis}min / cell), floor({axis}max / cell))"
-        celled = celled.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-        holds_corner = f"a.cell_{axis} = floor(greatest(a.{axis}min, b.{axis}min) / a.cell)"
-        condition = f"({condition}) AND a.cell_{axis} = b.cell_{axis} AND {holds_corner}"
-    return shared_area(celled, celled, keep, condition)
 
-
-def _ground(rows: DataFrame, keep: Sequence[str], spans: str, depth: int, grid: Grid) -> DataFrame:
-    piece = fields_of(ground_of_depth(F.expr(spans), depth, grid.size))
+def _ground(rows: DataFrame, keep: Sequence[str], spans: str, depth: int, grid: Grid, table: str = "") -> DataFrame:
+    piece = fields_of(ground_of_depth(F.expr(spans), depth, F.expr(" * ".join(grid.sides(table)))))
     return rows.select(*map(F.expr, keep), piece).where("area > 0")
 
 
 def intersect(left: DataFrame, right: DataFrame, keep: Sequence[str], condition: str, grid: Grid) -> DataFrame:
     """The piece that each left piece has in common with each right piece."""
     pairs = join_on_tile(left, right, f"{BOXES_OVERLAP} AND ({condition})")
-    spans = f"{grid.spans('a.spans')} || {grid.spans('b.spans')}"
-    return _ground(pairs, [*keep, "a.tile_x", "a.tile_y"], spans, 2, grid)
+    spans = f"{grid.spans('a.')} || {grid.spans('b.')}"
+    return _ground(pairs, [*keep, "a.tile_x", "a.tile_y"], spans, 2, grid, "a.")
 
 
 def subtract(left: DataFrame, right: DataFrame, keep: Sequence[str], condition: str, grid: Grid) -> DataFrame:
     """What remains of each left piece outside the right piece that matches it. Dissolve the right side first."""
     pairs = join_on_tile(left, right, condition, "left")
-    backwards = f"transform({grid.spans('b.spans')}, s -> struct(s.x2 AS x1, s.y2 AS y1, s.x1 AS x2, s.y1 AS y2))"
-    spans = f"{grid.spans('a.spans')} || if(b.area IS NULL, array(), {backwards})"
-    return _ground(pairs, [*keep, "a.tile_x", "a.tile_y"], spans, 1, grid)
+    backwards = f"transform({grid.spans('b.')}, s -> struct(s.x2 AS x1, s.y2 AS y1, s.x1 AS x2, s.y1 AS y2))"
+    spans = f"{grid.spans('a.')} || if(b.area IS NULL, array(), {backwards})"
+    return _ground(pairs, [*keep, "a.tile_x", "a.tile_y"], spans, 1, grid, "a.")
 
 
 def dissolve(pieces: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
@@ -137,15 +152,33 @@ def dissolve(pieces: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
 
 def outline(pieces: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
     """One ``geom`` per key around its pieces, which must not overlap. For ground the size of one feature."""
-    placed = f"struct(tile_x * {grid.size}D AS west, tile_y * {grid.size}D AS south, {grid.spans()} AS spans)"
+    west, south = grid.corner()
+    placed = f"struct({west} AS west, {south} AS south, {grid.spans()} AS spans)"
     grouped = aggregate(pieces, keys, f"sort_array(collect_list({placed})) AS geom")
     return grouped.withColumn("geom", shape_from_pieces(F.col("geom")))
 
 
-def as_polygons(pieces: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
-    """Ground of any extent as one ``geom`` per polygon, divided along map sheets so that each stays small."""
-    sheets = pieces.selectExpr(
-        "*", f"floor(tile_x / {TILES_ACROSS_SHEET}) AS sheet_x", f"floor(tile_y / {TILES_ACROSS_SHEET}) AS sheet_y"
-    )
-    polygons = outline(sheets, [*keys, "sheet_x", "sheet_y"], grid).selectExpr(*keys, "explode_outer(geom) AS polygon")
-    return polygons.where("polygon IS NOT NULL").selectExpr(*keys, "array(polygon) AS geom")
+def as_polygons(pieces: DataFrame, keys: Sequence[str], grid: Grid, sheet: float) -> DataFrame:
+    """Ground of any extent as one ``geom`` per polygon, divided along map sheets so that each stays small.
+
+    ``sheet`` is a power of two, and no smaller than a tile. A polygon is known by its ``sheet_x``, its ``sheet_y``
+    and its ``number`` there, from west to east, none of which depends on the grid.
+    """
+    places = (f"floor({side} / {sheet}D) AS sheet_{axis}" for axis, side in zip("xy", grid.corner()))
+    sheets = outline(pieces.selectExpr("*", *places), [*keys, "sheet_x", "sheet_y"], grid)
+    polygons = sheets.selectExpr("* EXCEPT (geom)", "posexplode_outer(geom) AS (number, polygon)")
+    return polygons.where("polygon IS NOT NULL").selectExpr("* EXCEPT (polygon)", "array(polygon) AS geom")
+
+
+def seam_lengths(zones: DataFrame, sheet: float) -> DataFrame:
+    """Per ``zone_id`` that has any, the length of the ``seams`` that it shares with polygons on the next sheets."""
+    borders = []
+    for across, along in ("xy", "yx"):
+        on_border = edges_of(zones, "zone_id").where(f"{across}1 = {across}2 AND {across}1 % {sheet}D = 0")
+        ends = f"least({along}1, {along}2) AS low", f"greatest({along}1, {along}2) AS high"
+        side = f"struct('{across}' AS axis, {across}1 AS line, floor(low / {sheet}D) AS sheet) AS side"
+        borders.append(on_border.selectExpr("zone_id", *ends, side))
+    edges = union_all(borders)
+    facing = edges.join(edges.toDF("other", "other_low", "other_high", "side"), "side").where("zone_id <> other")
+    shared = "greatest(least(high, other_high) - greatest(low, other_low), 0)"
+    return aggregate(facing, ["zone_id"], f"sum({shared}) AS seams")

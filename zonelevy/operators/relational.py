@@ -42,6 +42,11 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("join_hash")
 
 
+def restricted(rows: DataFrame, column: str, values: Iterable[str] | None) -> DataFrame:
+    """The rows that have one of the values in a column, or all rows if there is no list of values."""
+    return rows if values is None else skew_join(rows, text_column(rows.sparkSession, column, values), column, "semi")
+
+
 def fan_out(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join whose right side may be hot too.
 
@@ -50,6 +55,12 @@ def fan_out(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return union_all([skew_join(left, right, key), skew_join(left, right.select(key).distinct(), key, "anti")])
 
 
+def if_small(rows: DataFrame, bytes_per_row: int) -> DataFrame | None:
+    """The rows, marked for broadcast, if they are counted to be within Spark's limit for that; else ``None``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(rows) if limit > 0 and rows.count() * bytes_per_row <= limit else None
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its ``count`` column says, without that column. Large counts spread over tasks."""
     return (
@@ -63,8 +74,8 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
 def long_list(rows: DataFrame, key: str, value: str, name: str, times: str = "1") -> DataFrame:
     """Per key, its values in ascending order as one comma-separated text, each ``times`` (an aggregate) times.
 
-    Values are counted, then sorted and joined per leading characters. The last step of a hot key thus only
-    concatenates finished runs of text, which is the least that its one result row requires.
+    Values are counted, then sorted and joined per leading characters, enough of them to part serial ids. The last
+    step of a hot key thus only concatenates finished runs of text, which is the least that its one result row requires.
     """
 
     def joined(order: str) -> str:
@@ -72,7 +83,7 @@ def long_list(rows: DataFrame, key: str, value: str, name: str, times: str = "1"
 
     counted = aggregate(rows, [key, f"{value} AS value"], f"int({times}) AS times")
     texts = counted.selectExpr("*", f"repeat(value || '{SEPARATOR}', times - 1) || value AS text")
-    runs = aggregate(texts, [key, "left(value, 3) AS lead"], f"{joined('value')} AS text")
+    runs = aggregate(texts, [key, "left(value, 5) AS lead"], f"{joined('value')} AS text")
     return aggregate(runs, [key], f"{joined('lead')} AS {name}")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from zonelevy.functions.shapes import valid_only
+from zonelevy.functions.shapes import edges_of, valid_only
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.proximity import near_segments
 from zonelevy.operators.relational import aggregate
@@ -11,22 +11,6 @@ from zonelevy.session import materialize
 _PLACE = ("zone_id", "polygon_no", "ring_no", "edge_no")
 
 
-def _edges(shapes: DataFrame, *keys: str) -> DataFrame:
-    """One ``x1, y1, x2, y2`` row per edge, with its place in its shape."""
-    return (
-        shapes.selectExpr(*keys, "posexplode(geom) AS (polygon_no, polygon)")
-        .selectExpr("* EXCEPT (polygon)", "posexplode(polygon) AS (ring_no, ring)")
-        .selectExpr("*", "explode(sequence(0, size(ring) - 2)) AS edge_no")
-        .selectExpr(
-            "* EXCEPT (ring)",
-            "ring[edge_no].x AS x1",
-            "ring[edge_no].y AS y1",
-            "ring[edge_no + 1].x AS x2",
-            "ring[edge_no + 1].y AS y2",
-        )
-    )
-
-
 def _shapes(points: DataFrame) -> DataFrame:
     """Reassemble each zone's ``geom`` from its points, ordered by edge and by the distance ``along`` it."""
     in_order = "sort_array(collect_list(struct(edge_no, along, struct(x, y) AS point))).point AS points"
@@ -57,8 +41,8 @@ def snap_to_fabric(zones: DataFrame, parcels: DataFrame, tolerance: float) -> Da
     """
     grid = Grid.fit(zones, parcels, min_size=tolerance)
     zones = materialize(valid_only(zones))
-    lot_lines = materialize(_edges(valid_only(parcels.select("geom"))).selectExpr("x1", "y1", "x2", "y2"))
-    edges = _edges(zones, "zone_id")
+    lot_lines = materialize(edges_of(valid_only(parcels.select("geom"))).selectExpr("x1", "y1", "x2", "y2"))
+    edges = edges_of(zones, "zone_id")
 
     moved = _moved_corners(edges.selectExpr(*_PLACE, "x1 AS x", "y1 AS y"), lot_lines, tolerance, grid)
     passed = (
