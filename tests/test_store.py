@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag, frame
+from tests.support import bag, box, frame, wkb, write_inputs, zone
 from zonelevy import Inputs, Store
 from zonelevy.cli import write_report
 from zonelevy.config import CURRENT
+from zonelevy.plans import season, spatial
 from zonelevy.plans.feeds import sync_input_tables
 from zonelevy.sources.schemas import SchemaError
 from zonelevy.sources.snapshot import clear_snapshot_record, freeze_snapshot
@@ -123,3 +124,26 @@ def test_a_sync_goes_on_past_a_failure_and_its_target_serves_as_inputs(spark, to
 
     sync_input_tables(spark, town, str(tmp_path), names=["bid"], filters=["bid: zone_id < 3"])
     assert bag(Inputs(spark, tmp_path).zones.where("layer = 'bid'"), "zone_id") == {(1,): 1, (2,): 1}
+
+
+def test_copies_and_fragments_keep_every_column(spark, tmp_path):
+    # The second record's bytes are deliberately not well-known binary.
+    rows = [(1, "a", wkb(box(0, 0, 9, 9)), None, "Ada", 5.0), (2, "b", b"junk", None, "Lin", 6.0)]
+    columns = "object_id bigint, pid string, geom binary, edited_on date, `owner name` string, area double"
+    inputs = write_inputs(tmp_path / "in", zones=[zone(7, "bid", "B000", box(0, 0, 9, 9), descrip="Main St")])
+    parcels = Store(spark, inputs).write("parcels", frame(spark, columns, rows))
+    (tmp_path / "in" / "notes.csv").write_text("aan,note\n007,kept\n")
+
+    output, one_layer = str(tmp_path / "out"), CURRENT.with_layers("bid")
+    season.season_roll(spark, inputs, output, one_layer)
+    season.archive_season(spark, output, one_layer)
+    sync_input_tables(spark, inputs, output, names=["parcels", "notes"])
+    store = Store(spark, output)
+    archived = season.archive_of(store, CURRENT).read("Parcel_20260706")
+    for copy in (store.read("Parcel_20260706"), archived, store.read("parcels")):
+        assert (copy.dtypes, sorted(copy.collect())) == (parcels.dtypes, rows)
+    assert bag(store.read("notes")) == {("007", "kept"): 1}
+
+    spatial.identity_overlay(spark, inputs, output, one_layer)
+    described = bag(store.read("fragments"), "area", "parcel_area", "owner name", "descrip")
+    assert described == {(81, 5, "Ada", "Main St"): 1}

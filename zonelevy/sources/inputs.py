@@ -1,6 +1,7 @@
 """The input tables of one environment."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from zonelevy.functions.text import literal
 from zonelevy.functions.wkb import shape_from_wkb
@@ -24,12 +25,15 @@ class Inputs:
     A table is ``<folder>/<name>.parquet`` (or ``.orc``, ``.json``, ``.csv``), a file or a folder of files, unless
     the folder is a ``Store`` that holds it. Tables from anywhere else, such as a catalog or a database, can be
     passed as DataFrames by name. ``geom`` may be well-known binary.
+
+    The attributes have just the declared columns. Jobs that pass a table on use ``whole`` or ``as_stored``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
         self.spark = spark
         self.folder = folder and str(folder).rstrip("/")
-        self._tables = {name: _checked(table, name) for name, table in given.items()}
+        self._stored = dict(given)
+        self._tables = {name: _checked(table, name) for name, table in given.items() if name in INPUT_SCHEMAS}
 
     @classmethod
     def of(cls, spark: SparkSession, inputs: "str | Inputs") -> "Inputs":
@@ -40,9 +44,22 @@ class Inputs:
         if name not in INPUT_SCHEMAS:
             raise AttributeError(f"There is no input table named {name}.")
         if name not in self._tables:
-            self._tables[name] = _checked(self._open(name), name)
+            self.as_stored(name)
         return self._tables[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """Any table of the environment with every column unchanged. An input table's schema is still checked."""
+        if name not in self._stored:
+            table = self._open(name)
+            if name in INPUT_SCHEMAS:
+                self._tables[name] = _checked(table, name)
+            self._stored[name] = table
+        return self._stored[name]
+
+    def whole(self, name: str) -> DataFrame:
+        """An input table with its declared columns in their declared types, and all others after them."""
+        return _checked(self.as_stored(name), name, keep_others=True)
+
     def check(self, *names: str) -> "Inputs":
         """Open tables now, so that a wrong schema stops a job before it has written anything."""
         concurrently(self.spark, *(lambda name=name: getattr(self, name) for name in names))
@@ -51,7 +68,7 @@ class Inputs:
     def replace(self, **tables: DataFrame) -> "Inputs":
         """The same inputs with some tables exchanged."""
         other = Inputs(self.spark, self.folder, **tables)
-        other._tables = self._tables | other._tables
+        other._stored, other._tables = self._stored | other._stored, self._tables | other._tables
         return other
 
     def manual_list(self, name: str) -> DataFrame:
@@ -76,12 +93,19 @@ class Inputs:
                 reader = self.spark.read.format(file_format)
                 if file_format in TEXT_FORMATS:
                     # Guessing types would turn account numbers into integers and lose their leading zeros.
-                    reader = reader.schema(INPUT_SCHEMAS[name]).options(**STRICT_TEXT)
+                    found = reader.options(**STRICT_TEXT, primitivesAsString=True).load(f"{self.folder}/{path}").schema
+                    reader = reader.schema(_as_declared(found, name))
                 table = reader.load(f"{self.folder}/{path}")
                 return _spread(table, store.file_size(path)) if "geom" in table.columns else table
         raise FileNotFoundError(f"There is no table {name} in {self.folder}.")
 
 
+def _as_declared(found: StructType, name: str) -> StructType:
+    """The columns of a text file, with the declared type for each declared one, even if the file lacks it."""
+    declared = StructType.fromDDL(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else ()
+    return StructType(list({field.name.lower(): field for field in (*found, *declared)}.values()))
+
+
 def _spread(shapes: DataFrame, file_size: int) -> DataFrame:
     """Deal out a large single file to all cores if it has too few row groups, since shapes are costly per row."""
     cores = shapes.sparkSession.sparkContext.defaultParallelism
@@ -90,7 +114,7 @@ def _spread(shapes: DataFrame, file_size: int) -> DataFrame:
     return shapes
 
 
-def _checked(table: DataFrame, name: str) -> DataFrame:
+def _checked(table: DataFrame, name: str, keep_others: bool = False) -> DataFrame:
     if ("geom", "binary") in table.dtypes:
         table = table.withColumn("geom", shape_from_wkb("geom"))
-    return conform(table, INPUT_SCHEMAS[name], name)
+    return conform(table, INPUT_SCHEMAS[name], name, keep_others)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from zonelevy.functions.shapes import SHAPE
+from zonelevy.functions.text import quoted
 
 _FEED_TIMES = "edited_at timestamp_ntz, received_at timestamp_ntz"
 
@@ -31,7 +32,7 @@ class SchemaError(ValueError):
     """A table does not have the columns, types or widths that are declared for it."""
 
 
-def conform(table: DataFrame, schema: str, name: str) -> DataFrame:
+def conform(table: DataFrame, schema: str, name: str, keep_others: bool = False) -> DataFrame:
     """The declared columns of a table, in order. Raises ``SchemaError`` naming every missing or mistyped one."""
     stored = {column.lower(): kind for column, kind in table.dtypes}
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
@@ -44,4 +45,5 @@ def conform(table: DataFrame, schema: str, name: str) -> DataFrame:
         raise SchemaError(f"In table {name}, {'; '.join(faults)}.")
     if table.dtypes == list(declared.items()):
         return table
-    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()))
+    others = [quoted(column) for column in table.columns if keep_others and column.lower() not in declared]
+    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()), *others)

@@ -6,7 +6,7 @@ copy, so that every layer is built from the same parcels.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import Season
 from zonelevy.sources.store import Store
@@ -27,6 +27,19 @@ def recorded_snapshot(store: Store, season: Season) -> Snapshot | None:
     return Snapshot(name, store.read(name)) if name and store.has(name) else None
 
 
+def open_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The parcels at a path: a stored table such as ``<output>/Parcel_20260706``, or plain Parquet."""
+    folder, _, name = str(path).rstrip("/").rpartition("/")
+    store = Store(spark, folder or ".")
+    return store.read(name) if store.has(name) else spark.read.parquet(str(path))
+
+
+def snapshot_version(store: Store, season: Season) -> list[str] | None:
+    """What tells the snapshot recorded for the season's tax year from any other; ``None`` without one."""
+    name = (store.latest(_record_name(season)) or {}).get("table")
+    return store.version(name) if name and store.has(name) else None
+
+
 def freeze_snapshot(live_parcels: DataFrame, store: Store, season: Season) -> Snapshot:
     """Reuse the recorded snapshot, or copy the live fabric under the snapshot day's name and record that."""
     snapshot = recorded_snapshot(store, season)

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from zonelevy.functions.text import literal
+from zonelevy.functions.text import literal, quoted
 from zonelevy.session import scratch_folder
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
@@ -32,6 +32,10 @@ def _plain(name: str) -> str:
     return name
 
 
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+
+
 class Store:
     """The tables under ``root``, on any file system that Spark can write. No root means a new scratch folder."""
 
@@ -90,9 +94,13 @@ class Store:
         """A value that differs whenever a table's rows may differ."""
         return self.latest(name)["data"]
 
+    def basis(self, name: str) -> object:
+        """What a table was said to be made from; ``None`` if nothing was said or there is no such table."""
+        return (self.latest(name) or {}).get("basis")
+
     def is_current(self, name: str, basis: object) -> bool:
         """Whether a table is stored and was made from the given basis, so that it need not be made again."""
-        return self.has(name) and self.latest(name).get("basis") == basis
+        return self.basis(name) == basis and self.has(name)
 
     def read(self, name: str) -> DataFrame:
         """A table as last committed. Later writes do not disturb the returned DataFrame."""
@@ -108,7 +116,7 @@ class Store:
 
     def create(self, name: str, schema: str) -> None:
         """Replace a table by an empty one with the given columns."""
-        self.commit(name, schema=StructType.fromDDL(schema).simpleString(), data=[])
+        self.commit(name, schema=_ddl(StructType.fromDDL(schema)), data=[])
 
     def combine(self, name: str, parts: Sequence[str]) -> None:
         """Replace a table by the rows that some others with the same columns hold now, without copying them."""
@@ -125,9 +133,9 @@ class Store:
         """Add rows to a table without rewriting it, and return the added rows as stored."""
         schema, folder = self._save(name, rows)
         table = self.latest(name) or {"schema": schema, "data": []}
-        if table["schema"] != schema:
+        if _ddl(StructType.fromDDL(table["schema"])) != schema:
             raise ValueError(f"Cannot append {schema} to table {name}, which holds {table['schema']}.")
-        self.commit(name, schema=schema, data=[*table["data"], folder])
+        self.commit(name, schema=schema, data=[*table["data"], folder], basis=table.get("basis"))
         return self._scan(schema, [folder])
 
     def write_each(
@@ -137,13 +145,13 @@ class Store:
 
         ``basis`` says per value what its table was made from, for ``is_current``.
         """
-        batch, schema = f"data-{uuid.uuid4().hex}", rows.drop(column).schema.simpleString()
+        batch, schema = f"data-{uuid.uuid4().hex}", _ddl(rows.drop(column).schema)
         folders = {value: f"{batch}/{column}={_plain(value)}" for value in names}
         rows.write.partitionBy(column).parquet(f"{self.root}/{batch}")
         for value, folder in folders.items():
             data = [folder] if self.holds_path(folder) else []
             self.commit(names[value], schema=schema, data=data, basis=basis and basis[value])
-        return self._scan(rows.schema.simpleString(), [batch]).selectExpr(*rows.columns)
+        return self._scan(_ddl(rows.schema), [batch]).selectExpr(*map(quoted, rows.columns))
 
     def unused_folders(self) -> list[str]:
         """Data folders of replaced tables and of writes that were stopped or are still running."""
@@ -153,7 +161,7 @@ class Store:
     def _save(self, name: str, rows: DataFrame) -> tuple[str, str]:
         folder = f"{_plain(name)}/data-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
-        return rows.schema.simpleString(), folder
+        return _ddl(rows.schema), folder
 
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         if not folders:
