@@ -2,16 +2,16 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, bag, box, frame, write_inputs, zone
-from zonelevy import Inputs, Layer, Store
+from zonelevy import Assessment, Inputs, Layer, Store
 from zonelevy.config import COMMON, CURRENT
 from zonelevy.operators.roll import LEVY
-from zonelevy.plans import changes, corrections, layers, quality, season
+from zonelevy.plans import changes, corrections, layers, quality, season, spatial
 from zonelevy.sources.schemas import FINAL_SCHEMA, SchemaError
 
 
@@ -63,6 +63,23 @@ def test_a_rerun_overlays_only_the_layers_whose_zones_changed(spark, town, outpu
     assert [layer for layer in before if store.version(f"{layer}_overlay") != before[layer]] == ["bid", "fire"]
 
 
+def test_stages_stored_on_other_terms_are_worked_out_anew_or_refused(spark, town, output):
+    bid, last_year = CURRENT.with_layers("bid"), CURRENT.boundaries_of(date(2025, 8, 11)).with_layers("transit")
+    fresh = bag(spatial.dominant_zone(spark, town, season=last_year))
+    assert bag(spatial.dominant_zone(spark, town, output, last_year)) == fresh
+    assert bag(spatial.dominant_zone(spark, town, output, CURRENT.with_layers("transit"))) != fresh
+
+    def reused(other):
+        return Assessment.as_run(spark, town, output, other)._computed - {"records"}
+
+    assert reused(CURRENT) == {"overlay", "final", "roll"} and reused(bid) == {"overlay", "final"}
+    assert reused(replace(bid, merge_repeats=True)) == reused(CURRENT.with_account_priority()) == {"overlay"}
+    for change in ({"vintage_year": 2025}, {"tax_year": 2027}, {"omitted_codes": ("B000",)}):
+        assert reused(replace(CURRENT, **change)) == set()
+        with pytest.raises(ValueError, match="other terms"):
+            corrections.apply_additions(spark, town, output, replace(CURRENT, **change))
+
+
 def test_a_season_on_empty_tables_gives_an_empty_roll_and_warns(spark, tmp_path, caplog):
     assert season.season_roll(spark, write_inputs(tmp_path / "in"), str(tmp_path / "out")).count() == 0
     assert "Layer transit has no zone in force" in caplog.text

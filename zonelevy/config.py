@@ -42,6 +42,8 @@ class Layer:
         condos: whether condo units inherit the codes of their common parcel.
         empty_accounts: whether an account number that is empty, but not null, is still listed.
         exemptions: whether exempt accounts are left out.
+        priority: codes from the lowest rank to the highest. If there are any, all rows of an account take the
+            highest that it holds.
     """
 
     name: str
@@ -51,6 +53,7 @@ class Layer:
     condos: bool = True
     empty_accounts: bool = False
     exemptions: bool = False
+    priority: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.rule not in RULES:
@@ -111,6 +114,15 @@ class Season:
         """The day whose boundaries count."""
         return self.boundary_day or self.snapshot_day
 
+    def vintage_of(self, layer: Layer) -> str | None:
+        """The description that a layer's zones must have, if it has yearly zones."""
+        return layer.vintage and layer.vintage.format(year=self.vintage_year or self.zone_day.year)
+
+    def terms(self, layer: Layer, billing: bool) -> str:
+        """The parameters on which a layer's overlay depends, and with ``billing`` those of its final table too."""
+        zoning = f"zones of {self.zone_day}, vintage {self.vintage_of(layer)}, without {sorted(self.omitted_codes)}"
+        return f"{zoning}; {layer}, merge_repeats={self.merge_repeats}" if billing else zoning
+
     def with_layers(self, *layers: str | Layer) -> "Season":
         """The same season for other layers, given in full or by the name of a known one."""
         known = {layer.name: layer for layer in (*ACTIVE_LAYERS, *RETIRED_LAYERS, *self.layers)}
@@ -123,6 +135,21 @@ class Season:
         """The same season for the layers in which codes compete for a parcel."""
         return self.with_layers(*(layer for layer in self.layers if layer.rule == "dominant"))
 
+    def with_account_priority(self) -> "Season":
+        """The same season, with every account paying its highest tax designation on all of its parcels."""
+        ranked = {"taxdes": {"priority": DESIGNATION_RANKS}}
+        return self.with_layers(*(replace(layer, **ranked.get(layer.name, {})) for layer in self.layers))
+
+    def following(
+        self, snapshot_day: date | None = None, tax_year: int | None = None, run_time: datetime | None = None
+    ) -> "Season":
+        """The next season under the same rules, by default frozen on New Year's Day and run at noon."""
+        tax_year = tax_year or self.tax_year + 1
+        day = snapshot_day or date(tax_year, 1, 1)
+        dates = {"snapshot_day": day, "tax_year": tax_year, "run_time": run_time or datetime.combine(day, time(12))}
+        earlier_runs = (self.earlier_runs[-1], self.snapshot_day)
+        return replace(self, **dates, boundary_day=None, vintage_year=None, earlier_runs=earlier_runs)
+
     def boundaries_of(self, day: date) -> "Season":
         """The same season under the zones of another day."""
         return replace(self, boundary_day=day, vintage_year=None)

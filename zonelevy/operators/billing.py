@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from zonelevy.config import COMMON, Layer
 from zonelevy.functions.text import among, array_of
-from zonelevy.operators.relational import aggregate, skew_join
+from zonelevy.operators.relational import aggregate, skew_join, union_all
 
 
 def condo_links(relations: DataFrame) -> DataFrame:
@@ -20,24 +20,26 @@ def passed_to_units(assigned: DataFrame, units: DataFrame, layers: Sequence[Laye
     return skew_join(inherited, units, "pid").selectExpr("layer", "pid", "unit_pid", "code")
 
 
-def payers(accounts: DataFrame, relations: DataFrame | None = None, exemptions: DataFrame | None = None) -> DataFrame:
+def payers(
+    accounts: DataFrame, relations: DataFrame | None = None, exemptions: DataFrame | None = None, *keep: str
+) -> DataFrame:
     """Who pays for the ground of each ``pid``: its own accounts and, given relations, those of its condo units.
 
-    Returns ``pid``, ``unit_pid`` (null for the parcel's own accounts), the trimmed ``aan`` and ``exempt``.
-    None of this depends on the layer, so it is worked out once and not once per levy.
+    Returns ``pid``, ``unit_pid`` (null for the parcel's own accounts), the trimmed ``aan``, ``exempt`` and the columns
+    to ``keep``. None of this depends on the layer, so it is worked out once and not once per levy.
     """
     named = accounts.where("aan IS NOT NULL")
-    links = named.selectExpr("pid", "string(NULL) AS unit_pid", "trim(aan) AS aan")
+    links = named.selectExpr("pid", "string(NULL) AS unit_pid", "trim(aan) AS aan", *keep)
     if relations is not None:
-        units = named.selectExpr("pid AS unit_pid", "trim(aan) AS aan")
+        units = named.selectExpr("pid AS unit_pid", "trim(aan) AS aan", *keep)
         links = links.unionByName(skew_join(condo_links(relations), units, "unit_pid"))
     if exemptions is None:
         return links.selectExpr("*", "false AS exempt")
     listed = exemptions.selectExpr("aan", "true AS listed").distinct()
-    return skew_join(links, listed, "aan", "left").selectExpr("pid", "unit_pid", "aan", "listed IS NOT NULL AS exempt")
+    return skew_join(links, listed, "aan", "left").selectExpr(*links.columns, "listed IS NOT NULL AS exempt")
 
 
-def bill(assigned: DataFrame, paying: DataFrame, layers: Sequence[Layer]) -> DataFrame:
+def bill(assigned: DataFrame, paying: DataFrame, layers: Sequence[Layer], *keep: str) -> DataFrame:
     """One row per assignment and payer that its layer bills: ``layer``, ``pid``, ``unit_pid``, ``aan``, ``code``.
 
     Nothing is merged: a repeated link, or a unit with a polygon of its own, is billed once for each.
@@ -49,12 +51,12 @@ def bill(assigned: DataFrame, paying: DataFrame, layers: Sequence[Layer]) -> Dat
     billed = f"""(unit_pid IS NULL OR {allows("condos")})
                  AND (aan <> '' OR {allows("empty_accounts")})
                  AND NOT (exempt AND {allows("exemptions")})"""
-    return skew_join(assigned, paying, "pid").where(billed).selectExpr("layer", "pid", "unit_pid", "aan", "code")
+    return skew_join(assigned, paying, "pid").where(billed).selectExpr("layer", "pid", "unit_pid", "aan", "code", *keep)
 
 
-def file_under_payer(billed: DataFrame) -> DataFrame:
+def file_under_payer(billed: DataFrame, *keep: str) -> DataFrame:
     """Bills as ``layer``, ``pid``, ``aan``, ``code``, where a condo unit's stand under its own pid."""
-    return billed.selectExpr("layer", "coalesce(unit_pid, pid) AS pid", "aan", "code")
+    return billed.selectExpr("layer", "coalesce(unit_pid, pid) AS pid", "aan", "code", *keep)
 
 
 def with_account_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -63,13 +65,22 @@ def with_account_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return skew_join(rows, counts, "pid", "left").selectExpr(*rows.columns, "coalesce(n_accounts, 0) AS n_accounts")
 
 
-def prioritize_by_account(final: DataFrame, ranks: Sequence[str]) -> DataFrame:
+def prioritize_by_account(final: DataFrame, ranks: Sequence[str], account: Sequence[str] = ("aan",)) -> DataFrame:
     """Give every row of an account its highest-ranked code, keeping the row's own as ``spatial_code``.
 
     ``ranks`` runs from lowest to highest. An aggregate joined back, unlike a window, lets a hot account split.
     """
     ranked = final.where(among("code", ranks))
-    best = aggregate(ranked, ["aan"], f"max(array_position({array_of(ranks)}, code)) AS rank")
-    return skew_join(final, best, "aan", "left").selectExpr(
-        "pid", "aan", "code AS spatial_code", f"coalesce(try_element_at({array_of(ranks)}, int(rank)), code) AS code"
-    )
+    best = aggregate(ranked, account, f"max(array_position({array_of(ranks)}, code)) AS rank")
+    highest = f"coalesce(try_element_at({array_of(ranks)}, int(rank)), code) AS code"
+    others = final.drop("code").columns
+    return skew_join(final, best, account, "left").selectExpr(*others, "code AS spatial_code", highest)
+
+
+def apply_priorities(final: DataFrame, layers: Sequence[Layer], account: Sequence[str] = ("aan",)) -> DataFrame:
+    """The rows of all layers, after account priority in those that have that rule."""
+    ranked = {layer.name: layer.priority for layer in layers if layer.priority}
+    if not ranked:
+        return final
+    parts = (prioritize_by_account(final.where(among("layer", [name])), ranked[name], account) for name in ranked)
+    return union_all([final.where(f"NOT {among('layer', ranked)}"), *parts]).drop("spatial_code")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from zonelevy.config import Season
+from zonelevy.functions.shapes import SHAPE_HASH
 from zonelevy.functions.text import among, literal
 from zonelevy.operators.relational import aggregate
 
@@ -10,9 +11,8 @@ from zonelevy.operators.relational import aggregate
 def with_status(zones: DataFrame, season: Season) -> DataFrame:
     """The zones of the season's layers, with ``status`` SELECTED or else the first reason against them."""
     day = season.zone_day
-    year = season.vintage_year or day.year
     vintages = [
-        f"(layer = {literal(layer.name)} AND NOT descrip <=> {literal(layer.vintage.format(year=year))})"
+        f"(layer = {literal(layer.name)} AND NOT descrip <=> {literal(season.vintage_of(layer))})"
         for layer in season.layers
         if layer.vintage
     ]
@@ -31,6 +31,4 @@ def select_zones(zones: DataFrame, season: Season) -> DataFrame:
 
 def fingerprints(zones: DataFrame) -> dict[str, int]:
     """Per layer that has zones, a number that changes whenever one of them is added, removed, recoded or redrawn."""
-    # Hashing the sizes too tells a hole from a second polygon with the same points.
-    contents = "zone_id, code, transform(geom, polygon -> size(polygon)), geom"
-    return dict(aggregate(zones, ["layer"], f"bit_xor(xxhash64({contents}))").collect())
+    return dict(aggregate(zones, ["layer"], f"bit_xor(xxhash64(zone_id, code, {SHAPE_HASH}))").collect())

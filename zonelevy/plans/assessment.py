@@ -1,26 +1,27 @@
 """The stages that lead from polygons to the roll. Every job builds on these, and computes only what it reads."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import CURRENT, Season
+from zonelevy.functions.shapes import surveyed
 from zonelevy.functions.text import too_long
-from zonelevy.operators.billing import bill, condo_links, file_under_payer, payers
+from zonelevy.operators.billing import apply_priorities, bill, condo_links, file_under_payer, payers
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.overlay import TiledZones, collapse_copies, measure_records, summarize, zone_overlaps
 from zonelevy.operators.ranking import assign_codes
-from zonelevy.operators.relational import skew_join
+from zonelevy.operators.relational import if_small, skew_join, text_column
 from zonelevy.operators.roll import mark_removed, stamp
 from zonelevy.operators.zones import fingerprints, select_zones
 from zonelevy.session import concurrently, materialize
 from zonelevy.sources.inputs import Inputs
-from zonelevy.sources.snapshot import recorded_snapshot
+from zonelevy.sources.snapshot import recorded_snapshot, snapshot_version
 from zonelevy.sources.store import Store
 
-ROLL = "roll"
+ROLL, RECORDS = "roll", "parcel_records"
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +42,22 @@ class Assessment:
         """Work everything out anew, from the season's frozen parcels if ``output`` holds them."""
         tables, store = Inputs.of(spark, inputs), Store(spark, output)
         snapshot = recorded_snapshot(store, season)
-        return cls(tables.replace(parcels=snapshot.parcels) if snapshot else tables, season, store)
+        if snapshot is None:
+            return cls(tables, season, store)
+        run = cls(tables.replace(parcels=snapshot.parcels), season, store)
+        return run.given(records=store.read(RECORDS)) if store.is_current(RECORDS, run.fabric) else run
 
     @classmethod
     def as_run(cls, spark: SparkSession, inputs: str | Inputs, output: str | None, season: Season) -> "Assessment":
-        """Take over the stages that a run has stored in ``output``, and work out only those it has not."""
+        """Take over the stages that a run has stored in ``output``, and work out only those it has not.
+
+        A stage that was stored for another snapshot, other dates or other rules is worked out anew.
+        """
         run = cls.fresh(spark, inputs, output, season)
         for stage in ("overlay", "final"):
-            if all(map(run.store.has, run.table_names(stage).values())):
+            if all(run.has_stored(stage, layer) for layer in season.layer_names):
                 run.load(stage)
-        if run.store.has(ROLL):
+        if run.has_stored_roll():
             run._set("roll", run.store.read(ROLL))
         return run
 
@@ -64,22 +71,33 @@ class Assessment:
         """A fingerprint of each layer's zones in force, if it has any."""
         return fingerprints(self.zones)
 
+    @cached_property
+    def measured_zones(self) -> DataFrame:
+        """The zones in force, validated and measured, with their shapes."""
+        return surveyed(self.zones.select("layer", "zone_id", "code", "geom"))
+
     @cached_property
     def records(self) -> DataFrame:
-        """``object_id``, ``pid``, ``problem``, ``area``: every polygon record, validated and measured."""
+        """``object_id``, ``pid``, ``problem``, ``area`` and box: every polygon record, validated and measured."""
         return measure_records(self.tables.parcels)
 
+    @cached_property
+    def invalid_ids(self) -> DataFrame | None:
+        """The ids of the invalid records, unless they are too many to be sent to every task."""
+        return if_small(self.records.where("problem IS NOT NULL").select("object_id"), bytes_per_row=8)
+
     @cached_property
     def tiled_zones(self) -> TiledZones:
         """The valid zones in force, cut to a grid that suits the parcels."""
-        grid = Grid.fit(self.tables.parcels, self.zones)
-        return TiledZones(collapse_copies(grid.near(self.zones)), self.season.layer_names, grid)
+        grid = Grid.fit(self.measure().records, self.measured_zones)
+        valid = grid.near(self.measured_zones.where("problem IS NULL"))
+        return TiledZones(collapse_copies(valid), self.season.layer_names, grid, all_valid=True).prepare("cover")
 
     @cached_property
     def overlay(self) -> DataFrame:
         """``layer``, ``pid``, ``code``, ``frequency``, ``area``: each parcel's ground per code, null included."""
-        concurrently(self.tables.spark, lambda: self.keep("records"), lambda: self.tiled_zones.cover)
-        return summarize(self.tiled_zones.fragments(self.tables.parcels, self.records))
+        zones, invalid = concurrently(self.measure().tables.spark, lambda: self.tiled_zones, lambda: self.invalid_ids)
+        return summarize(zones.fragments(self.tables.parcels, self.records, invalid))
 
     @cached_property
     def assigned(self) -> DataFrame:
@@ -88,7 +106,7 @@ class Assessment:
         if uncovered_competes or "overlay" in self._computed:
             summary = self.overlay
         else:
-            summary = summarize(zone_overlaps(self.tables.parcels, self.zones))
+            summary = summarize(zone_overlaps(self.tables.parcels, self.zones, self.season.layer_names))
         return assign_codes(summary, self.records, self.season.layers)
 
     @cached_property
@@ -109,19 +127,70 @@ class Assessment:
     @cached_property
     def final(self) -> DataFrame:
         """``layer``, ``pid``, ``aan``, ``code``: the final tables of all layers."""
-        rows = self.billed.where("reason IS NULL").drop("reason")
+        rows = apply_priorities(self.billed.where("reason IS NULL").drop("reason"), self.season.layers)
         return rows.distinct() if self.season.merge_repeats else rows
 
     @cached_property
     def roll(self) -> DataFrame:
         """``pid``, ``aan``, ``code``, ``tax_year``, ``updated``: the final rows that no removal names."""
-        marked = mark_removed(self.final, self.tables.manual_list("removal"))
-        return stamp(marked.where("NOT removed"), self.season)
+        return stamp(self.reaching_the_roll(self.final), self.season)
+
+    @cached_property
+    def fabric(self) -> list[str] | None:
+        """The version of the season's snapshot, if the store has one."""
+        return snapshot_version(self.store, self.season)
+
+    def separate_zones(self, all_ground: bool = False) -> TiledZones:
+        """``tiled_zones`` with every copy under its own id, if need be on a grid that covers all parcels whole."""
+        grid = Grid.fit(self.measure().records, self.measured_zones, all_of_first=all_ground)
+        valid = grid.near(self.measured_zones.where("problem IS NULL"))
+        return TiledZones(valid, self.season.layer_names, grid, all_valid=True)
+
+    def reaching_the_roll(self, bills: DataFrame) -> DataFrame:
+        """Those ``pid``, ``aan``, ``code`` rows that fit the billing system and that no removal names."""
+        fitting = bills.where(f"{too_long()} IS NULL")
+        return mark_removed(fitting, self.tables.manual_list("removal")).where("NOT removed").drop("removed")
+
+    def terms(self, stage: str) -> dict[str, dict]:
+        """Per layer, the snapshot and the parameters on which its ``overlay`` or ``final`` table depends."""
+        rules = {layer.name: self.season.terms(layer, billing=stage == "final") for layer in self.season.layers}
+        return {layer: {"parcels": self.fabric, "rules": text} for layer, text in rules.items()}
+
+    def has_stored(self, stage: str, layer: str) -> bool:
+        """Whether a layer's ``overlay`` or ``final`` table is stored, and was made on this run's terms."""
+        name = self.table_names(stage)[layer]
+        basis = self.store.basis(name)
+        return isinstance(basis, dict) and self.terms(stage)[layer].items() <= basis.items() and self.store.has(name)
+
+    def has_stored_roll(self, or_fail: bool = False) -> bool:
+        """Whether this season's working roll is stored. ``or_fail`` makes a roll on other terms an error."""
+        if not self.store.has(ROLL):
+            return False
+        stored, wanted = self.store.basis(ROLL) or {}, self.roll_terms()
+        differing = sorted(key for key in stored.keys() | wanted if stored.get(key) != wanted.get(key))
+        if differing and or_fail:
+            raise ValueError(f"The roll in {self.store.root} was made on other terms, for {', '.join(differing)}.")
+        return not differing
+
+    def roll_terms(self) -> dict:
+        """The tax year, and the terms of every layer's final table."""
+        return {"tax year": self.season.tax_year} | self.terms("final")
 
     def table_names(self, suffix: str) -> dict[str, str]:
         """Each layer's table of one kind, such as ``overlay`` or ``final``."""
         return {layer: f"{layer}_{suffix}" for layer in self.season.layer_names}
 
+    def measure(self) -> "Assessment":
+        """Validate and measure the parcels and the zones, each shape once."""
+        concurrently(self.tables.spark, lambda: self.keep("records"), lambda: self.keep("measured_zones"))
+        return self
+
+    def given(self, **stages: DataFrame) -> "Assessment":
+        """Take over stages that were worked out elsewhere."""
+        for stage, rows in stages.items():
+            self._set(stage, rows)
+        return self
+
     def keep(self, *stages: str) -> "Assessment":
         """Compute stages once, in the order given."""
         for stage in stages:
@@ -129,9 +198,14 @@ class Assessment:
                 self._set(stage, materialize(getattr(self, stage)))
         return self
 
-    def save(self, stage: str, basis: Mapping[str, object] | None = None) -> DataFrame:
-        """Replace each layer's stored table at the ``overlay`` or the ``final`` stage."""
-        return self._set(stage, self.store.write_each(getattr(self, stage), "layer", self.table_names(stage), basis))
+    def save(self, stage: str, basis: dict[str, dict] | None = None) -> DataFrame:
+        """Replace each layer's stored table at the ``overlay`` or the ``final`` stage, recording its terms."""
+        rows, names = getattr(self, stage), self.table_names(stage)
+        return self._set(stage, self.store.write_each(rows, "layer", names, basis or self.terms(stage)))
+
+    def save_roll(self, rows: DataFrame) -> DataFrame:
+        """Replace the working roll, recording this season's terms."""
+        return self._set("roll", self.store.write(ROLL, rows, self.roll_terms()))
 
     def load(self, stage: str) -> DataFrame:
         """Take the ``overlay`` or the ``final`` stage from each layer's stored table."""
@@ -139,7 +213,9 @@ class Assessment:
 
     def stored_roll(self) -> DataFrame:
         """The working roll, for jobs that correct it. If none is stored yet, this season's is stored first."""
-        return self._set("roll", self.store.read(ROLL) if self.store.has(ROLL) else self.store.write(ROLL, self.roll))
+        if self.has_stored_roll(or_fail=True):
+            return self._set("roll", self.store.read(ROLL))
+        return self.save_roll(self.roll)
 
     def report_empty_layers(self) -> list[str]:
         """Warn of the layers that have no zone in force, and record them in the store."""
@@ -160,9 +236,13 @@ class Assessment:
         if condos:
             commons = skew_join(condo_links(self.tables.relations), pids.toDF("unit_pid"), "unit_pid")
             pids = pids.union(commons.select("pid")).distinct()
-        parcels = materialize(skew_join(self.tables.parcels, pids, "pid", "semi"))
+        parcels = materialize(skew_join(self.tables.whole("parcels"), pids, "pid", "semi"))
         return Assessment(self.tables.replace(parcels=parcels), self.season, self.store)
 
+    def narrowed(self, pids: Sequence[str] | None) -> "Assessment":
+        """``around`` a list of pids, or this run if there is no list."""
+        return self if pids is None else self.around(text_column(self.tables.spark, "pid", pids))
+
     def _set(self, stage: str, rows: DataFrame) -> DataFrame:
         setattr(self, stage, rows)
         self._computed.add(stage)

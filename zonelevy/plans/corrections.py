@@ -1,6 +1,7 @@
 """Correct the working roll between seasons. Running any of these jobs twice changes nothing further.
 
-They leave the serving copy alone; ``publish_roll`` releases the corrected roll.
+They leave the serving copy alone; ``publish_roll`` releases the corrected roll. They refuse a stored roll that was
+made for another tax year, snapshot, boundary day or set of rules than they are given.
 """
 
 from functools import partial
@@ -22,11 +23,11 @@ from zonelevy.sources.inputs import Inputs
 def apply_removals(spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT) -> DataFrame:
     """Delete the hand-listed levies of listed parcels from the roll, and return the deleted rows."""
     run = Assessment.as_run(spark, inputs, output, season)
-    roll = run.roll if run.store.has(ROLL) else run.store.write(ROLL, stamp(run.final, season))
+    roll = run.roll if run.has_stored_roll(or_fail=True) else run.save_roll(stamp(run.final, season))
     marked = mark_removed(roll, run.tables.manual_list("removal"))
     deleted = materialize(marked.where("removed").select(*LEVY))
     if not deleted.isEmpty():
-        run.store.write(ROLL, marked.where("NOT removed").drop("removed"))
+        run.save_roll(marked.where("NOT removed").drop("removed"))
     return deleted
 
 
@@ -34,9 +35,9 @@ def _merge_additions(run: Assessment) -> DataFrame:
     roll = run.stored_roll()
     entries = materialize(classify_additions(run.tables.manual_list("addition"), roll))
     quarantine(run.store).write("additions", entries.where("outcome = 'REJECTED'").drop("outcome"))
-    added = stamp(entries.where("outcome = 'ADDED'"), run.season)
+    added = stamp(entries.where("outcome = 'ADDED'"), run.season, "'ADDITION' AS origin")
     if not added.isEmpty():
-        run.store.append(ROLL, union_all([roll.limit(0), added]))
+        run.store.append(ROLL, union_all([roll.limit(0), added]).select(roll.columns))
     return entries.drop("reason")
 
 
@@ -62,7 +63,7 @@ def supersede_code(
     """
     run = Assessment.as_run(spark, inputs, output, season)
     _merge_additions(run)
-    return run.store.write(ROLL, supersede(run.stored_roll(), loser, winner)).select(*LEVY)
+    return run.save_roll(supersede(run.stored_roll(), loser, winner)).select(*LEVY)
 
 
 def catch_up_sweep(spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT) -> DataFrame:
@@ -111,5 +112,5 @@ def incremental_roll_refresh(
     if not changes.isEmpty():
         changed = changes.select("pid").distinct()
         kept, replaced = skew_join(stored, changed, "pid", "anti"), skew_join(fresh, changed, "pid", "semi")
-        run.store.write(ROLL, union_all([kept, replaced]))
+        run.save_roll(union_all([kept, replaced]))
     return changes

@@ -91,7 +91,7 @@ def taxdes_account_priority(
 ) -> DataFrame:
     """Give all of an account's parcels its highest tax designation, in a table apart from the final one."""
     run = Assessment.as_run(spark, inputs, output, season.with_layers("taxdes")).keep("final")
-    return run.store.write("taxdes_prioritized", prioritize_by_account(run.final, DESIGNATION_RANKS))
+    return run.store.write("taxdes_prioritized", prioritize_by_account(run.final.drop("layer"), DESIGNATION_RANKS))
 
 
 def priv_road_majority(

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import ACTIVE_LAYERS, CURRENT, PRIVATE_ROADS, RETIRED_LAYERS, Season
-from zonelevy.functions.shapes import N_POINTS, with_measures
+from zonelevy.functions.shapes import N_POINTS
 from zonelevy.functions.text import among, literal, too_long
 from zonelevy.operators.overlay import summarize, zone_overlaps
 from zonelevy.operators.relational import aggregate, text_column, union_all
 from zonelevy.operators.roll import stamp
-from zonelevy.plans.assessment import ROLL, Assessment
+from zonelevy.plans.assessment import RECORDS, ROLL, Assessment
 from zonelevy.session import concurrently
 from zonelevy.sources.inputs import Inputs
 from zonelevy.sources.schemas import FINAL_SCHEMA, conform
@@ -44,7 +44,8 @@ def archive_of(store: Store, season: Season) -> Store:
 
 def on_frozen_fabric(tables: Inputs, store: Store, season: Season) -> Assessment:
     """A run on the season's parcel snapshot, which is taken now unless one is recorded."""
-    return Assessment(tables.replace(parcels=freeze_snapshot(tables.parcels, store, season).parcels), season, store)
+    frozen = freeze_snapshot(tables.as_stored("parcels"), store, season).parcels
+    return Assessment(tables.replace(parcels=frozen), season, store)
 
 
 def quarantine_shapes(run: Assessment) -> None:
@@ -54,31 +55,39 @@ def quarantine_shapes(run: Assessment) -> None:
     def invalid(measured: DataFrame, *columns: str) -> DataFrame:
         return measured.where("problem IS NOT NULL").selectExpr(*columns, "problem AS reason")
 
-    zones = invalid(with_measures(run.zones), "layer", "zone_id", "code")
+    zones = invalid(run.measure().measured_zones, "layer", "zone_id", "code")
     concurrently(
         run.tables.spark,
-        lambda: aside.write("parcels", invalid(run.keep("records").records, "object_id", "pid")),
+        lambda: aside.write("parcels", invalid(run.records, "object_id", "pid")),
         lambda: aside.write_each(zones, "layer", run.table_names("zones")),
     )
 
 
+def _stored_records(run: Assessment) -> None:
+    """Keep the measures of the snapshot's records beside it, so that a season validates each shape only once."""
+    if not run.store.is_current(RECORDS, run.fabric):
+        run.store.write(RECORDS, run.records, run.fabric)
+    run.given(records=run.store.read(RECORDS))
+
+
 def store_overlay(run: Assessment) -> DataFrame:
     """Bring each layer's overlay summary of the frozen fabric up to date, and report what it has to leave out.
 
     A stored summary of the same snapshot and the very same zones is kept. A restart thus skips the costliest
     step, and a corrected boundary costs only its own layer.
     """
-    run.report_empty_layers()
-    fabric = run.store.version(recorded_snapshot(run.store, run.season).name)
-    basis = {layer: {"parcels": fabric, "zones": run.zone_fingerprints.get(layer)} for layer in run.season.layer_names}
-    names = run.table_names("overlay")
+    spark, records = run.tables.spark, partial(_stored_records, run)
+    concurrently(spark, run.report_empty_layers, records, lambda: run.keep("measured_zones"))
+    names, terms = run.table_names("overlay"), run.terms("overlay")
+    basis = {layer: terms[layer] | {"zones": run.zone_fingerprints.get(layer)} for layer in names}
     stale = [layer for layer in names if not run.store.is_current(names[layer], basis[layer])]
     if len(stale) == len(names):
-        concurrently(run.tables.spark, partial(quarantine_shapes, run), lambda: run.tiled_zones.cover)
-        return run.save("overlay", basis)
+        return concurrently(spark, partial(run.save, "overlay", basis), partial(quarantine_shapes, run))[0]
     if stale:
         quarantine_shapes(run)
-        Assessment(run.tables, run.season.with_layers(*stale), run.store).save("overlay", basis)
+        again = Assessment(run.tables, run.season.with_layers(*stale), run.store)
+        again.given(records=run.records, measured_zones=run.measured_zones.where(among("layer", stale)))
+        again.save("overlay", basis)
     return run.load("overlay")
 
 
@@ -106,7 +115,7 @@ def run_season(tables: Inputs, store: Store, season: Season) -> DataFrame:
     run = on_frozen_fabric(tables, store, season)
     store_overlay(run)
     store_final_tables(run)
-    return publish(store.write(ROLL, run.roll), store)
+    return publish(run.save_roll(run.roll), store)
 
 
 def season_roll(spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT) -> DataFrame:
@@ -125,7 +134,7 @@ def freeze_parcel_snapshot(
     store = Store(spark, output)
     if afresh:
         clear_snapshot_record(store, season)
-    name, parcels = freeze_snapshot(Inputs.of(spark, inputs).parcels, store, season)
+    name, parcels = freeze_snapshot(Inputs.of(spark, inputs).as_stored("parcels"), store, season)
     return parcels.selectExpr(
         f"{literal(name)} AS snapshot_name", "object_id", "pid", "edited_on", f"{N_POINTS} AS n_points"
     )
@@ -145,7 +154,7 @@ def private_road_overlay_split(
     """Overlay the parcels with all private roads at once, and store the summary as one table per road."""
     run = Assessment.fresh(spark, inputs, output, season.with_layers(PRIVATE_ROADS.name))
     (roads,) = run.season.layers
-    pieces = zone_overlaps(run.tables.parcels, run.zones.where(among("code", roads.codes)))
+    pieces = zone_overlaps(run.tables.parcels, run.zones.where(among("code", roads.codes)), [roads.name])
     summary = summarize(pieces, ["pid"]).selectExpr("code", "pid", "frequency", "area")
     return run.store.write_each(summary, "code", {code: f"{roads.name}_{code}" for code in roads.codes})
 
@@ -166,7 +175,8 @@ def consolidate_roll(spark: SparkSession, output: str, season: Season = CURRENT)
     if not finals:
         raise FileNotFoundError(f"There is no final table in {store.root}.")
     fits = f"if({too_long()} IS NULL, true, raise_error({too_long()} || ' in table ' || source_table))"
-    return store.write(ROLL, stamp(union_all(finals).where(fits), season, "source_table"))
+    terms = {"tax year": season.tax_year} | {layer: store.basis(f"{layer}_final") for layer in season.layer_names}
+    return store.write(ROLL, stamp(union_all(finals).where(fits), season, "source_table"), terms)
 
 
 def publish_roll(spark: SparkSession, output: str) -> DataFrame:
@@ -180,7 +190,8 @@ def publish_roll(spark: SparkSession, output: str) -> DataFrame:
 def archive_season(spark: SparkSession, output: str, season: Season = CURRENT) -> DataFrame:
     """Copy the stored final tables and the snapshot behind them to the year's archive, and return the manifest.
 
-    Nothing is copied again while the stored tables are the ones that were archived.
+    Nothing is copied again while the stored tables are the ones that were archived. Tables that were made from
+    another snapshot are refused, or passed over if their layer is not in the season.
     """
     store = Store(spark, output)
     archive, snapshot = archive_of(store, season), recorded_snapshot(store, season)
@@ -188,6 +199,11 @@ def archive_season(spark: SparkSession, output: str, season: Season = CURRENT) -
     finals = {layer: name for layer, name in names.items() if store.has(name)}
     if not finals or snapshot is None:
         raise FileNotFoundError(f"{store.root} lacks the final tables or the snapshot of {season.tax_year}.")
+    fabrics = {layer: (store.basis(name) or {}).get("parcels") for layer, name in finals.items()}
+    foreign = [layer for layer, fabric in fabrics.items() if fabric not in (None, store.version(snapshot.name))]
+    if set(foreign) & set(season.layer_names):
+        raise ValueError(f"The final tables of {foreign} were not made from {snapshot.name}.")
+    finals = {layer: name for layer, name in finals.items() if layer not in foreign}
 
     versions = {layer: store.version(name) for layer, name in finals.items()}
     if changed := {layer: name for layer, name in finals.items() if not archive.is_current(name, versions[layer])}:
