@@ -30,7 +30,7 @@ def exempted_levies(spark: SparkSession, inputs: str, output: str | None = None,
     exempting = season.with_layers(*(layer for layer in season.layers if layer.exemptions))
     run = Assessment.as_run(spark, inputs, output, exempting)
     regardless = [replace(layer, exemptions=False) for layer in exempting.layers]
-    return file_under_payer(bill(run.assigned, run.payers.where("exempt"), regardless))
+    return run.reaching_the_roll(file_under_payer(bill(run.assigned, run.payers.where("exempt"), regardless)))
 
 
 def inherited_levies(
@@ -39,7 +39,8 @@ def inherited_levies(
     """List the levies that condo units owe through a common parcel, naming that parcel."""
     run = Assessment.as_run(spark, inputs, output, season)
     billed = bill(run.assigned, run.payers.where("unit_pid IS NOT NULL"), season.layers)
-    return billed.withColumnRenamed("pid", "common_pid")
+    owed = run.reaching_the_roll(file_under_payer(billed, "pid AS common_pid"))
+    return owed.selectExpr("layer", "common_pid", "pid AS unit_pid", "aan", "code")
 
 
 def approx_counts_by_code(
