@@ -1,18 +1,21 @@
 """Properties of the plans that matter on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from tests.support import bag, box, frame, zone
+from tests.support import bag, box, frame, write_inputs, zone
 from zonelevy import Assessment, Inputs
 from zonelevy.config import DESIGNATION_RANKS
+from zonelevy.functions import clipping, validity
+from zonelevy.operators import audit, regions
 from zonelevy.operators.billing import prioritize_by_account
 from zonelevy.operators.grid import Grid
-from zonelevy.operators.overlay import overlay_summary
+from zonelevy.operators.overlay import TiledZones, overlay_summary
 from zonelevy.operators.predicates import locate_in_layer
 from zonelevy.operators.relational import fan_out, long_list, repeat_rows
-from zonelevy.plans import fabric_audit
+from zonelevy.plans import fabric_audit, layers, lineage, season
 from zonelevy.session import scratch_folder
 from zonelevy.sources import inputs
 
@@ -95,6 +98,75 @@ def test_an_audit_of_presence_reads_no_shapes_and_runs_no_python(spark, town):
     assert not re.search("geom|Python|Arrow", plan)
 
 
+@pytest.fixture
+def handled(tmp_path, monkeypatch):
+    """A function that counts the shapes that Python has ``validated`` and ``cut``. The tasks note them in a file."""
+    log, inspect = str(tmp_path / "handled"), validity.inspect_shapes
+
+    def noting(*actions):
+        def inspect_and_note(shapes, all_valid=False):
+            with open(log, "a") as file:
+                file.write(" ".join([*actions, *["validated"] * (not all_valid), ""]) * len(shapes))
+            return inspect(shapes, all_valid)
+
+        return inspect_and_note
+
+    monkeypatch.setattr(validity, "inspect_shapes", noting())
+    monkeypatch.setattr(clipping, "inspect_shapes", noting("cut"))
+    return lambda: Counter((tmp_path / "handled").read_text().split())
+
+
+@pytest.fixture
+def sparse_town(tmp_path):
+    """400 lots and an invalid record, with a zone on each of two opposite corner lots."""
+    lots = [(n, str(n), box(n % 20 * 10, n // 20 * 10, n % 20 * 10 + 8, n // 20 * 10 + 8)) for n in range(400)]
+    zones = [zone(1, "bid", "B000", box(0, 0, 8, 8)), zone(2, "bid", "B010", box(190, 190, 198, 198))]
+    accounts = [(pid, f"a{pid}") for _, pid, _ in lots]
+    return write_inputs(tmp_path / "in", parcels=[*lots, (400, "0", None)], zones=zones, accounts=accounts)
+
+
+def test_a_season_validates_each_shape_once(spark, sparse_town, handled):
+    assert season.season_roll(spark, sparse_town).count() == 2
+    assert handled()["validated"] == 403
+
+
+def test_a_single_layer_cuts_only_the_records_near_its_zones(spark, sparse_town, handled):
+    assert bag(layers.layer_bid(spark, sparse_town)) == {("0", "a0", "B000"): 1, ("399", "a399", "B010"): 1}
+    assert handled()["cut"] == 4
+
+
+def test_a_list_of_accounts_measures_only_its_own_parcels(spark, sparse_town, handled):
+    assert bag(fabric_audit.fabric_presence(spark, sparse_town, ["a7"]), "pid", "area") == {("7", 64): 1}
+    assert handled() == {"validated": 1}
+
+
+def test_a_tile_crowded_with_zones_pairs_each_lot_with_few(spark):
+    corners = [(n % 40 * 10, n // 40 * 10) for n in range(1600)]
+    parcels = frame(spark, "parcels", [(n, "p", box(x, y, x + 10, y + 10)) for n, (x, y) in enumerate(corners)])
+    zones = [zone(n, "bid", "B000", box(x + 5, y + 1, x + 13, y + 9)) for n, (x, y) in enumerate(corners)]
+    tiled = TiledZones(frame(spark, "zones", zones), ["bid"], Grid(1024.0, (0, 0, 410, 410)))
+    sides = (regions.in_cells(pieces, tiled.crowded) for pieces in (tiled.lots(parcels), tiled.pieces))
+    in_lots, in_zones = (bag(side, "cell_x", "cell_y") for side in sides)
+    assert sum(in_lots[cell] * in_zones[cell] for cell in in_lots) < 20 * len(corners)
+    assert bag(tiled.overlaps(tiled.lots(parcels)), "area") == {(40,): 1600, (24,): 1560}
+
+
+def test_a_root_cause_takes_nine_shuffles_and_one_sort(cluster, town, monkeypatch):
+    plans = []
+
+    def noting(step):
+        return lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or step(rows)
+
+    monkeypatch.setattr(audit, "materialize", noting(audit.materialize))
+    monkeypatch.setattr(lineage, "keep_order", noting(lineage.keep_order))
+    causes = lineage.root_cause(cluster, town)
+    shuffles = Counter(re.findall(r"Exchange (hash|range)partitioning", " ".join([*plans, executed_plan(causes)])))
+    assert shuffles == {"hash": 9, "range": 1}
+    kinds = {"INFANT PARCEL": 0, "CONDO UNIT PARCEL": 1, None: 2}
+    order = [(kinds.get(row.rel_name, 3), row.aan) for row in causes.collect()]
+    assert order == sorted(order)
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     context = spark.sparkContext
     assert scratch_folder(spark).startswith(context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir())

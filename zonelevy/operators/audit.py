@@ -9,16 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from zonelevy.config import INFANT, UNIT
-from zonelevy.operators.relational import aggregate, fan_out, repeat_rows, skew_join, text_column
+from zonelevy.operators.relational import aggregate, fan_out, repeat_rows, restricted, skew_join, union_all
+from zonelevy.session import materialize
 
 HAS_PARENT = f"rel_name IN ('{UNIT}', '{INFANT}')"
 
 
 def audited(accounts: DataFrame, aans: Sequence[str] | None = None) -> DataFrame:
     """The links of the given accounts, untrimmed, or of all accounts."""
-    if aans is None:
-        return accounts.where("aan IS NOT NULL")
-    return skew_join(accounts, text_column(accounts.sparkSession, "aan", aans), "aan", "semi")
+    return restricted(accounts.where("aan IS NOT NULL"), "aan", aans)
 
 
 def with_record_count(rows: DataFrame, parcels: DataFrame, pid: str, name: str) -> DataFrame:
@@ -76,10 +75,20 @@ def with_parent_context(
     """Each link per relation, record of either parcel and account of the related one (``parent_aan``).
 
     Adds ``start_date``, ``in_fabric`` and ``parent_in_fabric``, which is null without a relation.
+
+    One row of facts per pid stands in wherever a pid has no account or no relation. All joins are then inner ones,
+    which Spark can split on either side, and no input is planned twice.
     """
-    parents = per_account_of(relations, accounts, "related_pid", "parent_aan")
-    parents = with_record_count(parents, parcels, "related_pid", "n_parent")
-    context = with_start_date(with_record_count(fan_out(links, parents, "pid"), parcels, "pid", "n_own"), master)
+    both_ends = relations.selectExpr("stack(2, pid, 1, related_pid, NULL) AS (pid, relation)")
+    counted = parcels.selectExpr("pid", "1 AS record"), accounts.selectExpr("pid", "1 AS link")
+    mentions = union_all([*counted, both_ends, master])
+    totals = "count(record) AS n_own", "count(link) AS n_links", "count(relation) AS n_relations"
+    facts = materialize(aggregate(mentions, ["pid"], *totals, "max(start_date) AS start_date"))
+
+    owners = union_all([accounts.select("pid", "aan"), facts.where("n_links = 0").select("pid")])
+    parents = skew_join(owners, facts, "pid").selectExpr("pid AS related_pid", "aan AS parent_aan", "n_own AS n_parent")
+    related = union_all([skew_join(relations, parents, "related_pid"), facts.where("n_relations = 0").select("pid")])
+    context = skew_join(skew_join(links, facts, "pid"), related, "pid")
     counted = context.selectExpr(
         "aan",
         "pid",

@@ -53,8 +53,9 @@ def _examples(tables: Inputs, season: Season) -> DataFrame:
     """Each newly linked pid with its ``split``, whether it was ``delayed``, and its ``label`` and ``features``."""
     first_link = "min_by(struct(aan, tax_confirm), struct(edited_at, edit_id)) AS link"
     links = aggregate(tables.account_edits.where(IS_LINK), ["pid"], first_link).selectExpr("pid", "link.*")
-    largest = aggregate(measure_records(tables.parcels), ["pid"], "max(area) AS area")
-    owned = skew_join(tables.accounts.select("aan", "pid").distinct(), largest, "pid", "left")
+    held = skew_join(tables.accounts.select("aan", "pid"), links.select("aan").distinct(), "aan", "semi").distinct()
+    theirs = skew_join(tables.parcels, held.select("pid").distinct(), "pid", "semi")
+    owned = skew_join(held, aggregate(measure_records(theirs), ["pid"], "max(area) AS area"), "pid", "left")
     holdings = aggregate(owned, ["aan"], "max(area) AS largest_area", "count(*) AS n_owned")
 
     # Links from November on cannot have waited 60 days by the end of the year, so their outcome is open.

@@ -13,8 +13,7 @@ from zonelevy.functions.shapes import with_measures
 from zonelevy.functions.text import blank
 from zonelevy.operators.audit import HAS_PARENT, audited, per_account_of, pids_to_check, resolve, with_record_count
 from zonelevy.operators.billing import condo_links
-from zonelevy.operators.overlay import measure_records
-from zonelevy.operators.relational import aggregate, fan_out, long_list, repeat_rows, skew_join, union_all
+from zonelevy.operators.relational import aggregate, fan_out, long_list, repeat_rows, restricted, skew_join, union_all
 from zonelevy.session import materialize
 from zonelevy.sources.inputs import Inputs
 
@@ -33,7 +32,10 @@ def _resolved(tables: Inputs, aans: Sequence[str] | None) -> DataFrame:
 def _per_lookup_record(tables: Inputs, aans: Sequence[str] | None) -> DataFrame:
     """The resolved links, once per record of their lookup pid, with that record's ``problem`` and ``area``."""
     resolved = materialize(repeat_rows(_resolved(tables, aans), "copies"))
-    records = measure_records(tables.parcels).selectExpr("pid AS lookup_pid", "problem", "area")
+    looked_up = resolved.selectExpr("lookup_pid AS pid").distinct()
+    # All accounts together look up nearly every shape, so only a list is worth a join before the validation.
+    parcels = tables.parcels if aans is None else skew_join(tables.parcels, looked_up, "pid", "semi")
+    records = with_measures(parcels).selectExpr("pid AS lookup_pid", "problem", "area")
     return union_all([skew_join(resolved, records, "lookup_pid"), resolved.where("n_lookup = 0")])
 
 
@@ -159,18 +161,19 @@ def fabric_quality_summary(spark: SparkSession, inputs: str, aans: Sequence[str]
     return counts.unpivot([], list(metrics), "metric", "n")
 
 
-def condo_unit_accounts(spark: SparkSession, inputs: str) -> DataFrame:
-    """List every condo's units with their accounts, which shows the units that cannot be billed."""
+def condo_unit_accounts(spark: SparkSession, inputs: str, pids: Sequence[str] | None = None) -> DataFrame:
+    """List the units of all or some common parcels with their accounts, which shows those that cannot be billed."""
     tables = Inputs.of(spark, inputs)
-    units = per_account_of(condo_links(tables.relations), tables.accounts, "unit_pid", "aan")
+    units = per_account_of(restricted(condo_links(tables.relations), "pid", pids), tables.accounts, "unit_pid", "aan")
     return units.selectExpr("pid AS common_pid", "unit_pid", "aan", f"NOT {blank('aan')} AS has_account")
 
 
 def condo_link_audit(spark: SparkSession, inputs: str) -> DataFrame:
-    """Find condo links that are entered from one side only, or more than once.
+    """Find condo links that are entered from one side only, or more than once, with a row for each problem.
 
-    Billing follows only the common parcel's rows, so a unit that is NOT_LISTED_BY_COMMON inherits no levy, and
-    one that is LISTED_TWICE is billed twice. Audits follow the unit's rows and miss those NOT_LISTED_BY_UNIT.
+    Billing follows only the common parcel's rows, so a unit that is NOT_LISTED_BY_COMMON inherits no levy, and one
+    that is LISTED_TWICE or has SEVERAL_COMMON_PARCELS can be billed twice. Audits follow the unit's rows: they miss
+    links that are NOT_LISTED_BY_UNIT and repeat those LISTED_TWICE_BY_UNIT.
     """
     from_common = f"rel_name = '{COMMON}'"
     pairs = aggregate(
@@ -179,6 +182,14 @@ def condo_link_audit(spark: SparkSession, inputs: str) -> DataFrame:
         f"count_if({from_common}) AS n_from_common",
         f"count_if(NOT {from_common}) AS n_from_unit",
     )
-    problem = """CASE WHEN n_from_common = 0 THEN 'NOT_LISTED_BY_COMMON' WHEN n_from_common > 1 THEN 'LISTED_TWICE'
-                      WHEN n_from_unit = 0 THEN 'NOT_LISTED_BY_UNIT' END AS problem"""
-    return pairs.selectExpr("*", problem).where("problem IS NOT NULL")
+    problems = {
+        "NOT_LISTED_BY_COMMON": "n_from_common = 0",
+        "LISTED_TWICE": "n_from_common > 1",
+        "NOT_LISTED_BY_UNIT": "n_from_unit = 0",
+        "LISTED_TWICE_BY_UNIT": "n_from_unit > 1",
+        "SEVERAL_COMMON_PARCELS": "n_commons > 1",
+    }
+    found = ", ".join(f"if({condition}, '{problem}', NULL)" for problem, condition in problems.items())
+    shared_units = aggregate(pairs, ["unit_pid"], "count(*) AS n_commons").where("n_commons > 1")
+    counted = skew_join(pairs, shared_units, "unit_pid", "left")
+    return counted.selectExpr(*pairs.columns, f"explode(array_compact(array({found}))) AS problem")

@@ -45,18 +45,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/zonelevy-{context.applicationId}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, so that later steps survive the loss of any executor.
 
     Unlike an RDD checkpoint, Parquet is compressed, is read by column, and gives the planner true sizes. The
     estimates that a checkpoint inherits would be multiplied anew in every pass of a loop.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def keep_order(rows: DataFrame) -> DataFrame:
+    """Compute sorted rows once into the shared folder. Unlike a table that is read back, they stay in order."""
+    folder, context = scratch_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
     """Submit independent steps together, so that short Spark jobs do not leave the cluster idle in turn."""
     with ThreadPoolExecutor(MOST_CONCURRENT_JOBS) as pool:
