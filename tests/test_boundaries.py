@@ -1,11 +1,14 @@
 """Zones that the library draws or redraws."""
 
+from math import hypot
+
 import pytest
 
 from tests.support import bag, box, frame, polygon, write_inputs, zone
 from zonelevy import Inputs, Store
-from zonelevy.config import CURRENT
+from zonelevy.config import COMMON, CURRENT
 from zonelevy.functions.shapes import with_measures
+from zonelevy.operators.grid import Grid
 from zonelevy.operators.overlay import zone_overlaps
 from zonelevy.operators.snapping import snap_to_fabric
 from zonelevy.plans import boundaries, changes, quality, spatial
@@ -37,11 +40,11 @@ def test_the_zone_profile_agrees_with_the_sql_on_validity_and_size(spark, town,
 def test_the_fire_boundary_takes_in_whole_lots_along_served_streets(spark, tmp_path):
     """One hydrant serves its street up to x = 530 and, around a corner, a side street up to y = 230."""
     corners = [(x, y) for x in range(0, 800, 40) for y in range(-80, 320, 40)]
-    corridors = [(0, -25, 530, 25), (275, 0, 325, 230)]
+    served = [(x, 0) for x in range(531)] + [(300, y) for y in range(231)]
     protected = {
         number
         for number, (x, y) in enumerate(corners)
-        if any(x < east and x + 40 > west and y < north and y + 40 > south for west, south, east, north in corridors)
+        if any(hypot(max(x - at, at - x - 40, 0), max(y - up, up - y - 40, 0)) <= 25 for at, up in served)
     }
     inputs = write_inputs(
         tmp_path,
@@ -62,6 +65,58 @@ def test_the_fire_boundary_takes_in_whole_lots_along_served_streets(spark, tmp_p
     assert bag(inside, "object_id", "area") == {(number, 1600): 1 for number in protected}
 
 
+STREET, HYDRANT = (1, 1, 2, 0, 0, 100, 0), (1, "Y", None, None, 98, 1)
+
+
+def test_the_frontage_is_a_true_distance_and_seams_are_no_perimeter(spark, tmp_path):
+    dead_end, off_the_corner, too_far = box(102, -10, 122, 10), box(115, 20, 125, 30), box(-30, 18, -18, 30)
+    crossed, invalid = box(40, -500, 41, 500), polygon((1e14, 1e14), (1e14, 1e14), (1e14, 1e14))
+    parcels = [(n, "p", shape) for n, shape in enumerate([dead_end, off_the_corner, too_far, crossed, invalid])]
+    inputs = write_inputs(tmp_path, parcels=parcels, streets=[STREET], hydrants=[HYDRANT])
+    boundary = boundaries.derive_fire_boundary(spark, inputs)
+    assert bag(boundary, "area", "perimeter") == {(200, 40): 2, (100, 40): 1, (500, 1001): 2}
+
+
+def test_derived_zones_are_the_same_under_any_tile_size(spark, tmp_path, monkeypatch):
+    islands = box(400, 5, 410, 9), box(420, 1, 430, 9)
+    shapes = [polygon((-300, -200), (340, -40), (20, 280)), box(-100, -100, 60, 60), *islands]
+    zones = frame(spark, "zones", [zone(n, "b" if n == 1 else "a", None, shape) for n, shape in enumerate(shapes)])
+    drawn = []
+    for size in (16.0, 128.0):
+        monkeypatch.setattr(boundaries, "_sheet_grid", lambda *_, size=size: Grid(size, (-300, -200, 430, 280)))
+        tables, rules = Inputs(spark, zones=zones), ["X1: layer = 'b'", "X2: layer = 'a'"]
+        boundaries.derive_commercial_zones(spark, tables, str(tmp_path), precedence=rules, sheet=256)
+        drawn.append(sorted(Store(spark, tmp_path).read("commercial_zones").collect()))
+    assert drawn[0] == drawn[1] and len(drawn[0]) > 10
+
+
+def test_the_fire_cycle_shows_who_starts_and_stops_paying(spark, tmp_path):
+    inputs = write_inputs(
+        tmp_path / "in",
+        parcels=[
+            (1, "around", box(-200, -200, 300, 200)),
+            (2, "inside", box(0, 100, 10, 110)),
+            (3, "far", box(0, 195, 10, 210)),
+        ],
+        zones=[zone(1, "fire", "M050", box(0, 100, 10, 210))],
+        accounts=[("unit", "new")] * 2 + [("inside", "stays"), ("far", "stays"), ("far", "goes"), ("unit", "x")],
+        relations=[("around", "unit", COMMON)],
+        exemptions=[("x",)],
+        streets=[STREET],
+        hydrants=[HYDRANT, (2, "y", None, None, 5, 0), (3, "Y", None, None, 0, 900), (4, "Y"), (5, "N")],
+    )
+    assert bag(boundaries.fire_protection_cycle(spark, inputs, str(tmp_path / "out"))) == {
+        ("unit", "new", 0, 2, "ADD", "ADD"): 1,
+        ("inside", "stays", 1, 1, "KEEP", "KEEP"): 1,
+        ("far", "stays", 1, 0, "DROP", "KEEP"): 1,
+        ("far", "goes", 1, 0, "DROP", "DROP"): 1,
+    }
+    store = Store(spark, tmp_path / "out")
+    problems = bag(store.folder("review").read("hydrant_problems"), "hydrant_id", "problem")
+    assert set(problems) == {(2, "UNUSABLE_FLAG"), (3, "NO_STREET"), (4, "NO_POSITION")}
+    assert store.folder("review").read("fire_deletions").count() == 2 and store.names() == []
+
+
 LOTS = [(1, "west", box(0, 0, 10, 10)), (2, "east", box(10, 0, 20, 10)), (3, "north", box(0, 10, 10, 20))]
 
 

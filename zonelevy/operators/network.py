@@ -69,25 +69,14 @@ def reach(snapped: DataFrame, streets: DataFrame, service_distance: float) -> Da
     return reached.selectExpr("node AS node_id", f"{_tidy('distance')} AS distance")
 
 
-def served_corridors(snapped: DataFrame, streets: DataFrame, service_distance: float, half_width: float) -> DataFrame:
-    """A rectangular ``geom`` around every stretch of street that lies within the service distance."""
+def served_stretches(snapped: DataFrame, streets: DataFrame, service_distance: float) -> DataFrame:
+    """Every stretch of street that lies within the service distance, as an ``x1, y1, x2, y2`` segment."""
     reached = reach(snapped, streets, service_distance)
-    spare = reached.selectExpr("node_id", f"{service_distance}D - distance AS spare")
-    streets = drawn(streets).where("length > 0")
+    spare = reached.selectExpr("node_id", f"greatest({service_distance}D - distance, 0) AS spare")
+    streets = drawn(streets)
     ends = "struct(from_node AS node_id, 0D AS along), struct(to_node AS node_id, length AS along)"
     from_junctions = skew_join(streets.selectExpr("*", f"inline(array({ends}))"), spare, "node_id")
     from_hydrants = skew_join(streets, snapped, "street_id").selectExpr("*", f"{service_distance}D AS spare")
-    stretches = union_all([from_junctions, from_hydrants]).selectExpr(
-        "x1",
-        "y1",
-        "try_divide(x2 - x1, length) AS dx",
-        "try_divide(y2 - y1, length) AS dy",
-        "greatest(along - spare, 0) AS near",
-        "least(along + spare, length) AS far",
-    )
-    left, right = half_width, -half_width
-    corners = ", ".join(
-        f"struct(x1 + dx * {along} - dy * {aside}D AS x, y1 + dy * {along} + dx * {aside}D AS y)"
-        for along, aside in [("near", left), ("far", left), ("far", right), ("near", right), ("near", left)]
-    )
-    return stretches.where("near < far").distinct().selectExpr(f"array(array(array({corners}))) AS geom")
+    shares = "greatest(try_divide(along - spare, length), 0)", "least(try_divide(along + spare, length), 1)"
+    ends = (f"{axis}1 + ({axis}2 - {axis}1) * {share}" for share in shares for axis in "xy")
+    return union_all([from_junctions, from_hydrants]).selectExpr(*ends).toDF(*_ENDS).distinct()

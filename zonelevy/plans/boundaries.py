@@ -1,19 +1,22 @@
 """Build the two levy boundaries that are derived from other data: commercial zones and fire protection."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonelevy.config import AREA_TOLERANCE, CURRENT, FULL_FIRE_RATE, SLIVER, Season
+from zonelevy.config import AREA_TOLERANCE, CURRENT, FULL_FIRE_RATE, Season
 from zonelevy.functions.shapes import finite, with_measures
 from zonelevy.functions.text import array_of, literal
 from zonelevy.operators import network, regions
 from zonelevy.operators.grid import Grid
-from zonelevy.operators.overlay import collapse_copies
-from zonelevy.operators.predicates import grid_for_points, locate_in_layer
-from zonelevy.operators.relational import aggregate, skew_join, text_column, union_all
+from zonelevy.operators.overlay import TiledZones, collapse_copies, summarize
+from zonelevy.operators.predicates import grid_for_points, locate_in_layer, records_near
+from zonelevy.operators.relational import aggregate, both_sides, skew_join, text_column, union_all
 from zonelevy.operators.zones import select_zones
-from zonelevy.session import materialize
+from zonelevy.plans.assessment import Assessment
+from zonelevy.session import concurrently, materialize
 from zonelevy.sources.inputs import Inputs
 from zonelevy.sources.store import Store
 
@@ -29,12 +32,23 @@ COMMERCIAL_PRECEDENCE = (
 # How far a hydrant may stand from its street, and how far it serves along the streets.
 SNAP_RADIUS = 50.0
 SERVICE_DISTANCE = 400.0
+# How far a protected lot may lie from a served street.
+FRONTAGE = 25.0
+# Derived zones are divided along square map sheets of this side, so that no polygon grows with the land.
+SHEET = 4096.0
 
 
-def _as_zones(ground: DataFrame, layer: str, grid: Grid, season: Season) -> DataFrame:
-    """Pieces with a ``code`` as rows for the zones table. Ids are hashes of the shapes, so reruns repeat them."""
-    return regions.as_polygons(ground, ["code"], grid).selectExpr(
-        f"shiftrightunsigned(xxhash64({literal(layer)}, code, geom), 1) AS zone_id",
+def _sheet_grid(shapes: DataFrame, sheet: float) -> Grid:
+    """A grid whose tiles divide the map sheets."""
+    if sheet <= 0 or not math.log2(sheet).is_integer():
+        raise ValueError("The side of a map sheet must be a power of two.")
+    return Grid.fit(shapes, edges_across=6, max_size=sheet)
+
+
+def _as_zones(ground: DataFrame, layer: str, grid: Grid, sheet: float, season: Season) -> DataFrame:
+    """Pieces with a ``code`` as rows for the zones table. An id says which polygon of which sheet and day it is."""
+    return regions.as_polygons(ground, ["code"], grid, sheet).selectExpr(
+        f"xxhash64({literal(layer)}, code, '{season.zone_day}', sheet_x, sheet_y, number) >>> 1 AS zone_id",
         f"{literal(layer)} AS layer",
         "code",
         f"'Derived for {season.tax_year}' AS descrip",
@@ -50,6 +64,7 @@ def derive_commercial_zones(
     output: str | None = None,
     season: Season = CURRENT,
     precedence: Sequence[str] = COMMERCIAL_PRECEDENCE,
+    sheet: float = SHEET,
 ) -> DataFrame:
     """Build the commercial tax zones as the table ``commercial_zones``, and return the area of each code.
 
@@ -61,14 +76,14 @@ def derive_commercial_zones(
     in_force = Inputs.of(spark, inputs).zones.where(f"(valid_from > {day} OR valid_to <= {day}) IS NOT TRUE")
     sources = in_force.selectExpr(f"CASE {ranks} END AS rank", "geom").where("rank IS NOT NULL")
 
-    grid = Grid.fit(sources)
+    grid = _sheet_grid(sources, sheet)
     claimed = materialize(regions.dissolve(materialize(grid.cut(sources)), ["rank"], grid))
     weaker = f"explode(filter(sequence(0, {len(codes) - 1}), r -> r > rank)) AS blocked"
     taken = regions.dissolve(claimed.selectExpr("*", weaker), ["blocked"], grid)
     code = f"{array_of(codes)}[a.rank] AS code"
     ground = materialize(regions.subtract(claimed, taken, [code], "a.rank = b.blocked", grid))
 
-    Store(spark, output).write("commercial_zones", _as_zones(ground, "commercial", grid, season))
+    Store(spark, output).write("commercial_zones", _as_zones(ground, "commercial", grid, sheet, season))
     areas = union_all([ground.select("code", "area"), text_column(spark, "code", codes)])
     return aggregate(areas, ["code"], f"if(sum(area) >= {AREA_TOLERANCE}D, sum(area), 0) AS area")
 
@@ -128,29 +143,87 @@ def fire_boundary_review(
     return Store(spark, output).folder("review").write("fire_boundary_proposals", proposals)
 
 
+def _protected_ground(
+    tables: Inputs, snapped: DataFrame, service_distance: float, frontage: float, sheet: float
+) -> tuple[DataFrame, Grid]:
+    """The union of the records near a served stretch of street, as pieces with the fire code, and their grid."""
+    stretches = materialize(network.served_stretches(snapped, tables.streets, service_distance))
+    near = records_near(tables.parcels, stretches, frontage + network.DISTANCE_TOLERANCE)
+    protected = materialize(tables.parcels.join(near, "object_id", "semi").select("geom"))
+    grid = _sheet_grid(protected, sheet)
+    pieces = materialize(grid.cut(protected, all_valid=True).selectExpr("*", f"'{FULL_FIRE_RATE}' AS code"))
+    return materialize(regions.dissolve(pieces, ["code"], grid)), grid
+
+
 def derive_fire_boundary(
     spark: SparkSession,
     inputs: str,
     output: str | None = None,
     season: Season = CURRENT,
     service_distance: float = SERVICE_DISTANCE,
-    frontage: float = 25.0,
+    frontage: float = FRONTAGE,
+    sheet: float = SHEET,
 ) -> DataFrame:
-    """Redraw the fire-protection boundary as the table ``fire_zones``, and return its polygons with their areas.
+    """Redraw the fire-protection boundary as the table ``fire_zones``, and return its polygons with their measures.
 
     A parcel record is protected if it lies within ``frontage`` of a stretch of street that a hydrant serves. The
-    boundary is the union of those records, so it follows lot lines and leaves no lot half in. The zones table is
-    not changed: the new polygons are a proposal until someone approves them.
+    boundary is the union of those records, so it follows lot lines and leaves no lot half in. Where it crosses from
+    one map sheet to the next it is cut, and such seams are no part of the ``perimeter``. The zones table is not
+    changed: the new polygons are a proposal until someone approves them.
     """
     tables = Inputs.of(spark, inputs)
     snapped = materialize(hydrant_street_snap(spark, tables, season))
-    corridors = materialize(network.served_corridors(snapped, tables.streets, service_distance, frontage))
+    ground, grid = _protected_ground(tables, snapped, service_distance, frontage, sheet)
+    zones = Store(spark, output).write("fire_zones", _as_zones(ground, "fire", grid, sheet, season))
+    measured = with_measures(zones).join(regions.seam_lengths(zones, sheet), "zone_id", "left")
+    perimeter = "greatest(perimeter - coalesce(seams, 0), 0) AS perimeter"
+    return measured.selectExpr("zone_id", "layer", "code", "valid_from", "area", perimeter, "geom")
+
+
+def _hydrant_problems(hydrants: DataFrame, snapped: DataFrame, season: Season) -> DataFrame:
+    """The hydrants with an UNUSABLE_FLAG, and those that should protect but have NO_POSITION or reach NO_STREET."""
+    problem = f"""CASE WHEN (fire_flag IN ('Y', 'N')) IS NOT TRUE THEN 'UNUSABLE_FLAG'
+                       WHEN fire_flag = 'Y' AND {network.in_service(season.zone_day)} AND street_id IS NULL
+                       THEN if({finite("x", "y")}, 'NO_STREET', 'NO_POSITION') END AS problem"""
+    judged = hydrants.join(snapped, "hydrant_id", "left").selectExpr(*hydrants.columns, problem)
+    return judged.where("problem IS NOT NULL")
+
 
-    grid = Grid.fit(tables.parcels, corridors, edges_across=3, all_of_first=True)
-    lots = materialize(grid.cut(tables.parcels.select("object_id", "geom")))
-    protected = regions.shared_area(lots, grid.cut(corridors), ["object_id"]).where(f"area >= {SLIVER}")
-    pieces = materialize(skew_join(lots, protected, "object_id", "semi").selectExpr("*", f"'{FULL_FIRE_RATE}' AS code"))
+def fire_protection_cycle(
+    spark: SparkSession,
+    inputs: str,
+    output: str | None = None,
+    season: Season = CURRENT,
+    service_distance: float = SERVICE_DISTANCE,
+    frontage: float = FRONTAGE,
+) -> DataFrame:
+    """Go from the hydrant delivery to a proposed fire levy, and show who would start or stop paying.
 
-    zones = _as_zones(regions.dissolve(pieces, ["code"], grid), "fire", grid, season)
-    stored = with_measures(Store(spark, output).write("fire_zones", zones))
-    return stored.selectExpr("zone_id", "layer", "code", "valid_from", "area", "perimeter", "geom")
+    Returns each parcel and account of the current or the proposed table with its rows in both, and whether that is
+    an ADD, a DROP or a KEEP, for the parcel and for the account as a whole. The review folder gets the doubtful
+    hydrants, the proposed boundary and table, and the additions and deletions. Nothing in force is changed.
+    """
+    current = Assessment.as_run(spark, inputs, output, season.with_layers("fire"))
+    tables, review = current.tables, current.store.folder("review")
+
+    def draw_boundary() -> TiledZones:
+        snapped = materialize(hydrant_street_snap(spark, tables, season))
+        review.write("hydrant_problems", _hydrant_problems(tables.hydrants, snapped, season))
+        ground, grid = _protected_ground(tables, snapped, service_distance, frontage, SHEET)
+        review.write("proposed_fire_zones", _as_zones(ground, "fire", grid, SHEET, season))
+        return TiledZones(ground.selectExpr("*", "'fire' AS layer", "0L AS zone_id"), ["fire"], grid)
+
+    boundary, _ = concurrently(spark, draw_boundary, partial(current.keep, "records", "final"))
+    overlay = summarize(boundary.fragments(tables.parcels, current.records, current.invalid_ids))
+    proposed = Assessment(tables, current.season).given(records=current.records, overlay=overlay)
+    both = both_sides(current.final, review.write("proposed_fire_final", proposed.final.drop("layer")))
+
+    def change(old: str, new: str) -> str:
+        return f"CASE WHEN {old} = 0 THEN 'ADD' WHEN {new} = 0 THEN 'DROP' ELSE 'KEEP' END"
+
+    counts = "count_if(side = 'old') AS current_rows", "count_if(side = 'new') AS proposed_rows"
+    links = aggregate(both, ["pid", "aan"], *counts, f"{change('current_rows', 'proposed_rows')} AS change")
+    accounts = aggregate(links, ["aan"], f"{change('sum(current_rows)', 'sum(proposed_rows)')} AS account_change")
+    report = materialize(skew_join(links, accounts, "aan").select(*links.columns, "account_change"))
+    review.write_each(report.where("change <> 'KEEP'"), "change", {"ADD": "fire_additions", "DROP": "fire_deletions"})
+    return report
