@@ -88,3 +88,10 @@ def test_compacting_keeps_the_latest_row_of_every_key(spark, tmp_path, monkeypat
         table.update(frame(spark, "name string, n int", rows), batch)
     assert bag(table.read()) == {("a", 2): 1, ("b", 3): 1, (None, 4): 1}
     assert len(store.latest("counts")["data"]) == 2
+
+
+def test_a_batch_reads_only_the_folders_of_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(live, "ROWS_PER_FOLDER", 100)
+    table = live.StaticTable(spark.range(2000).selectExpr("string(id) AS pid"), "pid", 2000)
+    found = bag(table.near(frame(spark, "pid string", [("7",), ("1999",), (None,)])))
+    assert {("7",), ("1999",)} <= set(found) and len(found) < 500

@@ -1,39 +1,84 @@
 """Keep a keyed table current from a stream."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonelevy.operators.relational import aggregate
+from zonelevy.session import scratch_folder
 from zonelevy.sources.store import Store
 
 BATCHES_BEFORE_COMPACTING = 32
+# Keys fall into so many hash slots, which bounds the list of those that a batch names.
+SLOTS = 2**16
+ROWS_PER_FOLDER = 1_000_000
+
+
+def slot_of(key: str) -> str:
+    """SQL for a key's hash slot."""
+    return f"pmod(hash({key}), {SLOTS})"
+
+
+class StaticTable:
+    """The fixed side of a stream's joins, stored once in folders by a hash of its key."""
+
+    def __init__(self, rows: DataFrame, key: str, most_rows: int):
+        spark, self._n_folders = rows.sparkSession, min(max(math.ceil(most_rows / ROWS_PER_FOLDER), 1), SLOTS)
+        self._folder_of = F.expr(f"{slot_of(key)} % {self._n_folders}").alias("folder")
+        path, rows = scratch_folder(spark), rows.select("*", self._folder_of)
+        rows.hint("rebalance", "folder").write.partitionBy("folder").parquet(path)
+        self._rows = spark.read.schema(rows.schema).parquet(path)
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The rows in the folders of a batch's keys. The others are not read."""
+        if self._n_folders == 1:
+            return self._rows.drop("folder")
+        folders = [row.folder for row in batch.select(self._folder_of).distinct().collect()]
+        return self._rows.where(F.col("folder").isin(folders)).drop("folder")
 
 
 class LiveTable:
     """A table with one row per key, to which each micro-batch appends only the keys that it changed.
 
-    Readers take a key's row from the latest batch. A batch that is repeated after a stop thus changes nothing.
+    Readers take the row of a key that is highest in ``order``, by default that of the latest batch. A batch that is
+    repeated after a stop thus changes nothing.
     """
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str], schema: str):
-        self.store, self.name, self.keys = store, name, keys
+    def __init__(self, store: Store, name: str, keys: Sequence[str], schema: str, order: str = "batch"):
+        self.store, self.name, self.keys, self.order = store, name, keys, order
         if store.latest(name) is None:
             store.create(name, f"{schema}, batch bigint")
 
     def update(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Replace the rows of some keys, and return the new rows as stored."""
+        """Add rows for some keys, and return them as stored."""
         if len(self.store.latest(self.name)["data"]) >= BATCHES_BEFORE_COMPACTING:
-            self.store.write(self.name, self._current())
+            self.store.write(self.name, self._current("true").orderBy(*self.keys))
         return self.store.append(self.name, rows.selectExpr("*", f"{batch:d}L AS batch")).drop("batch")
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current().drop("batch")
+    def read(self, keys: str = "true") -> DataFrame:
+        """The current row of every key, or of those that meet a condition, which reaches the files' statistics."""
+        return self._current(keys).drop("batch")
+
+    def _current(self, keys: str) -> DataFrame:
+        versions = self.store.read(self.name).where(keys)
+        return aggregate(versions, self.keys, f"max_by(struct(*), {self.order}) AS newest").selectExpr("newest.*")
+
+
+def cached(handle: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    """A handler that may read its batch several times without computing it again, and leaves nothing behind."""
+
+    def handle_cached(rows: DataFrame, batch: int) -> None:
+        # A batch may claim an order by columns that it no longer has, which Spark's cache rejects. This drops it.
+        rows = rows.coalesce(2**31 - 1).persist()
+        try:
+            rows.count()
+            handle(rows, batch)
+        finally:
+            rows.unpersist()
 
-    def _current(self) -> DataFrame:
-        versions = self.store.read(self.name)
-        return aggregate(versions, self.keys, "max_by(struct(*), batch) AS newest").selectExpr("newest.*")
+    return handle_cached
 
 
 def follow(

@@ -2,9 +2,12 @@
 
 Each job reads what has arrived since its last run on the same ``output``, updates its stored result and returns
 that result. With ``every_seconds`` it keeps running instead. Spark's state store holds one small row per key,
-and neither the order of arrival nor repeated delivery affects a result.
+never a shape, and a batch reads only those parts of the fixed tables that its keys name. Neither the order of arrival
+nor repeated delivery affects a result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import CURRENT, WIDTHS, Season
@@ -19,10 +22,10 @@ from zonelevy.operators.relational import aggregate, skew_join, union_all
 from zonelevy.operators.timing import first_events, timing_gaps
 from zonelevy.plans.assessment import Assessment
 from zonelevy.plans.season import quarantine
-from zonelevy.session import materialize
+from zonelevy.session import concurrently
 from zonelevy.sources.inputs import Inputs
 from zonelevy.sources.store import Store
-from zonelevy.streaming.live import LiveTable, follow
+from zonelevy.streaming.live import LiveTable, StaticTable, cached, follow, slot_of
 
 # Zones are tiled before any parcel has arrived, so the tiles must at least suit an ordinary lot.
 SMALLEST_TILE = 64.0
@@ -30,9 +33,10 @@ SALTS = 256
 
 _ACTIVITY = "edit_day date, op string, n_edits bigint, n_pids bigint, n_late bigint"
 _GAPS = "pid string, linked_at timestamp_ntz, drawn_at timestamp_ntz, status string"
-_ASSIGNMENTS = "object_id bigint, edit_id bigint, pid string, codes array<struct<layer:string,code:string,area:double>>"
+_CODES = "array<struct<layer:string,code:string,area:double>>"
+_ASSIGNMENTS = f"object_id bigint, edit_id bigint, edited_at timestamp_ntz, pid string, codes {_CODES}"
 _REJECTS = "edit_id bigint, object_id bigint, reason string"
-_LINKS = "pid string, aan string, account string, linked boolean"
+_LINKS = "slot int, pid string, aan string, account string, linked boolean, billable boolean"
 _VERDICTS = "aan string, old_codes string, n_current_pids bigint, reason string"
 
 
@@ -64,10 +68,12 @@ def stream_timing_gap(
 ) -> DataFrame:
     """Watch both feeds for parcels that get an account before they get a polygon, and how long they wait."""
     run = Assessment.fresh(spark, inputs, output, season)
-    gaps, parcels = LiveTable(run.store, "timing_gaps", ["pid"], _GAPS), run.tables.parcels
+    gaps, pids = LiveTable(run.store, "timing_gaps", ["pid"], _GAPS), run.tables.parcels.select("pid")
+    mapped = StaticTable(pids.distinct(), "pid", pids.count())
 
+    @cached
     def record(events: DataFrame, batch: int) -> None:
-        gaps.update(timing_gaps(materialize(events, spark), parcels), batch)
+        gaps.update(timing_gaps(events, mapped.near(events)), batch)
 
     events = first_events(run.tables.feed("account_edits"), run.tables.feed("parcel_edits"))
     follow(run.store, {gaps.name: (events, record)}, every_seconds)
@@ -88,21 +94,23 @@ def stream_zone_assignment(
     run = Assessment.fresh(spark, inputs, output, season.single_code_layers())
     grid = Grid.fit(run.zones, min_size=SMALLEST_TILE)
     zones = TiledZones(collapse_copies(run.zones), run.season.layer_names, grid).keep_cover()
-    assignments = LiveTable(run.store, "live_assignments", ["object_id"], _ASSIGNMENTS)
+    # The stored table itself keeps each record's latest edit, so the stream needs no state.
+    assignments = LiveTable(run.store, "live_codes", ["object_id"], _ASSIGNMENTS, "struct(edited_at, edit_id)")
     rejects = LiveTable(quarantine(run.store), "live_shapes", ["edit_id"], _REJECTS)
 
-    def assign(winners: DataFrame, batch: int) -> None:
-        records = materialize(winners, spark)
-        overlay = summarize(zones.fragments(records.where("op <> 'delete'")), ["layer", "object_id"])
-        won = dominant_code(overlay, "object_id")
+    @cached
+    def assign(decoded: DataFrame, batch: int) -> None:
+        faulty = decoded.where("op <> 'delete' AND problem IS NOT NULL")
+        rejects.update(faulty.selectExpr("edit_id", "object_id", "if(status = 'OK', problem, status) AS reason"), batch)
+        winners = edits.latest(decoded.where(edits.USABLE), ["object_id"])
+        drawn = winners.where("op <> 'delete'")
+        won = dominant_code(summarize(zones.fragments(drawn, drawn), ["layer", "object_id"]), "object_id")
         codes = aggregate(won, ["object_id"], "collect_list(struct(layer, code, area)) AS codes")
-        assignments.update(records.select("object_id", "edit_id", "pid").join(codes, "object_id", "left"), batch)
+        rows = winners.select("object_id", "edit_id", "edited_at", "pid").join(codes, "object_id", "left")
+        assignments.update(rows, batch)
 
-    feed = edits.decode(run.tables.feed("parcel_edits"))
-    faulty = with_measures(feed.where("op <> 'delete'")).where("problem IS NOT NULL")
-    faulty = faulty.selectExpr("edit_id", "object_id", "if(status = 'OK', problem, status) AS reason")
-    streams = {assignments.name: (edits.winning_parcel_edits(feed), assign), rejects.name: (faulty, rejects.update)}
-    follow(run.store, streams, every_seconds)
+    feed = with_measures(edits.decode(run.tables.feed("parcel_edits")).drop("wkb"))
+    follow(run.store, {assignments.name: (feed, assign)}, every_seconds)
     per_layer = assignments.read().selectExpr("*", "inline(codes)")
     return per_layer.selectExpr("object_id", "layer", "edit_id", "pid", "code", "area")
 
@@ -126,23 +134,34 @@ def stream_dropped_accounts(
     Such an account is UNLINKED, or has MOVED_TO_UNASSIGNED parcels. A batch rechecks only the accounts it names.
     """
     run = Assessment.as_run(spark, inputs, output, season.with_layers("taxdes")).keep("assigned")
-    billable = materialize(_billable_pids(run).selectExpr("pid", "true AS billable"))
-    billed = materialize(aggregate(run.final, ["aan AS account"], f"{code_list()} AS old_codes"))
+    billable = _billable_pids(run).selectExpr("pid", "true AS billable")
     frozen_links = run.tables.accounts.selectExpr("pid", "aan", "trim(aan) AS account", "true AS linked")
-    edited_links = LiveTable(run.store, "live_links", ["pid", "aan"], _LINKS)
+    billed, n_links = aggregate(run.final, ["aan AS account"], f"{code_list()} AS old_codes"), frozen_links.count()
+    billable, billed, frozen_links = concurrently(
+        spark,
+        partial(StaticTable, billable, "pid", n_links),
+        partial(StaticTable, billed, "account", n_links),
+        partial(StaticTable, skew_join(frozen_links, billable, "pid", "left"), "account", n_links),
+    )
+    edited_links = LiveTable(run.store, "live_links", ["slot", "pid", "aan"], _LINKS)
     verdicts = LiveTable(run.store, "dropped_accounts", ["aan"], _VERDICTS)
 
+    @cached
     def recheck(winners: DataFrame, batch: int) -> None:
-        named = billed.join(edited_links.update(winners, batch).select("account").distinct(), "account")
-        versions = skew_join(union_all([frozen_links, edited_links.read()]), named, "account", "semi")
-        links = aggregate(versions, ["account", "pid", "aan"], "bool_and(linked) AS linked").where("linked")
-        links = skew_join(links, billable, "pid", "left")
+        judged = skew_join(winners, billable.near(winners), "pid", "left")
+        edited_links.update(judged.select(*winners.columns, "billable"), batch)
+        slots = ", ".join(str(row.slot) for row in winners.select("slot").distinct().collect())
+        named = billed.near(winners).join(winners.select("account").distinct(), "account")
+        versions = union_all([frozen_links.near(winners), edited_links.read(f"slot IN ({slots or 'NULL'})")])
+        versions = skew_join(versions, named, "account", "semi")
+        links = aggregate(versions, ["account", "pid", "aan", "billable"], "bool_and(linked) AS linked").where("linked")
         standing = aggregate(links, ["account"], "count(DISTINCT pid) AS n", "bool_or(billable) AS billed")
         reason = "CASE WHEN n IS NULL THEN 'UNLINKED' WHEN billed IS NULL THEN 'MOVED_TO_UNASSIGNED' END AS reason"
         columns = "account AS aan", "old_codes", "coalesce(n, 0) AS n_current_pids", reason
         verdicts.update(named.join(standing, "account", "left").selectExpr(*columns), batch)
 
     winners = edits.latest(run.tables.feed("account_edits").where("trim(aan) <> ''"), ["pid", "aan"])
-    winners = winners.selectExpr("pid", "aan", "trim(aan) AS account", "op <> 'delete' AS linked")
+    slot = f"{slot_of('trim(aan)')} AS slot"
+    winners = winners.selectExpr(slot, "pid", "aan", "trim(aan) AS account", "op <> 'delete' AS linked")
     follow(run.store, {verdicts.name: (winners, recheck)}, every_seconds)
     return verdicts.read().where("reason IS NOT NULL")
