@@ -20,6 +20,7 @@ from zonelevy.plans import (
     fabric_audit,
     feeds,
     finance,
+    history,
     layers,
     lineage,
     quality,
@@ -39,6 +40,7 @@ JOB_MODULES = (
     spatial,
     quality,
     changes,
+    history,
     boundaries,
     fabric_audit,
     lineage,
