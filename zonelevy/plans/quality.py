@@ -5,14 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import AREA_TOLERANCE, CURRENT, SLIVER, Season
-from zonelevy.functions.shapes import with_measures
+from zonelevy.functions.shapes import SHAPE_HASH, finite, with_measures
 from zonelevy.functions.text import among, blank, code_list
 from zonelevy.operators import regions
 from zonelevy.operators.audit import with_start_date
-from zonelevy.operators.billing import condo_links, with_account_counts
-from zonelevy.operators.grid import Grid
+from zonelevy.operators.billing import condo_links, payers, with_account_counts
+from zonelevy.operators.grid import BOX, Grid
+from zonelevy.operators.nearest import distance_to_own
+from zonelevy.operators.network import DISTANCE_TOLERANCE
 from zonelevy.operators.overlay import collapse_copies, zone_overlaps
-from zonelevy.operators.predicates import grid_for_points, locate_in_layer
+from zonelevy.operators.predicates import grid_for_points, locate, locate_in_layer
 from zonelevy.operators.ranking import assign_codes, rank_codes
 from zonelevy.operators.relational import aggregate, skew_join, text_column, union_all
 from zonelevy.plans.assessment import Assessment
@@ -65,7 +67,8 @@ def overlapping_parcels(spark: SparkSession, inputs: str, tolerance: float = ARE
     """Find the pairs of records that share ground, telling copies (SAME_GROUND) from an OVERLAP."""
     parcels = Inputs.of(spark, inputs).parcels
     grid = Grid.fit(parcels, edges_across=8)
-    pieces = materialize(grid.cut(with_measures(parcels).selectExpr("object_id", "pid", "area AS whole", "geom")))
+    valid = with_measures(parcels).where("problem IS NULL").selectExpr("object_id", "pid", "area AS whole", "geom")
+    pieces = materialize(grid.cut(valid, all_valid=True))
     pair = ["a.object_id AS object_a", "b.object_id AS object_b", "a.pid AS pid_a", "b.pid AS pid_b"]
     together = "a.whole + b.whole AS together"
     shared = regions.shared_area_within(pieces, [*pair, together], "a.object_id < b.object_id", grid)
@@ -191,3 +194,40 @@ def points_outside_zone(
                       ELSE 'UNEXPLAINED' END AS verdict"""
     outside = skew_join(located.where("zone_id IS NULL"), inside, ["layer", "aan"], "left")
     return run.store.folder("review").write("points_outside", outside.selectExpr("layer", "point_id", "aan", verdict))
+
+
+def point_parcel_audit(
+    spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT
+) -> DataFrame:
+    """Say of every assessment point whether it is ON_OWN land, ON_OTHER land, OFF_FABRIC or has NO_POSITION.
+
+    An account's own land is that of its parcels and of their common parcels. The record that holds the point is
+    named, an own one first, with the ``distance`` to the nearest own record. Points that are not on their own land
+    are exported to the review folder.
+    """
+    run = Assessment.fresh(spark, inputs, output, season).keep("records")
+    tables, valid, spot = run.tables, run.records.where("problem IS NULL"), ["aan", "x", "y"]
+    points = tables.account_points.selectExpr("* EXCEPT (aan)", "aan AS as_stored", "coalesce(trim(aan), '') AS aan")
+    spots = materialize(points.where(finite("x", "y")).select(spot).distinct())
+    own = materialize(payers(tables.accounts, tables.relations).where("aan <> ''").select("aan", "pid").distinct())
+
+    # Copies of a record hold the same points and are equally far from all others.
+    copies = aggregate(tables.parcels, ["pid", SHAPE_HASH], "min(object_id) AS object_id").select("object_id")
+    valid = materialize(valid.join(copies, "object_id", "semi"))
+    shapes = tables.parcels.select("object_id", "pid", "geom").join(valid.select("object_id"), "object_id", "semi")
+    held = locate(spots, shapes, grid_for_points(spots, valid)).where("object_id IS NOT NULL")
+    held = skew_join(held, own.selectExpr("*", "true AS is_own"), ["aan", "pid"], "left")
+    holders = materialize(aggregate(held, spot, "min(struct(is_own IS NULL AS is_other, object_id, pid)) AS holder"))
+
+    astray = materialize(spots.join(holders.where("NOT holder.is_other"), spot, "anti"))
+    owned = skew_join(skew_join(own, astray.select("aan").distinct(), "aan", "semi"), valid, "pid")
+    distances = distance_to_own(astray, materialize(owned.select("aan", "object_id", *BOX)), tables.parcels)
+
+    status = f"""CASE WHEN NOT {finite("x", "y")} THEN 'NO_POSITION' WHEN holder IS NULL THEN 'OFF_FABRIC'
+                      WHEN holder.is_other THEN 'ON_OTHER' ELSE 'ON_OWN' END AS status"""
+    distance = f"if(NOT holder.is_other OR distance < {DISTANCE_TOLERANCE}, 0D, distance) AS distance"
+    found = skew_join(skew_join(points, holders, spot, "left"), distances, spot, "left")
+    columns = "point_id", "as_stored AS aan", status, "holder.object_id", "holder.pid", distance, "x", "y"
+    audit = materialize(found.selectExpr(*columns))
+    run.store.folder("review").write("points_off_own_land", audit.where("status <> 'ON_OWN'"))
+    return audit.drop("x", "y")
