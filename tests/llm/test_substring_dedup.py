@@ -3,6 +3,7 @@ import re
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, findings, last_if_null, prose
+from zonelevy.llm import packets
 from zonelevy.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 
 PASSAGE = prose(1, 60)
@@ -20,8 +21,9 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0d]+", text or "")
 
 
-@pytest.mark.parametrize("counters_per_word", [4, 0.001])
-def test_removal_equals_brute_force_however_crowded_the_sketch(spark, counters_per_word):
+@pytest.mark.parametrize(("counters_per_word", "most_addresses"), [(4, 3), (0.001, packets.MOST_ADDRESSES)])
+def test_removal_equals_brute_force_with_any_sketch_and_route(spark, monkeypatch, counters_per_word, most_addresses):
+    monkeypatch.setattr(packets, "MOST_ADDRESSES", most_addresses)
     window, owners = 7, {}
     for doc_id, text, _ in sorted(ROWS, key=lambda row: last_if_null(row[0])):
         words = words_of(text)

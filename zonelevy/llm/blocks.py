@@ -1,71 +1,27 @@
 """Documents dealt into blocks of bounded size, for operators that read the same texts in several passes.
 
-A Spark row per word would be several times the size of the corpus. Blocks therefore exchange *packets*: one row per
-sender and receiver that holds compressed arrays of integers. Within one query the texts are shuffled once, and every
-pass reads that same shuffle.
+Within one query the texts are shuffled once, and every pass reads that same shuffle. Between passes, blocks exchange
+packets with as many groups that each look after a part of some hash space.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonelevy.llm.frames import Columns, arrow_schema, record_batch, row_key
+from zonelevy.llm.packets import Routes, per_address
 
-# A task needs about 25 times a block's bytes as memory. Larger blocks make fewer and fuller packets.
+# A task needs about 30 times a block's bytes as memory. Larger blocks make fewer and fuller packets.
 BLOCK_BYTES = 2**23
 # Small inputs are spread over the shuffle partitions only down to blocks of this size.
 _SMALL_BLOCK_BYTES = 2**18
 # Sizes sketches; a wrong guess costs time but changes no result.
 _BYTES_PER_WORD = 6
 
-PACKETS = "sender int, receiver int, arrays array<binary>"
-
-
-def _compress(numbers: np.ndarray) -> bytes:
-    """Integers in their narrowest type, with equally significant bytes together so that they compress well."""
-    numbers = numbers.astype(np.uint64, copy=False)
-    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.tobytes()
-    return bytes([narrow.itemsize]) + len(planes).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _expand(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data[5:], int.from_bytes(data[1:5]), "zstd"), np.uint8).reshape(data[0], -1)
-    return np.stack(planes, axis=1).view(f"u{data[0]}").ravel().astype(np.int64)
-
-
-def send(sender: int, contents: Iterable[tuple[int, Sequence[np.ndarray]]]) -> Columns:
-    """The packets that carry each receiver's arrays."""
-    packets = {int(receiver): [_compress(numbers) for numbers in arrays] for receiver, arrays in contents}
-    return {"sender": [sender] * len(packets), "receiver": list(packets), "arrays": list(packets.values())}
-
-
-def receive(packets: pa.Table) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Each packet's sender and arrays."""
-    for sender, arrays in zip(packets["sender"].to_pylist(), packets["arrays"].to_pylist()):
-        yield sender, [_expand(data) for data in arrays]
-
-
-def by_receiver(receivers: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each receiver in an ascending array, with its run of that array."""
-    starts = np.flatnonzero(np.diff(receivers, prepend=-1))
-    return zip(receivers[starts].tolist(), map(slice, starts, [*starts[1:], len(receivers)]))
-
-
-def answer(packets: DataFrame, work: Callable[[int, pa.Table], Columns]) -> DataFrame:
-    """The packets with which ``work`` replies to all that one receiver got."""
-    fields = arrow_schema(PACKETS)
-
-    def reply(key, received):
-        return pa.Table.from_batches([record_batch(work(key[0].as_py(), received), fields)])
-
-    return packets.groupBy("receiver").applyInArrow(reply, PACKETS)
-
 
 class Blocks:
     """Documents as rows of ``key``, ``text`` and the named other columns, spread evenly over ``count`` blocks.
@@ -78,9 +34,14 @@ class Blocks:
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(math.ceil(n_bytes / block_bytes), min(partitions, n_bytes // _SMALL_BLOCK_BYTES))
         self.likely_words = math.ceil(n_bytes / _BYTES_PER_WORD)
+        self.routes = Routes(self.count)
         rows = docs.select(row_key(), "text", *others)
         self.rows = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(self.count)).cast("int"))
 
+    def answer(self, packets: DataFrame, work: Callable[[int, pa.Table], Columns]) -> DataFrame:
+        """The packets with which ``work(group, packets)`` replies to all that was sent to one group."""
+        return per_address(self.routes.deliver(packets), work)
+
     def read(self, work: Callable[..., Columns], schema: str | StructType, packets: DataFrame | None = None):
         """The rows that ``work(block, documents)`` makes, given also the packets that the block received, if any.
 
@@ -96,5 +57,5 @@ class Blocks:
         blocks = self.rows.groupBy("block")
         if packets is None:
             return blocks.applyInArrow(lambda key, docs: run(key, docs), schema)
-        both = blocks.cogroup(packets.groupBy("receiver"))
+        both = blocks.cogroup(self.routes.deliver(packets).groupBy("address"))
         return both.applyInArrow(lambda key, docs, received: run(key, docs, received), schema)

@@ -13,8 +13,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from zonelevy.llm.blocks import PACKETS, Blocks, answer, by_receiver, receive, send
+from zonelevy.llm.blocks import Blocks
 from zonelevy.llm.frames import Columns
+from zonelevy.llm.packets import PACKETS, receive
 from zonelevy.llm.words import mix
 
 
@@ -25,25 +26,24 @@ class CountMin:
     """
 
     def __init__(self, blocks: Blocks, ceiling: int, depth: int = 2, counters_per_word: float = 4):
-        self.ceiling, self.depth = ceiling, depth
+        self.ceiling, self.depth, self.routes = ceiling, depth, blocks.routes
         self.width = max(1, int(blocks.likely_words * counters_per_word))
         self.slice_width = -(-depth * self.width // blocks.count)
 
     def count(self, blocks: Blocks, keys_of: Callable[[Columns], np.ndarray]) -> DataFrame:
         """Sketch the keys of every block and merge the sketches. Returns the packets that ``estimate`` reads."""
-        return answer(blocks.read(lambda block, docs: self._sketch(block, keys_of(docs)), PACKETS), self._merge)
+        sketches = blocks.read(lambda block, docs: self._sketch(block, keys_of(docs)), PACKETS)
+        return blocks.answer(sketches, self._merge)
 
     def estimate(self, keys: np.ndarray, packets: pa.Table) -> np.ndarray:
         """The estimates for keys that a block sketched, from the packets that it got back."""
-        cells, counts = [np.array([-1])], [np.array([1])]
-        for number, (gaps, totals) in receive(packets):
-            cells.append(number * self.slice_width + np.cumsum(gaps))
-            counts.append(totals)
-        cells, counts = pd.Index(np.concatenate(cells)), np.concatenate(counts)
+        _, cells, counts = receive(packets, 2)
+        # A counter that was not returned is found at place -1, and stands at one.
+        cells, counts = pd.Index(cells), np.append(counts, 1)
         estimates = np.full(len(keys), self.ceiling)
         for row in range(self.depth):
             unsure = np.flatnonzero(estimates > 1)
-            found = cells.get_indexer(self._cells(keys[unsure], row)).clip(0)
+            found = cells.get_indexer(self._cells(keys[unsure], row))
             estimates[unsure] = np.minimum(estimates[unsure], counts[found])
         return estimates
 
@@ -53,16 +53,11 @@ class CountMin:
     def _sketch(self, block: int, keys: np.ndarray) -> Columns:
         touched = np.concatenate([self._cells(keys, row) for row in range(self.depth)])
         cells, counts = np.unique(touched, return_counts=True)
-        slices = (
-            (number, [np.diff(cells[run], prepend=number * self.slice_width), counts[run].clip(0, self.ceiling)])
-            for number, run in by_receiver(cells // self.slice_width)
-        )
-        return send(block, slices)
+        return self.routes.send(block, cells // self.slice_width, cells, counts.clip(0, self.ceiling))
 
     def _merge(self, number: int, packets: pa.Table) -> Columns:
-        counters, touched = np.zeros(self.slice_width, np.min_scalar_type(self.ceiling)), {}
-        for block, (gaps, counts) in receive(packets):
-            cells = touched[block] = np.cumsum(gaps)
-            counters[cells] = np.minimum(counters[cells] + counts, self.ceiling)
-        repeated = ((block, cells[counters[cells] > 1]) for block, cells in touched.items())
-        return send(number, ((block, [np.diff(cells, prepend=0), counters[cells]]) for block, cells in repeated))
+        blocks, cells, counts = receive(packets, 2)
+        places = cells - number * self.slice_width
+        totals = np.bincount(places, counts)[places].astype(np.int64)
+        repeated = np.flatnonzero(totals > 1)
+        return self.routes.send(number, blocks[repeated], cells[repeated], totals[repeated].clip(0, self.ceiling))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonelevy.llm.blocks import BLOCK_BYTES, PACKETS, Blocks, answer, by_receiver, receive, send
+from zonelevy.llm.blocks import BLOCK_BYTES, Blocks
 from zonelevy.llm.count_min import CountMin
 from zonelevy.llm.frames import Columns, unused_name
+from zonelevy.llm.packets import PACKETS, receive
 from zonelevy.llm.ragged import Ragged, bounds_of
 from zonelevy.llm.words import Words, hash_windows
 
@@ -43,48 +44,33 @@ class _Windows:
         return np.repeat(self._ids, np.diff(self.words.bounds))
 
 
-def _claim(block: int, windows: _Windows, suspects: np.ndarray, n_groups: int) -> Columns:
-    """Send each distinct suspect to its group, with the block's earliest document and whether a later one has it."""
+def _claims(windows: _Windows, suspects: np.ndarray) -> list[np.ndarray]:
+    """Each distinct suspect's first place, fingerprint and document, and whether a later document here has it too."""
     high, low, doc_ids = windows.high[suspects], windows.low()[suspects], windows.doc_ids()[suspects]
     kinds = _fingerprints(high, low).dictionary_encode().indices.to_numpy()
     # Documents are in ascending order, and kinds are numbered as they first appear.
     first = np.flatnonzero(np.diff(np.maximum.accumulate(kinds), prepend=-1))
-    later = np.zeros(len(suspects), bool)
-    later[first[kinds[doc_ids > doc_ids[first[kinds]]]]] = True
-    groups = (high % np.uint64(n_groups)).astype(np.min_scalar_type(n_groups))
-    first = first[np.argsort(groups[first], kind="stable")]
-    claims = []
-    for group, run in by_receiver(groups[first].astype(np.int64)):
-        at = first[run]
-        claims.append((group, [np.diff(suspects[at], prepend=0), high[at], low[at], doc_ids[at], later[at]]))
-    return send(block, claims)
-
-
-def _name_owners(group: int, packets: pa.Table) -> Columns:
-    """Tell each block the earliest document of those claimed windows that it must remove somewhere."""
-    blocks, claims = zip(*receive(packets))
-    _, high, low, doc_ids, later = map(np.concatenate, zip(*claims))
+    later = np.zeros(len(first), bool)
+    later[kinds[doc_ids > doc_ids[first[kinds]]]] = True
+    return [suspects[first], high[first], low[first], doc_ids[first], later]
+
+
+def _owners(claims: pa.Table) -> list[np.ndarray]:
+    """The block, place and earliest document of those claimed windows that their block must remove somewhere."""
+    blocks, places, high, low, doc_ids, later = receive(claims, 5)
     kinds = _fingerprints(high, low).dictionary_encode().indices.to_numpy()
     earliest = np.full(len(kinds), _LAST_ID)
     np.minimum.at(earliest, kinds, doc_ids)
-    owners = earliest[kinds]
-    repeated = (owners < doc_ids) | (later > 0)
-    replies, bounds = [], bounds_of([len(claim[0]) for claim in claims])
-    for block, claim, start, end in zip(blocks, claims, bounds, bounds[1:]):
-        lost = repeated[start:end]
-        replies.append((block, [np.diff(np.cumsum(claim[0])[lost], prepend=0), owners[start:end][lost]]))
-    return send(group, replies)
+    repeated = (earliest[kinds] < doc_ids) | (later > 0)
+    return [blocks[repeated], places[repeated], earliest[kinds[repeated]]]
 
 
 def _removed_words(windows: _Windows, packets: pa.Table) -> np.ndarray:
     """Which words lie in a window that an earlier document owns."""
-    repeats = np.zeros(len(windows.high), bool)
-    if len(packets):
-        replies = [(np.cumsum(gaps), owners) for _, (gaps, owners) in receive(packets)]
-        named, owners = map(np.concatenate, zip(*replies))
-        fingerprints = _fingerprints(windows.high, windows.low())
-        found = pc.index_in(fingerprints, fingerprints.take(named)).fill_null(len(named)).to_numpy()
-        repeats = windows.whole & (np.append(owners, _LAST_ID)[found] < windows.doc_ids())
+    _, places, owners = receive(packets, 2)
+    fingerprints = _fingerprints(windows.high, windows.low())
+    found = pc.index_in(fingerprints, fingerprints.take(places)).fill_null(len(places)).to_numpy()
+    repeats = windows.whole & (np.append(owners, _LAST_ID)[found] < windows.doc_ids())
     started = np.cumsum(repeats)
     return started > np.append(np.zeros(windows.length, np.int64), started)[: len(started)]
 
@@ -124,7 +110,8 @@ def find_repeated_passages(
     """
     docs = docs.drop(output)
     blocks = Blocks(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")), block_bytes, "rest")
-    sketch, n_groups = CountMin(blocks, ceiling=2, counters_per_word=counters_per_word), blocks.count
+    sketch = CountMin(blocks, ceiling=2, counters_per_word=counters_per_word)
+    routes, n_groups = blocks.routes, np.uint64(blocks.count)
 
     def keys(block_docs: Columns) -> np.ndarray:
         windows = _Windows(block_docs, window)
@@ -133,7 +120,8 @@ def find_repeated_passages(
     def claim(block: int, block_docs: Columns, counters: pa.Table) -> Columns:
         windows = _Windows(block_docs, window)
         whole = np.flatnonzero(windows.whole)
-        return _claim(block, windows, whole[sketch.estimate(windows.high[whole], counters) > 1], n_groups)
+        places, high, *others = _claims(windows, whole[sketch.estimate(windows.high[whole], counters) > 1])
+        return routes.send(block, (high % n_groups).view(np.int64), places, high, *others)
 
     def cut(_: int, block_docs: Columns, owners: pa.Table) -> Columns:
         windows = _Windows(block_docs, window)
@@ -143,7 +131,8 @@ def find_repeated_passages(
 
     claims = blocks.read(claim, PACKETS, sketch.count(blocks, keys))
     schema = StructType.fromDDL("text string, kept binary, n_words long, n_removed long")
-    rows = blocks.read(cut, schema.add(blocks.rows.schema["rest"]), answer(claims, _name_owners))
+    verdicts = blocks.answer(claims, lambda group, packets: routes.send(group, *_owners(packets)))
+    rows = blocks.read(cut, schema.add(blocks.rows.schema["rest"]), verdicts)
     kept = F.when(F.col("text").isNotNull(), F.col("kept").cast("string")).alias("text")
     columns = [(F.col("text") if name.lower() == "text" else F.col("rest")[name]).alias(name) for name in docs.columns]
     return rows.select(*columns, F.struct("n_words", "n_removed", kept).alias(output))
