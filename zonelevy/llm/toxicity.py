@@ -1,7 +1,7 @@
 """Score texts for toxicity after their obfuscation has been undone.
 
 No word list is built in. The words and word beginnings that are far more frequent in toxic examples than in the
-others are found by counting, and a sparse logistic regression weighs how dense each of these cues is in a text.
+others are found by counting, and a logistic regression weighs how dense each of these cues is in a text.
 """
 
 from dataclasses import dataclass
@@ -26,7 +26,7 @@ _STEMS = range(4, 9)
 _LEAST_RATIO, _LEAST_EVIDENCE = 5.0, 8.0
 # Densities are taken as if a text had this many more words, so that one word does not dominate a short text.
 _DILUTION = 50
-_SPARSITY, _STEPS = 0.5, 500
+_RIDGE, _STEPS = 0.2, 500
 
 
 @dataclass(frozen=True)
@@ -87,13 +87,18 @@ def _probabilities(found: Ragged, densities: np.ndarray, weights: np.ndarray, bi
 
 
 def _fit(found: Ragged, densities: np.ndarray, is_toxic: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
-    """Weights of at least 0 and a bias, by RMSProp on the logistic loss with an L1 penalty."""
+    """Weights of at least 0 and a bias, by RMSProp on the logistic loss.
+
+    A ridge penalty shares the weight among cues that occur together, so that each is still heeded on its own. The
+    rarer class counts for more, by the square root of the imbalance.
+    """
+    emphasis = np.where(is_toxic, np.sqrt((np.sum(~is_toxic) + 1) / (np.sum(is_toxic) + 1)), 1)
     parameters, squares, rows = np.zeros(n_cues + 1), np.zeros(n_cues + 1), found.owners
     for step in range(_STEPS):
-        errors = _probabilities(found, densities, parameters[:-1], parameters[-1]) - is_toxic
+        errors = emphasis * (_probabilities(found, densities, parameters[:-1], parameters[-1]) - is_toxic)
         # One imagined clean text without cues keeps such texts clean when there is nothing to learn from.
         imagined = (1 + np.tanh(parameters[-1] / 2)) / 2
-        slopes = np.bincount(found.values, errors[rows] * densities, n_cues) + _SPARSITY
+        slopes = np.bincount(found.values, errors[rows] * densities, n_cues) + _RIDGE * parameters[:-1]
         slopes = np.append(slopes, errors.sum() + imagined)
         squares += (slopes**2 - squares) / min(step + 1, 10)
         parameters -= 0.1 * (1 - step / _STEPS) * slopes / (np.sqrt(squares) + 1e-9)
@@ -127,7 +132,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_examples: int
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
-    """Every row with ``output.score``, the probability that its restored text is toxic, and ``output.n_cues``.
+    """Every row with ``output.score``, from 0 to 1 for how toxic its restored text is, and ``output.n_cues``.
 
     A null or empty text scores like any other without cues. Long texts are read whole, each row is scored from its
     own text alone, and no rows give no rows.
