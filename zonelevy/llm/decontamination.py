@@ -25,6 +25,8 @@ from zonelevy.session import materialize
 # The filter has 2 ** 14 to 2 ** 22 words of 64 bits, so at most 32 MB. These bits of a seed pick four in one word.
 _FILTER_BITS = range(14, 23)
 _FILTER_SHIFTS = (0, 6, 12, 18)
+# Up to so many contaminated documents are broadcast, which spares shuffling the texts of the clean ones.
+MOST_BROADCAST_LEAKS = 500_000
 
 
 @dataclass(frozen=True)
@@ -149,7 +151,8 @@ def mark_contamination(
     counted_to = F.greatest(F.max("last_word").over(earlier), F.col("first_word") - 1)
     overlaps = find_overlaps(docs, benchmark, rule).withColumn("new_words", F.col("last_word") - counted_to)
     totals = ("sum(greatest(new_words, 0)) AS n_words", "min(first_word) AS first_word", "min(item_id) AS item_id")
-    return attach(docs, row_key(), materialize(aggregate(overlaps, ["key"], *totals)), output)
+    leaks = materialize(aggregate(overlaps, ["key"], *totals))
+    return attach(docs, row_key(), F.broadcast(leaks) if leaks.count() <= MOST_BROADCAST_LEAKS else leaks, output)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
