@@ -70,3 +70,10 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatc
     ids = sorted((row.doc_id for row in kept.where("group = 7").collect()), key=last_if_null)
     assert ids == [-5, 1, 9001, 9002, 9003, 9004, 9005, 9006, 9006, None, None]
     assert sum(counted) < 20 * len(rows)
+
+
+def test_dropping_copies_shuffles_the_kept_texts_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = drop_near_duplicates(documents(session, [(1, "a")]))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]

@@ -117,7 +117,7 @@ ROW_KEY = "struct<doc_id: long, text_hash: long>"
 
 def row_key() -> Column:
     """What tells documents apart even if ids are null or repeated. Rows with equal keys are the same document."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY).alias("key")
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame, output: str) -> DataFrame:

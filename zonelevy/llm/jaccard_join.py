@@ -23,6 +23,7 @@ from zonelevy.operators.graph import connected_components
 from zonelevy.operators.relational import aggregate, skew_join
 from zonelevy.session import materialize
 
+FRAGMENTS = 8
 _SETS = f"key {ROW_KEY}, node long, size int, digest struct<high: long, low: long>, shared array<long>"
 # Each pass over the unconnected documents may try this many times more partners than the pass before.
 _EFFORT_GROWTH = 16
@@ -148,24 +149,8 @@ def _components(sets: DataFrame, distinct_nodes: DataFrame, percent: int, n_frag
         members, effort = members.where(f"outsiders > {effort}"), effort * _EFFORT_GROWTH
 
 
-def find_near_duplicates(
-    docs: DataFrame,
-    shingle_words: int = 5,
-    percent: int = 80,
-    output: str = "group",
-    n_fragments: int = 8,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Every row with ``output.n_shingles``, ``output.component_id`` and ``output.is_first``.
-
-    Words lie between ASCII white space, with A to Z in lower case. Two documents link if their sets of shingles have
-    a Jaccard similarity of at least ``percent``. A component is named by its smallest ``doc_id``, and that document
-    is its first; among different texts with that id, a hash decides.
-
-    A text with too few words is one shingle. A null or wordless text has none and links with nothing. Long texts are
-    read whole. Null ids come last, and name a component only if all its ids are null. Repeated rows get the same
-    answer, and no rows give no rows. The last two parameters change only how the work is spread.
-    """
+def _findings(docs: DataFrame, shingle_words: int, percent: int, n_fragments: int, block_bytes: int) -> DataFrame:
+    """One row per distinct ``key``, with ``n_shingles``, ``component_id`` and ``is_first``."""
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be a percentage above 0.")
     sets = _ordered_sets(docs, shingle_words, percent, block_bytes)
@@ -177,18 +162,38 @@ def find_near_duplicates(
     members = skew_join(linkable.select("key", "digest").distinct(), by_digest, "digest")
     firsts = aggregate(members, ["component"], "min(struct(key.doc_id IS NULL AS nameless, key)).key AS first")
     named = skew_join(members, firsts, "component").select("key", "first")
-    findings = (
+    return (
         sets.selectExpr("key", "bigint(size) AS n_shingles")
         .distinct()
         .join(named, "key", "left")
         .withColumn("first", F.coalesce("first", "key"))
         .selectExpr("key", "n_shingles", "first.doc_id AS component_id", "first = key AS is_first")
     )
-    return attach(docs, row_key(), findings, output)
+
+
+def find_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    output: str = "group",
+    n_fragments: int = FRAGMENTS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Every row with ``output.n_shingles``, ``output.component_id`` and ``output.is_first``.
+
+    Words lie between ASCII white space, with A to Z in lower case. Two documents link if their sets of shingles have
+    a Jaccard similarity of at least ``percent``. A component is named by its smallest ``doc_id``, and that document
+    is its first; among different texts with that id, a hash decides.
+
+    A text with too few words is one shingle. A null or wordless text has none and links with nothing. Long texts are
+    read whole. Null ids come last, and name a component only if all its ids are null. Repeated rows get the same
+    answer, and no rows give no rows. The last two parameters change only how the work is spread.
+    """
+    return attach(docs, row_key(), _findings(docs, shingle_words, percent, n_fragments, block_bytes), output)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The first document of every component, unchanged. Of rows that repeat its id and text, one stays."""
-    name = unused_name(docs, "group")
-    firsts = find_near_duplicates(docs, shingle_words, percent, name).where(F.col(name)["is_first"])
-    return firsts.withColumn(name, row_key()).dropDuplicates([name]).drop(name)
+    key = unused_name(docs, "key")
+    firsts = _findings(docs, shingle_words, percent, FRAGMENTS, BLOCK_BYTES).where("is_first").select("key").toDF(key)
+    return docs.withColumn(key, row_key()).join(firsts, key, "semi").dropDuplicates([key]).drop(key)
