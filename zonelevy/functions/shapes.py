@@ -70,6 +70,6 @@ def valid_only(shapes: DataFrame) -> DataFrame:
     return with_measures(shapes).where("problem IS NULL").select(shapes.columns)
 
 
-def surveyed(shapes: DataFrame) -> DataFrame:
+def with_profile(shapes: DataFrame) -> DataFrame:
     """Add the measures, the bounding box and ``n_points``: all that later steps need to know without the shape."""
     return with_bounding_box(with_measures(shapes)).selectExpr("*", "array_size(flatten(flatten(geom))) AS n_points")

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from zonelevy.config import SLIVER
-from zonelevy.functions.shapes import surveyed, with_bounding_box
+from zonelevy.functions.shapes import with_bounding_box, with_profile
 from zonelevy.functions.text import array_of, blank
 from zonelevy.operators import regions
 from zonelevy.operators.grid import TILE, Grid
@@ -21,7 +21,7 @@ AREA_NOISE = 1e-7
 
 def measure_records(parcels: DataFrame) -> DataFrame:
     """Each record's ``object_id``, ``pid``, ``problem``, ``area``, bounding box and ``n_points``, without its shape."""
-    return surveyed(parcels.select("object_id", "pid", "geom")).drop("geom", "perimeter")
+    return with_profile(parcels.select("object_id", "pid", "geom")).drop("geom", "perimeter")
 
 
 def collapse_copies(zones: DataFrame) -> DataFrame:

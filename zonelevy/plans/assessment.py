@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import CURRENT, Season
-from zonelevy.functions.shapes import surveyed
+from zonelevy.functions.shapes import with_profile
 from zonelevy.functions.text import too_long
 from zonelevy.operators.billing import apply_priorities, bill, condo_links, file_under_payer, payers
 from zonelevy.operators.grid import Grid
@@ -74,7 +74,7 @@ class Assessment:
     @cached_property
     def measured_zones(self) -> DataFrame:
         """The zones in force, validated and measured, with their shapes."""
-        return surveyed(self.zones.select("layer", "zone_id", "code", "geom"))
+        return with_profile(self.zones.select("layer", "zone_id", "code", "geom"))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -96,7 +96,8 @@ class Assessment:
     @cached_property
     def overlay(self) -> DataFrame:
         """``layer``, ``pid``, ``code``, ``frequency``, ``area``: each parcel's ground per code, null included."""
-        zones, invalid = concurrently(self.measure().tables.spark, lambda: self.tiled_zones, lambda: self.invalid_ids)
+        self.measure()
+        zones, invalid = concurrently(self.tables.spark, lambda: self.tiled_zones, lambda: self.invalid_ids)
         return summarize(zones.fragments(self.tables.parcels, self.records, invalid))
 
     @cached_property
