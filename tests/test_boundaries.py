@@ -132,6 +132,7 @@ def test_snapping_moves_corners_and_bends_edges_within_the_tolerance_only(spark)
     zones = frame(spark, "zones", [*zones, zone(9, "bid", "invalid", [])])
     snapped = with_measures(snap_to_fabric(zones, frame(spark, "parcels", [*LOTS, (4, "p", None)]), 0.1))
     assert bag(snapped, "code", "area") == {(case, area): 1 for case, (_, area) in shapes.items()}
+    assert bag(snapped.where("NOT is_snapped"), "code") == {("would collapse",): 1}
 
 
 def test_snapping_frees_a_neighbour_of_a_sliver_fee_and_tips_a_near_half(spark, tmp_path):

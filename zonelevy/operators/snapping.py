@@ -37,7 +37,7 @@ def snap_to_fabric(zones: DataFrame, parcels: DataFrame, tolerance: float) -> Da
     """The valid zones, with boundaries that pass within ``tolerance`` of a lot line moved onto it.
 
     Corners move, and edges are bent through the lot corners that they pass. Parcels never move. A zone that
-    this would make invalid stays as it is.
+    this would make invalid stays as it is, and is not ``is_snapped``.
     """
     grid = Grid.fit(zones, parcels, min_size=tolerance)
     zones = materialize(valid_only(zones))
@@ -52,4 +52,5 @@ def snap_to_fabric(zones: DataFrame, parcels: DataFrame, tolerance: float) -> Da
     )
     snapped = valid_only(_shapes(moved.union(passed))).withColumnRenamed("geom", "snapped")
     both = zones.join(snapped, "zone_id", "left")
-    return both.selectExpr("* EXCEPT (geom, snapped)", "coalesce(snapped, geom) AS geom")
+    outcome = "coalesce(snapped, geom) AS geom", "snapped IS NOT NULL AS is_snapped"
+    return both.selectExpr("* EXCEPT (geom, snapped)", *outcome)
