@@ -39,10 +39,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in left.values())
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert len(tokens) == docs.count() and all(len(row.ids) == 4 * row.n_tokens > 0 for row in tokens)
+    (decoded,) = (row.decoded for row in tokens if row.doc_id == 7)
+    assert decoded.replace("</w>", "").split() == list("".join(texts[7].split()))
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("benchmark", BENCHMARK)):
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids"], 0)
+    assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens", "decoded"], 0)

@@ -146,21 +146,23 @@ class BpeDecoder:
         return pc.binary_join(known.holding(self._labels.take(known.values)).to_lists(), self._separator)
 
 
-def encode_texts(docs: DataFrame, tokenizer: dict, output: str = "tokens") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: dict, output: str = "tokens", round_trip: bool = False) -> DataFrame:
     """Every row with ``output.ids``, packed as little-endian unsigned 32-bit integers, and ``output.n_tokens``.
 
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or padding. A null text
     is empty and has none. Texts and words of any length are encoded whole. Each row is encoded on its own, so ids,
-    repeats and other columns play no part, and no rows give no rows.
+    repeats and other columns play no part, and no rows give no rows. A ``round_trip`` adds the text that the ids
+    decode to, as ``output.decoded``.
     """
-    encoder = BpeEncoder(tokenizer)
+    encoder, decoder = BpeEncoder(tokenizer), round_trip and BpeDecoder(tokenizer)
+    schema = "ids binary, n_tokens long" + (", decoded string" if round_trip else "")
     encode = once_per_worker(docs.sparkSession, lambda: encoder.splitter.text_encoder(encoder.encode))
 
     def run_automaton(texts: pa.Array) -> dict:
         ids = encode(texts)
-        return {"ids": ids.to_binary(), "n_tokens": ids.lengths}
+        return {"ids": ids.to_binary(), "n_tokens": ids.lengths, "decoded": round_trip and decoder.decode(ids)}
 
-    return docs.withColumn(output, text_function(run_automaton, "ids binary, n_tokens long")(valid_text()))
+    return docs.withColumn(output, text_function(run_automaton, schema)(valid_text()))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: dict, ids: str = "tokens.ids", output: str = "decoded") -> DataFrame:
