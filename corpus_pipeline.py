@@ -49,9 +49,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and packed ``ids``. Null and empty texts have no tokens."""
+    """Each row's ``doc_id``, packed ``ids``, ``n_tokens`` and ``decoded`` text. Null texts are empty."""
     suit_to_texts(spark)
-    return encode_texts(docs, read_tokenizer(TOKENIZER)).select("doc_id", "tokens.n_tokens", "tokens.ids")
+    return encode_texts(docs, read_tokenizer(TOKENIZER), round_trip=True).select("doc_id", "tokens.*")
 
 
 STAGES = [
