@@ -34,7 +34,8 @@ DENSE = [prose(number, 10, vocabulary=22) for number in range(500)]
 
 
 @pytest.mark.parametrize(("texts", "length", "percent"), [(FAMILIES, 5, 80), (DENSE, 1, 75)], ids=["families", "dense"])
-def test_components_equal_those_of_all_pairs(spark, texts, length, percent):
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, texts, length, percent):
+    monkeypatch.setattr(jaccard_join, "MOST_BROADCAST_IDS", 300)
     rows = [(1000 - number, text, "en") for number, text in enumerate(texts)] + ODD_ROWS
     result = find_near_duplicates(documents(spark, rows), length, percent, n_fragments=3, block_bytes=200_000)
     found = findings(result, "group")

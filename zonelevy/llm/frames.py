@@ -88,6 +88,17 @@ def total_counts(rows: DataFrame, tally: Callable[[pa.RecordBatch, np.ndarray],
     return totals
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark drop the shuffles behind the rows at once, not at its next garbage collection."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(setting, before)
+
+
 def draw(*keys: Column | str, seed: int = 0) -> Column:
     """A uniform number strictly between 0 and 1 that depends only on the keys, so a retried task draws it again."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / 2.0**52

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from zonelevy.llm.blocks import BLOCK_BYTES, Blocks
 from zonelevy.llm.count_min import CountMin
-from zonelevy.llm.frames import ROW_KEY, Columns, attach, draw, row_key, unused_name
+from zonelevy.llm.frames import ROW_KEY, Columns, attach, draw, materialize_and_release, row_key, unused_name
 from zonelevy.llm.ragged import Ragged
 from zonelevy.llm.words import Words, hash_windows, mix
 from zonelevy.operators.graph import connected_components
@@ -27,6 +27,8 @@ FRAGMENTS = 8
 _SETS = f"key {ROW_KEY}, node long, size int, digest struct<high: long, low: long>, shared array<long>"
 # Each pass over the unconnected documents may try this many times more partners than the pass before.
 _EFFORT_GROWTH = 16
+# Up to so many pairs, their ids are broadcast so that no other set is cut up and shuffled.
+MOST_BROADCAST_IDS = 2_000_000
 
 
 def _shingle_sets(texts: pa.Array, length: int) -> Ragged:
@@ -76,23 +78,29 @@ def _ordered_sets(docs: DataFrame, length: int, percent: int, block_bytes: int)
         }
 
     counters = sketch.count(blocks, lambda block_docs: _shingle_sets(block_docs["text"], length).values)
-    return materialize(blocks.read(order, _SETS, counters))
+    return materialize_and_release(blocks.read(order, _SETS, counters))
 
 
-def _segments(sets: DataFrame, n_fragments: int) -> DataFrame:
-    """Each set's ``shingles`` per ``fragment``. The cuts only balance the fragments, so estimates do for them."""
+def _fragment_cuts(sets: DataFrame, n_fragments: int) -> list[int]:
+    """Where to cut the global order. The cuts only balance the fragments, so estimates do for them."""
     any_shingle = sets.selectExpr("shared[pmod(hash(node), size(shared))] AS shingle")
     quantiles = any_shingle.approxQuantile("shingle", [cut / n_fragments for cut in range(n_fragments)], 0.01)
-    cuts = [0, *sorted({int(cut) for cut in quantiles[1:]}), 2**63 - 1]
-    pieces = ", ".join(f"filter(shared, s -> s >= {low}L AND s < {high}L)" for low, high in zip(cuts, cuts[1:]))
-    return sets.selectExpr("node", f"posexplode(array({pieces})) AS (fragment, shingles)").where("size(shingles) > 0")
+    return [0, *sorted({int(cut) for cut in quantiles[1:]}), 2**63 - 1]
 
 
-def _links_among(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+def _links_among(pairs: DataFrame, sets: DataFrame, cuts: list[int], percent: int) -> DataFrame:
     """The pairs ``a, b``, whose set sizes add up to ``sizes``, that reach the threshold."""
-    first = segments.selectExpr("node AS a", "fragment", "shingles AS of_a")
-    second = segments.selectExpr("node AS b", "fragment", "shingles AS of_b")
-    side_by_side = materialize(pairs.distinct()).join(first, "a").join(second, ["b", "fragment"])
+    pairs = materialize(pairs)
+    are_few = pairs.count() <= MOST_BROADCAST_IDS
+    pieces = ", ".join(f"filter(shared, s -> s >= {low}L AND s < {high}L)" for low, high in zip(cuts, cuts[1:]))
+
+    def segments(side: str) -> DataFrame:
+        own = sets.selectExpr(f"node AS {side}", "shared")
+        paired = own.join(F.broadcast(pairs.select(side)), side, "semi") if are_few else own
+        split = paired.selectExpr(side, f"posexplode(array({pieces})) AS (fragment, of_{side})")
+        return split.where(f"size(of_{side}) > 0")
+
+    side_by_side = pairs.join(segments("a"), "a").join(segments("b"), ["b", "fragment"])
     partial = side_by_side.selectExpr("a", "b", "sizes", "size(array_intersect(of_a, of_b)) AS overlap")
     summed = aggregate(partial, ["a", "b", "sizes"], "sum(overlap) AS overlap")
     return materialize(summed.where(f"100 * overlap >= {percent} * (sizes - overlap)").select("a", "b"))
@@ -104,7 +112,7 @@ def _components(sets: DataFrame, distinct_nodes: DataFrame, percent: int, n_frag
     def may_link(rest: str, other_size: str) -> str:
         return f"{100 + percent}L * {rest} >= {percent}L * (size + {other_size})"
 
-    segments = _segments(sets, n_fragments)
+    cuts = _fragment_cuts(sets, n_fragments)
     prefix = f"slice(shared, 1, size(shared) + 1 - int(({percent}L * size + 99) DIV 100))"
     prefixes = sets.selectExpr("node", "size", "size(shared) AS n_shared", f"{prefix} AS prefix")
     postings = (
@@ -113,15 +121,16 @@ def _components(sets: DataFrame, distinct_nodes: DataFrame, percent: int, n_frag
         .selectExpr("shingle", "node", "size", "n_shared - place AS rest")
     )
 
-    # First, everything listed under a shingle is tried against the set that has the fewest rarer shingles.
+    # The sets that have a shingle among their rarest form its list. Its anchor has the fewest rarer shingles still.
     central = "min(struct(size - rest AS rarer, size, node, rest)) AS anchor"
     lists = aggregate(postings, ["shingle"], central, "min(size) AS smallest", "count(*) AS n").where("n > 1")
-    members = skew_join(postings, lists, "shingle").where(f"node <> anchor.node AND {may_link('rest', 'smallest')}")
-    members = materialize(members.select("shingle", "node", "size", "rest", "anchor"))
-    to_anchor = members.where(may_link("least(rest, anchor.rest)", "anchor.size"))
-    pairs = to_anchor.selectExpr("node AS a", "anchor.node AS b", "size + anchor.size AS sizes")
-    links = _links_among(pairs, segments, percent)
-    components = materialize(connected_components(links))
+    members = materialize(skew_join(postings, lists, "shingle").where(may_link("rest", "smallest")))
+
+    # First every set tries one anchor, that of its longest list. That already connects most near copies.
+    to_anchor = members.where(f"node <> anchor.node AND {may_link('least(rest, anchor.rest)', 'anchor.size')}")
+    chosen = aggregate(to_anchor, ["node AS a", "size"], "max(struct(n, anchor.node, anchor.size)) AS anchor")
+    links = _links_among(chosen.selectExpr("a", "anchor.node AS b", "size + anchor.size AS sizes"), sets, cuts, percent)
+    components = materialize(connected_components(links, links.count()))
 
     # Then the outsiders of each list, those not in its main component, try ever more members, and finally all.
     effort = _EFFORT_GROWTH
@@ -141,9 +150,10 @@ def _components(sets: DataFrame, distinct_nodes: DataFrame, percent: int, n_frag
             .where(f"component <> other.component AND {may_link('least(rest, other.rest)', 'other.size')}")
             .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b", "size + other.size AS sizes")
         )
-        new_links = _links_among(pairs, segments, percent)
+        new_links = _links_among(pairs.distinct(), sets, cuts, percent)
         if not new_links.isEmpty():
-            components = materialize(connected_components(components.toDF("a", "b").union(new_links)))
+            links = components.toDF("a", "b").union(new_links)
+            components = materialize(connected_components(links, links.count()))
         if most_outsiders <= effort:
             return components
         members, effort = members.where(f"outsiders > {effort}"), effort * _EFFORT_GROWTH
