@@ -164,10 +164,14 @@ class Assessment:
         return isinstance(basis, dict) and self.terms(stage)[layer].items() <= basis.items() and self.store.has(name)
 
     def has_stored_roll(self, or_fail: bool = False) -> bool:
-        """Whether this season's working roll is stored. ``or_fail`` makes a roll on other terms an error."""
+        """Whether this season's working roll is stored. ``or_fail`` makes a roll on other terms an error.
+
+        A roll that records no terms was put there by other means, and is taken on trust.
+        """
         if not self.store.has(ROLL):
             return False
-        stored, wanted = self.store.basis(ROLL) or {}, self.roll_terms()
+        wanted = self.roll_terms()
+        stored = self.store.basis(ROLL) or wanted
         differing = sorted(key for key in stored.keys() | wanted if stored.get(key) != wanted.get(key))
         if differing and or_fail:
             raise ValueError(f"The roll in {self.store.root} was made on other terms, for {', '.join(differing)}.")
