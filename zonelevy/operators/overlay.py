@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from zonelevy.config import SLIVER
 from zonelevy.functions.shapes import with_bounding_box, with_profile
-from zonelevy.functions.text import array_of, blank
+from zonelevy.functions.text import array_of, blank, literal
 from zonelevy.operators import regions
 from zonelevy.operators.grid import TILE, Grid
 from zonelevy.operators.relational import aggregate, if_small, skew_join, union_all
@@ -110,8 +110,10 @@ class TiledZones:
         Slivers are dropped. ``records`` is ``measure_records(parcels)``, for callers that already have it.
         """
         lots = self.prepare("cover").lots(parcels, invalid)
-        outside = self._uncovered(lots, measure_records(parcels) if records is None else records)
-        return union_all([self.overlaps(lots), outside.where(f"area >= {SLIVER}")])
+        records = measure_records(parcels) if records is None else records
+        if len(self.layers) == 1:
+            return self._in_one_join(lots, records).where(f"area >= {SLIVER}")
+        return union_all([self.overlaps(lots), self._uncovered(lots, records).where(f"area >= {SLIVER}")])
 
     def fragments_with_shapes(self, parcels: DataFrame, records: DataFrame) -> DataFrame:
         """The fragments, each with its ``geom``. The grid must cover all of the parcels.
@@ -132,6 +134,15 @@ class TiledZones:
         redrawn = regions.outline(inside.union(outside), cut.columns, self.grid)
         return whole.selectExpr(*FRAGMENT, "area", "geom").union(redrawn)
 
+    def _in_one_join(self, lots: DataFrame, records: DataFrame) -> DataFrame:
+        """The fragments of a single layer. Its cover is one more zone, whose share is taken off the record's area."""
+        keys, zones = [*FRAGMENT, "copies"], union_all([self.pieces, self.cover.selectExpr("*", "1L AS copies")])
+        shares = regions.area_terms(lots, zones, keys, crowded=self.crowded)
+        signed = shares.selectExpr(*keys, "if(zone_id IS NULL, -area, area) AS area")
+        layer = f"{literal(self.layers[0])} AS layer"
+        whole = records.where("problem IS NULL").selectExpr(layer, "object_id", "pid", "1L AS copies", "area")
+        return aggregate(union_all([signed, whole]), keys, "sum(area) AS area")
+
     def _uncovered(self, lots: DataFrame, records: DataFrame) -> DataFrame:
         """Each record's area less what each layer covers. Layers cross the shuffle as columns of one row."""
         numbered = self.cover.selectExpr("*", f"array_position({array_of(self.layers)}, layer) - 1 AS layer_no")

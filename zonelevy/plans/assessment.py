@@ -122,6 +122,8 @@ class Assessment:
     @cached_property
     def billed(self) -> DataFrame:
         """``layer``, ``pid``, ``aan``, ``code``, and the ``reason`` why the billing system would refuse the row."""
+        # The payers do not depend on the ground, so they are worked out while the zones are being tiled.
+        concurrently(self.tables.spark, lambda: self.assigned, lambda: self.keep("payers"))
         filed = file_under_payer(bill(self.assigned, self.payers, self.season.layers))
         return filed.selectExpr("*", f"{too_long()} AS reason")
 

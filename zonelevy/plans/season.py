@@ -113,7 +113,7 @@ def run_season(tables: Inputs, store: Store, season: Season) -> DataFrame:
     """Every step from polygons to the published roll. A failure stops the run before anything is published."""
     tables.check("parcels", "zones", "accounts", "relations", "exemptions", "manual_lists")
     run = on_frozen_fabric(tables, store, season)
-    store_overlay(run)
+    concurrently(tables.spark, partial(store_overlay, run), partial(run.keep, "payers"))
     store_final_tables(run)
     return publish(run.save_roll(run.roll), store)
 

@@ -14,8 +14,10 @@ MOST_CONCURRENT_JOBS = 6
 STARTUP_SETTINGS = {"spark.sql.codegen.cache.maxEntries": "2000"}
 
 # Used wherever the cluster has not chosen its own. Tile joins do much work per byte, so their skew is worth
-# splitting early; and the streams keep a row per key for good, which should not sit on the heap.
+# splitting early and their small partitions are worth keeping apart; and the streams keep a row per key for good,
+# which should not sit on the heap.
 DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.streaming.stateStore.providerClass": (
