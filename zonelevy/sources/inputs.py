@@ -17,6 +17,8 @@ STRICT_TEXT = {"mode": "FAILFAST", "header": True, "enforceSchema": False, "esca
 BYTES_PER_BATCH = 64 * 2**30
 # Shuffling a file below this size takes longer than working through it in one task.
 SMALL_FILE = 5 * 2**20
+# Writers commonly fill a row group up to this size, and only one task can read it.
+ROW_GROUP = 128 * 2**20
 
 
 class Inputs:
@@ -107,11 +109,9 @@ def _as_declared(found: StructType, name: str) -> StructType:
 
 
 def _spread(shapes: DataFrame, file_size: int) -> DataFrame:
-    """Deal out a large single file to all cores if it has too few row groups, since shapes are costly per row."""
+    """Deal out a single file to all cores if its size suggests too few row groups, since shapes are costly per row."""
     cores = shapes.sparkSession.sparkContext.defaultParallelism
-    if file_size > SMALL_FILE and shapes.selectExpr("spark_partition_id()").distinct().count() <= cores / 2:
-        return shapes.repartition(cores)
-    return shapes
+    return shapes.repartition(cores) if SMALL_FILE < file_size <= ROW_GROUP * (cores // 2) else shapes
 
 
 def _checked(table: DataFrame, name: str, keep_others: bool = False) -> DataFrame:
