@@ -68,6 +68,12 @@ def test_shapes_in_one_large_row_group_are_dealt_out(spark, town, monkeypatch):
     assert n_tasks() == spark.sparkContext.defaultParallelism
 
 
+def test_a_file_with_row_groups_for_all_cores_is_not_shuffled(spark, town, monkeypatch):
+    monkeypatch.setattr(inputs, "SMALL_FILE", 10)
+    monkeypatch.setattr(inputs, "ROW_GROUP", 10)
+    assert "Exchange" not in executed_plan(Inputs(spark, town).parcels)
+
+
 def test_copies_of_a_zone_over_copies_of_a_parcel_are_counted_without_being_paired(spark):
     copies = "explode(sequence(1L, 30000L))"
     parcels = frame(spark, "parcels", [(0, "p", box(0, 0, 10, 10))]).selectExpr(f"{copies} AS object_id", "pid", "geom")
@@ -93,6 +99,21 @@ def test_the_roll_needs_no_nested_loop_and_no_single_task(cluster, town):
     assert plan.count("MapInArrow") == 1
 
 
+def test_covered_and_uncovered_ground_come_from_one_join(cluster, town):
+    plan = executed_plan(Assessment(Inputs(cluster, town)).overlay)
+    assert len(re.findall(r"SortMergeJoin.*xmin", plan)) == 1
+
+
+@pytest.mark.parametrize("n_stacked", [2, regions.PIECES_PER_MERGE + 1])
+def test_only_zones_that_share_a_tile_are_merged(spark, n_stacked):
+    stacked = [zone(n, "bid", "B000", box(1, 1, 5, 5)) for n in range(n_stacked)]
+    zones = frame(spark, "zones", [*stacked, zone(100, "bid", "B010", box(17, 1, 19, 5))])
+    tiled = TiledZones(zones, ["bid"], Grid(16.0, (0, 0, 30, 10)))
+    assert bag(tiled.stencil.where("is_cover"), "zone_id", "area") == {(None, 16): 1, (100, 8): 1}
+    fragments = tiled.fragments(frame(spark, "parcels", [(1, "p", box(0, 0, 30, 10))]))
+    assert bag(fragments, "code", "area") == {("B000", 16): n_stacked, ("B010", 8): 1, (None, 276): 1}
+
+
 def test_an_audit_of_presence_reads_no_shapes_and_runs_no_python(spark, town):
     plan = executed_plan(fabric_audit.account_coverage(spark, town))
     assert not re.search("geom|Python|Arrow", plan)

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonelevy.config import SLIVER
-from zonelevy.functions.shapes import with_bounding_box, with_profile
+from zonelevy.functions.shapes import fields_of, with_bounding_box, with_profile
 from zonelevy.functions.text import array_of, blank, literal
 from zonelevy.operators import regions
 from zonelevy.operators.grid import TILE, Grid
@@ -64,9 +65,17 @@ class TiledZones:
         self.pieces = materialize(zones)
 
     @cached_property
-    def cover(self) -> DataFrame:
-        """The union of each layer's zones. Adding up the zones instead would count their overlaps twice."""
-        return regions.dissolve(self.pieces, ["layer"], self.grid)
+    def stencil(self) -> DataFrame:
+        """The pieces, and under a null zone the union of a layer's pieces in each tile where it has several.
+
+        The rows marked ``is_cover`` hold a layer's ground once; adding up its zones would count their overlaps twice.
+        A piece that is alone in its tile serves as both, so it is neither merged nor laid over a parcel again.
+        """
+        place = ["layer", *TILE]
+        several = aggregate(self.pieces, place, "count(*) AS n").where("n > 1")
+        marked = skew_join(self.pieces, several, place, "left").selectExpr("* EXCEPT (n)", "n IS NULL AS is_cover")
+        merged = regions.dissolve(self.pieces, ["layer"], self.grid, only_several=True)
+        return union_all([marked, merged.selectExpr("*", "true AS is_cover")])
 
     @cached_property
     def crowded(self) -> DataFrame | None:
@@ -85,9 +94,9 @@ class TiledZones:
         concurrently(self.pieces.sparkSession, *steps)
         return self
 
-    def keep_cover(self) -> "TiledZones":
-        """Compute the cover once, for zones that will be used several times."""
-        self.cover = materialize(self.prepare("cover").cover)
+    def keep_stencil(self) -> "TiledZones":
+        """Compute the stencil once, for zones that will be used several times."""
+        self.stencil = materialize(self.prepare("stencil").stencil)
         return self
 
     def lots(self, parcels: DataFrame, invalid: DataFrame | None = None) -> DataFrame:
@@ -109,11 +118,13 @@ class TiledZones:
 
         Slivers are dropped. ``records`` is ``measure_records(parcels)``, for callers that already have it.
         """
-        lots = self.prepare("cover").lots(parcels, invalid)
-        records = measure_records(parcels) if records is None else records
-        if len(self.layers) == 1:
-            return self._in_one_join(lots, records).where(f"area >= {SLIVER}")
-        return union_all([self.overlaps(lots), self._uncovered(lots, records).where(f"area >= {SLIVER}")])
+        lots, keys = self.prepare("stencil").lots(parcels, invalid), [*FRAGMENT, "copies"]
+        terms = regions.area_terms(lots, self.stencil, [*keys, "is_cover"], crowded=self.crowded)
+        sums = aggregate(terms, keys, "sum(area) AS area", "sum(if(is_cover, area, 0)) AS covered")
+        # Behind a generator, both uses ask for the same rows and columns, so Spark runs the join only once.
+        shares = sums.select(fields_of(F.struct("*")))
+        uncovered = self._uncovered(shares, measure_records(parcels) if records is None else records)
+        return union_all([shares.where("zone_id IS NOT NULL").drop("covered"), uncovered]).where(f"area >= {SLIVER}")
 
     def fragments_with_shapes(self, parcels: DataFrame, records: DataFrame) -> DataFrame:
         """The fragments, each with its ``geom``. The grid must cover all of the parcels.
@@ -121,7 +132,7 @@ class TiledZones:
         Most fragments are whole records and keep the stored shape; only those that a boundary cuts are redrawn.
         """
         record_areas = records.selectExpr("object_id", "area AS record_area")
-        sized = materialize(skew_join(self.keep_cover().fragments(parcels, records), record_areas, "object_id"))
+        sized = materialize(skew_join(self.keep_stencil().fragments(parcels, records), record_areas, "object_id"))
         is_whole = f"area > record_area - {AREA_NOISE}"
         whole = sized.where(is_whole).join(parcels.select("object_id", "geom"), "object_id")
 
@@ -130,27 +141,17 @@ class TiledZones:
         pieces = materialize(skew_join(cut, self.grid.cut(divided, all_valid=True).hint("merge"), "object_id"))
         keep = [f"a.{name}" for name in cut.columns]
         inside = regions.intersect(pieces, self.pieces, keep, "a.zone_id = b.zone_id", self.grid)
-        outside = regions.subtract(pieces.where("zone_id IS NULL"), self.cover, keep, "a.layer = b.layer", self.grid)
+        cover = self.stencil.where("is_cover")
+        outside = regions.subtract(pieces.where("zone_id IS NULL"), cover, keep, "a.layer = b.layer", self.grid)
         redrawn = regions.outline(inside.union(outside), cut.columns, self.grid)
         return whole.selectExpr(*FRAGMENT, "area", "geom").union(redrawn)
 
-    def _in_one_join(self, lots: DataFrame, records: DataFrame) -> DataFrame:
-        """The fragments of a single layer. Its cover is one more zone, whose share is taken off the record's area."""
-        keys, zones = [*FRAGMENT, "copies"], union_all([self.pieces, self.cover.selectExpr("*", "1L AS copies")])
-        shares = regions.area_terms(lots, zones, keys, crowded=self.crowded)
-        signed = shares.selectExpr(*keys, "if(zone_id IS NULL, -area, area) AS area")
-        layer = f"{literal(self.layers[0])} AS layer"
-        whole = records.where("problem IS NULL").selectExpr(layer, "object_id", "pid", "1L AS copies", "area")
-        return aggregate(union_all([signed, whole]), keys, "sum(area) AS area")
-
-    def _uncovered(self, lots: DataFrame, records: DataFrame) -> DataFrame:
+    def _uncovered(self, shares: DataFrame, records: DataFrame) -> DataFrame:
         """Each record's area less what each layer covers. Layers cross the shuffle as columns of one row."""
-        numbered = self.cover.selectExpr("*", f"array_position({array_of(self.layers)}, layer) - 1 AS layer_no")
-        covered = regions.area_terms(lots, numbered, ["object_id", "pid", "layer_no"])
         whole = records.where("problem IS NULL").selectExpr("object_id", "pid", "area AS whole")
-        left_over = ", ".join(f"sum(whole) - sum(if(layer_no = {n}, area, 0))" for n in range(len(self.layers)))
+        left_over = ", ".join(f"sum(whole) - sum(if(layer = {literal(name)}, covered, 0))" for name in self.layers)
         return (
-            aggregate(union_all([covered, whole]), ["object_id", "pid"], f"array({left_over}) AS areas")
+            aggregate(union_all([shares, whole]), ["object_id", "pid"], f"array({left_over}) AS areas")
             .selectExpr("object_id", "pid", "posexplode(areas) AS (layer_no, area)")
             .selectExpr(f"{array_of(self.layers)}[layer_no] AS layer", "object_id", "pid", "1L AS copies", "area")
         )

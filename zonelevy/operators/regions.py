@@ -125,29 +125,33 @@ def subtract(left: DataFrame, right: DataFrame, keep: Sequence[str], condition:
     return _ground(pairs, [*keep, "a.tile_x", "a.tile_y"], spans, 1, grid, "a.")
 
 
-def dissolve(pieces: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
+def dissolve(pieces: DataFrame, keys: Sequence[str], grid: Grid, only_several: bool = False) -> DataFrame:
     """Merge pieces into one per key and tile, in which ground counts once. Reads ``pieces`` several times.
 
     Crowded tiles first merge as a tree of salted groups, so that no group holds more than a few dozen pieces.
-    Exact copies share a salt and collapse before the shuffle.
+    Exact copies share a salt and collapse before the shuffle. With ``only_several``, a piece that has no other of
+    its key in its tile is left out.
     """
     place = [*keys, *TILE]
 
-    def merge(rows: DataFrame, keep: Sequence[str], *salt: str) -> DataFrame:
+    def merge(rows: DataFrame, keep: Sequence[str], *salt: str, having: str = "true") -> DataFrame:
         spans = "if(bool_or(spans IS NULL), NULL, flatten(collect_set(spans))) AS spans"
-        return _ground(aggregate(rows, [*keep, *salt], spans), keep, grid.spans(), 1, grid)
+        groups = aggregate(rows, [*keep, *salt], spans, f"{having} AS wanted").where("wanted")
+        return _ground(groups, keep, grid.spans(), 1, grid)
 
+    wanted = "count(*) > 1" if only_several else "true"
     crowds = aggregate(pieces, place, "count(*) AS crowd").where(f"crowd > {PIECES_PER_MERGE}")
     largest = crowds.selectExpr("max(crowd)").first()[0]
     if largest is None:
-        return merge(pieces, place)
+        return merge(pieces, place, having=wanted)
 
     crowded = skew_join(pieces, crowds, place)
     while largest > PIECES_PER_MERGE:
         largest = math.ceil(largest / PIECES_PER_MERGE)
         fewer = crowded.withColumn("crowd", F.expr(f"ceil(crowd / {PIECES_PER_MERGE})"))
         crowded = merge(fewer, [*place, "crowd"], "pmod(xxhash64(spans), crowd)")
-    return merge(union_all([skew_join(pieces, crowds, place, "anti"), crowded]), place)
+    thinned = union_all([skew_join(pieces, crowds, place, "anti"), crowded])
+    return merge(thinned, place, having=f"{wanted} OR count(crowd) > 0")
 
 
 def outline(pieces: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:

@@ -91,7 +91,7 @@ class Assessment:
         """The valid zones in force, cut to a grid that suits the parcels."""
         grid = Grid.fit(self.measure().records, self.measured_zones)
         valid = grid.near(self.measured_zones.where("problem IS NULL"))
-        return TiledZones(collapse_copies(valid), self.season.layer_names, grid, all_valid=True).prepare("cover")
+        return TiledZones(collapse_copies(valid), self.season.layer_names, grid, all_valid=True).prepare("stencil")
 
     @cached_property
     def overlay(self) -> DataFrame:

@@ -94,9 +94,8 @@ def stream_zone_assignment(
     """
     run = Assessment.fresh(spark, inputs, output, season.single_code_layers())
     grid = Grid.fit(run.zones, min_size=SMALLEST_TILE)
-    zones = TiledZones(collapse_copies(run.zones), run.season.layer_names, grid).prepare("cover")
-    by_district = partial(StaticTable, key="tile_x >> 4, tile_y >> 4", most_rows=zones.pieces.count())
-    pieces, cover = concurrently(spark, partial(by_district, zones.pieces), partial(by_district, zones.cover))
+    zones = TiledZones(collapse_copies(run.zones), run.season.layer_names, grid).prepare("stencil")
+    stencil = StaticTable(zones.stencil, "tile_x >> 4, tile_y >> 4", most_rows=2 * zones.pieces.count())
     # The stored table itself keeps each record's latest edit, so the stream needs no state.
     assignments = LiveTable(run.store, "live_codes", ["object_id"], _ASSIGNMENTS, "struct(edited_at, edit_id)")
     rejects = LiveTable(quarantine(run.store), "live_shapes", ["edit_id"], _REJECTS)
@@ -107,8 +106,8 @@ def stream_zone_assignment(
         rejects.update(faulty.selectExpr("edit_id", "object_id", "if(status = 'OK', problem, status) AS reason"), batch)
         winners = edits.latest(decoded.where(edits.USABLE), ["object_id"])
         drawn = winners.where("op <> 'delete'")
-        nearby, lots = copy(zones), zones.lots(drawn)
-        nearby.pieces, nearby.cover = pieces.near(lots), cover.near(lots)
+        nearby = copy(zones)
+        nearby.stencil = stencil.near(zones.lots(drawn))
         won = dominant_code(summarize(nearby.fragments(drawn, drawn), ["layer", "object_id"]), "object_id")
         codes = aggregate(won, ["object_id"], "collect_list(struct(layer, code, area)) AS codes")
         rows = winners.select("object_id", "edit_id", "edited_at", "pid").join(codes, "object_id", "left")
