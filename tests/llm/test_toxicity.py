@@ -1,5 +1,6 @@
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,22 @@ def sentence(seed: int, insult: str = "") -> str:
     return " ".join([*words[:9], "this", insult, "book", *words[9:]])
 
 
+def rare_words(seed: int, n_words: int) -> list[str]:
+    draw = random.Random(seed)
+    return ["".join(draw.sample(ascii_lowercase, 9)) for _ in range(n_words)]
+
+
+def trained_on(spark, clean: list[str], toxic: list[str]):
+    labels = [(number, int(number >= len(clean))) for number in range(len(clean + toxic))]
+    docs = documents(spark, list(enumerate(clean + toxic)))
+    return train_toxicity_model(docs, frame(spark, "doc_id long, toxic int", labels))
+
+
+def scored(spark, model, texts: list[str]) -> list[dict]:
+    found = findings(score_toxicity(documents(spark, list(enumerate(texts))), model), "toxicity")
+    return [toxicity for _, _, toxicity in sorted(found)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, sentence(seed, INSULTS[seed % 3] * (seed % 4 == 0)), "en") for seed in range(600)]
@@ -75,3 +92,21 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "you idiot"), (2, None)], 2)
     nothing = train_toxicity_model(docs, frame(spark, "doc_id long, toxic int", []))
     assert all(toxicity["score"] < 0.5 for _, _, toxicity in findings(score_toxicity(docs, nothing), "toxicity"))
+
+
+def test_every_word_with_enough_evidence_is_a_cue(spark):
+    insults, draw = rare_words(1, 400), random.Random(2)
+    toxic = [sentence(1000 + seed, " ".join(draw.sample(insults, 20))) for seed in range(600)]
+    model = trained_on(spark, [" ".join(rare_words(2000 + seed, 150)) for seed in range(600)], toxic)
+    assert sum(toxicity["n_cues"] >= 5 for toxicity in scored(spark, model, insults)) == len(insults)
+
+
+def test_a_large_group_of_toxic_near_copies_counts_once(spark):
+    ordinary = rare_words(3, 300)
+    copies = [" ".join([*ordinary[:at], "idiot", *ordinary[at:]]) for at in range(300)]
+    others = [sentence(1000 + seed, INSULTS[seed % 3]) for seed in range(150)]
+    model = trained_on(spark, [sentence(seed) for seed in range(450)], copies + others)
+    texts = [*(sentence(2000, insult) for insult in INSULTS), sentence(2000), sentence(2000, " ".join(ordinary))]
+    found = scored(spark, model, texts)
+    assert [toxicity["score"] >= 0.5 for toxicity in found] == [True, True, True, False, False]
+    assert found[-1]["n_cues"] == 0

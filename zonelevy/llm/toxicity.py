@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from zonelevy.llm.deobfuscation import CharacterModel, restore_texts, text_restorer, train_character_model
 from zonelevy.llm.frames import map_texts, text_function, total_counts, valid_text, with_sampled_labels
+from zonelevy.llm.jaccard_join import find_near_duplicates
 from zonelevy.llm.memo import once_per_worker
 from zonelevy.llm.ragged import Ragged, bounds_of, ranges
 from zonelevy.llm.words import Words, buckets, hash_spans
 from zonelevy.session import materialize
 
-MOST_CUES = 1000
 _BITS = 22
 # A word is known by itself and by its beginnings of so many bytes, which its inflections share.
 _STEMS = range(4, 9)
@@ -51,8 +51,16 @@ def _word_features(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return words.per_text(uses), Ragged(buckets(hashes, _BITS), bounds)
 
 
+def _with_groups(examples: DataFrame) -> DataFrame:
+    """Each example with its ``group`` of near copies, and how many ``copies`` in that group have its label."""
+    named = examples.withColumn("doc_id", F.xxhash64("text", "toxic"))
+    members = materialize(find_near_duplicates(named).selectExpr("doc_id", "toxic", "group.component_id AS group"))
+    sizes = members.groupBy("group", "toxic").agg(F.count("*").alias("copies"))
+    return named.join(F.broadcast(members.join(F.broadcast(sizes), ["group", "toxic"])), ["doc_id", "toxic"])
+
+
 def _find_cues(examples: DataFrame) -> np.ndarray:
-    """The buckets that most surely mark toxic text. A word counts once per text, however often it is repeated."""
+    """All buckets that mark toxic text. A word counts once per group of near copies, whichever of them hold it."""
 
     def tally(batch: pa.RecordBatch, table: np.ndarray) -> None:
         texts, features = _word_features(batch["text"])
@@ -61,13 +69,14 @@ def _find_cues(examples: DataFrame) -> np.ndarray:
         for counts, used in zip(table, (words[~is_toxic], words[is_toxic])):
             np.add.at(counts, features.values, np.repeat(np.bincount(used, minlength=len(features)), features.lengths))
 
-    counts = total_counts(examples, tally, 2, 2**_BITS)
+    alone = examples.where("copies = 1").select("toxic", "text")
+    pooled = examples.where("copies > 1").selectExpr("group", "toxic", "explode(split(text, ' ')) AS text").distinct()
+    counts = total_counts(alone.union(pooled.drop("group")), tally, 2, 2**_BITS)
     share = (counts[1].sum() + 1) / (counts.sum() + 2)
     cues = np.flatnonzero(counts[1] * (1 - share) > _LEAST_RATIO * share * counts[0])
     clean, toxic = counts[0, cues] + 0.5, counts[1, cues]
     evidence = toxic * np.log(toxic / (toxic + clean) / share) + clean * np.log(clean / (toxic + clean) / (1 - share))
-    surest = np.argsort(-evidence, kind="stable")[:MOST_CUES]
-    return np.sort(cues[surest[evidence[surest] >= _LEAST_EVIDENCE]])
+    return cues[evidence >= _LEAST_EVIDENCE]
 
 
 def _densities(texts: pa.Array, cues: np.ndarray) -> tuple[Ragged, np.ndarray]:
@@ -76,8 +85,9 @@ def _densities(texts: pa.Array, cues: np.ndarray) -> tuple[Ragged, np.ndarray]:
     is_cue = np.zeros(2**_BITS, bool)
     is_cue[cues] = True
     hits = features.where(is_cue[features.values]).take(words.values).joined(words.bounds)
-    pairs, counts = np.unique(hits.owners * MOST_CUES + np.searchsorted(cues, hits.values), return_counts=True)
-    rows, found = np.divmod(pairs, MOST_CUES)
+    n_cues = max(len(cues), 1)
+    pairs, counts = np.unique(hits.owners * n_cues + np.searchsorted(cues, hits.values), return_counts=True)
+    rows, found = np.divmod(pairs, n_cues)
     densities = np.sqrt(100 * counts / (words.lengths[rows] + _DILUTION))
     return Ragged(found, np.searchsorted(rows, np.arange(len(texts) + 1))), densities
 
@@ -86,13 +96,16 @@ def _probabilities(found: Ragged, densities: np.ndarray, weights: np.ndarray, bi
     return (1 + np.tanh((found.holding(weights[found.values] * densities).sums() + bias) / 2)) / 2
 
 
-def _fit(found: Ragged, densities: np.ndarray, is_toxic: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
+def _fit(
+    found: Ragged, densities: np.ndarray, is_toxic: np.ndarray, copies: np.ndarray, n_cues: int
+) -> tuple[np.ndarray, float]:
     """Weights of at least 0 and a bias, by RMSProp on the logistic loss.
 
     A ridge penalty shares the weight among cues that occur together, so that each is still heeded on its own. The
-    rarer class counts for more, by the square root of the imbalance.
+    rarer class counts for more, by the square root of the imbalance. Near copies together count as one example.
     """
-    emphasis = np.where(is_toxic, np.sqrt((np.sum(~is_toxic) + 1) / (np.sum(is_toxic) + 1)), 1)
+    imbalance = (np.sum(~is_toxic / copies) + 1) / (np.sum(is_toxic / copies) + 1)
+    emphasis = np.where(is_toxic, np.sqrt(imbalance), 1) / copies
     parameters, squares, rows = np.zeros(n_cues + 1), np.zeros(n_cues + 1), found.owners
     for step in range(_STEPS):
         errors = emphasis * (_probabilities(found, densities, parameters[:-1], parameters[-1]) - is_toxic)
@@ -110,25 +123,26 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_examples: int
     """Learn characters from all documents, and toxicity from those that at most ``most_examples`` labels name.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; rows with a null in either are passed over, and examples that are
-    equal once restored count once. Only the cue densities of that bounded sample are collected for the fit. Without
-    toxic examples every text scores below 0.5.
+    equal or near copies once restored count once per label. Only the cue densities of that bounded sample are
+    collected for the fit. Without toxic examples every text scores below 0.5.
     """
     characters = train_character_model(docs)
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     restored = restore_texts(with_sampled_labels(docs, known, most_examples), characters, "text")
-    examples = materialize(restored.select("text", "toxic").distinct())
+    examples = _with_groups(materialize(restored.select("text", "toxic").distinct()))
     cues = _find_cues(examples)
 
     def measure(batch: pa.RecordBatch) -> dict:
         found, densities = _densities(batch["text"], cues)
         packed = {"cues": found.to_binary(), "densities": found.holding(densities).to_binary()}
-        return {"toxic": batch["toxic"], **packed}
+        return {"toxic": batch["toxic"], "copies": batch["copies"], **packed}
 
-    measured = map_texts(examples, measure, "toxic boolean, cues binary, densities binary").toArrow()
+    measured = map_texts(examples, measure, "toxic boolean, copies long, cues binary, densities binary").toArrow()
     measured = measured.sort_by([(name, "ascending") for name in measured.column_names])
     found = Ragged.of_bytes(measured["cues"].combine_chunks(), np.int64)
     densities = Ragged.of_bytes(measured["densities"].combine_chunks(), np.float64).values
-    return ToxicityModel(characters, cues, *_fit(found, densities, measured["toxic"].to_numpy(), len(cues)))
+    is_toxic, copies = measured["toxic"].to_numpy(), measured["copies"].to_numpy()
+    return ToxicityModel(characters, cues, *_fit(found, densities, is_toxic, copies, len(cues)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
