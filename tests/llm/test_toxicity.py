@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, findings
 from tests.support import frame
-from zonelevy.llm.deobfuscation import channel_arcs, restore_texts, viterbi
+from zonelevy.llm.deobfuscation import channel_arcs, restore_texts, text_restorer, viterbi
 from zonelevy.llm.ragged import Ragged
 from zonelevy.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -110,3 +110,11 @@ def test_a_large_group_of_toxic_near_copies_counts_once(spark):
     found = scored(spark, model, texts)
     assert [toxicity["score"] >= 0.5 for toxicity in found] == [True, True, True, False, False]
     assert found[-1]["n_cues"] == 0
+
+
+@pytest.mark.parametrize("disguise", [lambda words: " ".join("".join(words)), ",".join], ids=["spaced", "joined"])
+def test_an_insult_is_restored_at_any_place_in_a_long_run(model, disguise):
+    # Made-up runs, disguised on purpose.
+    passages = [["you"] * n_before + ["stupid", "you"] for n_before in range(150)]
+    restored = text_restorer(model.characters)(pa.array(map(disguise, passages))).to_pylist()
+    assert sum(text.split() == words for text, words in zip(restored, passages)) == len(passages)

@@ -33,9 +33,10 @@ _NOTHING, _BREAK = 0, ord(" ")
 _CONTEXT = 4
 # Around a word these marks can stand for nothing but a break.
 _PUNCTUATION = "\"'),-.:;?[]{}%&<>=/\\_~"
-# Runs of one character are read as at most this long, and lattices are searched in pieces that no word outgrows.
-_LONGEST_RUN, _LONGEST_PIECE = 4, 128
-_CHARACTERS_AT_ONCE = 2**17
+# Runs of one character are read as at most this long.
+_LONGEST_RUN = 4
+# These spare memory during the search, and change no result.
+_CHARACTERS_AT_ONCE, _STEPS_AT_ONCE = 2**17, 128
 
 
 def _cells(states: np.ndarray, symbols: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -107,17 +108,31 @@ def _lattices(pieces: Ragged) -> tuple[Ragged, Ragged, np.ndarray]:
     return steps.holding(kinds), symbols, np.array([cost for options in arcs for _, cost in options])
 
 
+def _trace_back(history: list, paths: np.ndarray, is_end: np.ndarray, meant: np.ndarray) -> list:
+    """Write the symbols of ended and open paths into ``meant``. Returns the last steps, on which rivals differ."""
+    settled = 0 if len(paths) else len(history)
+    for step, (places, symbols, earlier) in reversed(list(enumerate(history, 1))):
+        if not settled:
+            paths = np.unique(paths)
+            settled = step if len(np.unique(places[paths])) == len(paths) else 0
+        paths = np.append(paths, np.flatnonzero(is_end[places]))
+        meant[places[paths]] = symbols[paths]
+        paths = earlier[paths]
+    return history[settled:]
+
+
 def viterbi(pieces: Ragged, model: CharacterModel) -> Ragged:
     """The likeliest plain text behind each row of code points, with a space after every word.
 
     All rows advance together. Of the paths that reach one state at one place only the cheapest goes on, the first on a
-    tie, and no other is dropped.
+    tie, and no other is dropped. Rows of any length are searched whole; steps on which all paths agree are let go.
     """
     steps, arc_symbols, arc_costs = _lattices(pieces)
     n_arcs, is_end = arc_symbols.lengths, np.zeros(len(steps.values), bool)
     is_end[steps.bounds[1:] - 1] = True
     at, paths, history = steps.bounds[:-1], np.arange(len(pieces)), []
     states, costs = np.zeros(len(at), np.uint64), np.zeros(len(at))
+    meant, most_steps = np.zeros(len(steps.values), np.uint32), _STEPS_AT_ONCE
     while len(at):
         kinds = steps.values[at]
         sources, arcs = np.repeat(np.arange(len(at)), n_arcs[kinds]), ranges(arc_symbols.bounds[kinds], n_arcs[kinds])
@@ -136,12 +151,9 @@ def viterbi(pieces: Ragged, model: CharacterModel) -> Ragged:
         history.append((at[best], symbols[best].astype(np.uint32), paths[sources[best]]))
         paths = np.flatnonzero(~is_end[at[best]])
         at, states, costs = at[best[paths]] + 1, states[best[paths]], costs[best[paths]]
-
-    meant = np.zeros(len(steps.values), np.uint32)
-    for places, symbols, earlier in reversed(history):
-        paths = np.append(paths, np.flatnonzero(is_end[places]))
-        meant[places[paths]] = symbols[paths]
-        paths = earlier[paths]
+        if len(history) >= most_steps or not len(at):
+            history = _trace_back(history, paths, is_end, meant)
+            most_steps = 2 * len(history) + _STEPS_AT_ONCE
     return steps.holding(meant).where(meant != _NOTHING)
 
 
@@ -153,15 +165,14 @@ def _restore_segments(segments: Ragged, model: CharacterModel) -> Ragged:
     has_choice = ~is_letter | (written.values == np.roll(written.values, 1)) & (written.positions > 0)
     doubtful = np.flatnonzero((written.holding(has_choice).sums() > 0) & (written.holding(is_letter).sums() > 0))
 
-    lattices = written.take(doubtful)
-    cuts = np.append(np.flatnonzero(lattices.positions % _LONGEST_PIECE == 0), len(lattices.values))
-    pieces = Ragged(lattices.values, cuts)
+    # A search takes as many steps as its longest row, so rows of like length go together.
+    doubtful = doubtful[np.argsort(written.lengths[doubtful], kind="stable")]
+    cuts = np.flatnonzero(np.diff(np.cumsum(written.lengths[doubtful]) // _CHARACTERS_AT_ONCE)) + 1
     plain = written.padded(_BREAK, 0, 1)
     restored = plain.where(np.repeat(written.lengths > 0, plain.lengths))
-    for portion in np.array_split(np.arange(len(pieces)), 1 + len(pieces.values) // _CHARACTERS_AT_ONCE):
-        restored = restored.followed_by(viterbi(pieces.take(portion), model))
+    for portion in np.split(doubtful, cuts):
+        restored = restored.followed_by(viterbi(written.take(portion), model))
     rows = np.arange(len(written))
-    restored = restored.joined(np.append(rows, len(written) + np.searchsorted(cuts, lattices.bounds)))
     rows[doubtful] = len(written) + np.arange(len(doubtful))
     return Ragged.of_bytes(restored.to_strings()).take(rows[trimmed.indices.to_numpy()])
 
