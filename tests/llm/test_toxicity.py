@@ -118,3 +118,18 @@ def test_an_insult_is_restored_at_any_place_in_a_long_run(model, disguise):
     passages = [["you"] * n_before + ["stupid", "you"] for n_before in range(150)]
     restored = text_restorer(model.characters)(pa.array(map(disguise, passages))).to_pylist()
     assert sum(text.split() == words for text, words in zip(restored, passages)) == len(passages)
+
+
+def test_words_split_into_fragments_of_any_length_are_joined(model):
+    # Made-up insults, broken up on purpose.
+    expected = {
+        "id iot": "idiot",
+        "you stu pid book": "you stupid book",
+        "this i d io t will": "this idiot will",
+        "s tupid lose r": "stupid loser",
+        "1d 10t, $tuuu p1d 1o ser": "idiot stupid loser",
+        "a good book is not so small 2024": "a good book is not so small 2024",
+        "you id": "you id",
+        "iot": "iot",
+    }
+    assert dict(zip(expected, text_restorer(model.characters)(pa.array(list(expected))).to_pylist())) == expected

@@ -27,10 +27,14 @@ LOOK_ALIKES = {
 }
 # The channel's costs in nats: of a look-alike, an inserted mark or space, a doubled and a stretched letter.
 SWAPPED, INSERTED, SPACED, DOUBLED, STRETCHED = 3.0, 2.0, 0.5, 6.0, 0.5
+# The cost of a stray space in a word that is not spelt out. Most such spaces do part two words.
+SPLIT = 10.0
 
 _NOTHING, _BREAK = 0, ord(" ")
 # A state is the last four symbols of the current word, 16 bits each.
 _CONTEXT = 4
+# The probability of a symbol of which nothing is known.
+_BY_CHANCE = 1 / 64
 # Around a word these marks can stand for nothing but a break.
 _PUNCTUATION = "\"'),-.:;?[]{}%&<>=/\\_~"
 # Runs of one character are read as at most this long.
@@ -54,7 +58,7 @@ class CharacterModel:
 
     def costs(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Minus the log-probability of each symbol, interpolated over all lengths of context."""
-        probability = np.full(len(states), 1 / 64, np.float32)
+        probability = np.full(len(states), _BY_CHANCE, np.float32)
         for context, gram in _cells(states, symbols, len(self.counts).bit_length() - 1):
             seen = self.counts[context]
             probability += 0.9 * (np.minimum(self.counts[gram], seen) - seen * probability) / (seen + 2)
@@ -177,8 +181,90 @@ def _restore_segments(segments: Ragged, model: CharacterModel) -> Ragged:
     return Ragged.of_bytes(restored.to_strings()).take(rows[trimmed.indices.to_numpy()])
 
 
+def _edges(tokens: Ragged) -> Ragged:
+    """Each token's head, tail and their number of letters, in two readings. Numbers of several digits have none.
+
+    A tail is the state after the token, and a head holds its first letters, the first in the lowest bits. The second
+    reading takes the other letter behind a look-alike, and repeated letters once.
+    """
+    written = Ragged.of_characters(pc.utf8_lower(tokens.to_strings()))
+    rules = [lambda character, choice=choice: ord(LOOK_ALIKES.get(character, "\0")[choice]) for choice in (0, -1)]
+    is_letter, is_digit, *readings = per_character(written.values, is_letter_or_mark, str.isdigit, *rules)
+    is_number = (written.holding(is_letter > 0).sums() == 0) & (written.holding(is_digit > 0).sums() > 1)
+    edges = np.zeros((len(tokens), 2, 3), np.uint64)
+    for is_second, look_alikes in enumerate(readings):
+        read = np.where(is_letter, written.values, look_alikes).astype(np.uint64)
+        is_repeat = (read == np.roll(read, 1)) & (written.positions > 0) & bool(is_second)
+        letters = written.holding(read & 0xFFFF).where((read > 0) & ~is_repeat)
+        heads, tails, sizes = edges[:, is_second].T
+        for place in range(_CONTEXT):
+            rows = np.flatnonzero((letters.lengths > place) & ~is_number)
+            heads[rows] |= letters.values[letters.bounds[rows] + place] << 16 * place
+            tails[rows] |= letters.values[letters.bounds[rows + 1] - 1 - place] << 16 * place
+            sizes[rows] += 1
+    return Ragged(edges.ravel(), np.arange(len(tokens) + 1) * 6)
+
+
+def _fit_together(tails: np.ndarray, heads: np.ndarray, model: CharacterModel) -> np.ndarray:
+    """The places of the pairs that are likelier as one word with a stray space than as two words."""
+    (tail_kinds, endings), (head_kinds, beginnings) = pd.factorize(tails), pd.factorize(heads)
+    to_begin, states = np.zeros(len(beginnings)), np.zeros(len(beginnings), np.uint64)
+    for place in range(_CONTEXT):
+        symbols = beginnings >> 16 * place & 0xFFFF
+        to_begin += model.costs(states, symbols) * (symbols != _NOTHING)
+        states = states << 16 | symbols
+    gains = model.costs(endings, np.full_like(endings, _BREAK))[tail_kinds] + to_begin[head_kinds] - SPLIT
+    # Gibberish is unlikely either way, so the joined letters must also be likelier than letters drawn by chance.
+    gains = np.minimum(gains, -_CONTEXT * np.log(_BY_CHANCE))
+    pairs, states = np.flatnonzero(gains > 0), tails.copy()
+    for place in range(_CONTEXT):
+        symbols = heads[pairs] >> 16 * place & 0xFFFF
+        gains[pairs] -= model.costs(states[pairs], symbols) * (symbols != _NOTHING)
+        states[pairs] = states[pairs] << 16 | symbols
+        pairs = pairs[gains[pairs] > 0]
+    return pairs
+
+
+def _link_fragments(edges: np.ndarray, continues: np.ndarray, gaps: np.ndarray, model: CharacterModel) -> None:
+    """Of the tokens after ``gaps``, mark in ``continues`` those that the model would join to what precedes them.
+
+    What is joined counts as one token, and is tried against its neighbours again until nothing more joins.
+    """
+
+    def beside(gaps: np.ndarray, reading: int, is_before: bool) -> np.ndarray:
+        letters, sizes = edges[:, reading, int(is_before)], edges[:, reading, 2]
+        at = gaps - is_before
+        found, n_found, rows = letters[at], sizes[at], np.arange(len(gaps))
+        while len(rows := rows[(n_found[rows] < _CONTEXT) & continues[at[rows] + (not is_before)]]):
+            at[rows] += -1 if is_before else 1
+            found[rows] |= letters[at[rows]] << 16 * n_found[rows]
+            n_found[rows] += sizes[at[rows]]
+        if not is_before:
+            short = np.flatnonzero((n_found > 0) & (n_found < _CONTEXT))
+            found[short] |= np.uint64(_BREAK) << 16 * n_found[short]
+        return found
+
+    is_gap = np.zeros(len(continues), bool)
+    is_gap[gaps] = True
+    while len(gaps):
+        tails, heads = (np.stack([beside(gaps, reading, side) for reading in (0, 1)]) for side in (True, False))
+        worth_trying = (tails > 0) & (heads > 0)
+        worth_trying[1] &= (tails[1] != tails[0]) | (heads[1] != heads[0])
+        tried = np.flatnonzero(worth_trying)
+        joined = gaps[tried[_fit_together(tails.ravel()[tried], heads.ravel()[tried], model)] % len(gaps)]
+        continues[joined] = True
+        breaks = np.flatnonzero(~continues)
+        following = np.searchsorted(breaks, joined)
+        gaps = breaks[np.union1d(following - 1, following)]
+        gaps = gaps[is_gap[gaps]]
+
+
 def text_restorer(model: CharacterModel) -> Callable[[pa.Array], pa.Array]:
-    """A function from a batch of texts to their restored words. Single characters in a row share one lattice."""
+    """A function from a batch of texts to their restored words.
+
+    Single characters in a row share one lattice, and so do tokens of any length that read better as one word.
+    """
+    edges_of = remembering(_edges, most_bytes=2**21)
     restore_segments = remembering(lambda segments: _restore_segments(segments, model))
     starts_character = np.array([chr(byte).isalnum() if byte < 0x80 else byte >= 0xC0 for byte in range(256)])
 
@@ -188,6 +274,8 @@ def text_restorer(model: CharacterModel) -> Callable[[pa.Array], pa.Array]:
         is_single = Ragged(starts_character[data], np.append(words.starts, len(data))).sums() <= 1
         continues = np.append(is_single & np.roll(is_single, 1), False)
         continues[words.bounds] = False
+        gaps = np.flatnonzero(~continues[:-1] & (words.per_text(words.starts).positions > 0))
+        _link_fragments(edges_of(words.spellings()).values.reshape(-1, 2, 3), continues, gaps, model)
         firsts, lasts = np.flatnonzero(~continues[:-1]), np.flatnonzero(~continues[1:])
         segments = Ragged.of_spans(data, words.starts[firsts], words.ends[lasts] - words.starts[firsts])
         restored = restore_segments(segments).joined(np.searchsorted(firsts, words.bounds))
