@@ -1,7 +1,5 @@
 """Turn pieces back into a shape: the inverse of clipping."""
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,21 +30,41 @@ def _borders(row, spans, floor):
     return np.concatenate([row[y1 != y2], level_row, upright_row]), edges
 
 
-def _split_at_corners(row, edges):
-    """Split edges wherever a corner touches them. Returns rows, starts and ends, as ``x + 1j * y``."""
+def split_edges(row, edges, tolerance, at_crossings=False):
+    """Split edges wherever a corner of their row touches them, and if asked where they cross.
+
+    Returns each part's edge, and its start and end as ``x + 1j * y``.
+    """
     start, end = edges[::2] + 1j * edges[1::2]
     length, every = np.abs(end - start), np.arange(len(row))
+    low, high = np.minimum(edges[:2], edges[2:]), np.maximum(edges[:2], edges[2:])
+
+    def seen_from(edge, point):
+        """How far along an edge a point lies, and as the imaginary part how far to its left."""
+        return (point - start[edge]) / (end[edge] - start[edge]) * length[edge]
+
+    def crossings(a, b):
+        aside = np.array([seen_from(edge, tip[other]).imag for edge, other in ((a, b), (b, a)) for tip in (start, end)])
+        cross = (abs(aside).min(axis=0) >= tolerance) & (aside[::2] * aside[1::2] < 0).all(axis=0)
+        a, b, share = a[cross], b[cross], aside[0, cross] / (aside[0, cross] - aside[1, cross])
+        # Keeping the point in both boxes keeps level and upright edges exactly so.
+        bounds = np.maximum(low[:, a], low[:, b]), np.minimum(high[:, a], high[:, b])
+        x, y = np.clip(edges[:2, b] + share * (edges[2:, b] - edges[:2, b]), *bounds)
+        return [(edge, seen_from(edge, x + 1j * y).real, x + 1j * y) for edge in (a, b)]
+
     stops = [(every, np.zeros(len(row)), start), (every, length, end)]
-    for pair in seg.close_pairs(row, edges, 2 * LATTICE):
+    for pair in seg.close_pairs(row, edges, tolerance):
         for edge, corner in (pair, pair[::-1]):
-            seen = (start[corner] - start[edge]) / (end[edge] - start[edge]) * length[edge]
-            on = (abs(seen.imag) < 2 * LATTICE) & (seen.real > 2 * LATTICE) & (seen.real < length[edge] - 2 * LATTICE)
+            seen = seen_from(edge, start[corner])
+            on = (abs(seen.imag) < tolerance) & (seen.real > tolerance) & (seen.real < length[edge] - tolerance)
             stops.append((edge[on], seen.real[on], start[corner[on]]))
+        if at_crossings:
+            stops += crossings(*pair)
     edge, along, point = map(np.concatenate, zip(*stops))
     order = np.lexsort((along, edge))
     edge, point = edge[order], point[order]
     i = np.flatnonzero((np.diff(edge) == 0) & (np.diff(point) != 0))
-    return row[edge[i]], point[i], point[i + 1]
+    return edge[i], point[i], point[i + 1]
 
 
 def _successors(row, start, end):
@@ -65,57 +83,95 @@ def _successors(row, start, end):
     return successor, junction | (turn > 1e-3) | (turn * np.minimum(abs(here), abs(onward)) > 2 * LATTICE)
 
 
+def along_cycles(successor, key):
+    """For each element of a permutation, the least of the distinct keys on its cycle and the steps that lead there.
+
+    Pointers are doubled, so the longest cycle takes only as many passes as its length has bits.
+    """
+    least, steps, jump, reach = key, np.zeros(len(key), np.int64), successor, 1
+    while (is_ahead := least[jump] < least).any():
+        least, steps = np.where(is_ahead, least[jump], least), np.where(is_ahead, steps[jump] + reach, steps)
+        jump, reach = jump[jump], 2 * reach
+    return least, steps
+
+
 def _rings(row, start, end):
-    """Yield each row's simple rings as lists of edges. A walk that revisits a corner closes a ring there."""
-    successor, is_corner = (values.tolist() for values in _successors(row, start, end))
-    ends, unvisited = end.tolist(), [True] * len(row)
-    for edge in range(len(row)):
-        walk = {}
-        while unvisited[edge]:
-            unvisited[edge] = False
-            if ends[edge] in walk:
-                ring = []
-                while ends[edge] in walk:
-                    ring.append(walk.popitem()[1])
-                yield ring[::-1]
-            if is_corner[edge]:
-                walk[ends[edge]] = edge
-            edge = successor[edge]
-        if walk:
-            yield list(walk.values())
-
-
-def _encloses(shell, hole) -> bool:
-    x, y = (hole[0] + hole[1]) / 2
-    edges = np.hstack([shell[:-1], shell[1:]]).T
-    return np.count_nonzero(((edges[0] <= x) != (edges[2] <= x)) & (seg.height_at(edges, x) > y)) % 2 == 1
-
-
-def _polygons(rings) -> list:
-    """Put each hole into the smallest shell around it, given (signed area, ring) pairs. All go from west to east."""
-    rings = sorted(rings, key=lambda pair: pair[1][:2].tolist())
-    polygons = [[ring] for area, ring in sorted(rings, key=lambda pair: pair[0]) if area > 0]
-    for hole in (ring for area, ring in rings if area < 0 and polygons):
-        next((polygon for polygon in polygons[:-1] if _encloses(polygon[0], hole)), polygons[-1]).append(hole)
-    return sorted(polygons, key=lambda polygon: polygon[0][:2].tolist())
+    """The edges that end in corners, ring by ring and each ring's westernmost last, with the numbers of their rings."""
+    successor, is_corner = _successors(row, start, end)
+    walk, steps = along_cycles(successor, np.arange(len(row)))
+    # A walk that returns to a corner closes a ring there, by leaving it the way that it left the time before.
+    visits = np.lexsort((-steps, end.imag, end.real, walk))
+    successor[visits] = successor[visits[seg.previous_in_run(walk[visits], end[visits])]]
+
+    ring, steps = along_cycles(successor, np.argsort(np.lexsort((end.imag, end.real, row, ~is_corner))))
+    corners = np.flatnonzero(is_corner)
+    corners = corners[np.lexsort((-steps[corners], ring[corners]))]
+    return corners, np.cumsum(seg.run_starts(ring[corners])) - 1
+
+
+def _shells_of(row, area, ring, edges):
+    """Each shell's own number, and for a hole that of the smallest shell around it; -1 for a ring that has none."""
+    n_edges = np.bincount(ring)
+    first_edge = np.cumsum(n_edges) - n_edges
+    shells = np.flatnonzero(area > 0)
+    shells = shells[np.lexsort((area[shells], row[shells]))]
+    holes = np.flatnonzero((area < 0) & np.isin(row, row[shells]))
+    smallest, chosen = np.searchsorted(row[shells], row[holes]), np.searchsorted(row[shells], row[holes], "right") - 1
+
+    # The largest shell needs no test, because it takes the holes that no other one has.
+    spots = (edges[:2] + edges[2:])[:, first_edge[holes]] / 2
+    low, high = (extreme.reduceat(edges[:2], first_edge, axis=1)[:, shells] for extreme in (np.minimum, np.maximum))
+    for chunk in seg.chunks(chosen - smallest, seg.PAIRS_AT_ONCE):
+        item, offset = seg.expand((chosen - smallest)[chunk])
+        hole, shell = chunk[item], smallest[chunk[item]] + offset
+        in_box = ((low[:, shell] < spots[:, hole]) & (spots[:, hole] < high[:, shell])).all(axis=0)
+        hole, shell = hole[in_box], shell[in_box]
+        for pairs in seg.chunks(n_edges[shells[shell]], seg.PAIRS_AT_ONCE):
+            pair, offset = seg.expand(n_edges[shells[shell[pairs]]])
+            sides, (x, y) = edges[:, first_edge[shells[shell[pairs]]][pair] + offset], spots[:, hole[pairs][pair]]
+            above = ((sides[0] <= x) != (sides[2] <= x)) & (seg.height_at(sides, x) > y)
+            inside = pairs[np.bincount(pair[above], minlength=len(pairs)) % 2 == 1]
+            np.minimum.at(chosen, hole[inside], shell[inside])
+
+    shell_of = np.full(len(row), -1)
+    shell_of[shells], shell_of[holes] = shells, shells[chosen]
+    return shell_of
+
+
+def shapes_around(row, spans, floor, n_rows: int) -> pa.Array:
+    """Per row, the shape around the ground that its spans shade down to their floors.
+
+    Polygons, and the holes in each, go from west to east, and every ring starts at its westernmost corner.
+    """
+    row, edges = _borders(row, spans, floor)
+    edge, start, end = split_edges(row, edges, 2 * LATTICE)
+    corners, ring = _rings(row[edge], start, end)
+    end, first = end[corners], np.flatnonzero(seg.run_starts(ring))
+    start, row = end[seg.previous_in_run(ring)], row[edge[corners[first]]]
+    origin = start[first][ring]
+    area = np.bincount(ring, ((end - origin).conj() * (start - origin)).imag)
+    shell = _shells_of(row, area, ring, np.array([start.real, start.imag, end.real, end.imag]))
+
+    place = np.argsort(np.lexsort((end[first].imag, end[first].real, start[first].imag, start[first].real, row)))
+    kept = np.flatnonzero(shell >= 0)
+    kept = kept[np.lexsort((place[kept], area[kept] < 0, place[shell[kept]]))]
+    sizes, opens_polygon = np.bincount(ring)[kept], area[kept] > 0
+    item, offset = seg.expand(sizes + 1)
+    points = start[first[kept][item] + offset % sizes[item]]
+    rings = seg.nest(sizes + 1, pa.StructArray.from_arrays([points.real, points.imag], ("x", "y")))
+    polygons = seg.nest(np.bincount(np.cumsum(opens_polygon) - 1), rings)
+    return seg.nest(np.bincount(row[kept[opens_polygon]], minlength=n_rows), polygons)
 
 
 def outline_batch(pieces: pa.Array) -> pa.Array:
-    """One shape per list of ``(left, floor, spans)`` pieces. Every ring starts at its westernmost corner."""
+    """One shape per list of ``(left, floor, spans)`` pieces."""
     left, floor, lists = pieces.flatten().flatten()
     piece, spans = seg.from_arrow(lists)
     left, floor = left.to_numpy()[piece], floor.to_numpy()[piece]
     spans = np.rint(spans / LATTICE) * LATTICE + [left, floor, left, floor]
     wide = spans[0] != spans[2]
     row = seg.expand(seg.list_sizes(pieces))[0][piece]
-    row, start, end = _split_at_corners(*_borders(row[wide], spans[:, wide], floor[wide]))
-    rings = defaultdict(list)
-    for ring in _rings(row, start, end):
-        first = end[ring].argmin()
-        points = end[ring[first:] + ring[: first + 1]]
-        area = np.vdot(points[1:] - points[0], points[:-1] - points[0]).imag / 2
-        rings[row[ring[0]]].append((area, points.view(np.float64).reshape(-1, 2)))
-    return seg.shapes_to_arrow([_polygons(rings[i]) for i in range(len(pieces))])
+    return shapes_around(row[wide], spans[:, wide], floor[wide], len(pieces))
 
 
 def shape_from_pieces(pieces: Column) -> Column:

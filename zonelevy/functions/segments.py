@@ -34,6 +34,14 @@ def run_starts(*keys):
     return starts
 
 
+def previous_in_run(*keys):
+    """The position of the element before each, where the last of a run of equal keys comes before its first."""
+    opens = run_starts(*keys)
+    previous = np.arange(len(opens)) - 1
+    previous[opens] = np.flatnonzero(np.roll(opens, -1))
+    return previous
+
+
 def chunks(weights, limit):
     """Split positions into consecutive runs of about ``limit`` total weight, to bound the memory of a step."""
     return np.split(np.arange(len(weights)), np.flatnonzero(run_starts(np.cumsum(weights) // limit))[1:])
