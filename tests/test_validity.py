@@ -23,6 +23,10 @@ VALID = {
     "two holes and the shell meeting in one point": ([[SHELL, LEFT_HOLE, ring((0, 5), (1, 8), (1, 9))]], 94.5),
     "polygons touching at a corner": (box(0, 0, 10, 10) + box(10, 10, 11, 11), 101),
     "polygons touching twice": (box(0, 0, 10, 10) + polygon((10, 0), (14, 5), (10, 10), (12, 5)), 110),
+    "polygons touching a rounding error beside another corner": (
+        polygon((0, 4), (3, 5), (5, 5), (3 + 2**-51, 4)) + polygon((0, 6), (5, 6), (3, 5)),
+        pytest.approx(5),
+    ),
     "island in a hole": ([[SHELL, box_ring(2, 2, 8, 8)], [box_ring(4, 4, 5, 5)]], 65),
 }
 INVALID = {

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonelevy.functions.depth import stack_spans
+from zonelevy.functions.orientation import sides_of
 from zonelevy.functions.segments import close_pairs, expand, list_sizes, run_starts
 
 # What can be wrong with a shape. The first that applies is reported.
@@ -22,6 +23,8 @@ PROBLEMS = (
     "BAD_NESTING",
     "SPLIT_INTERIOR",
 )
+# The relative error of a height that is interpolated along an edge.
+_ROUNDING = 2.0**-49
 
 
 class Inspection(NamedTuple):
@@ -36,8 +39,7 @@ class Inspection(NamedTuple):
 
 def _sides(edges, others):
     """On which side of each edge the two ends of another lie: -1, 0 or 1."""
-    x1, y1, x2, y2 = edges
-    return np.sign((x2 - x1) * (others[1::2] - y1) - (y2 - y1) * (others[::2] - x1))
+    return np.array([sides_of(edges, *others[:2]), sides_of(edges, *others[2:])])
 
 
 def _meetings(shape, edges, following):
@@ -76,7 +78,7 @@ def _polygons_cut_apart(touches):
     return cut
 
 
-class _Batch:
+class ShapeBatch:
     """A batch of shapes flattened to arrays, with the first problem found so far in each shape."""
 
     def __init__(self, shapes: pa.Array):
@@ -95,7 +97,7 @@ class _Batch:
         self.verdict[shapes] = np.minimum(self.verdict[shapes], PROBLEMS.index(problem))
 
 
-def _check_structure(batch: _Batch):
+def _check_structure(batch: ShapeBatch):
     """Reject shapes with missing parts or malformed rings. Returns the ring and ends of the others' edges."""
     x, y = (axis.to_numpy(zero_copy_only=False) for axis in batch.rings.flatten().flatten())
     ring, point_number = expand(list_sizes(batch.rings))
@@ -121,7 +123,7 @@ def _ring_starts(ring):
     return np.flatnonzero(opens)[np.cumsum(opens) - 1]
 
 
-def _check_meetings(batch: _Batch, ring, edges) -> None:
+def _check_meetings(batch: ShapeBatch, ring, edges) -> None:
     """Reject rings that meet themselves, cross one another, or touch so as to cut an interior apart."""
     polygon, shape = batch.polygon_of_ring[ring], batch.shape_of_ring[ring]
     following = np.where(np.roll(run_starts(ring), -1), _ring_starts(ring), np.arange(len(ring)) + 1)
@@ -139,20 +141,23 @@ def _check_meetings(batch: _Batch, ring, edges) -> None:
     batch.reject(batch.shape_of_polygon[_polygons_cut_apart(touches)], "SPLIT_INTERIOR")
 
 
-def _check_nesting(batch: _Batch, ring, edges) -> None:
+def _check_nesting(batch: ShapeBatch, ring, edges) -> None:
     """A misplaced hole gives its polygon a depth below zero, and overlapping polygons a depth above one."""
     uncrossed = batch.verdict >= PROBLEMS.index("BAD_NESTING")
     several_rings = np.bincount(batch.shape_of_ring, minlength=len(batch.shapes)) > 1
     nested = (uncrossed & several_rings)[batch.shape_of_ring[ring]]
     ring, edges = ring[nested], edges[:, nested]
     for owner in (batch.polygon_of_ring, batch.shape_of_ring):
-        edge, _, _, depth = stack_spans(owner[ring], edges)
-        batch.reject(batch.shape_of_ring[ring[edge[(depth < 0) | (depth > 1)]]], "BAD_NESTING")
+        edge, _, parts, depth = stack_spans(owner[ring], edges)
+        # Right beside a corner, its two edges can be too close to be sorted. There is no ground between them.
+        heights = parts[1] + parts[3]
+        has_room = heights - np.roll(heights, -1) > _ROUNDING * np.abs(edges[1::2]).sum(axis=0)[edge]
+        batch.reject(batch.shape_of_ring[ring[edge[has_room & ((depth < 0) | (depth > 1))]]], "BAD_NESTING")
 
 
 def inspect_shapes(shapes: pa.Array, all_valid: bool = False) -> Inspection:
     """Check the structure, the edges and the nesting of every shape in a batch, unless they are ``all_valid``."""
-    batch = _Batch(shapes)
+    batch = ShapeBatch(shapes)
     ring, edges = _check_structure(batch)
     if not all_valid:
         _check_meetings(batch, ring, edges)
