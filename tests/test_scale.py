@@ -166,8 +166,7 @@ def test_a_tile_crowded_with_zones_pairs_each_lot_with_few(spark):
     parcels = frame(spark, "parcels", [(n, "p", box(x, y, x + 10, y + 10)) for n, (x, y) in enumerate(corners)])
     zones = [zone(n, "bid", "B000", box(x + 5, y + 1, x + 13, y + 9)) for n, (x, y) in enumerate(corners)]
     tiled = TiledZones(frame(spark, "zones", zones), ["bid"], Grid(1024.0, (0, 0, 410, 410)))
-    sides = (regions.in_cells(pieces, tiled.crowded) for pieces in (tiled.lots(parcels), tiled.pieces))
-    in_lots, in_zones = (bag(side, "cell_x", "cell_y") for side in sides)
+    in_lots, in_zones = (bag(tiled.cells.place(pieces), "cell") for pieces in (tiled.lots(parcels), tiled.pieces))
     assert sum(in_lots[cell] * in_zones[cell] for cell in in_lots) < 20 * len(corners)
     assert bag(tiled.overlaps(tiled.lots(parcels)), "area") == {(40,): 1600, (24,): 1560}
 

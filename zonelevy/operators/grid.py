@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from zonelevy.functions.axis import Axis, power_of_two
 from zonelevy.functions.clipping import STACKED_PIECE, piece_cutter
 from zonelevy.functions.segments import ddl
-from zonelevy.functions.shapes import finite, valid_only, with_bounding_box
+from zonelevy.functions.shapes import BOX, finite, valid_only, with_bounding_box
 from zonelevy.operators.relational import aggregate, union_all
 from zonelevy.session import materialize
 
 TILE = ("tile_x", "tile_y")
-BOX = ("xmin", "ymin", "xmax", "ymax")
 
 MOST_TILES_PER_POINT = 8
 MOST_POINTS_PER_TILE = 1_000

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from zonelevy.functions.shapes import edges_of
-from zonelevy.operators.grid import BOX, Grid
+from zonelevy.functions.shapes import BOX, edges_of
+from zonelevy.operators.grid import Grid
 from zonelevy.operators.proximity import distance_to_segment
 from zonelevy.operators.relational import aggregate, skew_join
 from zonelevy.session import materialize

@@ -11,6 +11,7 @@ from zonelevy.functions.shapes import fields_of, with_bounding_box, with_profile
 from zonelevy.functions.text import array_of, blank, literal
 from zonelevy.operators import regions
 from zonelevy.operators.grid import TILE, Grid
+from zonelevy.operators.quadtree import Quadtree
 from zonelevy.operators.relational import aggregate, if_small, skew_join, union_all
 from zonelevy.session import concurrently, materialize
 
@@ -78,10 +79,9 @@ class TiledZones:
         return union_all([marked, merged.selectExpr("*", "true AS is_cover")])
 
     @cached_property
-    def crowded(self) -> DataFrame | None:
-        """The tiles in which a parcel would meet too many zones, if there are any."""
-        crowded = regions.crowded_tiles(self.pieces, self.grid)
-        return None if crowded.isEmpty() else crowded
+    def cells(self) -> Quadtree:
+        """Divides the tiles that hold many zones. It is fitted to the zones alone, so that it serves any parcels."""
+        return Quadtree.fit(self.pieces, self.pieces)
 
     @cached_property
     def around(self) -> DataFrame | None:
@@ -90,7 +90,7 @@ class TiledZones:
 
     def prepare(self, *parts: str) -> "TiledZones":
         """Work out the named properties side by side, along with those that every overlay needs."""
-        steps = (lambda part=part: getattr(self, part) for part in ("crowded", "around", *parts))
+        steps = (lambda part=part: getattr(self, part) for part in ("cells", "around", *parts))
         concurrently(self.pieces.sparkSession, *steps)
         return self
 
@@ -108,7 +108,7 @@ class TiledZones:
 
     def overlaps(self, lots: DataFrame) -> DataFrame:
         """The ``area`` that each record shares with each zone, slivers dropped."""
-        shared = regions.shared_area(lots, self.pieces, [*FRAGMENT, "copies"], crowded=self.crowded)
+        shared = regions.shared_area(lots, self.pieces, [*FRAGMENT, "copies"], cells=self.cells)
         return shared.where(f"area >= {SLIVER}")
 
     def fragments(
@@ -119,7 +119,7 @@ class TiledZones:
         Slivers are dropped. ``records`` is ``measure_records(parcels)``, for callers that already have it.
         """
         lots, keys = self.prepare("stencil").lots(parcels, invalid), [*FRAGMENT, "copies"]
-        terms = regions.area_terms(lots, self.stencil, [*keys, "is_cover"], crowded=self.crowded)
+        terms = regions.area_terms(lots, self.stencil, [*keys, "is_cover"], cells=self.cells)
         sums = aggregate(terms, keys, "sum(area) AS area", "sum(if(is_cover, area, 0)) AS covered")
         # Behind a generator, both uses ask for the same rows and columns, so Spark runs the join only once.
         shares = sums.select(fields_of(F.struct("*")))

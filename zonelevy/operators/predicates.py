@@ -1,42 +1,40 @@
 """Spatial joins in which boundaries count: points in zones, and parcels that touch zones.
 
-They compare stored coordinates, never clipped ones, so a point that lies exactly on a ring is found there.
+They compare stored coordinates, never clipped ones, and without rounding. A point is thus found on a ring if it lies
+exactly there, and otherwise on the right side of it.
 """
 
 from pyspark.sql import DataFrame
 
+from zonelevy.functions.orientation import side_of
+from zonelevy.functions.shapes import BOX
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.overlay import AREA_NOISE
-from zonelevy.operators.proximity import distance_to_segment, tiles_within
+from zonelevy.operators.proximity import distance_to_segment, tiles_within, with_reach
+from zonelevy.operators.quadtree import Quadtree
 from zonelevy.operators.regions import area_terms, join_on_tile
 from zonelevy.operators.relational import aggregate, union_all
-
-
-def _side(edge: str, x: str, y: str) -> str:
-    """Positive if a point lies to the left of an edge, negative to its right, zero on its line."""
-    return f"sign(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+from zonelevy.session import materialize, materialize_all
 
 
 def _holds_point(rings_count: bool) -> str:
     """Whether piece ``b`` holds point ``a``, by the depth that the spans above the point add up to."""
-    side = _side("e", "a.x", "a.y")
-    on_ring = f"WHEN {side} = 0 AND (e.y1 - a.y) * (e.y2 - a.y) <= 0 THEN NULL" if rings_count else ""
-    depth = f"""aggregate(b.spans, 0, (depth, e) -> CASE
-        WHEN (e.x1 - a.x) * (e.x2 - a.x) > 0 THEN depth
-        {on_ring}
-        WHEN a.x < e.x2 AND {side} < 0 THEN depth + 1
-        WHEN a.x < e.x1 AND {side} > 0 THEN depth - 1
-        ELSE depth END)"""
+    on_line = "if(a.y >= least(e.y1, e.y2) AND a.y <= greatest(e.y1, e.y2), NULL, 0)" if rings_count else "0"
+    step = f"array(int(a.x < e.x2), {on_line}, -int(a.x < e.x1))[1 + {side_of('e', 'a.x', 'a.y')}]"
+    is_level_with = "a.x >= least(e.x1, e.x2) AND a.x <= greatest(e.x1, e.x2)"
+    depth = f"aggregate(b.spans, 0, (depth, e) -> if({is_level_with}, depth + {step}, depth))"
     # The depth is null on a ring and in a solid tile.
     return f"a.x >= b.xmin AND a.x <= b.xmax AND a.y >= b.ymin AND a.y <= b.ymax AND coalesce({depth}, 1) > 0"
 
 
 _BOXES_MEET = "a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"
-_EDGES_MEET = f"""
+# Edges ``p`` and ``q`` meet if both of these hold.
+_EDGE_BOXES_MEET = """
     least(p.x1, p.x2) <= greatest(q.x1, q.x2) AND least(q.x1, q.x2) <= greatest(p.x1, p.x2)
-    AND least(p.y1, p.y2) <= greatest(q.y1, q.y2) AND least(q.y1, q.y2) <= greatest(p.y1, p.y2)
-    AND {_side("p", "q.x1", "q.y1")} * {_side("p", "q.x2", "q.y2")} <= 0
-    AND {_side("q", "p.x1", "p.y1")} * {_side("q", "p.x2", "p.y2")} <= 0"""
+    AND least(p.y1, p.y2) <= greatest(q.y1, q.y2) AND least(q.y1, q.y2) <= greatest(p.y1, p.y2)"""
+_EDGES_STRADDLE = f"""
+    {side_of("p", "q.x1", "q.y1")} * {side_of("p", "q.x2", "q.y2")} <= 0
+    AND {side_of("q", "p.x1", "p.y1")} * {side_of("q", "p.x2", "p.y2")} <= 0"""
 
 
 def _is_no_lid(span: str, grid: Grid) -> str:
@@ -48,13 +46,19 @@ def grid_for_points(features: DataFrame, zones: DataFrame) -> Grid:
     return Grid.fit(features, zones, edges_across=6)
 
 
+def _join_to_shapes(rows: DataFrame, shapes: DataFrame, grid: Grid, condition: str, how: str = "inner") -> DataFrame:
+    """Pair rows ``a`` that have their tiles with the pieces ``b`` of valid shapes, dividing crowded tiles."""
+    pieces = materialize(grid.cut(shapes, whole_edges=True))
+    return join_on_tile(rows, pieces, condition, how, Quadtree.fit(rows, pieces))
+
+
 def locate(points: DataFrame, shapes: DataFrame, grid: Grid, condition: str = "true") -> DataFrame:
     """Each finite point ``a`` once per valid shape ``b`` that holds it, rings included, with that shape's columns.
 
     A point that no shape holds is kept once, with nulls. Of columns with one name, the point's is kept.
     """
     holds = f"({condition}) AND {_holds_point(rings_count=True)}"
-    found = join_on_tile(grid.locate(points), grid.cut(shapes, whole_edges=True), holds, "left")
+    found = _join_to_shapes(grid.locate(points), shapes, grid, holds, "left")
     added = (f"b.{name}" for name in shapes.columns if name not in ("geom", *points.columns))
     return found.selectExpr(*(f"a.{name}" for name in points.columns), *added)
 
@@ -69,25 +73,22 @@ def records_near(parcels: DataFrame, segments: DataFrame, radius: float) -> Data
 
     Either one of its edges comes that close, or it holds the whole segment.
     """
-    reach = [f"least({axis}1, {axis}2) - {radius}D AS {axis}min" for axis in "xy"]
-    reach += [f"greatest({axis}1, {axis}2) + {radius}D AS {axis}max" for axis in "xy"]
-    diagonals = segments.selectExpr(*reach).toDF("x1", "y1", "x2", "y2")
-    grid = Grid.fit(parcels, diagonals, edges_across=1, min_size=radius)
-    pieces = grid.cut(grid.near(parcels.select("object_id", "geom")), whole_edges=True)
-    lines = segments.selectExpr("*", *reach, "x1 AS x", "y1 AS y", "struct(x1, y1, x2, y2) AS q")
+    lines = with_reach(segments, radius).selectExpr("*", "x1 AS x", "y1 AS y", "struct(x1, y1, x2, y2) AS q")
+    grid = Grid.fit(parcels, lines.select(*BOX).toDF("x1", "y1", "x2", "y2"), edges_across=1, min_size=radius)
+    records = grid.near(parcels.select("object_id", "geom"))
 
     ends = ((f"{own}.x{end}", f"{own}.y{end}", f"{other}.") for own, other in ("pq", "qp") for end in "12")
-    close = f"least({', '.join(distance_to_segment(*end) for end in ends)}) <= {radius}D OR {_EDGES_MEET}"
+    gap = f"least({', '.join(distance_to_segment(*end) for end in ends)})"
+    close = f"{gap} <= {radius}D OR {_EDGE_BOXES_MEET} AND {_EDGES_STRADDLE}"
     starts_here = f"a.tile_x = {grid.columns.tile_sql('a.x')} AND a.tile_y = {grid.rows.tile_sql('a.y')}"
     near = f"exists(b.spans, p -> {_is_no_lid('p', grid)} AND ({close})) OR {starts_here} AND {_holds_point(True)}"
-    pairs = join_on_tile(tiles_within(lines, radius, grid), pieces, f"{_BOXES_MEET} AND ({near})")
+    pairs = _join_to_shapes(tiles_within(lines, radius, grid), records, grid, f"{_BOXES_MEET} AND ({near})")
     return pairs.select("object_id").distinct()
 
 
 def zones_around(points: DataFrame, zones: DataFrame, grid: Grid) -> DataFrame:
     """Each finite point with the ``zone_id`` of each zone around it. A ring belongs to just one of its sides."""
-    pieces = grid.cut(zones.selectExpr("zone_id", "geom"), whole_edges=True)
-    found = join_on_tile(grid.locate(points), pieces, _holds_point(rings_count=False))
+    found = _join_to_shapes(grid.locate(points), zones.select("zone_id", "geom"), grid, _holds_point(rings_count=False))
     return found.selectExpr(*(f"a.{name}" for name in points.columns), "b.zone_id")
 
 
@@ -95,14 +96,17 @@ def contacts(parcels: DataFrame, zones: DataFrame) -> DataFrame:
     """Each record and zone that share at least one point: ``object_id``, ``zone_id``, ``code``, shared ``area``."""
     parcels, zones = parcels.select("object_id", "geom"), zones.select("zone_id", "code", "geom")
     grid, pair = Grid.fit(parcels, zones), ("object_id", "zone_id", "code")
+    lot_rings, lots = grid.cut(parcels, whole_edges=True), grid.cut(parcels)
+    zone_rings, pieces = materialize_all(grid.cut(zones, whole_edges=True), grid.cut(zones))
+    # The exact test is not generated code, so it follows the filter rather than being part of it.
     meeting_edges = (
-        join_on_tile(grid.cut(parcels, whole_edges=True), grid.cut(zones, whole_edges=True), _BOXES_MEET)
+        join_on_tile(lot_rings, zone_rings, _BOXES_MEET, cells=Quadtree.fit(lot_rings, zone_rings))
         .selectExpr("*", "explode(b.spans) AS q")
         .where(_is_no_lid("q", grid))
         .selectExpr("*", "explode(a.spans) AS p")
-        .where(f"{_EDGES_MEET} AND {_is_no_lid('p', grid)}")
-        .selectExpr(*pair, "0D AS area", "true AS rings_meet")
+        .where(f"{_EDGE_BOXES_MEET} AND {_is_no_lid('p', grid)}")
+        .selectExpr(*pair, "0D AS area", f"{_EDGES_STRADDLE} AS rings_meet")
     )
-    evidence = union_all([area_terms(grid.cut(parcels), grid.cut(zones), pair), meeting_edges])
+    evidence = union_all([area_terms(lots, pieces, pair, cells=Quadtree.fit(lots, pieces)), meeting_edges])
     summed = aggregate(evidence, pair, "sum(area) AS area", "bool_or(rings_meet) AS rings_meet")
     return summed.where(f"rings_meet OR area > {AREA_NOISE}").drop("rings_meet")

@@ -3,14 +3,26 @@
 from pyspark.sql import DataFrame
 
 from zonelevy.functions.axis import Axis
+from zonelevy.functions.shapes import BOX
 from zonelevy.operators.grid import TILE, Grid
+from zonelevy.operators.quadtree import Quadtree
 from zonelevy.operators.regions import join_on_tile
 
+# Candidates are sought a little further out, so that rounding loses none.
+_SLACK = 1 + 1e-6
+
+
+def with_reach(segments: DataFrame, radius: float) -> DataFrame:
+    """Add the box around all points within ``radius`` of each ``x1, y1, x2, y2`` segment."""
+    lows = (f"least({axis}1, {axis}2) - {radius * _SLACK}D AS {axis}min" for axis in "xy")
+    highs = (f"greatest({axis}1, {axis}2) + {radius * _SLACK}D AS {axis}max" for axis in "xy")
+    return segments.selectExpr("*", *lows, *highs)
+
 
 def tiles_within(segments: DataFrame, radius: float, grid: Grid) -> DataFrame:
     """Each segment once per tile that may hold a point within ``radius``, following it column by column."""
     west, south, east, north = (f"{side}D" for side in grid.extent)
-    radius *= 1 + 1e-6
+    radius *= _SLACK
 
     def tiles(axis: Axis, low: str, high: str, floor: str, ceiling: str) -> str:
         first = axis.tile_sql(f"least(greatest({low}, {floor}), {ceiling}) - {radius}D")
@@ -48,7 +60,8 @@ def near_segments(points: DataFrame, segments: DataFrame, radius: float, grid: G
     lies. Coordinates must be finite, and the two tables must share no column name.
     """
     grid = grid or Grid.fit(points, segments, min_size=radius)
-    pairs = join_on_tile(grid.locate(points), tiles_within(segments, radius, grid)).drop(*TILE)
+    sides = grid.locate(points), tiles_within(with_reach(segments, radius), radius, grid)
+    pairs = join_on_tile(*sides, cells=Quadtree.fit(*sides)).drop(*TILE, *BOX)
     squared_length = "(x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)"
     share = f"least(greatest(try_divide((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1), {squared_length}), 0), 1)"
     distance = """CASE share WHEN 0 THEN hypot(x - x1, y - y1) WHEN 1 THEN hypot(x - x2, y - y2)

@@ -13,59 +13,41 @@ from zonelevy.functions.depth import ground_of_depth
 from zonelevy.functions.outline import shape_from_pieces
 from zonelevy.functions.shapes import edges_of, fields_of
 from zonelevy.operators.grid import TILE, Grid
+from zonelevy.operators.quadtree import UNDIVIDED, Quadtree
 from zonelevy.operators.relational import aggregate, skew_join, union_all
 
 BOXES_OVERLAP = "a.xmin < b.xmax AND b.xmin < a.xmax AND a.ymin < b.ymax AND b.ymin < a.ymax"
-PIECES_PER_CELL = 200
 PIECES_PER_MERGE = 32
 
 
-def join_on_tile(left: DataFrame, right: DataFrame, condition: str = "true", how: str = "inner") -> DataFrame:
-    """Pair rows of the same tile.
+def join_on_tile(
+    left: DataFrame, right: DataFrame, condition: str = "true", how: str = "inner", cells: Quadtree = UNDIVIDED
+) -> DataFrame:
+    """Pair rows of the same tile. Where tiles are divided into ``cells``, only rows whose boxes meet are sure to pair.
 
     The join always shuffles: Spark guesses the size of pieces from that of the uncut shapes, and a broadcast
-    must not rest on that guess. Crowded tiles are split over tasks, for which the hash serves as in ``skew_join``.
+    must not rest on that guess. Hot keys are split over tasks, for which the hash serves as in ``skew_join``.
     """
-    same_tile = "a.tile_x = b.tile_x AND a.tile_y = b.tile_y AND hash(a.tile_y) = hash(b.tile_y)"
-    return left.alias("a").join(right.hint("merge").alias("b"), F.expr(f"{same_tile} AND ({condition})"), how)
-
-
-def crowded_tiles(pieces: DataFrame, grid: Grid) -> DataFrame:
-    """The tiles that hold many pieces, each with the side of a ``cell`` about the size of those pieces."""
-    smallest = f"greatest({', '.join(grid.sides())}) / sqrt({PIECES_PER_CELL} * count(*))"
-    cell = f"greatest(sqrt(avg(pow(xmax - xmin + ymax - ymin, 2))), {smallest}) AS cell"
-    return aggregate(pieces, TILE, "count(*) AS n", cell).where(f"n > {PIECES_PER_CELL}").drop("n")
-
-
-def in_cells(pieces: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Each piece once per ``cell_x`` and ``cell_y`` that its box meets. A tile that is not crowded is one cell."""
-    celled = skew_join(pieces, crowded, TILE, "left").fillna(math.inf, ["cell"])
-    for axis in "xy":
-        cells = f"sequence(floor({axis}min / cell), floor({axis}max / cell))"
-        celled = celled.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-    return celled
+    together = "a.tile_x = b.tile_x AND a.tile_y = b.tile_y AND hash(a.tile_y) = hash(b.tile_y)"
+    if cells.levels:
+        left, right = cells.place(left), cells.place(right)
+        together += " AND a.cell = b.cell AND a.spilt & b.spilt = 0"
+    pairs = left.alias("a").join(right.hint("merge").alias("b"), F.expr(f"{together} AND ({condition})"), how)
+    return pairs.drop("cell", "spilt") if cells.levels else pairs
 
 
 def area_terms(
-    left: DataFrame, right: DataFrame, keep: Sequence[str], condition: str = "true", crowded: DataFrame | None = None
+    left: DataFrame, right: DataFrame, keep: Sequence[str], condition: str = "true", cells: Quadtree = UNDIVIDED
 ) -> DataFrame:
     """Rows whose signed ``area`` adds up to the ground that each left piece shares with each right piece.
 
     A piece is a signed sum of the strips under its spans, so the shared ground is the signed sum, over pairs
     of spans ``p`` and ``q``, of the strip under the lower of the two. That is plain arithmetic, which runs in
     generated code straight into a partial aggregate; no polygon is ever built.
-
-    The ``crowded`` tiles are divided into cells, so that they never form all of their pairs. A pair counts only
-    in the cell that holds the lower left corner of their boxes' overlap.
     """
-    if crowded is not None:
-        left, right = in_cells(left, crowded), in_cells(right, crowded)
-        for axis in "xy":
-            holds_corner = f"a.cell_{axis} = floor(greatest(a.{axis}min, b.{axis}min) / a.cell)"
-            condition = f"({condition}) AND a.cell_{axis} = b.cell_{axis} AND {holds_corner}"
     near_left_piece = "greatest(q.y1, q.y2) > a.ymin AND greatest(q.x1, q.x2) > a.xmin AND least(q.x1, q.x2) < a.xmax"
     strips = (
-        join_on_tile(left, right, f"{BOXES_OVERLAP} AND ({condition})")
+        join_on_tile(left, right, f"{BOXES_OVERLAP} AND ({condition})", cells=cells)
         .selectExpr("*", "explode_outer(b.spans) AS q")
         .where(f"q IS NULL OR {near_left_piece}")
         .selectExpr(*keep, "a.area AS left_area", "q", "explode_outer(if(q IS NULL, NULL, a.spans)) AS p")
@@ -93,16 +75,16 @@ def area_terms(
 
 
 def shared_area(
-    left: DataFrame, right: DataFrame, keep: Sequence[str], condition: str = "true", crowded: DataFrame | None = None
+    left: DataFrame, right: DataFrame, keep: Sequence[str], condition: str = "true", cells: Quadtree = UNDIVIDED
 ) -> DataFrame:
     """The ``area`` that left and right pieces share, summed per value of the ``keep`` expressions."""
-    terms = area_terms(left, right, keep, condition, crowded)
+    terms = area_terms(left, right, keep, condition, cells)
     return aggregate(terms, terms.columns[:-1], "sum(area) AS area")
 
 
-def shared_area_within(pieces: DataFrame, keep: Sequence[str], condition: str, grid: Grid) -> DataFrame:
+def shared_area_within(pieces: DataFrame, keep: Sequence[str], condition: str) -> DataFrame:
     """``shared_area`` of a table with itself. Reads ``pieces`` several times."""
-    return shared_area(pieces, pieces, keep, condition, crowded_tiles(pieces, grid))
+    return shared_area(pieces, pieces, keep, condition, Quadtree.fit(pieces, pieces))
 
 
 def _ground(rows: DataFrame, keep: Sequence[str], spans: str, depth: int, grid: Grid, table: str = "") -> DataFrame:

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import AREA_TOLERANCE, CURRENT, SLIVER, Season
-from zonelevy.functions.shapes import SHAPE_HASH, finite, with_measures
+from zonelevy.functions.shapes import BOX, SHAPE_HASH, finite, with_measures
 from zonelevy.functions.text import among, blank, code_list
 from zonelevy.operators import regions
 from zonelevy.operators.audit import with_start_date
 from zonelevy.operators.billing import condo_links, payers, with_account_counts
-from zonelevy.operators.grid import BOX, Grid
+from zonelevy.operators.grid import Grid
 from zonelevy.operators.nearest import distance_to_own
 from zonelevy.operators.network import DISTANCE_TOLERANCE
 from zonelevy.operators.overlay import collapse_copies, zone_overlaps
@@ -58,7 +58,7 @@ def overlapping_zones(spark: SparkSession, inputs: str, season: Season = CURRENT
     grid = Grid.fit(zones)
     pieces = materialize(grid.cut(zones))
     pair = ["a.zone_id AS zone_a", "b.zone_id AS zone_b", "a.layer", "a.code AS code_a", "b.code AS code_b"]
-    shared = regions.shared_area_within(pieces, pair, "a.layer = b.layer AND a.zone_id < b.zone_id", grid)
+    shared = regions.shared_area_within(pieces, pair, "a.layer = b.layer AND a.zone_id < b.zone_id")
     same_code = f"code_a <=> code_b OR {blank('code_a')} AND {blank('code_b')} AS same_code"
     return shared.where(f"area >= {SLIVER}").selectExpr("* EXCEPT (area)", same_code, "area AS overlap_area")
 
@@ -71,7 +71,7 @@ def overlapping_parcels(spark: SparkSession, inputs: str, tolerance: float = ARE
     pieces = materialize(grid.cut(valid, all_valid=True))
     pair = ["a.object_id AS object_a", "b.object_id AS object_b", "a.pid AS pid_a", "b.pid AS pid_b"]
     together = "a.whole + b.whole AS together"
-    shared = regions.shared_area_within(pieces, [*pair, together], "a.object_id < b.object_id", grid)
+    shared = regions.shared_area_within(pieces, [*pair, together], "a.object_id < b.object_id")
     kind = f"if(together - 2 * area < {tolerance}D, 'SAME_GROUND', 'OVERLAP') AS kind"
     return shared.where(f"area > {tolerance}D").selectExpr("* EXCEPT (together, area)", "area AS overlap_area", kind)
 
@@ -87,7 +87,8 @@ def codes_lost_to_overlap(
     ground = materialize(regions.dissolve(zones.where(f"NOT {blank('code')}"), ["layer", "code"], grid))
     two_codes = ["a.layer", "a.code AS one", "b.code AS other"]
     contested = regions.intersect(ground, ground, two_codes, "a.layer = b.layer AND a.code < b.code", grid)
-    shared = regions.shared_area(grid.cut(parcels.select("pid", "geom")), contested, ["layer", "pid", "one", "other"])
+    lots, cells = grid.cut(parcels.select("pid", "geom")), run.tiled_zones.cells
+    shared = regions.shared_area(lots, contested, ["layer", "pid", "one", "other"], cells=cells)
     return (
         shared.join(winners, ["layer", "pid"])
         .where(f"area >= {SLIVER} AND kept_code IN (one, other)")
