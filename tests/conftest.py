@@ -1,19 +1,22 @@
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import ODD_ROWS
 from tests.support import SqlResults, sample_folder, write_inputs
+from zonelevy.functions import clipping, validity
 from zonelevy.plans.season import season_roll
 from zonelevy.session import start_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = start_session(
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -45,3 +48,32 @@ def finished_season(spark, town, tmp_path_factory):
 def output(finished_season, tmp_path):
     """A test's own copy of the folder in which the town's season has been run."""
     return str(shutil.copytree(finished_season, tmp_path / "output"))
+
+
+@pytest.fixture
+def cluster(spark):
+    """A session that treats small tables as a cluster treats large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16KB")
+    return session
+
+
+@pytest.fixture
+def handled(tmp_path, monkeypatch):
+    """A function that counts the shapes that Python has ``validated`` and ``cut``. The tasks note them in a file."""
+    log, inspect = str(tmp_path / "handled"), validity.inspect_shapes
+
+    def noting(*actions):
+        def inspect_and_note(shapes, all_valid=False):
+            with open(log, "a") as file:
+                file.write(" ".join([*actions, *["validated"] * (not all_valid), ""]) * len(shapes))
+            return inspect(shapes, all_valid)
+
+        return inspect_and_note
+
+    monkeypatch.setattr(validity, "inspect_shapes", noting())
+    monkeypatch.setattr(clipping, "inspect_shapes", noting("cut"))
+    return lambda: Counter((tmp_path / "handled").read_text().split())

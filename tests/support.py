@@ -96,6 +96,11 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in chosen.collect())
 
 
+def executed_plan(rows: DataFrame) -> str:
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert len(actual) == len(expected)

@@ -31,9 +31,9 @@ def busiest_key(monkeypatch):
     """A function for the most pairs that any tile join so far had under one key, and would have had undivided."""
     join, joins = regions.join_on_tile, []
 
-    def noting(left, right, condition="true", how="inner", cells=UNDIVIDED):
+    def noting(left, right, condition="true", how="inner", cells=UNDIVIDED, **options):
         joins.append((left, right, cells))
-        return join(left, right, condition, how, cells)
+        return join(left, right, condition, how, cells, **options)
 
     def busiest() -> tuple[int, int]:
         divided = (max(pairs_per_key(left, right, cells)) for left, right, cells in joins)

@@ -5,10 +5,9 @@ from collections import Counter
 
 import pytest
 
-from tests.support import bag, box, frame, write_inputs, zone
+from tests.support import bag, box, executed_plan, frame, write_inputs, zone
 from zonelevy import Assessment, Inputs
 from zonelevy.config import DESIGNATION_RANKS
-from zonelevy.functions import clipping, validity
 from zonelevy.operators import audit, regions
 from zonelevy.operators.billing import prioritize_by_account
 from zonelevy.operators.grid import Grid
@@ -23,22 +22,6 @@ from zonelevy.sources import inputs
 HOT_KEY = "string(if(id % 3 = 0, 0, id))"
 
 
-@pytest.fixture
-def cluster(spark):
-    """A session that treats small tables as a cluster treats large ones."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "64")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16KB")
-    return session
-
-
-def executed_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def test_a_hot_account_is_split_when_joined_to_its_own_aggregate(cluster):
     final = cluster.range(0, 60_000, 1, 8).selectExpr("md5(string(id)) AS pid", f"{HOT_KEY} AS aan", "'M010' AS code")
     assert "skew=true" in executed_plan(prioritize_by_account(final, DESIGNATION_RANKS))
@@ -119,24 +102,6 @@ def test_an_audit_of_presence_reads_no_shapes_and_runs_no_python(spark, town):
     assert not re.search("geom|Python|Arrow", plan)
 
 
-@pytest.fixture
-def handled(tmp_path, monkeypatch):
-    """A function that counts the shapes that Python has ``validated`` and ``cut``. The tasks note them in a file."""
-    log, inspect = str(tmp_path / "handled"), validity.inspect_shapes
-
-    def noting(*actions):
-        def inspect_and_note(shapes, all_valid=False):
-            with open(log, "a") as file:
-                file.write(" ".join([*actions, *["validated"] * (not all_valid), ""]) * len(shapes))
-            return inspect(shapes, all_valid)
-
-        return inspect_and_note
-
-    monkeypatch.setattr(validity, "inspect_shapes", noting())
-    monkeypatch.setattr(clipping, "inspect_shapes", noting("cut"))
-    return lambda: Counter((tmp_path / "handled").read_text().split())
-
-
 @pytest.fixture
 def sparse_town(tmp_path):
     """400 lots and an invalid record, with a zone on each of two opposite corner lots."""
@@ -153,7 +118,7 @@ def test_a_season_validates_each_shape_once(spark, sparse_town, handled):
 
 def test_a_single_layer_cuts_only_the_records_near_its_zones(spark, sparse_town, handled):
     assert bag(layers.layer_bid(spark, sparse_town)) == {("0", "a0", "B000"): 1, ("399", "a399", "B010"): 1}
-    assert handled()["cut"] == 4
+    assert handled() == {"validated": 5, "cut": 4}
 
 
 def test_a_list_of_accounts_measures_only_its_own_parcels(spark, sparse_town, handled):

@@ -23,6 +23,10 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path)
 
 
+def records(spark, count):
+    return frame(spark, "parcels", [(n, "p", box(n, 0, n + 1, 1)) for n in range(count)])
+
+
 def failing(rows):
     return rows.where("raise_error('the job was stopped') IS NULL")
 
@@ -93,7 +97,7 @@ def test_a_missing_table_or_a_wrong_header_is_refused(spark, tmp_path):
 
 def test_a_snapshot_lasts_for_its_tax_year_or_until_its_record_is_cleared(spark, store):
     def freeze(n_records, season):
-        name, parcels = freeze_snapshot(spark.range(n_records), store, season)
+        name, parcels = freeze_snapshot(records(spark, n_records), store, season)
         return name, parcels.count()
 
     assert freeze(3, CURRENT) == freeze(2, LATER) == ("Parcel_20260706", 3)
@@ -104,11 +108,11 @@ def test_a_snapshot_lasts_for_its_tax_year_or_until_its_record_is_cleared(spark,
 
 def test_a_half_written_or_vanished_snapshot_is_taken_again(spark, store):
     with pytest.raises(PySparkException):
-        freeze_snapshot(failing(spark.range(3)), store, CURRENT)
-    assert freeze_snapshot(spark.range(2), store, CURRENT).parcels.count() == 2
+        freeze_snapshot(failing(records(spark, 3)), store, CURRENT)
+    assert freeze_snapshot(records(spark, 2), store, CURRENT).parcels.count() == 2
 
     store.commit("Parcel_20260706", schema="id bigint", data=["Parcel_20260706/data-gone"])
-    assert freeze_snapshot(spark.range(1), store, LATER).name == "Parcel_20260720"
+    assert freeze_snapshot(records(spark, 1), store, LATER).name == "Parcel_20260720"
 
 
 def test_a_sync_goes_on_past_a_failure_and_its_target_serves_as_inputs(spark, town, tmp_path):

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from zonelevy.config import INFANT, UNIT
-from zonelevy.operators.relational import aggregate, fan_out, repeat_rows, restricted, skew_join, union_all
+from zonelevy.operators.keys import Keys
+from zonelevy.operators.relational import aggregate, fan_out, repeat_rows, skew_join, union_all
 from zonelevy.session import materialize
 
 HAS_PARENT = f"rel_name IN ('{UNIT}', '{INFANT}')"
@@ -17,7 +18,7 @@ HAS_PARENT = f"rel_name IN ('{UNIT}', '{INFANT}')"
 
 def audited(accounts: DataFrame, aans: Sequence[str] | None = None) -> DataFrame:
     """The links of the given accounts, untrimmed, or of all accounts."""
-    return restricted(accounts.where("aan IS NOT NULL"), "aan", aans)
+    return Keys(aans).filter(accounts.where("aan IS NOT NULL"), "aan")
 
 
 def with_record_count(rows: DataFrame, parcels: DataFrame, pid: str, name: str) -> DataFrame:

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 
 from zonelevy.config import COMMON, Layer
 from zonelevy.functions.text import among, array_of
+from zonelevy.operators.buckets import Table, all_rows, bucket_join
 from zonelevy.operators.relational import aggregate, skew_join, union_all
 
 
+def account_links(accounts: DataFrame) -> DataFrame:
+    """The ``pid`` and trimmed ``aan`` of every link whose account number is not blank."""
+    return accounts.selectExpr("pid", "trim(aan) AS aan").where("aan <> ''")
+
+
 def condo_links(relations: DataFrame) -> DataFrame:
     """Each common parcel's ``pid`` with the ``unit_pid`` of each of its units."""
     return relations.where(f"rel_name = '{COMMON}'").selectExpr("pid", "related_pid AS unit_pid")
@@ -21,25 +27,27 @@ def passed_to_units(assigned: DataFrame, units: DataFrame, layers: Sequence[Laye
 
 
 def payers(
-    accounts: DataFrame, relations: DataFrame | None = None, exemptions: DataFrame | None = None, *keep: str
+    accounts: Table, relations: Table | None = None, exemptions: DataFrame | None = None, *keep: str
 ) -> DataFrame:
     """Who pays for the ground of each ``pid``: its own accounts and, given relations, those of its condo units.
 
     Returns ``pid``, ``unit_pid`` (null for the parcel's own accounts), the trimmed ``aan``, ``exempt`` and the columns
     to ``keep``. None of this depends on the layer, so it is worked out once and not once per levy.
     """
-    named = accounts.where("aan IS NOT NULL")
-    links = named.selectExpr("pid", "string(NULL) AS unit_pid", "trim(aan) AS aan", *keep)
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.where("aan IS NOT NULL").selectExpr("pid AS unit_pid", "trim(aan) AS aan", *keep)
+
+    links = named(all_rows(accounts)).selectExpr("unit_pid AS pid", "string(NULL) AS unit_pid", "aan", *keep)
     if relations is not None:
-        units = named.selectExpr("pid AS unit_pid", "trim(aan) AS aan", *keep)
-        links = links.unionByName(skew_join(condo_links(relations), units, "unit_pid"))
+        links = links.unionByName(bucket_join(relations.transform(condo_links), accounts.transform(named), "unit_pid"))
     if exemptions is None:
         return links.selectExpr("*", "false AS exempt")
     listed = exemptions.selectExpr("aan", "true AS listed").distinct()
     return skew_join(links, listed, "aan", "left").selectExpr(*links.columns, "listed IS NOT NULL AS exempt")
 
 
-def bill(assigned: DataFrame, paying: DataFrame, layers: Sequence[Layer], *keep: str) -> DataFrame:
+def bill(assigned: DataFrame, paying: Table, layers: Sequence[Layer], *keep: str) -> DataFrame:
     """One row per assignment and payer that its layer bills: ``layer``, ``pid``, ``unit_pid``, ``aan``, ``code``.
 
     Nothing is merged: a repeated link, or a unit with a polygon of its own, is billed once for each.
@@ -51,7 +59,8 @@ def bill(assigned: DataFrame, paying: DataFrame, layers: Sequence[Layer], *keep:
     billed = f"""(unit_pid IS NULL OR {allows("condos")})
                  AND (aan <> '' OR {allows("empty_accounts")})
                  AND NOT (exempt AND {allows("exemptions")})"""
-    return skew_join(assigned, paying, "pid").where(billed).selectExpr("layer", "pid", "unit_pid", "aan", "code", *keep)
+    bills = bucket_join(assigned, paying, "pid").where(billed)
+    return bills.selectExpr("layer", "pid", "unit_pid", "aan", "code", *keep)
 
 
 def file_under_payer(billed: DataFrame, *keep: str) -> DataFrame:

@@ -37,8 +37,8 @@ Extent = tuple[float, float, float, float]
 
 def _boxes(features: DataFrame) -> DataFrame:
     """The finite bounding boxes of measured records, of shapes, of ``x1, y1, x2, y2`` segments or of points."""
-    if {"problem", "n_points", *BOX} <= set(features.columns):
-        boxes = features.where("problem IS NULL")
+    if {"n_points", *BOX} <= set(features.columns):
+        boxes = features.where("problem IS NULL") if "problem" in features.columns else features
     elif "geom" in features.columns:
         boxes = with_bounding_box(features.selectExpr("geom", "array_size(flatten(flatten(geom))) AS n_points"))
     elif "x1" in features.columns:
@@ -80,6 +80,12 @@ def _common_extent(profiles: list[Row]) -> Extent:
     return west, south, max(min(easts), west), max(min(norths), south)
 
 
+def _cover(profiles: list[Row], n_tables: int) -> float:
+    """The area of the last table's boxes as a share of that of the first table's."""
+    areas = {profile.source: profile.area for profile in profiles}
+    return areas.get(n_tables - 1, 0.0) / (areas.get(0) or math.inf)
+
+
 def _largest_useful(profiles: list[Row], extent: Extent) -> float:
     """The largest tile size that still gives enough join keys to spread the data over a cluster."""
     tiles_across = max(FEWEST_TILES_ACROSS, math.sqrt(sum(p.n_points for p in profiles) / MOST_POINTS_PER_TILE))
@@ -129,13 +135,15 @@ class Grid:
     """Tiles that cover ``extent``. On the land their side is ``size``, a power of two so that borders are exact.
 
     ``largest`` is the largest area that a single shape is expected to cover there. ``graded`` holds the columns and
-    the rows if they are not the same throughout.
+    the rows if they are not the same throughout. ``cover`` estimates how much of the first table that the grid was
+    fitted to lies under the last.
     """
 
     size: float
     extent: Extent
     largest: float = math.inf
     graded: tuple[Axis, Axis] | None = None
+    cover: float = 1.0
 
     @classmethod
     def fit(
@@ -161,12 +169,19 @@ class Grid:
             size = min(max(wanted_size(profiles, land), min_size, affordable), max_size)
             return power_of_two(max(size, affordable / 64, finest))
 
-        profiles = _profiles(_all_boxes(list(tables)))
+        def is_affordable(profiles: list[Row], land: Extent) -> bool:
+            return _smallest_affordable(profiles) <= 2 * wanted_size(profiles, land)
+
+        profiles = _profiles(boxes := _all_boxes(list(tables)))
         if profiles:
             extent = _common_extent(profiles[:1] if all_of_first else profiles)
             is_earthly = max(map(abs, extent)) < 2**_EARTHLY_BITS
-            if is_earthly and _smallest_affordable(profiles) <= 2 * wanted_size(profiles, extent):
-                return cls(final_size(profiles, extent), extent, max(p.largest for p in profiles))
+            if is_earthly and len(tables) > 1 and not is_affordable(profiles, extent):
+                # One table may reach far beyond the others, where it is never cut.
+                profiles = _profiles(boxes, extent)
+            if is_earthly and is_affordable(profiles, extent):
+                largest = max(p.largest for p in profiles)
+                return cls(final_size(profiles, extent), extent, largest, cover=_cover(profiles, len(tables)))
             # There are outliers. Invalid ones are never cut, and the others must not coarsen the grid for everyone.
             unchecked = [valid_only(t) if "geom" in t.columns and "problem" not in t.columns else t for t in tables]
             boxes = materialize(_all_boxes(unchecked))
@@ -180,7 +195,7 @@ class Grid:
         profiles = _profiles(boxes, land)
         size = final_size(profiles, land)
         graded = _graded_axis(*across, size, min_size), _graded_axis(*up, size, min_size)
-        return cls(size, extent, max(p.largest for p in profiles), graded)
+        return cls(size, extent, max(p.largest for p in profiles), graded, _cover(profiles, len(tables)))
 
     @cached_property
     def columns(self) -> Axis:

@@ -7,18 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelevy.config import SLIVER
-from zonelevy.functions.shapes import fields_of, with_bounding_box, with_profile
+from zonelevy.functions.shapes import BOX, fields_of, finite, with_profile
 from zonelevy.functions.text import array_of, blank, literal
 from zonelevy.operators import regions
 from zonelevy.operators.grid import TILE, Grid
-from zonelevy.operators.quadtree import Quadtree
-from zonelevy.operators.relational import aggregate, if_small, skew_join, union_all
+from zonelevy.operators.quadtree import UNDIVIDED, Quadtree
+from zonelevy.operators.relational import aggregate, skew_join, union_all
 from zonelevy.session import concurrently, materialize
+from zonelevy.sources.fabric import Fabric
 
 FRAGMENT = ("layer", "object_id", "zone_id", "pid", "code")
 
 # An area that only floating-point error can produce.
 AREA_NOISE = 1e-7
+# Zones that cover less than this share of the land are sparse: it pays to find the records near them first.
+SPARSE = 0.5
+# A box that is more tiles across than this is taken to meet a zone, rather than being looked up in each.
+_MOST_TILES_ACROSS = 32
 
 
 def measure_records(parcels: DataFrame) -> DataFrame:
@@ -34,36 +39,33 @@ def collapse_copies(zones: DataFrame) -> DataFrame:
     return aggregate(zones, ["layer", "code", "geom"], "min(zone_id) AS zone_id", "count(*) AS copies")
 
 
-def surroundings(pieces: DataFrame, grid: Grid) -> DataFrame | None:
-    """Per tile, the box around the pieces in it and in the three to its north-east; ``None`` if those are many."""
-    west, south = grid.corner()
-    box = f"{west} + xmin AS west", f"{south} + ymin AS south", f"{west} + xmax AS east", f"{south} + ymax AS north"
-    tiles = ", ".join(f"struct(tile_x - {dx} AS tile_x, tile_y - {dy} AS tile_y)" for dx in (0, 1) for dy in (0, 1))
-    around = "min(west) AS west", "min(south) AS south", "max(east) AS east", "max(north) AS north"
-    return if_small(aggregate(pieces.selectExpr(*box, f"inline(array({tiles}))"), TILE, *around), bytes_per_row=48)
-
-
-def shapes_within(shapes: DataFrame, around: DataFrame | None, grid: Grid) -> DataFrame:
-    """Leave out small shapes whose boxes miss the ``surroundings``, without a shuffle and before any Python runs."""
-    if around is None:
-        return shapes
-    column, row = grid.columns.tile_sql, grid.rows.tile_sql
-    corners = with_bounding_box(shapes).selectExpr("*", f"{column('xmin')} AS tile_x", f"{row('ymin')} AS tile_y")
-    is_small = f"try_subtract({column('xmax')}, tile_x) < 2 AND try_subtract({row('ymax')}, tile_y) < 2"
-    meets = "xmax >= west AND ymax >= south AND xmin <= east AND ymin <= north"
-    return corners.join(around, list(TILE), "left").where(f"({is_small}) IS NOT TRUE OR {meets}").select(shapes.columns)
+def boxes_meeting(boxes: DataFrame, key: str, pieces: DataFrame, grid: Grid, cells: Quadtree = UNDIVIDED) -> DataFrame:
+    """The ``key`` of each box that overlaps the box of a stored piece, perhaps several times. No Python runs."""
+    first, last = {}, {}
+    for name, axis, low, high in zip("xy", (grid.columns, grid.rows), grid.extent[:2], grid.extent[2:]):
+        first[name], last[name] = map(axis.tile_sql, (f"greatest({name}min, {low}D)", f"least({name}max, {high}D)"))
+    is_large = f"greatest({last['x']} - {first['x']}, {last['y']} - {first['y']}) > {_MOST_TILES_ACROSS} AS is_large"
+    tiled = grid.near(boxes).where(finite(*BOX)).selectExpr(key, *BOX, is_large)
+    for name in "xy":
+        tiles = f"sequence({first[name]}, if(is_large, {first[name]}, {last[name]}))"
+        tiled = tiled.selectExpr("*", f"explode({tiles}) AS tile_{name}")
+    in_tile = (f"{side} - {corner} AS {side}" for side, corner in zip(BOX, grid.corner() * 2))
+    tiled = tiled.selectExpr(key, "is_large", *TILE, *in_tile)
+    met = regions.join_on_tile(tiled, pieces, regions.BOXES_OVERLAP, "left", cells, right_is_stored=True)
+    return met.where("is_large OR b.xmin IS NOT NULL").selectExpr(f"a.{key}")
 
 
 class TiledZones:
     """Zones cut to a grid, ready to be laid over any number of parcel tables. Invalid shapes take no part."""
 
     def __init__(self, zones: DataFrame, layers: Sequence[str], grid: Grid, all_valid: bool = False):
-        """``zones`` have a ``geom``, or are pieces on this grid already."""
+        """``zones`` have a ``geom``, or are stored pieces or a stored ``stencil`` on this grid already."""
         self.layers, self.grid = layers, grid
         zones = zones if "copies" in zones.columns else zones.selectExpr("*", "1L AS copies")
         if "geom" in zones.columns:
-            zones = grid.cut(zones.select("layer", "zone_id", "code", "copies", "geom"), all_valid=all_valid)
-        self.pieces = materialize(zones)
+            shapes = zones.selectExpr("layer", "zone_id", "code", "copies", "geom")
+            zones = materialize(grid.cut(shapes, all_valid=all_valid))
+        self.pieces = zones
 
     @cached_property
     def stencil(self) -> DataFrame:
@@ -72,6 +74,8 @@ class TiledZones:
         The rows marked ``is_cover`` hold a layer's ground once; adding up its zones would count their overlaps twice.
         A piece that is alone in its tile serves as both, so it is neither merged nor laid over a parcel again.
         """
+        if "is_cover" in self.pieces.columns:
+            return self.pieces
         place = ["layer", *TILE]
         several = aggregate(self.pieces, place, "count(*) AS n").where("n > 1")
         marked = skew_join(self.pieces, several, place, "left").selectExpr("* EXCEPT (n)", "n IS NULL AS is_cover")
@@ -83,28 +87,31 @@ class TiledZones:
         """Divides the tiles that hold many zones. It is fitted to the zones alone, so that it serves any parcels."""
         return Quadtree.fit(self.pieces, self.pieces)
 
-    @cached_property
-    def around(self) -> DataFrame | None:
-        """Where a single layer has zones. Several layers together cover nearly all land."""
-        return surroundings(self.pieces, self.grid) if len(self.layers) == 1 else None
-
     def prepare(self, *parts: str) -> "TiledZones":
         """Work out the named properties side by side, along with those that every overlay needs."""
-        steps = (lambda part=part: getattr(self, part) for part in ("cells", "around", *parts))
+        steps = (lambda part=part: getattr(self, part) for part in ("cells", *parts))
         concurrently(self.pieces.sparkSession, *steps)
         return self
 
     def keep_stencil(self) -> "TiledZones":
         """Compute the stencil once, for zones that will be used several times."""
-        self.stencil = materialize(self.prepare("stencil").stencil)
+        self.stencil = materialize(self.stencil)
         return self
 
-    def lots(self, parcels: DataFrame, invalid: DataFrame | None = None) -> DataFrame:
-        """The pieces of the records that may meet a zone. Given the ``invalid`` ids, none is validated again."""
+    def met_by(self, boxes: DataFrame, key: str) -> DataFrame:
+        """The ``object_id`` or the ``pid`` of every record that may overlap a zone, going by its box."""
+        return boxes_meeting(boxes, key, self.pieces, self.grid, self.cells)
+
+    def lots(self, parcels: DataFrame, invalid: DataFrame | None = None, all_valid: bool = False) -> DataFrame:
+        """The pieces of the records. None is validated again if they are ``all_valid``, or given the ``invalid`` ids."""
         shapes = parcels.selectExpr("object_id", "pid", "geom")
         if invalid is not None:
             shapes = shapes.join(invalid, "object_id", "anti")
-        return self.grid.cut(shapes_within(shapes, self.around, self.grid), all_valid=invalid is not None)
+        return self.grid.cut(shapes, all_valid=all_valid or invalid is not None)
+
+    def nearby_lots(self, fabric: Fabric) -> DataFrame:
+        """The pieces of the records that may overlap a zone. Sparse zones leave the other shapes alone."""
+        return self.lots(fabric.shapes(self.met_by(fabric.boxes, "object_id") if self.grid.cover < SPARSE else None))
 
     def overlaps(self, lots: DataFrame) -> DataFrame:
         """The ``area`` that each record shares with each zone, slivers dropped."""
@@ -112,13 +119,17 @@ class TiledZones:
         return shared.where(f"area >= {SLIVER}")
 
     def fragments(
-        self, parcels: DataFrame, records: DataFrame | None = None, invalid: DataFrame | None = None
+        self,
+        parcels: DataFrame,
+        records: DataFrame | None = None,
+        invalid: DataFrame | None = None,
+        all_valid: bool = False,
     ) -> DataFrame:
         """The ``area`` that each record shares with each zone, and under a null zone what a layer leaves over.
 
         Slivers are dropped. ``records`` is ``measure_records(parcels)``, for callers that already have it.
         """
-        lots, keys = self.prepare("stencil").lots(parcels, invalid), [*FRAGMENT, "copies"]
+        lots, keys = self.prepare("stencil").lots(parcels, invalid, all_valid), [*FRAGMENT, "copies"]
         terms = regions.area_terms(lots, self.stencil, [*keys, "is_cover"], cells=self.cells)
         sums = aggregate(terms, keys, "sum(area) AS area", "sum(if(is_cover, area, 0)) AS covered")
         # Behind a generator, both uses ask for the same rows and columns, so Spark runs the join only once.
@@ -162,10 +173,10 @@ def overlay_summary(parcels: DataFrame, zones: DataFrame, layers: Sequence[str])
     return summarize(TiledZones(collapse_copies(zones), layers, Grid.fit(parcels, zones)).fragments(parcels))
 
 
-def zone_overlaps(parcels: DataFrame, zones: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
+def zone_overlaps(fabric: Fabric, zones: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
     """Only the fragments in a zone, copies collapsed. This is cheaper where uncovered ground does not matter."""
-    tiled = TiledZones(collapse_copies(zones), layers, Grid.fit(parcels, zones)).prepare()
-    return tiled.overlaps(tiled.lots(parcels))
+    tiled = TiledZones(collapse_copies(zones), layers, Grid.fit(fabric.boxes, zones))
+    return tiled.overlaps(tiled.nearby_lots(fabric))
 
 
 def with_attributes(fragments: DataFrame, parcels: DataFrame, zones: DataFrame) -> DataFrame:

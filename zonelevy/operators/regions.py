@@ -21,18 +21,24 @@ PIECES_PER_MERGE = 32
 
 
 def join_on_tile(
-    left: DataFrame, right: DataFrame, condition: str = "true", how: str = "inner", cells: Quadtree = UNDIVIDED
+    left: DataFrame,
+    right: DataFrame,
+    condition: str = "true",
+    how: str = "inner",
+    cells: Quadtree = UNDIVIDED,
+    right_is_stored: bool = False,
 ) -> DataFrame:
     """Pair rows of the same tile. Where tiles are divided into ``cells``, only rows whose boxes meet are sure to pair.
 
-    The join always shuffles: Spark guesses the size of pieces from that of the uncut shapes, and a broadcast
-    must not rest on that guess. Hot keys are split over tasks, for which the hash serves as in ``skew_join``.
+    Unless the right side is stored, the join always shuffles: Spark guesses the size of pieces from that of the uncut
+    shapes, and a broadcast must not rest on that guess. The hash serves to split hot keys, as in ``skew_join``.
     """
     together = "a.tile_x = b.tile_x AND a.tile_y = b.tile_y AND hash(a.tile_y) = hash(b.tile_y)"
     if cells.levels:
         left, right = cells.place(left), cells.place(right)
         together += " AND a.cell = b.cell AND a.spilt & b.spilt = 0"
-    pairs = left.alias("a").join(right.hint("merge").alias("b"), F.expr(f"{together} AND ({condition})"), how)
+    right = right if right_is_stored and not cells.levels else right.hint("merge")
+    pairs = left.alias("a").join(right.alias("b"), F.expr(f"{together} AND ({condition})"), how)
     return pairs.drop("cell", "spilt") if cells.levels else pairs
 
 

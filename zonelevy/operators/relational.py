@@ -1,5 +1,6 @@
 """Relational building blocks that stay distributed when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -42,11 +43,6 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("join_hash")
 
 
-def restricted(rows: DataFrame, column: str, values: Iterable[str] | None) -> DataFrame:
-    """The rows that have one of the values in a column, or all rows if there is no list of values."""
-    return rows if values is None else skew_join(rows, text_column(rows.sparkSession, column, values), column, "semi")
-
-
 def fan_out(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join whose right side may be hot too.
 
@@ -57,7 +53,9 @@ def fan_out(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def if_small(rows: DataFrame, bytes_per_row: int) -> DataFrame | None:
     """The rows, marked for broadcast, if they are counted to be within Spark's limit for that; else ``None``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    limit = int(number) * 1024 ** ("", *"kmgtp").index(unit)
     return F.broadcast(rows) if limit > 0 and rows.count() * bytes_per_row <= limit else None
 
 

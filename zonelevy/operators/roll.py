@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from zonelevy.config import Season
 from zonelevy.functions.text import blank, literal, too_long
-from zonelevy.operators.relational import skew_join
+from zonelevy.operators.relational import aggregate, both_sides, skew_join
 
 LEVY = ("pid", "aan", "code")
 
@@ -15,6 +15,12 @@ def stamp(rows: DataFrame, season: Season, *further: str) -> DataFrame:
     return rows.selectExpr(*LEVY, f"{season.tax_year:d} AS tax_year", updated, *further)
 
 
+def row_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each levy of either roll with its ``old_rows`` and ``new_rows``, repeats included."""
+    counts = "count_if(side = 'old') AS old_rows", "count_if(side = 'new') AS new_rows"
+    return aggregate(both_sides(old, new), LEVY, *counts)
+
+
 def mark_removed(rows: DataFrame, removals: DataFrame) -> DataFrame:
     """Add ``removed``: whether a removal names the row's parcel and code, whatever the account."""
     listed = removals.selectExpr("pid", "code", "true AS listed").distinct()

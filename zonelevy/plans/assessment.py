@@ -1,31 +1,42 @@
 """The stages that lead from polygons to the roll. Every job builds on these, and computes only what it reads."""
 
 import logging
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import CURRENT, Season
-from zonelevy.functions.shapes import with_profile
+from zonelevy.functions.shapes import with_measures, with_profile
 from zonelevy.functions.text import too_long
 from zonelevy.operators.billing import apply_priorities, bill, condo_links, file_under_payer, payers
+from zonelevy.operators.buckets import Bucketed
 from zonelevy.operators.grid import Grid
-from zonelevy.operators.overlay import TiledZones, collapse_copies, measure_records, summarize, zone_overlaps
+from zonelevy.operators.keys import Keys
+from zonelevy.operators.overlay import SPARSE, TiledZones, collapse_copies, measure_records, summarize
 from zonelevy.operators.ranking import assign_codes
-from zonelevy.operators.relational import if_small, skew_join, text_column
+from zonelevy.operators.relational import aggregate, if_small, union_all
 from zonelevy.operators.roll import mark_removed, stamp
 from zonelevy.operators.zones import fingerprints, select_zones
 from zonelevy.session import concurrently, materialize
 from zonelevy.sources.inputs import Inputs
+from zonelevy.sources.layout import BY_PID
+from zonelevy.sources.links import StoredLinks
 from zonelevy.sources.snapshot import recorded_snapshot, snapshot_version
 from zonelevy.sources.store import Store
 
 ROLL, RECORDS = "roll", "parcel_records"
+_STAGES_BY_PID = {"records", "overlay", "assigned", "final", "roll"}
 
 log = logging.getLogger(__name__)
 
 
+def _fulfils(stored: object, wanted: object) -> bool:
+    """Whether a stored basis states the wanted terms. It may state more."""
+    if isinstance(stored, dict) and isinstance(wanted, dict):
+        return wanted.items() <= stored.items()
+    return stored == wanted
+
+
 class Assessment:
     """One season's levies over one set of input tables.
 
@@ -35,32 +46,39 @@ class Assessment:
 
     def __init__(self, tables: Inputs, season: Season = CURRENT, store: Store | None = None):
         self.tables, self.season, self.store = tables, season, store or Store(tables.spark)
-        self._computed = set()
+        self._computed, self._billed_pids, self._stored_payers = set(), Keys(), None
 
     @classmethod
     def fresh(cls, spark: SparkSession, inputs: str | Inputs, output: str | None, season: Season) -> "Assessment":
-        """Work everything out anew, from the season's frozen parcels if ``output`` holds them."""
-        tables, store = Inputs.of(spark, inputs), Store(spark, output)
-        snapshot = recorded_snapshot(store, season)
-        if snapshot is None:
-            return cls(tables, season, store)
-        run = cls(tables.replace(parcels=snapshot.parcels), season, store)
-        return run.given(records=store.read(RECORDS)) if store.is_current(RECORDS, run.fabric) else run
+        """Work everything out anew, from the season's frozen parcels and links if ``output`` holds them."""
+        run = cls(Inputs.of(spark, inputs), season, Store(spark, output))
+        run.tables = run.links.if_frozen(run.tables)
+        if snapshot := recorded_snapshot(run.store, season):
+            run.tables = run.tables.replace(parcels=snapshot.parcels)
+        return run.given(records=run.store.read(RECORDS)) if run.has_stored_records() else run
 
     @classmethod
     def as_run(cls, spark: SparkSession, inputs: str | Inputs, output: str | None, season: Season) -> "Assessment":
         """Take over the stages that a run has stored in ``output``, and work out only those it has not.
 
-        A stage that was stored for another snapshot, other dates or other rules is worked out anew.
+        A stage that was stored for another snapshot, other dates or other rules is worked out anew. Stored final
+        tables come with the copies of the links that they billed.
         """
         run = cls.fresh(spark, inputs, output, season)
         for stage in ("overlay", "final"):
             if all(run.has_stored(stage, layer) for layer in season.layer_names):
                 run.load(stage)
+        if "final" in run._computed and run.has_stored_links():
+            run.tables = run.links.in_place_of(run.tables)
         if run.has_stored_roll():
             run._set("roll", run.store.read(ROLL))
         return run
 
+    @cached_property
+    def links(self) -> StoredLinks:
+        """The store's copies of the accounts and relations."""
+        return StoredLinks(self.store, self.season)
+
     @cached_property
     def zones(self) -> DataFrame:
         """The zones in force, whatever their shapes."""
@@ -86,45 +104,50 @@ class Assessment:
         """The ids of the invalid records, unless they are too many to be sent to every task."""
         return if_small(self.records.where("problem IS NOT NULL").select("object_id"), bytes_per_row=8)
 
+    @cached_property
+    def grid(self) -> Grid:
+        """A grid that suits the parcels and the zones. Their boxes suffice, so no shape is validated for it."""
+        parcels = self.records if "records" in self._computed else self.tables.fabric.boxes
+        return Grid.fit(parcels, self.measured_zones if "measured_zones" in self._computed else self.zones)
+
     @cached_property
     def tiled_zones(self) -> TiledZones:
-        """The valid zones in force, cut to a grid that suits the parcels."""
-        grid = Grid.fit(self.measure().records, self.measured_zones)
-        valid = grid.near(self.measured_zones.where("problem IS NULL"))
-        return TiledZones(collapse_copies(valid), self.season.layer_names, grid, all_valid=True).prepare("stencil")
+        """The valid zones in force, cut to the grid."""
+        are_measured = "measured_zones" in self._computed
+        zones = self.grid.near(self.measured_zones.where("problem IS NULL") if are_measured else self.zones)
+        return TiledZones(collapse_copies(zones), self.season.layer_names, self.grid, all_valid=are_measured)
 
     @cached_property
     def overlay(self) -> DataFrame:
         """``layer``, ``pid``, ``code``, ``frequency``, ``area``: each parcel's ground per code, null included."""
-        self.measure()
-        zones, invalid = concurrently(self.tables.spark, lambda: self.tiled_zones, lambda: self.invalid_ids)
-        return summarize(zones.fragments(self.tables.parcels, self.records, invalid))
+        steps = lambda: self.tiled_zones.prepare("stencil"), lambda: self.keep("records").invalid_ids
+        zones, invalid = concurrently(self.tables.spark, *steps)
+        if self.grid.cover >= SPARSE:
+            return summarize(zones.fragments(self.tables.parcels, self.records, invalid))
+        nearby = self.tables.fabric.shapes(zones.met_by(self.records.where("problem IS NULL"), "object_id"))
+        return summarize(zones.fragments(nearby, self.records, all_valid=True))
 
     @cached_property
     def assigned(self) -> DataFrame:
         """``layer``, ``pid``, ``code``, ``area``: the codes that each parcel holds."""
-        uncovered_competes = any(layer.rule == "dominant" for layer in self.season.layers)
-        if uncovered_competes or "overlay" in self._computed:
-            summary = self.overlay
-        else:
-            summary = summarize(zone_overlaps(self.tables.parcels, self.zones, self.season.layer_names))
-        return assign_codes(summary, self.records, self.season.layers)
+        return self._assign()
 
     @cached_property
     def payers(self) -> DataFrame:
         """``pid``, ``unit_pid``, ``aan``, ``exempt``: the accounts that pay for each parcel's ground."""
-        return payers(
-            self.tables.accounts,
-            self.tables.relations if any(layer.condos for layer in self.season.layers) else None,
-            self.tables.exemptions if any(layer.exemptions for layer in self.season.layers) else None,
-        )
+        exemptions = self.tables.exemptions if any(layer.exemptions for layer in self.season.layers) else None
+        return payers(self._billed_pids.filter(self.tables.accounts), self._relations_to_follow(), exemptions)
 
     @cached_property
     def billed(self) -> DataFrame:
         """``layer``, ``pid``, ``aan``, ``code``, and the ``reason`` why the billing system would refuse the row."""
+
+        def codes() -> DataFrame:
+            return self.assigned if "assigned" in vars(self) else self._assign(only_with_payers=True)
+
         # The payers do not depend on the ground, so they are worked out while the zones are being tiled.
-        concurrently(self.tables.spark, lambda: self.assigned, lambda: self.keep("payers"))
-        filed = file_under_payer(bill(self.assigned, self.payers, self.season.layers))
+        held, _ = concurrently(self.tables.spark, codes, lambda: self.keep("payers"))
+        filed = file_under_payer(bill(held, self._stored_payers or self.payers, self.season.layers))
         return filed.selectExpr("*", f"{too_long()} AS reason")
 
     @cached_property
@@ -139,7 +162,7 @@ class Assessment:
         return stamp(self.reaching_the_roll(self.final), self.season)
 
     @cached_property
-    def fabric(self) -> list[str] | None:
+    def snapshot(self) -> list[str] | None:
         """The version of the season's snapshot, if the store has one."""
         return snapshot_version(self.store, self.season)
 
@@ -157,13 +180,26 @@ class Assessment:
     def terms(self, stage: str) -> dict[str, dict]:
         """Per layer, the snapshot and the parameters on which its ``overlay`` or ``final`` table depends."""
         rules = {layer.name: self.season.terms(layer, billing=stage == "final") for layer in self.season.layers}
-        return {layer: {"parcels": self.fabric, "rules": text} for layer, text in rules.items()}
+        return {layer: {"parcels": self.snapshot, "rules": text} for layer, text in rules.items()}
 
     def has_stored(self, stage: str, layer: str) -> bool:
         """Whether a layer's ``overlay`` or ``final`` table is stored, and was made on this run's terms."""
         name = self.table_names(stage)[layer]
-        basis = self.store.basis(name)
-        return isinstance(basis, dict) and self.terms(stage)[layer].items() <= basis.items() and self.store.has(name)
+        return _fulfils(self.store.basis(name), self.terms(stage)[layer]) and self.store.has(name)
+
+    def has_stored_records(self) -> bool:
+        """Whether the records of the season's snapshot have been measured and stored."""
+        return self.snapshot is not None and self.store.is_current(RECORDS, self.snapshot)
+
+    def has_stored_links(self) -> bool:
+        """Whether the store's copies of the links are those that every layer's final table billed."""
+        version, finals = self.links.version, self.table_names("final").values()
+        return version is not None and all(_fulfils(self.store.basis(name), {"links": version}) for name in finals)
+
+    def is_wholly_stored(self) -> bool:
+        """Whether the store alone holds every stage of this season, and the parcels and links behind them."""
+        stages = (self.has_stored(stage, layer) for stage in ("overlay", "final") for layer in self.season.layer_names)
+        return self.has_stored_records() and all(stages) and self.has_stored_links() and self.has_stored_roll()
 
     def has_stored_roll(self, or_fail: bool = False) -> bool:
         """Whether this season's working roll is stored. ``or_fail`` makes a roll on other terms an error.
@@ -174,7 +210,7 @@ class Assessment:
             return False
         wanted = self.roll_terms()
         stored = self.store.basis(ROLL) or wanted
-        differing = sorted(key for key in stored.keys() | wanted if stored.get(key) != wanted.get(key))
+        differing = sorted(key for key in stored.keys() | wanted if not _fulfils(stored.get(key), wanted.get(key)))
         if differing and or_fail:
             raise ValueError(f"The roll in {self.store.root} was made on other terms, for {', '.join(differing)}.")
         return not differing
@@ -198,6 +234,11 @@ class Assessment:
             self._set(stage, rows)
         return self
 
+    def paid_by(self, links: StoredLinks, stored_payers: Bucketed) -> "Assessment":
+        """Bill the payers that are stored with some links, and record those links with the final tables."""
+        self.links, self._stored_payers = links, stored_payers
+        return self.given(payers=stored_payers.rows)
+
     def keep(self, *stages: str) -> "Assessment":
         """Compute stages once, in the order given."""
         for stage in stages:
@@ -207,12 +248,15 @@ class Assessment:
 
     def save(self, stage: str, basis: dict[str, dict] | None = None) -> DataFrame:
         """Replace each layer's stored table at the ``overlay`` or the ``final`` stage, recording its terms."""
-        rows, names = getattr(self, stage), self.table_names(stage)
-        return self._set(stage, self.store.write_each(rows, "layer", names, basis or self.terms(stage)))
+        rows, names, basis = getattr(self, stage), self.table_names(stage), basis or self.terms(stage)
+        if stage == "final" and self._stored_payers:
+            billed = {"links": self.links.version}
+            basis = {layer: terms | billed for layer, terms in basis.items()}
+        return self._set(stage, self.store.write_each(rows, "layer", names, basis, BY_PID))
 
     def save_roll(self, rows: DataFrame) -> DataFrame:
         """Replace the working roll, recording this season's terms."""
-        return self._set("roll", self.store.write(ROLL, rows, self.roll_terms()))
+        return self._set("roll", self.store.write(ROLL, rows, self.roll_terms(), BY_PID))
 
     def load(self, stage: str) -> DataFrame:
         """Take the ``overlay`` or the ``final`` stage from each layer's stored table."""
@@ -232,23 +276,66 @@ class Assessment:
         self.store.commit("zone_selection", layers=self.season.layer_names, empty_layers=empty)
         return empty
 
-    def around(self, pids: DataFrame, condos: bool = True) -> "Assessment":
-        """A run that is only meant to be read for the given pids, and so need not overlay the other parcels.
+    def ground_of(self, pids: Keys) -> "Assessment":
+        """A run that has only the records of some pids, and only their rows of the stages that are at hand."""
+        if pids.is_all:
+            return self
+        parcels = pids.filter(self.tables.whole("parcels"))
+        tables = self.tables.replace(parcels=parcels if "overlay" in self._computed else materialize(parcels))
+        at_hand = {stage: pids.filter(getattr(self, stage)) for stage in self._computed & _STAGES_BY_PID}
+        return Assessment(tables, self.season, self.store).given(**at_hand)
+
+    def around(self, pids: Keys) -> "Assessment":
+        """A run that is only meant to be read for some pids: it has their accounts, ground and common parcels.
 
-        With ``condos`` it takes in their common parcels too. A run whose overlay is at hand is returned as it is.
+        Under account priority a bill depends on the account's other parcels too, so a run that has yet to work out its
+        bills stays whole.
         """
-        if "overlay" in self._computed:
+        if pids.is_all or "final" not in self._computed and any(layer.priority for layer in self.season.layers):
             return self
-        pids = pids.select("pid").distinct()
-        if condos:
-            commons = skew_join(condo_links(self.tables.relations), pids.toDF("unit_pid"), "unit_pid")
-            pids = pids.union(commons.select("pid")).distinct()
-        parcels = materialize(skew_join(self.tables.whole("parcels"), pids, "pid", "semi"))
-        return Assessment(self.tables.replace(parcels=parcels), self.season, self.store)
-
-    def narrowed(self, pids: Sequence[str] | None) -> "Assessment":
-        """``around`` a list of pids, or this run if there is no list."""
-        return self if pids is None else self.around(text_column(self.tables.spark, "pid", pids))
+        commons = condo_links(pids.filter(self.tables.relations, "related_pid"))
+        run = self.ground_of(pids | Keys(commons.select("pid")))
+        run._billed_pids = pids
+        return run
+
+    def redrawn(self, tables: Inputs, pids: Keys) -> "Assessment":
+        """The same run on other parcels or zones, which may differ only for some pids. Only those are overlaid again."""
+        run = Assessment(tables, self.season, self.store)
+        overlay = pids.exclude(self.overlay).unionByName(run.ground_of(pids).overlay)
+        return run.given(overlay=overlay, **{stage: getattr(self, stage) for stage in self._computed & {"payers"}})
+
+    def _relations_to_follow(self) -> DataFrame | None:
+        if not any(layer.condos for layer in self.season.layers):
+            return None
+        return self._billed_pids.filter(self.tables.relations, "related_pid")
+
+    def _assign(self, only_with_payers: bool = False) -> DataFrame:
+        """The codes that parcels hold, by the cheapest way. That may leave out pids without payers if it is told so."""
+        layers, is_overlaid = self.season.layers, "overlay" in vars(self)
+        if not is_overlaid and all(layer.rule == "any" for layer in layers):
+            zones = self.tiled_zones
+            return assign_codes(summarize(zones.overlaps(zones.nearby_lots(self.tables.fabric))), self.records, layers)
+        if is_overlaid or self.grid.cover >= SPARSE:
+            return assign_codes(self.overlay, self.records, layers)
+
+        zones, fabric = self.tiled_zones, self.tables.fabric
+
+        def candidates() -> DataFrame:
+            """All valid records of the pids near a zone, because their ground elsewhere competes with the zone's."""
+            pids = zones.met_by(fabric.boxes, "pid")
+            pids = self._with_payers(pids) if only_with_payers else pids
+            return materialize(with_measures(fabric.shapes(pids)).where("problem IS NULL"))
+
+        records, _ = concurrently(self.tables.spark, candidates, zones.keep_stencil)
+        return assign_codes(summarize(zones.fragments(records, records, all_valid=True)), records, layers)
+
+    def _with_payers(self, pids: DataFrame) -> DataFrame:
+        """Those pids that have an account or a unit. The placeholder for roads, near every zone, has neither."""
+        relations = self._relations_to_follow()
+        links = [self._billed_pids.filter(self.tables.accounts), *([] if relations is None else [condo_links(relations)])]
+        mentions = union_all([pids.selectExpr("pid", "true AS is_given"), *(rows.select("pid") for rows in links)])
+        both = "bool_or(is_given) AND bool_or(is_given IS NULL) AS has_both"
+        return aggregate(mentions, ["pid"], both).where("has_both").select("pid")
 
     def _set(self, stage: str, rows: DataFrame) -> DataFrame:
         setattr(self, stage, rows)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelevy.config import CURRENT, FULL_FIRE_RATE, REDUCED_FIRE_RATE, Season
 from zonelevy.operators import edits
 from zonelevy.operators.billing import condo_links
-from zonelevy.operators.relational import aggregate, both_sides, fan_out, skew_join, union_all
-from zonelevy.operators.roll import LEVY, classify_additions, mark_removed, stamp, supersede
+from zonelevy.operators.keys import Keys
+from zonelevy.operators.relational import fan_out, skew_join, union_all
+from zonelevy.operators.roll import LEVY, classify_additions, mark_removed, row_counts, stamp, supersede
 from zonelevy.plans.assessment import ROLL, Assessment
 from zonelevy.plans.feeds import live_parcels
 from zonelevy.plans.season import quarantine
@@ -72,9 +73,10 @@ def catch_up_sweep(spark: SparkSession, inputs: str, output: str | None = None,
     Only the ground of the missed parcels is overlaid again. The roll itself is not changed.
     """
     run = Assessment.as_run(spark, inputs, output, season)
-    confirmed = run.tables.accounts.where("tax_confirm = 'T'").select("pid").distinct()
+    tables = Assessment.fresh(spark, inputs, output, season).tables
+    confirmed = tables.accounts.where("tax_confirm = 'T'").select("pid").distinct()
     missed = materialize(confirmed.join(run.roll.select("pid").distinct(), "pid", "anti"))
-    live = Assessment(run.tables.replace(parcels=live_parcels(run.tables)), season, run.store).around(missed)
+    live = Assessment(tables.replace(parcels=live_parcels(tables)), season, run.store).around(Keys(missed))
     swept = fan_out(missed, live.keep("roll").roll.select(*LEVY).distinct(), "pid")
     actions = swept.selectExpr(*LEVY, "if(code IS NULL, 'REVIEW', 'ASSIGN') AS action")
     return run.store.write_each(actions, "action", {"ASSIGN": "catch_up_assignments", "REVIEW": "catch_up_review"})
@@ -92,7 +94,7 @@ def _reassess(run: Assessment, pids: DataFrame) -> DataFrame:
     """The roll rows of some pids after both feeds. Every pid with an edited link must be among them."""
     links = edits.merge_accounts(skew_join(run.tables.accounts, pids, "pid", "semi"), run.tables.account_edits)
     live = run.tables.replace(parcels=live_parcels(run.tables), accounts=materialize(links))
-    return Assessment(live, run.season, run.store).around(pids).keep("roll").roll
+    return Assessment(live, run.season, run.store).around(Keys(pids)).keep("roll").roll
 
 
 def incremental_roll_refresh(
@@ -106,8 +108,7 @@ def incremental_roll_refresh(
     run = Assessment.as_run(spark, inputs, output, season)
     affected = materialize(_affected_pids(run.tables))
     stored, fresh = concurrently(spark, run.stored_roll, partial(_reassess, run, affected))
-    versions = both_sides(skew_join(stored, affected, "pid", "semi"), fresh)
-    counts = aggregate(versions, LEVY, "count_if(side = 'old') AS old_rows", "count_if(side = 'new') AS new_rows")
+    counts = row_counts(skew_join(stored, affected, "pid", "semi"), fresh)
     changes = materialize(counts.where("old_rows <> new_rows"))
     if not changes.isEmpty():
         changed = changes.select("pid").distinct()

@@ -13,7 +13,8 @@ from zonelevy.functions.shapes import with_measures
 from zonelevy.functions.text import blank
 from zonelevy.operators.audit import HAS_PARENT, audited, per_account_of, pids_to_check, resolve, with_record_count
 from zonelevy.operators.billing import condo_links
-from zonelevy.operators.relational import aggregate, fan_out, long_list, repeat_rows, restricted, skew_join, union_all
+from zonelevy.operators.keys import Keys
+from zonelevy.operators.relational import aggregate, fan_out, long_list, repeat_rows, skew_join, union_all
 from zonelevy.session import materialize
 from zonelevy.sources.inputs import Inputs
 
@@ -25,6 +26,10 @@ def _by_kind(condo: str, infant: str, other: str) -> str:
                     WHEN rel_name = '{INFANT}' THEN '{infant}' ELSE '{other}' END"""
 
 
+def _tables(spark: SparkSession, inputs: str, aans: Sequence[str] | None) -> Inputs:
+    return Inputs.of(spark, inputs).of_accounts(aans, "parcels")
+
+
 def _resolved(tables: Inputs, aans: Sequence[str] | None) -> DataFrame:
     return resolve(audited(tables.accounts, aans), tables.relations, tables.parcels)
 
@@ -32,10 +37,7 @@ def _resolved(tables: Inputs, aans: Sequence[str] | None) -> DataFrame:
 def _per_lookup_record(tables: Inputs, aans: Sequence[str] | None) -> DataFrame:
     """The resolved links, once per record of their lookup pid, with that record's ``problem`` and ``area``."""
     resolved = materialize(repeat_rows(_resolved(tables, aans), "copies"))
-    looked_up = resolved.selectExpr("lookup_pid AS pid").distinct()
-    # All accounts together look up nearly every shape, so only a list is worth a join before the validation.
-    parcels = tables.parcels if aans is None else skew_join(tables.parcels, looked_up, "pid", "semi")
-    records = with_measures(parcels).selectExpr("pid AS lookup_pid", "problem", "area")
+    records = with_measures(tables.parcels).selectExpr("pid AS lookup_pid", "problem", "area")
     return union_all([skew_join(resolved, records, "lookup_pid"), resolved.where("n_lookup = 0")])
 
 
@@ -51,14 +53,14 @@ def _duplicated_records(tables: Inputs, aans: Sequence[str] | None) -> DataFrame
 
 def account_parcels(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """List each account's parcels, with the link's confirmation flag and the parcel's number of records."""
-    tables = Inputs.of(spark, inputs)
+    tables = _tables(spark, inputs, aans)
     counted = with_record_count(audited(tables.accounts, aans), tables.parcels, "pid", "n_records")
     return counted.selectExpr("aan", "pid", "tax_confirm", "n_records")
 
 
 def account_relationships(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """List each account's parcels with their relations, and say which pid to look up in the fabric."""
-    tables = Inputs.of(spark, inputs)
+    tables = Inputs.of(spark, inputs).of_accounts(aans)
     strategy = f"""CASE WHEN {HAS_PARENT} THEN 'USE_PARENT'
                         WHEN rel_name = '{COMMON}' THEN 'IS_PARENT' ELSE 'USE_SELF' END AS strategy"""
     related = fan_out(audited(tables.accounts, aans), tables.relations, "pid")
@@ -68,13 +70,13 @@ def account_relationships(spark: SparkSession, inputs: str, aans: Sequence[str]
 def resolve_fabric_pid(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """Resolve each account's parcel to the pid under which the fabric should hold it: DIRECT or VIA_PARENT."""
     method = "if(lookup_pid = pid, 'DIRECT', 'VIA_PARENT') AS method"
-    resolved = _resolved(Inputs.of(spark, inputs), aans)
+    resolved = _resolved(_tables(spark, inputs, aans), aans)
     return repeat_rows(resolved.selectExpr("aan", "pid", "rel_name", "lookup_pid", method, "copies"), "copies")
 
 
 def fabric_presence(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """Show whether each account's resolved parcel is in the fabric, with each record's validity and area."""
-    found = _per_lookup_record(Inputs.of(spark, inputs), aans)
+    found = _per_lookup_record(_tables(spark, inputs, aans), aans)
     is_valid = f"if(n_lookup > 0, {_IS_VALID}, NULL) AS is_valid"
     return found.selectExpr("aan", "pid", "rel_name", "lookup_pid", "n_lookup > 0 AS in_fabric", is_valid, "area")
 
@@ -85,14 +87,14 @@ def fabric_status_report(spark: SparkSession, inputs: str, aans: Sequence[str] |
                      WHEN related_pid IS NULL THEN 'DIRECT'
                      WHEN related_pid = lookup_pid THEN 'VIA_PARENT' ELSE 'VIA_SELF' END AS status"""
     kind = f"if(rel_name IS NULL, 'REGULAR', {_by_kind('CONDO', 'INFANT', 'OTHER')}) AS kind"
-    found = _per_lookup_record(Inputs.of(spark, inputs), aans)
+    found = _per_lookup_record(_tables(spark, inputs, aans), aans)
     report = found.selectExpr("aan", "pid", "rel_name", "related_pid", "lookup_pid", kind, "area", status)
     return report.orderBy(F.expr("NOT startswith(status, 'MISSING')"), "aan", "pid", "related_pid", "area")
 
 
 def missing_from_fabric(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """List the accounts whose parcel is in the fabric neither itself nor through its parent, with a next step."""
-    missing = _resolved(Inputs.of(spark, inputs), aans).where("n_lookup = 0")
+    missing = _resolved(_tables(spark, inputs, aans), aans).where("n_lookup = 0")
     what = "if(related_pid IS NULL, 'OWN', 'OWN_AND_PARENT') AS what_is_missing"
     action = f"{_by_kind('CHECK_COMMON_PARCEL', 'CHECK_PARENT', 'CHECK_PARCEL')} AS action"
     return repeat_rows(missing.selectExpr("aan", "pid", "rel_name", "related_pid", what, action, "copies"), "copies")
@@ -100,7 +102,7 @@ def missing_from_fabric(spark: SparkSession, inputs: str, aans: Sequence[str] |
 
 def account_fabric_summary(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """Count and list each account's own and resolved parcels, and say whether any of them is in the fabric."""
-    resolved = materialize(_resolved(Inputs.of(spark, inputs), aans))
+    resolved = materialize(_resolved(_tables(spark, inputs, aans), aans))
     counts = "count(DISTINCT pid) AS n_pids", "count(DISTINCT lookup_pid) AS n_lookup_pids"
     n_rows = "sum(copies * greatest(n_lookup, 1))"
     return (
@@ -114,7 +116,7 @@ def account_fabric_summary(spark: SparkSession, inputs: str, aans: Sequence[str]
 def account_coverage(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """Report how much of each account's property is found in the fabric, the most incomplete accounts first."""
     totals = aggregate(
-        _resolved(Inputs.of(spark, inputs), aans),
+        _resolved(_tables(spark, inputs, aans), aans),
         ["aan"],
         "count(DISTINCT pid) AS n_pids",
         f"max({_by_kind('Condo', 'Infant', 'Regular')}) AS kind",
@@ -129,7 +131,7 @@ def account_coverage(spark: SparkSession, inputs: str, aans: Sequence[str] | Non
 
 def duplicate_parcels(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """Find account-bearing pids with several records, telling likely copies (SAME_SIZE) from split parcels."""
-    tables = Inputs.of(spark, inputs)
+    tables = _tables(spark, inputs, aans)
     summary = aggregate(
         _duplicated_records(tables, aans),
         ["pid"],
@@ -148,7 +150,7 @@ def duplicate_parcels(spark: SparkSession, inputs: str, aans: Sequence[str] | No
 
 def duplicate_parcel_details(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """List every record of a duplicated, account-bearing pid with its measurements."""
-    return _duplicated_records(Inputs.of(spark, inputs), aans).selectExpr(
+    return _duplicated_records(_tables(spark, inputs, aans), aans).selectExpr(
         "object_id", "pid", f"{_IS_VALID} AS is_valid", "array_size(geom) AS n_polygons", "area", "perimeter"
     )
 
@@ -156,7 +158,7 @@ def duplicate_parcel_details(spark: SparkSession, inputs: str, aans: Sequence[st
 def fabric_quality_summary(spark: SparkSession, inputs: str, aans: Sequence[str] | None = None) -> DataFrame:
     """Give five headline counts of how well the fabric covers the pids that accounts depend on."""
     metrics = {"checked": "true", "found": "n > 0", "missing": "n = 0", "duplicated": "n > 1", "exactly_one": "n = 1"}
-    checked = _checked_pids(Inputs.of(spark, inputs), aans)
+    checked = _checked_pids(_tables(spark, inputs, aans), aans)
     counts = checked.selectExpr(*(f"count_if({condition}) AS {metric}" for metric, condition in metrics.items()))
     return counts.unpivot([], list(metrics), "metric", "n")
 
@@ -164,7 +166,9 @@ def fabric_quality_summary(spark: SparkSession, inputs: str, aans: Sequence[str]
 def condo_unit_accounts(spark: SparkSession, inputs: str, pids: Sequence[str] | None = None) -> DataFrame:
     """List the units of all or some common parcels with their accounts, which shows those that cannot be billed."""
     tables = Inputs.of(spark, inputs)
-    units = per_account_of(restricted(condo_links(tables.relations), "pid", pids), tables.accounts, "unit_pid", "aan")
+    links = Keys(pids).filter(condo_links(tables.relations))
+    accounts = tables.accounts if pids is None else Keys.if_few(links.select("unit_pid")).filter(tables.accounts)
+    units = per_account_of(links, accounts, "unit_pid", "aan")
     return units.selectExpr("pid AS common_pid", "unit_pid", "aan", f"NOT {blank('aan')} AS has_account")
 
 

@@ -12,7 +12,6 @@ from zonelevy.operators.billing import prioritize_by_account
 from zonelevy.plans.assessment import Assessment
 from zonelevy.plans.season import store_final_tables, store_overlay
 from zonelevy.session import concurrently
-from zonelevy.sources.snapshot import recorded_snapshot
 
 
 def layer_table(
@@ -20,10 +19,14 @@ def layer_table(
 ) -> DataFrame:
     """Replace the final table of any configured layer, warning if it has no zone in force.
 
-    In a season whose fabric is frozen, the layer's stored overlay is brought up to date as well.
+    A sparse layer works only on the parcels near its zones. In a season that has been run, the layer's stored overlay
+    and the stored links are brought up to date as well.
     """
     run = Assessment.fresh(spark, inputs, output, season.with_layers(layer))
-    if recorded_snapshot(run.store, season):
+    run.tables.check("parcels", "zones", "accounts")
+    if run.links.version:
+        run.paid_by(run.links, run.links.payers(run.tables))
+    if run.has_stored_records():
         store_overlay(run)
     else:
         concurrently(spark, lambda: run.billed, run.report_empty_layers)

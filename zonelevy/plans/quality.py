@@ -39,7 +39,7 @@ def preflight_checks(
         "NOT_IN_FABRIC": missing(tables.accounts, records),
         "INVALID_PARCEL": records.where("problem IS NOT NULL").select("object_id"),
         "NO_ACCOUNT": missing(records, tables.accounts.where("aan IS NOT NULL")),
-        "NO_ZONE": missing(records.where("problem IS NULL"), zone_overlaps(tables.parcels, run.zones)),
+        "NO_ZONE": missing(records.where("problem IS NULL"), zone_overlaps(tables.fabric, run.zones)),
         "ZONE_WITHOUT_CODE": zones.where(blank("code")).select("zone_id"),
         "INVALID_ZONE": zones.where("problem IS NOT NULL").select("zone_id"),
         "UNIT_WITHOUT_ACCOUNT": missing(units, tables.accounts),

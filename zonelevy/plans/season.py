@@ -11,8 +11,12 @@ from zonelevy.operators.overlay import summarize, zone_overlaps
 from zonelevy.operators.relational import aggregate, text_column, union_all
 from zonelevy.operators.roll import stamp
 from zonelevy.plans.assessment import RECORDS, ROLL, Assessment
+from zonelevy.plans.serving import SERVED, release
 from zonelevy.session import concurrently
+from zonelevy.sources.catalog import read_served, table_sql
 from zonelevy.sources.inputs import Inputs
+from zonelevy.sources.layout import BY_PID, without_layout
+from zonelevy.sources.links import StoredLinks
 from zonelevy.sources.schemas import FINAL_SCHEMA, conform
 from zonelevy.sources.snapshot import clear_snapshot_record, freeze_snapshot, recorded_snapshot
 from zonelevy.sources.store import Store
@@ -65,8 +69,8 @@ def quarantine_shapes(run: Assessment) -> None:
 
 def _stored_records(run: Assessment) -> None:
     """Keep the measures of the snapshot's records beside it, so that a season validates each shape only once."""
-    if not run.store.is_current(RECORDS, run.fabric):
-        run.store.write(RECORDS, run.records, run.fabric)
+    if not run.has_stored_records():
+        run.store.write(RECORDS, run.records, run.snapshot, BY_PID)
     run.given(records=run.store.read(RECORDS))
 
 
@@ -98,9 +102,19 @@ def store_final_tables(run: Assessment) -> DataFrame:
     return concurrently(run.tables.spark, partial(run.save, "final"), set_aside)[0]
 
 
-def publish(roll: DataFrame, store: Store) -> DataFrame:
-    """Switch readers to a new roll. They see the old one until the new one is complete."""
-    return serving_copy(store).write(ROLL, roll.selectExpr("pid", "aan", "code", "tax_year", "updated"))
+def publish(roll: DataFrame, store: Store, table: str | None = None) -> DataFrame:
+    """Switch readers to a new roll. They see the old one until the new one is complete.
+
+    A catalog ``table`` is switched too. It is remembered, so that no later publication leaves it behind.
+    """
+    serving, roll = serving_copy(store), roll.selectExpr("pid", "aan", "code", "tax_year", "updated")
+    remembered = (serving.latest("catalog") or {}).get("table")
+    if not (table or remembered):
+        return serving.write(ROLL, roll, layout=SERVED)
+    served = release(roll, table or remembered, serving)
+    if table not in (None, remembered):
+        serving.commit("catalog", table=table)
+    return served
 
 
 def control_totals(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -109,22 +123,36 @@ def control_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     return aggregate(both, ["code", "tax_year"], "count_if(NOT later) AS rows_before", "count_if(later) AS rows_after")
 
 
-def run_season(tables: Inputs, store: Store, season: Season) -> DataFrame:
+def store_stages(tables: Inputs, store: Store, season: Season) -> Assessment:
+    """Store the snapshot, the links, the overlay and the final tables, reusing those that are still good."""
+    links = StoredLinks(store, season)
+    tables = links.if_frozen(tables).check("parcels", "zones", "accounts", "relations", "exemptions", "manual_lists")
+
+    def overlaid() -> Assessment:
+        run = on_frozen_fabric(tables, store, season)
+        store_overlay(run)
+        return run
+
+    run, paying = concurrently(tables.spark, overlaid, partial(links.payers, tables))
+    store_final_tables(run.paid_by(links, paying))
+    return run
+
+
+def run_season(tables: Inputs, store: Store, season: Season, table: str | None = None) -> DataFrame:
     """Every step from polygons to the published roll. A failure stops the run before anything is published."""
-    tables.check("parcels", "zones", "accounts", "relations", "exemptions", "manual_lists")
-    run = on_frozen_fabric(tables, store, season)
-    concurrently(tables.spark, partial(store_overlay, run), partial(run.keep, "payers"))
-    store_final_tables(run)
-    return publish(run.save_roll(run.roll), store)
+    run = store_stages(tables, store, season)
+    return publish(run.save_roll(run.roll), store, table)
 
 
-def season_roll(spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT) -> DataFrame:
-    """Run the whole season and return the roll as published.
+def season_roll(
+    spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT, table: str | None = None
+) -> DataFrame:
+    """Run the whole season and return the roll as published, if need be under the name of a catalog ``table``.
 
-    It is safe to start again after a stop: the snapshot and any finished overlay are reused, and every other
-    table is replaced whole.
+    It is safe to start again after a stop: the snapshot, unchanged links and any finished overlay are reused, and
+    every other table is replaced whole.
     """
-    return run_season(Inputs.of(spark, inputs), Store(spark, output), season)
+    return run_season(Inputs.of(spark, inputs), Store(spark, output), season, table)
 
 
 def freeze_parcel_snapshot(
@@ -154,37 +182,49 @@ def private_road_overlay_split(
     """Overlay the parcels with all private roads at once, and store the summary as one table per road."""
     run = Assessment.fresh(spark, inputs, output, season.with_layers(PRIVATE_ROADS.name))
     (roads,) = run.season.layers
-    pieces = zone_overlaps(run.tables.parcels, run.zones.where(among("code", roads.codes)), [roads.name])
+    pieces = zone_overlaps(run.tables.fabric, run.zones.where(among("code", roads.codes)), [roads.name])
     summary = summarize(pieces, ["pid"]).selectExpr("code", "pid", "frequency", "area")
     return run.store.write_each(summary, "code", {code: f"{roads.name}_{code}" for code in roads.codes})
 
 
-def consolidate_roll(spark: SparkSession, output: str, season: Season = CURRENT) -> DataFrame:
+def consolidate_roll(
+    spark: SparkSession, output: str, season: Season = CURRENT, database: str | None = None
+) -> DataFrame:
     """Reload the working roll from whatever final tables are stored, without applying removals.
 
-    Tables are found by their names. One with wrong columns or an over-long value fails the job, which leaves
-    the earlier roll in place.
+    Tables are found by their names, in ``output`` or else in a ``database`` of the catalog. One with wrong columns or
+    an over-long value fails the job, which leaves the earlier roll in place.
     """
     store = Store(spark, output)
-    bare_names = {name: name.rsplit(".", 1)[-1].upper() for name in store.names()}
+    if database:
+        listed = spark.catalog.listTables(table_sql(database))
+        names = [f"{database}.{table.name}" for table in listed if not table.isTemporary]
+    else:
+        names = store.names()
+    read = partial(read_served, spark) if database else store.read
+    bare_names = {name: name.rsplit(".", 1)[-1].upper() for name in names}
     finals = [
-        conform(store.read(name), FINAL_SCHEMA, name).selectExpr("*", f"{literal(bare)} AS source_table")
+        conform(read(name), FINAL_SCHEMA, name).selectExpr("*", f"{literal(bare)} AS source_table")
         for name, bare in bare_names.items()
         if bare.endswith("_FINAL") and bare not in NOT_FOR_THE_ROLL
     ]
     if not finals:
-        raise FileNotFoundError(f"There is no final table in {store.root}.")
+        raise FileNotFoundError(f"There is no final table in {database or store.root}.")
     fits = f"if({too_long()} IS NULL, true, raise_error({too_long()} || ' in table ' || source_table))"
     terms = {"tax year": season.tax_year} | {layer: store.basis(f"{layer}_final") for layer in season.layer_names}
-    return store.write(ROLL, stamp(union_all(finals).where(fits), season, "source_table"), terms)
+    roll = stamp(union_all(finals).where(fits), season, "source_table")
+    return store.write(ROLL, roll, None if database else terms, BY_PID)
 
 
-def publish_roll(spark: SparkSession, output: str) -> DataFrame:
-    """Publish the working roll, and return the rows per code that readers saw before and see now."""
+def publish_roll(spark: SparkSession, output: str, table: str | None = None) -> DataFrame:
+    """Publish the working roll, and return the rows per code that readers saw before and see now.
+
+    Given a ``table``, plain SQL reads this and every later publication under that name.
+    """
     store = Store(spark, output)
     roll = store.read(ROLL)
     before = serving_copy(store).read(ROLL) if serving_copy(store).has(ROLL) else roll.limit(0)
-    return control_totals(before, publish(roll, store))
+    return control_totals(before, publish(roll, store, table))
 
 
 def archive_season(spark: SparkSession, output: str, season: Season = CURRENT) -> DataFrame:
@@ -209,7 +249,7 @@ def archive_season(spark: SparkSession, output: str, season: Season = CURRENT) -
     if changed := {layer: name for layer, name in finals.items() if not archive.is_current(name, versions[layer])}:
         archive.write_each(store.read_each("layer", changed), "layer", changed, versions)
     if not archive.is_current(snapshot.name, store.version(snapshot.name)):
-        archive.write(snapshot.name, snapshot.parcels, store.version(snapshot.name))
+        archive.write(snapshot.name, without_layout(snapshot.parcels), store.version(snapshot.name))
 
     archived = [*finals.values(), snapshot.name]
     pids = union_all(archive.read(name).selectExpr(f"{literal(name)} AS table_name", "pid") for name in archived)

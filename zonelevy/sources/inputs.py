@@ -1,11 +1,16 @@
 """The input tables of one environment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from zonelevy.functions.text import literal
 from zonelevy.functions.wkb import shape_from_wkb
+from zonelevy.operators.keys import Keys
 from zonelevy.session import concurrently
+from zonelevy.sources.fabric import Fabric
+from zonelevy.sources.layout import without_layout
 from zonelevy.sources.schemas import INPUT_SCHEMAS, conform
 from zonelevy.sources.store import Store
 
@@ -56,12 +61,18 @@ class Inputs:
             if name in INPUT_SCHEMAS:
                 self._tables[name] = _checked(table, name)
             self._stored[name] = table
-        return self._stored[name]
+        return without_layout(self._stored[name])
 
     def whole(self, name: str) -> DataFrame:
         """An input table with its declared columns in their declared types, and all others after them."""
         return _checked(self.as_stored(name), name, keep_others=True)
 
+    @property
+    def fabric(self) -> Fabric:
+        """The parcels, for a job that needs the shapes of only some of them."""
+        self.as_stored("parcels")
+        return Fabric(_checked(self._stored["parcels"], "parcels", keep_others=True))
+
     def check(self, *names: str) -> "Inputs":
         """Open tables now, so that a wrong schema stops a job before it has written anything."""
         concurrently(self.spark, *(lambda name=name: getattr(self, name) for name in names))
@@ -73,6 +84,19 @@ class Inputs:
         other._stored, other._tables = self._stored | other._stored, self._tables | other._tables
         return other
 
+    def of_accounts(self, aans: Sequence[str] | None, *others: str) -> "Inputs":
+        """Only the links, relations and rows of the other named tables that concern some accounts' parcels.
+
+        These are the accounts' own pids and those directly related. Without a list, the inputs stay whole.
+        """
+        if aans is None:
+            return self
+        own = Keys(Keys(aans).filter(self.accounts, "aan").select("pid"))
+        relations = own.filter(self.relations)
+        pids = own | Keys(relations.select("related_pid"))
+        narrowed = {name: pids.filter(getattr(self, name)) for name in ("accounts", *others)}
+        return self.replace(relations=relations, **narrowed)
+
     def manual_list(self, name: str) -> DataFrame:
         """The entries of one hand-kept list: ``removal``, ``addition``, ``watch`` or ``trace``."""
         return self.manual_lists.where(f"list_name = {literal(name)}").drop("list_name")
@@ -89,7 +113,7 @@ class Inputs:
             raise ValueError(f"Table {name} is needed, but neither it nor a folder was given.")
         store = Store(self.spark, self.folder)
         if store.has(name):
-            return store.read(name)
+            return store.read(name, with_layout=True)
         for file_format in (*TYPED_FORMATS, *TEXT_FORMATS):
             if store.holds_path(path := f"{name}.{file_format}"):
                 reader = self.spark.read.format(file_format)

@@ -23,6 +23,7 @@ INPUT_SCHEMAS = {
     "hydrants": "hydrant_id bigint, fire_flag string, installed_on date, retired_on date, x double, y double",
 }
 FINAL_SCHEMA = "pid string, aan string, code string"
+ROLL_SCHEMA = f"{FINAL_SCHEMA}, tax_year int, updated timestamp_ntz"
 
 # Stored types that can stand in for a declared one without loss.
 _STAND_INS = {"bigint": ("int", "smallint"), "double": ("float",), "timestamp_ntz": ("timestamp",)}

@@ -1,7 +1,7 @@
 """The season's frozen copy of the parcel fabric.
 
 The live fabric is edited daily, while a season takes weeks of runs and reruns. All of them read one dated
-copy, so that every layer is built from the same parcels.
+copy, so that every layer is built from the same parcels. It is stored along a curve, as ``fabric`` describes.
 """
 
 from typing import NamedTuple
@@ -9,10 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelevy.config import Season
+from zonelevy.sources.fabric import along_curve
 from zonelevy.sources.store import Store
 
 
 class Snapshot(NamedTuple):
+    """A stored copy. Its ``parcels`` still have the columns of their layout, which ``Inputs`` uses and hides."""
+
     name: str
     parcels: DataFrame
 
@@ -24,7 +27,7 @@ def _record_name(season: Season) -> str:
 def recorded_snapshot(store: Store, season: Season) -> Snapshot | None:
     """The snapshot recorded for the season's tax year, unless the record was cleared or the copy is gone."""
     name = (store.latest(_record_name(season)) or {}).get("table")
-    return Snapshot(name, store.read(name)) if name and store.has(name) else None
+    return Snapshot(name, store.read(name, with_layout=True)) if name and store.has(name) else None
 
 
 def open_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -40,14 +43,22 @@ def snapshot_version(store: Store, season: Season) -> list[str] | None:
     return store.version(name) if name and store.has(name) else None
 
 
+def snapshot_name(season: Season) -> str:
+    """The name of a copy that is taken on the season's snapshot day."""
+    return f"Parcel_{season.snapshot_day:%Y%m%d}"
+
+
+def take_snapshot(live_parcels: DataFrame, store: Store, season: Season) -> Snapshot:
+    """Copy the live fabric under the snapshot day's name, and once that is complete record it for the tax year."""
+    rows, layout = along_curve(live_parcels)
+    store.write(snapshot_name(season), rows, layout=layout)
+    store.commit(_record_name(season), table=snapshot_name(season))
+    return recorded_snapshot(store, season)
+
+
 def freeze_snapshot(live_parcels: DataFrame, store: Store, season: Season) -> Snapshot:
-    """Reuse the recorded snapshot, or copy the live fabric under the snapshot day's name and record that."""
-    snapshot = recorded_snapshot(store, season)
-    if snapshot is None:
-        name = f"Parcel_{season.snapshot_day:%Y%m%d}"
-        snapshot = Snapshot(name, store.write(name, live_parcels))
-        store.commit(_record_name(season), table=name)
-    return snapshot
+    """The recorded snapshot, which is taken now if there is none."""
+    return recorded_snapshot(store, season) or take_snapshot(live_parcels, store, season)
 
 
 def clear_snapshot_record(store: Store, season: Season) -> None:

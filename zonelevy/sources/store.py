@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from zonelevy.functions.text import literal, quoted
 from zonelevy.session import scratch_folder
+from zonelevy.sources.layout import UNORDERED, Layout, without_layout
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 
@@ -36,6 +37,11 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
 
 
+def schema_text(rows: DataFrame) -> str:
+    """The columns of some rows as a commit records them."""
+    return _ddl(rows.schema)
+
+
 class Store:
     """The tables under ``root``, on any file system that Spark can write. No root means a new scratch folder."""
 
@@ -90,6 +96,14 @@ class Store:
         """The size of a file below the root; next to nothing for a folder."""
         return self._files.getFileStatus(self._path(f"{self.root}/{path}")).getLen()
 
+    def new_folder(self, name: str) -> str:
+        """An unused path below the root for a table's next rows."""
+        return f"{_plain(name)}/data-{uuid.uuid4().hex}"
+
+    def uri(self, path: str) -> str:
+        """A path below the root in full, for readers that have another working folder."""
+        return self._files.makeQualified(self._path(f"{self.root}/{path}")).toString()
+
     def version(self, name: str) -> list[str]:
         """A value that differs whenever a table's rows may differ."""
         return self.latest(name)["data"]
@@ -102,12 +116,13 @@ class Store:
         """Whether a table is stored and was made from the given basis, so that it need not be made again."""
         return self.basis(name) == basis and self.has(name)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, with_layout: bool = False) -> DataFrame:
         """A table as last committed. Later writes do not disturb the returned DataFrame."""
         table = self.latest(name) or {}
         if "data" not in table:
             raise FileNotFoundError(f"There is no table {name} in {self.root}.")
-        return self._scan(table["schema"], table["data"])
+        rows = self._scan(table["schema"], table["data"])
+        return rows if with_layout else without_layout(rows)
 
     def read_each(self, column: str, names: Mapping[str, str]) -> DataFrame:
         """Several tables as one, with each table's key in ``column``. The inverse of ``write_each``."""
@@ -123,11 +138,11 @@ class Store:
         tables = [self.latest(part) for part in parts]
         self.commit(name, schema=tables[0]["schema"], data=[folder for table in tables for folder in table["data"]])
 
-    def write(self, name: str, rows: DataFrame, basis: object = None) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, basis: object = None, layout: Layout = UNORDERED) -> DataFrame:
         """Replace a table and return it as stored. ``basis`` says what it was made from, for ``is_current``."""
-        schema, folder = self._save(name, rows)
+        schema, folder = self._save(name, rows, layout)
         self.commit(name, schema=schema, data=[folder], basis=basis)
-        return self._scan(schema, [folder])
+        return without_layout(self._scan(schema, [folder]))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without rewriting it, and return the added rows as stored."""
@@ -139,7 +154,12 @@ class Store:
         return self._scan(schema, [folder])
 
     def write_each(
-        self, rows: DataFrame, column: str, names: Mapping[str, str], basis: Mapping[str, object] | None = None
+        self,
+        rows: DataFrame,
+        column: str,
+        names: Mapping[str, str],
+        basis: Mapping[str, object] | None = None,
+        layout: Layout = UNORDERED,
     ) -> DataFrame:
         """Replace one table per value of ``column`` in a single pass; a value without rows gets an empty one.
 
@@ -147,7 +167,7 @@ class Store:
         """
         batch, schema = f"data-{uuid.uuid4().hex}", _ddl(rows.drop(column).schema)
         folders = {value: f"{batch}/{column}={_plain(value)}" for value in names}
-        rows.write.partitionBy(column).parquet(f"{self.root}/{batch}")
+        layout.writer(rows, column).save(f"{self.root}/{batch}")
         for value, folder in folders.items():
             data = [folder] if self.holds_path(folder) else []
             self.commit(names[value], schema=schema, data=data, basis=basis and basis[value])
@@ -158,9 +178,9 @@ class Store:
         used = {part for name in self.names() for path in self.latest(name).get("data", ()) for part in path.split("/")}
         return sorted(path for path in self._find("{data-*,*/data-*}") if posixpath.basename(path) not in used)
 
-    def _save(self, name: str, rows: DataFrame) -> tuple[str, str]:
-        folder = f"{_plain(name)}/data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+    def _save(self, name: str, rows: DataFrame, layout: Layout = UNORDERED) -> tuple[str, str]:
+        folder = self.new_folder(name)
+        layout.writer(rows).save(f"{self.root}/{folder}")
         return _ddl(rows.schema), folder
 
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
