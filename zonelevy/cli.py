@@ -21,20 +21,28 @@ from zonelevy.plans import (
     feeds,
     finance,
     history,
+    inquiries,
     layers,
     lineage,
     quality,
+    repair,
     season,
+    serving,
     spatial,
     trace,
+    waiting,
 )
 from zonelevy.session import start_session
 from zonelevy.streaming import monitors
 
 JOB_MODULES = (
     season,
+    waiting,
+    serving,
+    inquiries,
     layers,
     corrections,
+    repair,
     feeds,
     finance,
     spatial,
@@ -69,7 +77,13 @@ HELP = {
     "vintage_year": "the year in the description of yearly zones",
     "aans": "only these accounts",
     "pids": "only these parcels",
-    "afresh": "replace the recorded snapshot",
+    "afresh": "replace the recorded copy",
+    "link_day": "the day on which the accounts and relations are frozen",
+    "fabric_day": "the day on which the fabric is frozen, after waiting",
+    "table": "the name under which the catalog serves the roll, as finance.levy_roll",
+    "source": "the catalog table that serves the roll now",
+    "database": "a database of the catalog",
+    "folder": "where the served files go; by default into the database's own folder",
     "every_seconds": "keep running, and look for new edits this often",
     "report": "a new folder to write the job's result to; without it the first rows are printed",
 }
