@@ -45,7 +45,8 @@ def county(tmp_path_factory):
     The second of those belongs to a pid with more ground elsewhere. The roads touch a district, but have no account.
     """
     numbers = random.Random(1).sample(range(SIDE**2), SIDE**2)
-    further = [(-1, "p1", lot(3000) + lot(3002)), (-2, "p1", None), *((-3 - n, "road", lot(100 * n)) for n in range(60))]
+    further = [(-1, "p1", lot(3000) + lot(3002)), (-2, "p1", None)]
+    further += [(-3 - n, "road", lot(100 * n)) for n in range(60)]
     return write_inputs(
         tmp_path_factory.mktemp("county"),
         parcels=[*((n, f"p{n}", lot(n)) for n in numbers), *further],
@@ -99,7 +100,8 @@ def holds(*values: str) -> Callable[[pa.Table], bool]:
 def test_the_snapshot_keeps_neighbours_together(stored):
     (rows,) = (pq.read_table(folder) for folder in (stored / SNAPSHOT).glob("data-*"))
     sides = [(f"zonelevy_{axis}{extreme}", extreme) for extreme in ("min", "max") for axis in "xy"]
-    west, south, east, north = (side.to_numpy() for side in rows.group_by("zonelevy_stretch").aggregate(sides).columns[1:])
+    stretches = rows.group_by("zonelevy_stretch").aggregate(sides)
+    west, south, east, north = (side.to_numpy() for side in stretches.columns[1:])
     assert len(west) >= 50 and ((east - west) * (north - south)).sum() < 4 * (10 * SIDE) ** 2
 
 
@@ -126,7 +128,8 @@ def test_one_parcel_or_account_takes_a_few_row_groups_of_each_stage(cluster, cou
 
     traced = trace.trace_parcels(cluster, tables, folder, TWO_LAYERS, ["p77"])
     assert bag(traced, "checkpoint") == {(checkpoint,): 1 + (checkpoint == 1) for checkpoint in range(10)}
-    assert bag(trace.stage_counts(cluster, tables, folder, TWO_LAYERS, pids=["u77"])) == {("u77", 0, 1, 0, 0, 0, 1, 1): 1}
+    counts = trace.stage_counts(cluster, tables, folder, TWO_LAYERS, pids=["u77"])
+    assert bag(counts) == {("u77", 0, 1, 0, 0, 0, 1, 1): 1}
     outcomes = trace.first_drop_stage(cluster, tables, folder, TWO_LAYERS, ["p77"])
     assert bag(outcomes, "layer", "outcome") == {("bid", "NO_ZONE"): 1, ("taxdes", "ON_ROLL"): 1}
 
@@ -200,6 +203,7 @@ def test_hot_keys_are_kept_out_of_the_buckets_and_still_billed(cluster, tmp_path
         assert set(bag(read_bucketed(store, name).in_buckets, key).values()) == {1}
     assert max(bag(paying.in_buckets, "pid").values()) <= 5000 < max(bag(paying.rows, "pid").values())
 
-    assigned = frame(cluster, "layer string, pid string, code string", [("bid", p, "B000") for p in "1 5 c0 c1".split()])
+    codes = [("bid", pid, "B000") for pid in ("1", "5", "c0", "c1")]
+    assigned = frame(cluster, "layer string, pid string, code string", codes)
     plain = billing.payers(tables.accounts, tables.relations)
     assert bag(billing.bill(assigned, paying, CURRENT.layers)) == bag(billing.bill(assigned, plain, CURRENT.layers))

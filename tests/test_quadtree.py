@@ -71,7 +71,8 @@ def test_points_among_parcels(spark, country, busiest_key):
 
 
 def test_points_among_zones(spark, country, busiest_key):
-    assert bag(spatial.points_in_zones(spark, country, ONE_LAYER), "point_id", "zone_id") == {(n, n): 1 for n, _ in LAND}
+    found = spatial.points_in_zones(spark, country, ONE_LAYER)
+    assert bag(found, "point_id", "zone_id") == {(n, n): 1 for n, _ in LAND}
     assert_divided(busiest_key)
 
 
@@ -109,7 +110,8 @@ def test_boxes_of_any_size_that_touch_or_overlap_are_paired_exactly_once(spark):
         (a[0], b[0]) for a in left for b in right if a[3] <= b[5] and b[3] <= a[5] and a[4] <= b[6] and b[4] <= a[6]
     )
     sides = frame(spark, BOXES, left), frame(spark, BOXES, right)
-    cells, meet = Quadtree.fit(*sides), "a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"
+    cells = Quadtree.fit(*sides)
+    meet = "a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"
     assert len(cells.levels) > 1
     assert bag(regions.join_on_tile(*sides, meet, cells=cells).select("a.id", "b.id")) == exact
 

@@ -93,7 +93,7 @@ def redraw(shapes: pa.Array) -> pa.Array:
 
 
 def shape_repair(shape: Column | str) -> Column:
-    """A struct of a shape's ``problem`` and, if it has one, a ``repaired`` shape whose ``area`` is null unless valid."""
+    """A shape's ``problem`` and, if it has one, a ``repaired`` shape whose ``area`` is null unless it is valid."""
 
     def repair_invalid(shapes: pa.Array) -> pa.Array:
         problem = inspect_shapes(shapes).problem

@@ -103,7 +103,7 @@ class TiledZones:
         return boxes_meeting(boxes, key, self.pieces, self.grid, self.cells)
 
     def lots(self, parcels: DataFrame, invalid: DataFrame | None = None, all_valid: bool = False) -> DataFrame:
-        """The pieces of the records. None is validated again if they are ``all_valid``, or given the ``invalid`` ids."""
+        """The records' pieces. None is validated again if they are ``all_valid``, or given the ``invalid`` ids."""
         shapes = parcels.selectExpr("object_id", "pid", "geom")
         if invalid is not None:
             shapes = shapes.join(invalid, "object_id", "anti")

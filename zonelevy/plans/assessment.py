@@ -299,7 +299,7 @@ class Assessment:
         return run
 
     def redrawn(self, tables: Inputs, pids: Keys) -> "Assessment":
-        """The same run on other parcels or zones, which may differ only for some pids. Only those are overlaid again."""
+        """This run on other parcels or zones, which may differ only for some pids. Only those are overlaid again."""
         run = Assessment(tables, self.season, self.store)
         overlay = pids.exclude(self.overlay).unionByName(run.ground_of(pids).overlay)
         return run.given(overlay=overlay, **{stage: getattr(self, stage) for stage in self._computed & {"payers"}})
@@ -331,8 +331,9 @@ class Assessment:
 
     def _with_payers(self, pids: DataFrame) -> DataFrame:
         """Those pids that have an account or a unit. The placeholder for roads, near every zone, has neither."""
-        relations = self._relations_to_follow()
-        links = [self._billed_pids.filter(self.tables.accounts), *([] if relations is None else [condo_links(relations)])]
+        links, relations = [self._billed_pids.filter(self.tables.accounts)], self._relations_to_follow()
+        if relations is not None:
+            links.append(condo_links(relations))
         mentions = union_all([pids.selectExpr("pid", "true AS is_given"), *(rows.select("pid") for rows in links)])
         both = "bool_or(is_given) AND bool_or(is_given IS NULL) AS has_both"
         return aggregate(mentions, ["pid"], both).where("has_both").select("pid")

@@ -67,7 +67,7 @@ def look_up(
 def stored_season_lookup(
     spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT
 ) -> DataFrame:
-    """``look_up`` all accounts on the ``watch`` list and parcels on the ``trace`` list, storing the season if need be."""
+    """``look_up`` the ``watch`` list's accounts and the ``trace`` list's parcels, storing the season if need be."""
     tables, store = Inputs.of(spark, inputs), Store(spark, output)
     if not Assessment(tables, season, store).is_wholly_stored():
         run_season(tables, store, season)

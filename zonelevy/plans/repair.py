@@ -38,7 +38,8 @@ def _repair_table(tables: Inputs, name: str, store: Store) -> DataFrame:
     rows, found = tables.whole(name), shape_repair("geom")
     is_repaired = found["area"] >= SLIVER
     outcome = {_PROBLEM: found["problem"], _AREA: F.when(is_repaired, found["area"])}
-    rows = materialize(rows.withColumns(outcome | {"geom": F.when(is_repaired, found["repaired"]).otherwise(rows.geom)}))
+    geom = F.when(is_repaired, found["repaired"]).otherwise(F.col("geom"))
+    rows = materialize(rows.withColumns({"geom": geom, **outcome}))
     proposals(store).write(name, rows.drop(*outcome))
 
     invalid = rows.where(f"{_PROBLEM} IS NOT NULL")

@@ -33,7 +33,7 @@ def serve(store: Store, name: str, table: str, **properties: object) -> DataFram
     """Make a catalog ``table`` stand for the rows that the store has just written under a ``name``, and return it.
 
     One change of the entry's location switches readers from the earlier rows to these, so they never find the table
-    missing or half filled. The ``properties`` follow. An entry that is not such a table, with these columns, is refused.
+    missing or half filled. The ``properties`` follow. Any other kind of entry under that name is refused.
     """
     spark, stored, entry = store.spark, store.latest(name), table_sql(table)
     (folder,) = stored["data"]
