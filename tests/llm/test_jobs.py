@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from tests.llm.test_secret_scan import pattern_spans
 from tests.support import assert_same_rows, sample_folder
 from zonelevy.llm import definitions, jobs
 from zonelevy.llm.bpe import read_tokenizer
 
-TABLES = ("documents", "benchmark", "labels", "embeddings")
+TABLES = ("documents", "benchmark", "labels", "embeddings", "conversations")
 JOBS = (
     jobs.benchmark_leaks,
     jobs.language_spans,
@@ -25,6 +26,9 @@ JOBS = (
     jobs.near_duplicates,
     jobs.toxicity_scores,
     jobs.balanced_shards,
+    jobs.conversation_repairs,
+    jobs.whitened_embeddings,
+    jobs.secret_spans,
 )
 
 
@@ -105,6 +109,17 @@ def test_shards_are_balanced_by_bytes(spark):
     assert loads.sum() == sum(len(text.encode()) + 16 for text in sample("sf0.1", "documents")["text"].to_pylist())
 
 
+def test_the_secrets_of_the_sample_are_those_of_the_plain_patterns(spark):
+    expected = []
+    for row in sample("sf0.01", "documents").sort_by("doc_id").to_pylist():
+        spans = pattern_spans(row["text"])
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
+        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+    assert any(listed for *_, listed in expected)
+    assert sorted(jobs.secret_spans(spark, str(sample_folder("sf0.01"))).collect()) == expected
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for name in TABLES:

@@ -1,7 +1,8 @@
 """Each corpus operator applied to a folder of tables, with a per-row report of what it found.
 
 The folder holds ``documents`` (doc_id, text, lang, ...), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality,
-toxic) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. A job opens only those that it needs.
+toxic), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text), each as
+``<name>.parquet``. A job opens only those that it needs.
 """
 
 import zlib
@@ -12,17 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelevy.llm.bpe import decode_tokens, encode_texts, read_tokenizer
+from zonelevy.llm.conversations import audit_edits, find_edits
 from zonelevy.llm.decontamination import mark_contamination
 from zonelevy.llm.embedding_dedup import find_similar_vectors
 from zonelevy.llm.frames import with_sampled_labels
 from zonelevy.llm.importance import fit_log_ratios, resample
 from zonelevy.llm.jaccard_join import find_near_duplicates
 from zonelevy.llm.language import identify_languages, train_language_model
+from zonelevy.llm.secret_scan import PATTERNS, RANDOM, find_secrets, fit_cutoffs
 from zonelevy.llm.sharding import assign_shards
 from zonelevy.llm.substring_dedup import find_repeated_passages
 from zonelevy.llm.token_files import read_token_files, write_token_files
 from zonelevy.llm.toxicity import score_toxicity, train_toxicity_model
-from zonelevy.session import scratch_folder
+from zonelevy.llm.whitening import VectorBlocks, is_finite, with_whitened
+from zonelevy.session import materialize, scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 # What a stored document takes besides its text.
@@ -137,3 +141,56 @@ def balanced_shards(spark: SparkSession, inputs: str, n_shards: int = 40) -> Dat
     docs = read_table(spark, inputs, "documents").selectExpr("doc_id", *measures, f"xxhash64({text}) AS text_hash")
     placed = assign_shards(docs, n_shards, F.col("size"), F.col("text_hash"))
     return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "place.*", "int(NULL) AS grown_shard")
+
+
+def conversation_repairs(spark: SparkSession, inputs: str) -> DataFrame:
+    """Per conversation, its faults, the cheapest edits that repair it, and a digest of the result."""
+    return audit_edits(find_edits(read_table(spark, inputs, "conversations")))
+
+
+def _identity_error(projected: DataFrame, n_components: int) -> float:
+    """The largest difference between the covariance of the ``whitened`` vectors and the identity."""
+    pairs = [(a, b) for a in range(n_components) for b in range(a + 1)]
+    errors = (f"abs(covar_pop(whitened[{a}], whitened[{b}]) - {int(a == b)})" for a, b in pairs)
+    return max(projected.selectExpr(*errors).first()) if pairs else 0.0
+
+
+def whitened_embeddings(spark: SparkSession, inputs: str, n_components: int = 4, levels: int = 256) -> DataFrame:
+    """Per finite vector and leading component, its whitened value and that component's share of the variance.
+
+    Entries are first rounded down to so many ``levels`` per unit, and vectors that this makes equal count once among
+    the ``n`` that are fitted. ``deviation`` is the exact squared distance from their mean, times ``n`` squared; null
+    once that exceeds 64 bits. ``identity_error`` is measured on the result. Vectors of an odd length get no rows.
+    """
+    finite = read_table(spark, inputs, "embeddings").where(is_finite(F.col("embedding")))
+    rows = materialize(finite.selectExpr("vec_id", f"transform(embedding, c -> floor({levels} * double(c))) AS x"))
+    blocks = VectorBlocks(rows, "x")
+    fitted = blocks.fit(n_components)
+    projected = blocks.project(fitted)
+
+    sums = ", ".join(f"try_cast({total}D AS bigint)" for total in fitted.sums)
+    offsets = f"zip_with(x, array({sums}), (entry, total) -> try_subtract(try_multiply({fitted.n}L, entry), total))"
+    deviation = f"aggregate({offsets}, 0L, (total, part) -> try_add(total, try_multiply(part, part))) AS deviation"
+    parts = with_whitened(rows.selectExpr("*", deviation), projected, "x", "parts")
+    return parts.selectExpr("vec_id", "deviation", "posexplode(parts) AS (place, whitened)").select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.expr(f"{fitted.n}L AS n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fitted.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(_identity_error(projected, len(fitted.variances))).alias("identity_error"),
+    )
+
+
+def secret_spans(spark: SparkSession, inputs: str, false_discovery_rate: float = 0.01) -> DataFrame:
+    """Per document, how many secrets each pattern finds, a digest of their spans, and all spans, random ones too."""
+    docs = read_table(spark, inputs, "documents")
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    counts = (f"bigint(size(filter(secrets.spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind, *_ in PATTERNS)
+    by_pattern = listed(f"filter(secrets.spans, span -> span.kind <> '{RANDOM}')")
+    digests = f"sha2({by_pattern}, 256) AS base_sha256", f"{listed('secrets.spans')} AS spans"
+    return find_secrets(docs, fit_cutoffs(docs, false_discovery_rate)).selectExpr("doc_id", *counts, *digests)
