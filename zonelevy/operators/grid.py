@@ -80,10 +80,8 @@ def _common_extent(profiles: list[Row]) -> Extent:
     return west, south, max(min(easts), west), max(min(norths), south)
 
 
-def _cover(profiles: list[Row], n_tables: int) -> float:
-    """The area of the last table's boxes as a share of that of the first table's."""
-    areas = {profile.source: profile.area for profile in profiles}
-    return areas.get(n_tables - 1, 0.0) / (areas.get(0) or math.inf)
+def _area_of(profiles: list[Row], source: int) -> float:
+    return sum(profile.area for profile in profiles if profile.source == source)
 
 
 def _largest_useful(profiles: list[Row], extent: Extent) -> float:
@@ -172,7 +170,11 @@ class Grid:
         def is_affordable(profiles: list[Row], land: Extent) -> bool:
             return _smallest_affordable(profiles) <= 2 * wanted_size(profiles, land)
 
+        def cover(profiles: list[Row]) -> float:
+            return _area_of(profiles, len(tables) - 1) / (area_of_first or math.inf)
+
         profiles = _profiles(boxes := _all_boxes(list(tables)))
+        area_of_first = _area_of(profiles, 0)
         if profiles:
             extent = _common_extent(profiles[:1] if all_of_first else profiles)
             is_earthly = max(map(abs, extent)) < 2**_EARTHLY_BITS
@@ -181,7 +183,7 @@ class Grid:
                 profiles = _profiles(boxes, extent)
             if is_earthly and is_affordable(profiles, extent):
                 largest = max(p.largest for p in profiles)
-                return cls(final_size(profiles, extent), extent, largest, cover=_cover(profiles, len(tables)))
+                return cls(final_size(profiles, extent), extent, largest, cover=cover(profiles))
             # There are outliers. Invalid ones are never cut, and the others must not coarsen the grid for everyone.
             unchecked = [valid_only(t) if "geom" in t.columns and "problem" not in t.columns else t for t in tables]
             boxes = materialize(_all_boxes(unchecked))
@@ -195,7 +197,7 @@ class Grid:
         profiles = _profiles(boxes, land)
         size = final_size(profiles, land)
         graded = _graded_axis(*across, size, min_size), _graded_axis(*up, size, min_size)
-        return cls(size, extent, max(p.largest for p in profiles), graded, _cover(profiles, len(tables)))
+        return cls(size, extent, max(p.largest for p in profiles), graded, cover(profiles))
 
     @cached_property
     def columns(self) -> Axis:
