@@ -3,13 +3,14 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, bag, edit, frame
+from tests.support import arrow_table, assert_same_rows, bag, edit, executed_plan, frame
 from zonelevy import Store
 from zonelevy.config import CURRENT
 from zonelevy.sources.schemas import INPUT_SCHEMAS
@@ -37,11 +38,14 @@ def test_shuffled_overlapping_deliveries_and_a_crash_change_nothing(name, spark,
 
     deliver(0, 0.6)
     assert monitor(spark, str(inputs), output).count() > 0
+    fixed_tables = sorted(Path(output).glob("static/*/data-*"))
     deliver(0.4, 1)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(live.LiveTable, "update", update_then_crash)
         monitor(spark, str(inputs), output)
     assert_same_rows(monitor(spark, str(inputs), output).toArrow(), expected[name])
+    assert sorted(Path(output).glob("static/*/data-*")) == fixed_tables
+    assert len(fixed_tables) == {"stream_zone_assignment": 1, "stream_dropped_accounts": 3}.get(name, 0)
 
 
 def test_a_running_monitor_picks_up_new_files(spark, tmp_path):
@@ -90,8 +94,9 @@ def test_compacting_keeps_the_latest_row_of_every_key(spark, tmp_path, monkeypat
     assert len(store.latest("counts")["data"]) == 2
 
 
-def test_a_batch_reads_only_the_folders_of_its_keys(spark, monkeypatch):
-    monkeypatch.setattr(live, "ROWS_PER_FOLDER", 100)
-    table = live.StaticTable(spark.range(2000).selectExpr("string(id) AS pid"), "pid", 2000)
-    found = bag(table.near(frame(spark, "pid string", [("7",), ("1999",), (None,)])))
-    assert {("7",), ("1999",)} <= set(found) and len(found) < 500
+def test_a_small_batch_pushes_its_keys_down_to_the_fixed_table(spark, tmp_path):
+    pids = spark.range(2000).selectExpr("string(id) AS pid")
+    table = live.static_table(Store(spark, tmp_path), "a basis", "pids", "pid", lambda: pids)
+    found = live.named_in(frame(spark, "pid string", [("7",), ("1999",), (None,)]), table, "pid")
+    assert bag(found) == {("7",): 1, ("1999",): 1}
+    assert "PushedFilters: [In(pid, [1999,7])]" in executed_plan(found)

@@ -1,19 +1,17 @@
 """Keep a keyed table current from a stream."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from zonelevy.operators.keys import Keys
 from zonelevy.operators.relational import aggregate
-from zonelevy.session import scratch_folder
+from zonelevy.sources.layout import Layout
 from zonelevy.sources.store import Store
 
 BATCHES_BEFORE_COMPACTING = 32
 # Keys fall into so many hash slots, which bounds the list of those that a batch names.
 SLOTS = 2**16
-ROWS_PER_FOLDER = 1_000_000
 
 
 def slot_of(key: str) -> str:
@@ -21,22 +19,20 @@ def slot_of(key: str) -> str:
     return f"pmod(hash({key}), {SLOTS})"
 
 
-class StaticTable:
-    """The fixed side of a stream's joins, stored once in folders by a hash of its key."""
+def static_table(store: Store, basis: object, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The fixed side of a stream's joins, sorted by its key. It is built only if none is stored on the same basis.
+
+    Without a basis nothing tells that it is still good, so it is built for this run alone.
+    """
+    store = Store(store.spark) if basis is None else store.folder("static")
+    if store.is_current(name, basis):
+        return store.read(name)
+    return store.write(name, build(), basis, Layout((key,), (key,)))
 
-    def __init__(self, rows: DataFrame, key: str, most_rows: int):
-        spark, self._n_folders = rows.sparkSession, min(max(math.ceil(most_rows / ROWS_PER_FOLDER), 1), SLOTS)
-        self._folder_of = F.expr(f"{slot_of(key)} % {self._n_folders}").alias("folder")
-        path, rows = scratch_folder(spark), rows.select("*", self._folder_of)
-        rows.hint("rebalance", "folder").write.partitionBy("folder").parquet(path)
-        self._rows = spark.read.schema(rows.schema).parquet(path)
 
-    def near(self, batch: DataFrame) -> DataFrame:
-        """The rows in the folders of a batch's keys. The others are not read."""
-        if self._n_folders == 1:
-            return self._rows.drop("folder")
-        folders = [row.folder for row in batch.select(self._folder_of).distinct().collect()]
-        return self._rows.where(F.col("folder").isin(folders)).drop("folder")
+def named_in(batch: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least those rows that have a key of the batch. A small batch reads only the row groups of its keys."""
+    return Keys.if_few(batch.select(key)).filter(rows, key)
 
 
 class LiveTable:

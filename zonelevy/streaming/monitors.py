@@ -2,11 +2,10 @@
 
 Each job reads what has arrived since its last run on the same ``output``, updates its stored result and returns
 that result. With ``every_seconds`` it keeps running instead. Spark's state store holds one small row per key,
-never a shape, and a batch reads only those parts of the fixed tables that its keys name. Neither the order of arrival
-nor repeated delivery affects a result.
+never a shape. The fixed tables are stored once for a stored season, and a batch reads only those parts of them that its
+keys name. Neither the order of arrival nor repeated delivery affects a result.
 """
 
-from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from zonelevy.functions.text import code_list
 from zonelevy.operators import edits
 from zonelevy.operators.billing import condo_links, passed_to_units
 from zonelevy.operators.grid import Grid
+from zonelevy.operators.keys import Keys
 from zonelevy.operators.overlay import TiledZones, collapse_copies, summarize
 from zonelevy.operators.ranking import dominant_code
 from zonelevy.operators.relational import aggregate, skew_join, union_all
@@ -26,12 +26,13 @@ from zonelevy.plans.season import quarantine
 from zonelevy.session import concurrently
 from zonelevy.sources.inputs import Inputs
 from zonelevy.sources.store import Store
-from zonelevy.streaming.live import LiveTable, StaticTable, cached, follow, slot_of
+from zonelevy.streaming.live import LiveTable, cached, follow, named_in, slot_of, static_table
 
 # Zones are tiled before any parcel has arrived, so the tiles must at least suit an ordinary lot.
 SMALLEST_TILE = 64.0
 SALTS = 256
 
+_BLOCK = "concat(tile_x >> 4, ' ', tile_y >> 4) AS block"
 _ACTIVITY = "edit_day date, op string, n_edits bigint, n_pids bigint, n_late bigint"
 _GAPS = "pid string, linked_at timestamp_ntz, drawn_at timestamp_ntz, status string"
 _CODES = "array<struct<layer:string,code:string,area:double>>"
@@ -69,12 +70,12 @@ def stream_timing_gap(
 ) -> DataFrame:
     """Watch both feeds for parcels that get an account before they get a polygon, and how long they wait."""
     run = Assessment.fresh(spark, inputs, output, season)
-    gaps, pids = LiveTable(run.store, "timing_gaps", ["pid"], _GAPS), run.tables.parcels.select("pid")
-    mapped = StaticTable(pids.distinct(), "pid", pids.count())
+    gaps = LiveTable(run.store, "timing_gaps", ["pid"], _GAPS)
+    mapped = run.records if run.has_stored_records() else run.tables.parcels
 
     @cached
     def record(events: DataFrame, batch: int) -> None:
-        gaps.update(timing_gaps(events, mapped.near(events)), batch)
+        gaps.update(timing_gaps(events, named_in(events, mapped, "pid")), batch)
 
     events = first_events(run.tables.feed("account_edits"), run.tables.feed("parcel_edits"))
     follow(run.store, {gaps.name: (events, record)}, every_seconds)
@@ -93,9 +94,13 @@ def stream_zone_assignment(
     Each record is assessed by its latest usable shape alone. Unreadable and invalid shapes are quarantined.
     """
     run = Assessment.fresh(spark, inputs, output, season.single_code_layers())
-    grid = Grid.fit(run.zones, min_size=SMALLEST_TILE)
-    zones = TiledZones(collapse_copies(run.zones), run.season.layer_names, grid).prepare("stencil")
-    stencil = StaticTable(zones.stencil, "tile_x >> 4, tile_y >> 4", most_rows=2 * zones.pieces.count())
+    grid, layers = Grid.fit(run.zones, min_size=SMALLEST_TILE), run.season.layer_names
+
+    def tile_zones() -> DataFrame:
+        return TiledZones(collapse_copies(run.zones), layers, grid).stencil.selectExpr("*", _BLOCK)
+
+    basis = [run.zone_fingerprints, *grid.extent, grid.columns.tile_sql("x"), grid.rows.tile_sql("y")]
+    stencil = static_table(run.store, basis, "zone_tiles", "block", tile_zones)
     # The stored table itself keeps each record's latest edit, so the stream needs no state.
     assignments = LiveTable(run.store, "live_codes", ["object_id"], _ASSIGNMENTS, "struct(edited_at, edit_id)")
     rejects = LiveTable(quarantine(run.store), "live_shapes", ["edit_id"], _REJECTS)
@@ -106,8 +111,8 @@ def stream_zone_assignment(
         rejects.update(faulty.selectExpr("edit_id", "object_id", "if(status = 'OK', problem, status) AS reason"), batch)
         winners = edits.latest(decoded.where(edits.USABLE), ["object_id"])
         drawn = winners.where("op <> 'delete'")
-        nearby = copy(zones)
-        nearby.stencil = stencil.near(zones.lots(drawn))
+        blocks = grid.cut(drawn.where("problem IS NULL").select("object_id", "geom"), all_valid=True).selectExpr(_BLOCK)
+        nearby = TiledZones(named_in(blocks, stencil, "block"), layers, grid)
         won = dominant_code(summarize(nearby.fragments(drawn, drawn), ["layer", "object_id"]), "object_id")
         codes = aggregate(won, ["object_id"], "collect_list(struct(layer, code, area)) AS codes")
         rows = winners.select("object_id", "edit_id", "edited_at", "pid").join(codes, "object_id", "left")
@@ -119,11 +124,29 @@ def stream_zone_assignment(
     return per_layer.selectExpr("object_id", "layer", "edit_id", "pid", "code", "area")
 
 
-def _billable_pids(run: Assessment) -> DataFrame:
-    """The pids under which any account would be billed: assigned parcels and their condo units."""
-    coded = run.assigned.where(f"length(code) <= {WIDTHS['code']}")
-    units = passed_to_units(coded, condo_links(run.tables.relations), run.season.layers).select("unit_pid")
-    return coded.select("pid").union(units).where(f"length(pid) <= {WIDTHS['pid']}").distinct()
+def _standing_of_accounts(run: Assessment) -> list[DataFrame]:
+    """For a run of one layer: the pids under which any account would be billed, each account's codes, and its links."""
+    (layer,), stages = run.season.layer_names, ("overlay", "final")
+    is_stored = all(run.has_stored(stage, layer) for stage in stages) and run.has_stored_links()
+    basis = [run.store.version(f"{layer}_{stage}") for stage in stages] + [run.links.version] if is_stored else None
+    static = partial(static_table, run.store, basis)
+
+    def billable_pids() -> DataFrame:
+        coded = run.keep("assigned").assigned.where(f"length(code) <= {WIDTHS['code']}")
+        units = passed_to_units(coded, condo_links(run.tables.relations), run.season.layers).select("unit_pid")
+        pids = coded.select("pid").union(units).where(f"length(pid) <= {WIDTHS['pid']}").distinct()
+        return pids.selectExpr("pid", "true AS billable")
+
+    def codes() -> DataFrame:
+        return aggregate(run.final, ["aan AS account"], f"{code_list()} AS old_codes")
+
+    def links() -> DataFrame:
+        frozen = run.tables.accounts.selectExpr("pid", "aan", "trim(aan) AS account", "true AS linked")
+        return skew_join(frozen, billable, "pid", "left")
+
+    billable = static("billable_pids", "pid", billable_pids)
+    steps = partial(static, "account_codes", "account", codes), partial(static, "account_links", "account", links)
+    return [billable, *concurrently(run.tables.spark, *steps)]
 
 
 def stream_dropped_accounts(
@@ -137,27 +160,20 @@ def stream_dropped_accounts(
 
     Such an account is UNLINKED, or has MOVED_TO_UNASSIGNED parcels. A batch rechecks only the accounts it names.
     """
-    run = Assessment.as_run(spark, inputs, output, season.with_layers("taxdes")).keep("assigned")
-    billable = _billable_pids(run).selectExpr("pid", "true AS billable")
-    frozen_links = run.tables.accounts.selectExpr("pid", "aan", "trim(aan) AS account", "true AS linked")
-    billed, n_links = aggregate(run.final, ["aan AS account"], f"{code_list()} AS old_codes"), frozen_links.count()
-    billable, billed, frozen_links = concurrently(
-        spark,
-        partial(StaticTable, billable, "pid", n_links),
-        partial(StaticTable, billed, "account", n_links),
-        partial(StaticTable, skew_join(frozen_links, billable, "pid", "left"), "account", n_links),
-    )
+    run = Assessment.as_run(spark, inputs, output, season.with_layers("taxdes"))
+    billable, billed, frozen_links = _standing_of_accounts(run)
     edited_links = LiveTable(run.store, "live_links", ["slot", "pid", "aan"], _LINKS)
     verdicts = LiveTable(run.store, "dropped_accounts", ["aan"], _VERDICTS)
 
     @cached
     def recheck(winners: DataFrame, batch: int) -> None:
-        judged = skew_join(winners, billable.near(winners), "pid", "left")
+        judged = skew_join(winners, named_in(winners, billable, "pid"), "pid", "left")
         edited_links.update(judged.select(*winners.columns, "billable"), batch)
         slots = ", ".join(str(row.slot) for row in winners.select("slot").distinct().collect())
-        named = billed.near(winners).join(winners.select("account").distinct(), "account")
-        versions = union_all([frozen_links.near(winners), edited_links.read(f"slot IN ({slots or 'NULL'})")])
-        versions = skew_join(versions, named, "account", "semi")
+        accounts = Keys.if_few(winners.select("account"))
+        named = accounts.filter(billed, "account").join(winners.select("account").distinct(), "account")
+        versions = accounts.filter(frozen_links, "account"), edited_links.read(f"slot IN ({slots or 'NULL'})")
+        versions = skew_join(union_all(versions), named, "account", "semi")
         links = aggregate(versions, ["account", "pid", "aan", "billable"], "bool_and(linked) AS linked").where("linked")
         standing = aggregate(links, ["account"], "count(DISTINCT pid) AS n", "bool_or(billable) AS billed")
         reason = "CASE WHEN n IS NULL THEN 'UNLINKED' WHEN billed IS NULL THEN 'MOVED_TO_UNASSIGNED' END AS reason"
