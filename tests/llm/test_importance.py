@@ -1,6 +1,14 @@
+import math
+import random
+import re
+import struct
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.llm.corpus import ODD_ROWS, documents, findings
 from zonelevy.llm.importance import fit_log_ratios, hashed_grams, resample
@@ -37,3 +45,31 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
 
     again = findings(resample(documents(spark, rows, 5), log_ratios, k=400), "importance")
     assert sorted(again, key=lambda row: row[2]["rank"]) == sorted(found, key=lambda row: row[2]["rank"])
+
+
+def test_weights_and_ranks_equal_those_of_unhashed_models(spark):
+    def grams(text: str) -> list:
+        tokens = re.findall(r"\w+|[^\w\s]+", text.lower())
+        return [*tokens, *pairwise(tokens)]
+
+    def noise(doc_id: int, text: str) -> float:
+        state, text_hash = 42, xxhash.xxh64_intdigest(text, 42)
+        for packed in (struct.pack("<i", 5), struct.pack("<q", doc_id), struct.pack("<Q", text_hash)):
+            state = xxhash.xxh64_intdigest(packed, state)
+        return -math.log(-math.log(((state >> 12) + 0.5) / 2**52))
+
+    # So few n-grams in so many buckets do not collide.
+    draw, n_buckets = random.Random(3), 2**20
+    words = ["Good", "text.", "é", "$$$", "junk"]
+    rows = [(n, " ".join(draw.choices(words[: 3 + n % 3], k=n % 9))) for n in range(200)]
+    in_target, in_raw = (Counter(gram for _, text in part for gram in grams(text)) for part in (rows[::3], rows))
+    raw = {gram: (count + 1) / (in_raw.total() + n_buckets) for gram, count in in_raw.items()}
+    target = {gram: (in_target[gram] + n_buckets * raw[gram]) / (in_target.total() + n_buckets) for gram in raw}
+    weights = [sum(math.log(target[gram] / raw[gram]) for gram in grams(text)) for _, text in rows]
+    order = sorted(range(len(rows)), key=lambda n: -weights[n] - noise(*rows[n]))
+
+    docs = documents(spark, rows)
+    sampled = resample(docs, fit_log_ratios(documents(spark, rows[::3]), docs, bits=20), k=50, seed=5)
+    for n, _, found in findings(sampled, "importance"):
+        assert found["log_weight"] == pytest.approx(weights[n])
+        assert (found["rank"], found["selected"]) == (order.index(n), n in order[:50])

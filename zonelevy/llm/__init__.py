@@ -1,7 +1,7 @@
 """Prepare a text corpus for training a language model: filter, deduplicate, decontaminate, tokenize and shard it.
 
-Documents are DataFrames with a ``doc_id`` and a ``text``. An operator that judges documents returns every row with
-all of its columns and one more struct, named by ``output``. As with ``withColumn``, that replaces a column of the
+Documents are DataFrames with an integer ``doc_id`` and a ``text``. An operator that judges documents returns every row
+with all of its columns and one more struct, named by ``output``. As with ``withColumn``, that replaces a column of the
 same name; no other name can clash. Nothing outside this subpackage depends on it.
 """
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonelevy.llm.frames import Columns, arrow_schema, record_batch, row_key
+from zonelevy.llm.frames import Columns, arrow_schema, record_batch, require_integer_ids, row_key
 from zonelevy.llm.packets import Routes, per_address
 
 # A task needs about 30 times a block's bytes as memory. Larger blocks make fewer and fuller packets.
@@ -30,6 +30,7 @@ class Blocks:
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, *others):
+        require_integer_ids(docs)
         n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(math.ceil(n_bytes / block_bytes), min(partitions, n_bytes // _SMALL_BLOCK_BYTES))

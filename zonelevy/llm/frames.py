@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from zonelevy.operators.relational import skew_join
 from zonelevy.session import materialize
@@ -126,6 +126,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
 ROW_KEY = "struct<doc_id: long, text_hash: long>"
 
 
+def require_integer_ids(docs: DataFrame) -> None:
+    """Refuse documents whose ids cannot be ordered and stored as numbers, before any work is done on them."""
+    (field,) = docs.select("doc_id").schema
+    if not isinstance(field.dataType, IntegralType):
+        kind = field.dataType.simpleString()
+        raise TypeError(f"doc_id must be an integer, not {kind}. Rename the column, and use its xxhash64 as doc_id.")
+
+
 def row_key() -> Column:
     """What tells documents apart even if ids are null or repeated. Rows with equal keys are the same document."""
     return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY).alias("key")

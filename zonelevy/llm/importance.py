@@ -12,7 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelevy.llm.frames import attach, draw, numbered, row_key, text_function, total_counts, valid_text
+from zonelevy.llm.frames import (
+    attach,
+    draw,
+    numbered,
+    require_integer_ids,
+    row_key,
+    text_function,
+    total_counts,
+    valid_text,
+)
 from zonelevy.llm.ragged import Ragged
 from zonelevy.llm.words import GAP, WORD, Words, alphanumeric, buckets, hash_windows
 from zonelevy.operators.relational import aggregate
@@ -38,7 +47,7 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, bits: int = 14) -> np.ndar
     """Per bucket, the log of its probability in the ``text`` of all target rows over that in all raw rows.
 
     The target's model is smoothed towards the raw one, with a weight of one n-gram per bucket. A small target thus
-    gives ratios near 1, and an empty one exactly 1.
+    gives ratios near 1, and an empty one exactly 1. Null and empty texts add nothing, and repeated rows count again.
     """
 
     def tally(batch: pa.RecordBatch, table: np.ndarray) -> None:
@@ -59,6 +68,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0, out
     empty texts have log weight 0, and long ones are read whole. Rows that repeat an id and its text are one document
     and share a rank. No rows give no rows.
     """
+    require_integer_ids(docs)
     bits = len(log_ratios).bit_length() - 1
 
     def weigh(texts: pa.Array) -> dict:

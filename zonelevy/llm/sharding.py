@@ -65,7 +65,7 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, group: Column, o
     Rows with the same ``group`` share a shard and have consecutive slots, in order of ``doc_id``; null is a group
     like any other. The fullest shard exceeds the emptiest by no more than its own smallest group. Ties between
     shards go to the lowest number. A null or negative ``size`` counts as 0, repeated rows each get a slot, and no
-    rows give no rows. Whole rows are moved, so select only the columns that are needed.
+    rows give no rows. Whole rows are moved, texts of any length too, so select only the columns that are needed.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -104,9 +104,9 @@ def find_repeated_passages(
     also occurs in a document with a smaller ``doc_id``, judged on the input. The rest keeps its spacing, unless
     ``single_spaces`` joins the kept words by one space.
 
-    A null text stays null and has no words; texts shorter than a window lose nothing; long texts are read whole.
-    Repeats within a document, or between rows with the same id, stay. Null ids count as one id after all others. No
-    rows give no rows. The last two parameters only trade memory against time.
+    A null text stays null and has no words; texts shorter than a window lose nothing; long texts are read whole, for
+    which a task needs about 30 times a text's size. Repeats within a document, or between rows with the same id, stay.
+    Null ids count as one id after all others. No rows give no rows. The last two parameters trade memory against time.
     """
     docs = docs.drop(output)
     blocks = Blocks(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")), block_bytes, "rest")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from zonelevy.llm.bpe import PreSplitter
-from zonelevy.llm.frames import map_texts, valid_text
+from zonelevy.llm.frames import map_texts, require_integer_ids, valid_text
 from zonelevy.llm.memo import once_per_worker
 from zonelevy.llm.ragged import Ragged
 
@@ -52,6 +52,7 @@ def write_token_files(
     with one id are ordered by a hash of their text, and repeated rows are all written. Other columns are left out.
     No rows give a corpus that reads back empty.
     """
+    require_integer_ids(docs)
     encode = once_per_worker(docs.sparkSession, partial(library_encoder, json.dumps(tokenizer)))
     # Each task gets its own copy of this closure, so `written` counts within one part.
     written = 0
