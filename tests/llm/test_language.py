@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,10 +20,12 @@ def invented(lang: str, n_words: int, seed: int = 0) -> str:
     return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 3))) for _ in range(n_words))
 
 
+ROWS = [(seed, invented(lang, 50, seed), lang) for seed, lang in enumerate(["aa", "aa", "bb", "cc"] * 10)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(seed, invented(lang, 50, seed), lang) for seed, lang in enumerate(["aa", "aa", "bb", "cc"] * 10)]
-    return train_language_model(documents(spark, [*rows, (None, "123", "digits"), (1, None, "aa"), (2, "ka", None)]))
+    return train_language_model(documents(spark, [*ROWS, (None, "123", "digits"), (1, None, "aa"), (2, "ka", None)]))
 
 
 @pytest.mark.parametrize("most_cost", [2, 9, 60])
@@ -55,6 +59,51 @@ def test_mixed_texts_are_cut_into_spans(spark, model):
     assert {(results[doc_id]["lang"], results[doc_id]["score"]) for doc_id in (4, 9001, 9002, 9003)} == {("und", 0)}
 
 
+def test_predictions_equal_those_of_a_plain_model(spark, model):
+    def grams(word: str) -> list[int]:
+        pieces = (f" {word} "[at : at + n] for n in range(1, 5) for at in range(len(word) + 3 - n))
+        numbers = (sum(ord(letter) * 0x110001**power for power, letter in enumerate(piece[::-1])) for piece in pieces)
+        return [number * 0x9E3779B97F4A7C15 % 2**64 >> 48 for number in numbers]
+
+    latin = {"aa": Counter(), "bb": Counter()}
+    for _, text, lang in ROWS:
+        latin.get(lang, Counter()).update(gram for word in text.split() for gram in grams(word))
+
+    def costs(word: str) -> list[int]:
+        fits = [sum(math.log(0.99 * n[g] / n.total() + 0.01 / 2**16) for g in grams(word)) for n in latin.values()]
+        return [round(16 * min((max(fits) - fit) / 4, 6)) for fit in fits]
+
+    def predicted(words: list[str]) -> tuple[str, float]:
+        paths, table = [(0, []), (0, [])], list(map(costs, words))
+        for row in table:
+            ways = [[paths[state], (paths[1 - state][0] + 16 * 12, paths[1 - state][1])] for state in (0, 1)]
+            best = [min(options, key=lambda path: path[0]) for options in ways]
+            paths = [(cost + row[state], [*path, state]) for state, (cost, path) in enumerate(best)]
+        path = min(paths, key=lambda path: path[0])[1]
+        letters = [sum(len(word) for word, own in zip(words, path) if own == state) for state in (0, 1)]
+        main = letters.index(max(letters))
+        lead = sum(row[1 - main] - row[main] for row, own in zip(table, path) if own == main) / 16
+        return list(latin)[main], pytest.approx(max(letters) / sum(letters) / (1 + math.exp(-lead)), abs=1e-6)
+
+    draw = random.Random(7)
+    sources = [draw.choice([SYLLABLES["aa"], SYLLABLES["bb"], SYLLABLES["aa"] + SYLLABLES["bb"]]) for _ in range(300)]
+    spans = [" ".join("".join(draw.choices(source, k=2)) for _ in range(draw.randint(1, 6))) for source in sources]
+    docs = documents(spark, [(n, " ".join(spans[3 * n : 3 * n + 1 + n % 3])) for n in range(100)])
+    for _, text, found in findings(identify_languages(docs, model), "language"):
+        assert (found["lang"], found["score"]) == predicted(text.split())
+
+
+def test_there_may_be_any_number_of_languages(spark):
+    def text(seed: int) -> str:
+        return " ".join("".join(random.Random(f"{seed} {n}").choices("abcdefghijklmnop", k=7)) for n in range(5))
+
+    docs = documents(spark, [(seed, text(seed), f"lang {seed}") for seed in range(600)])
+    model = train_language_model(docs)
+    assert model.lifts.nbytes < 2**20
+    found = findings(identify_languages(docs, model), "language")
+    assert {doc_id: language["lang"] for doc_id, _, language in found} == {seed: f"lang {seed}" for seed in range(600)}
+
+
 def test_the_filter_keeps_the_wanted_languages(spark, model):
     rows = [(1, invented("aa", 9)), (2, invented("bb", 9)), (3, "ελληνικά"), (4, None)]
     docs = documents(spark, rows).selectExpr("*", "7 AS language")

@@ -14,13 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelevy.llm.frames import BATCH_BYTES, draw, text_function, total_counts, unused_name, valid_text
-from zonelevy.llm.ragged import Ragged
+from zonelevy.llm.frames import BATCH_BYTES, draw, map_texts, text_function, unused_name, valid_text
+from zonelevy.llm.ragged import Ragged, ranges
 from zonelevy.llm.scripts import OTHER_SCRIPT, script_of
 from zonelevy.llm.words import Words, buckets, per_character
+from zonelevy.operators.relational import aggregate, skew_join
+from zonelevy.session import materialize
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 500
+# Up to so many languages, their sizes are broadcast, which spares shuffling the texts to sample them.
+MOST_BROADCAST_LANGUAGES = 100_000
 _ORDER, _BITS = 4, 16
 # A language is written in the scripts that hold this share of its characters.
 _LEAST_SCRIPT_SHARE = 0.02
@@ -36,12 +39,27 @@ _RESULT = "lang string, score double, spans array<struct<start: int, end: int, l
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, most frequent first, with their log-probability per n-gram bucket and the scripts that they use."""
+    """Languages, most frequent first, and the scripts that they use.
+
+    Only what was seen is kept: per n-gram bucket, the languages that it was ``seen_in``, and for each of those the
+    ``lifts`` of its log-probability over that of an unseen n-gram.
+    """
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    seen_in: Ragged
+    lifts: np.ndarray
     uses_script: np.ndarray
 
+    def scores(self, padded: Ragged) -> np.ndarray:
+        """The summed lifts of each word's n-grams in each language."""
+        orders, is_used = list(_grams(padded)), np.zeros(len(self.seen_in), bool)
+        for grams in orders:
+            is_used[grams] = True
+        used, rows = np.flatnonzero(is_used), np.cumsum(is_used) - 1
+        entries, table = self.seen_in.take(used), np.zeros((len(used), len(self.languages)), np.float32)
+        table[entries.owners, entries.values] = self.lifts[ranges(self.seen_in.bounds[used], entries.lengths)]
+        return padded.holding(sum(table.take(rows[grams], 0) for grams in orders)).sums()
+
 
 def _grams(padded: Ragged) -> Iterator[np.ndarray]:
     """Per order, the bucket of the n-gram that ends at each character; one past the last bucket where none does."""
@@ -55,46 +73,62 @@ def _scripts(words: Ragged) -> np.ndarray:
     return per_character(words.values[words.bounds[:-1]], script_of)[0]
 
 
-def train_language_model(docs: DataFrame, documents_per_language: int = 10_000) -> LanguageModel:
+def _count_cells(batch: pa.RecordBatch) -> dict:
+    """Per language of a batch, its counts by n-gram bucket, and in the cells after those its characters by script."""
+    names, cells, counts = batch["lang"].dictionary_encode(), [], []
+    for number in range(len(names.dictionary)):
+        texts = batch["text"].filter(pc.equal(names.indices, number))
+        words, uses = Words.of_kinds(texts, script_of).spellings().distinct()
+        uses, padded = np.bincount(uses), words.padded(ord(" "), 1, 1)
+        table = np.zeros(2**_BITS + OTHER_SCRIPT + 1, np.int64)
+        for grams in _grams(padded):
+            np.add.at(table, grams, np.repeat(uses, padded.lengths) * (grams < 2**_BITS))
+        np.add.at(table[2**_BITS :], _scripts(words), uses * words.lengths)
+        cells.append(np.flatnonzero(table))
+        counts.append(table[cells[-1]])
+    rows = np.repeat(np.unique(names.indices, return_index=True)[1], list(map(len, cells)))
+    found = {"cell": np.concatenate(cells), "n": np.concatenate(counts)}
+    return found | {name: batch[name].take(rows) for name in ("lang", "size")}
+
+
+def train_language_model(
+    docs: DataFrame, documents_per_language: int = 10_000, most_documents: int = 2_000_000
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a sample of about ``documents_per_language`` of each language.
 
-    Rows with a null in either, or labelled ``und``, are passed over, and so is a language without any letters.
+    There may be any number of languages; very many share ``most_documents`` evenly. Rows with a null in either column,
+    or labelled ``und``, are passed over, and so is a language without any letters.
     """
-    labelled = docs.where(F.col("text").isNotNull() & (F.col("lang") != UNDETERMINED))
-    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").head(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MOST_LANGUAGES} values.")
-    names = list(sizes)
-    number = F.array_position(F.lit(names).cast("array<string>"), F.col("lang")).cast("int") - 1
-    size = F.get(F.lit(list(sizes.values())).cast("array<long>"), number)
-    sample = labelled.where(draw("doc_id", "text") * size < documents_per_language)
-
-    def tally(batch: pa.RecordBatch, table: np.ndarray) -> None:
-        for language in pc.unique(batch["language"]).to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
-            words, uses = Words.of_kinds(texts, script_of).spellings().distinct()
-            uses, padded = np.bincount(uses), words.padded(ord(" "), 1, 1)
-            for grams in _grams(padded):
-                np.add.at(table[language], grams, np.repeat(uses, padded.lengths))
-            np.add.at(table[language, 2**_BITS + 1 :], _scripts(words), uses * words.lengths)
-
-    rows = sample.select(valid_text(), number.alias("language"))
-    counts = total_counts(rows, tally, len(names), 2**_BITS + OTHER_SCRIPT + 2)
-    learned = counts.any(axis=1)
-    grams, scripts = counts[learned, : 2**_BITS].T, counts[learned, 2**_BITS + 1 :].T
-    probabilities = (1 - _SMOOTHING) * grams / grams.sum(axis=0) + _SMOOTHING / 2**_BITS
+    labelled = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & (F.col("lang") != UNDETERMINED))
+    sizes = materialize(aggregate(labelled, ["lang"], "count(*) AS size"))
+    n_languages = sizes.count()
+    sized = skew_join(labelled, F.broadcast(sizes) if n_languages <= MOST_BROADCAST_LANGUAGES else sizes, "lang")
+    quota = min(documents_per_language, most_documents / max(n_languages, 1))
+    sample = sized.where(draw("doc_id", "text") * F.col("size") < quota).select(valid_text(), "lang", "size")
+
+    counted = map_texts(sample, _count_cells, "lang string, size long, cell int, n long")
+    totals = aggregate(counted, ["lang", "size", "cell"], "sum(n) AS n")
+    learned = aggregate(totals, ["lang", "size"], "collect_list(struct(cell, n)) AS counts").toArrow()
+    learned = learned.sort_by([("size", "descending"), ("lang", "ascending")])
+    lists = learned["counts"].combine_chunks()
+    language, (cell, n) = lists.value_parent_indices().to_numpy(), map(np.asarray, lists.flatten().flatten())
+
+    scripts, is_script = np.zeros((OTHER_SCRIPT + 1, len(learned))), cell >= 2**_BITS
+    scripts[cell[is_script] - 2**_BITS, language[is_script]] = n[is_script]
+    grams = np.argsort(cell, kind="stable")[: np.count_nonzero(~is_script)]
+    shares = n[grams] / np.bincount(language[grams], n[grams])[language[grams]]
     return LanguageModel(
-        tuple(name for name, known in zip(names, learned) if known),
-        np.ascontiguousarray(np.pad(np.log(probabilities), ((0, 1), (0, 0))), np.float32),
+        tuple(learned["lang"].to_pylist()),
+        Ragged(language[grams].astype(np.int32), np.searchsorted(cell[grams], np.arange(2**_BITS + 2))),
+        np.log1p((1 - _SMOOTHING) * shares * 2**_BITS / _SMOOTHING).astype(np.float32),
         scripts >= _LEAST_SCRIPT_SHARE * scripts.sum(axis=0),
     )
 
 
 def _word_costs(words: Ragged, model: LanguageModel, barred: int) -> np.ndarray:
     """How much worse each language fits each word than the best. The last column is for unknown scripts."""
-    padded = words.padded(ord(" "), 1, 1)
     # Each character is in several n-grams, which are far from independent.
-    scores = padded.holding(sum(model.log_probabilities.take(grams, 0) for grams in _grams(padded))).sums() / _ORDER
+    scores = model.scores(words.padded(ord(" "), 1, 1)) / _ORDER
     candidates = model.uses_script[_scripts(words)]
     best = scores.max(axis=1, where=candidates, initial=-np.inf, keepdims=True)
     costs = np.where(candidates, (_UNITS * np.minimum(best - scores, _MOST_WORD_COST)).round(), barred)
@@ -188,8 +222,8 @@ def identify_languages(
     most letters, the more frequent on a tie. Its score is its share of the letters times its probability there.
 
     A null text, or one without letters, is ``und`` with score 0, as is every text if no language was learned. A text
-    wholly in unknown scripts gets the most frequent language with score 0. Long texts are read whole, each row is
-    judged on its own, and no rows give no rows.
+    wholly in unknown scripts gets the most frequent language with score 0. Long texts are read whole, with memory for
+    their words times the languages. Each row is judged on its own, and no rows give no rows.
     """
 
     def label_spans(texts: pa.Array) -> dict:
