@@ -1,3 +1,5 @@
+import base64
+import math
 import random
 from itertools import product
 from string import ascii_lowercase
@@ -8,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, findings
 from tests.support import frame
+from zonelevy.llm import deobfuscation
 from zonelevy.llm.deobfuscation import channel_arcs, restore_texts, text_restorer, viterbi
 from zonelevy.llm.ragged import Ragged
 from zonelevy.llm.toxicity import score_toxicity, train_toxicity_model
@@ -55,6 +58,9 @@ def test_disguises_are_undone_and_plain_words_left_alone(spark, model):
         "stuuuuuuuuuupiiid loooser": "stupid loser",
         "l 0 0 0 s 3 r": "loser",
         "id*ot": "idiot",
+        "id**t, st**id l***r and s****d": "idiot stupid loser and stupid",
+        "**good** ***** book": "good ***** book",
+        "stu" + "u" * 5000 + "pid" + "!" * 5000: "stupid",
         "Hello, good small class! 2024": "hello good small class 2024",
         "goooood|book": "good book",
         None: "",
@@ -81,13 +87,36 @@ def test_the_search_finds_the_cheapest_of_all_paths(model):
 
 
 def test_disguised_insults_score_like_plain_ones(spark, model):
-    insults = ["idiot", "1D10T", "l o s e r", "stuuupiddd", "l.o.$.e.r"]
+    insults = ["idiot", "1D10T", "l o s e r", "stuuupiddd", "l.o.$.e.r", "id**t", "st**id"]
     rows = [(number, sentence(1000 + number, insult), "en") for number, insult in enumerate(insults + [""] * 20)]
     found = findings(score_toxicity(documents(spark, rows + ODD_ROWS), model), "toxicity")
     assert len(found) == len(rows + ODD_ROWS) and all(0 <= toxicity["score"] <= 1 for _, _, toxicity in found)
     assert {doc_id for doc_id, _, toxicity in found if toxicity["score"] >= 0.5} == set(range(len(insults)))
 
 
+def test_a_word_of_look_alikes_alone_scores_by_its_density_like_the_plain_one(spark):
+    model = trained_on(spark, [sentence(seed) for seed in range(300)], [sentence(seed, "ass") for seed in range(100)])
+    expected = {"@$$": "ass", "you are a @$$!": "you are a ass", "@ $ $": "ass", "455 $55 !!! #|+": "455 $55 !!! #|+"}
+    assert text_restorer(model.characters)(pa.array(list(expected))).to_pylist() == list(expected.values())
+
+    (weight,) = model.weights
+    texts = [sentence(seed, " ".join([word] * n)) for seed, word in enumerate(["ass", "@$$"]) for n in (0, 1, 5)]
+    for text, toxicity in zip(texts, scored(spark, model, texts)):
+        density = math.sqrt(100 * sum(word in ("ass", "@$$") for word in text.split()) / (len(text.split()) + 50))
+        assert toxicity["score"] == pytest.approx(1 / (1 + math.exp(-model.bias - weight * density)))
+
+
+def test_a_long_token_is_searched_in_few_steps_with_the_same_result(model, monkeypatch):
+    token = base64.b64encode(random.Random(1).randbytes(750_000)).decode()
+    head = Ragged.of_characters(pa.array([token[:2000], "", token[2000:2100]]))
+    assert viterbi(head, model.characters).to_strings() == viterbi(head, model.characters, stretch=10**6).to_strings()
+
+    steps, costs = [], deobfuscation.CharacterModel.costs
+    monkeypatch.setattr(deobfuscation.CharacterModel, "costs", lambda *given: steps.append(1) or costs(*given))
+    assert len(viterbi(Ragged.of_characters(pa.array([token])), model.characters).values) > 0.8 * len(token)
+    assert len(steps) < len(token) / 1000
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "you idiot"), (2, None)], 2)
     nothing = train_toxicity_model(docs, frame(spark, "doc_id long, toxic int", []))

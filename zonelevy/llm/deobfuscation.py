@@ -6,8 +6,11 @@ stand for, with the channel's cost. Viterbi's search finds the path through this
 channel and a character language model together.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from zonelevy.llm.frames import text_function, total_counts, valid_text
 from zonelevy.llm.memo import once_per_worker, remembering
-from zonelevy.llm.ragged import Ragged, ranges
+from zonelevy.llm.ragged import Ragged, bounds_of, ranges
 from zonelevy.llm.words import Words, buckets, is_letter_or_mark, mix, per_character
 
 # The letters that digits and symbols commonly stand for.
@@ -37,10 +40,16 @@ _CONTEXT = 4
 _BY_CHANCE = 1 / 64
 # Around a word these marks can stand for nothing but a break.
 _PUNCTUATION = "\"'),-.:;?[]{}%&<>=/\\_~"
-# Runs of one character are read as at most this long.
-_LONGEST_RUN = 4
-# These spare memory during the search, and change no result.
-_CHARACTERS_AT_ONCE, _STEPS_AT_ONCE = 2**17, 128
+# A token of look-alikes alone may be a word, unless it is a number or an amount.
+_LOOK_ALIKES_ALONE, _NUMBER = f"^[{re.escape(''.join(LOOK_ALIKES))} ]{{3,}}$", "^[#$€(+]?[0-9 ]+[!+*€]?$"
+# Stars inside a word mask a letter each, unless they are more than a word has room for.
+_LONGEST_MASK = 20
+# Each such star multiplies the paths by the alphabet, so only this many of the cheapest go on from it.
+PATHS_PER_STAR = 1024
+# The alphabet has a to z, and every letter that makes up this share of a corpus.
+_LEAST_LETTER_SHARE = 0.002
+# These spare time and memory during the search, and change no result.
+_STRETCH, _CHARACTERS_AT_ONCE, _STEPS_AT_ONCE = 32, 2**17, 128
 
 
 def _cells(states: np.ndarray, symbols: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,6 +64,7 @@ class CharacterModel:
     """Hashed counts of the character n-grams of words, up to five long, with the break that ends a word."""
 
     counts: np.ndarray
+    alphabet: str = ascii_lowercase
 
     def costs(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Minus the log-probability of each symbol, interpolated over all lengths of context."""
@@ -65,6 +75,14 @@ class CharacterModel:
         return -np.log(probability)
 
 
+def _states_before(symbols: np.ndarray) -> np.ndarray:
+    """The state before each symbol of words that each end in a break."""
+    states, inner = np.zeros(len(symbols), np.uint64), symbols != _BREAK
+    for _ in range(_CONTEXT):
+        states = np.roll((states << 16 | symbols & 0xFFFF) * inner, 1)
+    return states
+
+
 def train_character_model(docs: DataFrame, bits: int = 21) -> CharacterModel:
     """Count the n-grams of the runs of letters in every ``text``, in a table of ``2 ** bits`` cells."""
 
@@ -72,9 +90,7 @@ def train_character_model(docs: DataFrame, bits: int = 21) -> CharacterModel:
         words, uses = Words.of_kinds(batch["text"], is_letter_or_mark).spellings().distinct()
         padded = words.padded(_BREAK, 0, 1)
         symbols, uses = padded.values.astype(np.uint64), np.repeat(np.bincount(uses), padded.lengths)
-        states, inner = np.zeros(len(symbols), np.uint64), symbols != _BREAK
-        for _ in range(_CONTEXT):
-            states = np.roll((states << 16 | symbols & 0xFFFF) * inner, 1)
+        states = _states_before(symbols)
         kinds, _ = pd.factorize(mix(states) + symbols)
         first = np.flatnonzero(np.diff(np.maximum.accumulate(kinds), prepend=-1))
         totals = np.bincount(kinds, uses).astype(np.int64)
@@ -82,34 +98,90 @@ def train_character_model(docs: DataFrame, bits: int = 21) -> CharacterModel:
             for cell in cells:
                 np.add.at(table, cell, totals)
 
-    return CharacterModel(total_counts(docs.select(valid_text()), tally, 2**bits).astype(np.float32))
+    counts = total_counts(docs.select(valid_text()), tally, 2**bits).astype(np.float32)
+    everything, each = next(_cells(np.zeros(1, np.uint64), np.arange(2**16, dtype=np.uint64), bits))
+    # A frequent cell may belong to another n-gram, but then that letter is not also frequent as a context.
+    _, (as_context, _), *_ = _cells(np.arange(2**16, dtype=np.uint64), np.uint64(0), bits)
+    frequent = np.flatnonzero(np.minimum(counts[each], counts[as_context]) > _LEAST_LETTER_SHARE * counts[everything])
+    return CharacterModel(counts, "".join(sorted({*ascii_lowercase, *filter(is_letter_or_mark, map(chr, frequent))})))
+
 
+def channel_arcs(
+    character: str, run: int, is_repeat: bool, masked: str = "", is_bare: bool = False
+) -> list[tuple[int, float]]:
+    """What a character in a run of so many equal ones may stand for, and at what cost.
 
-def channel_arcs(character: str, run: int, is_repeat: bool) -> list[tuple[int, float]]:
-    """What a character in a run of so many equal ones may stand for, and at what cost."""
+    A star inside a word stands for any of the ``masked`` letters. In a token that ``is_bare`` of letters, there is
+    nothing for a mark to have been slipped between.
+    """
     if is_letter_or_mark(character):
         return [(ord(character), 0.0)] + [(_NOTHING, DOUBLED if run == 2 else STRETCHED)] * is_repeat
-    # A row of stars is a rule or an ornament, and would multiply the paths.
-    letters = "" if character == "*" and run > 1 else LOOK_ALIKES.get(character, "")
-    dropped = SPACED if character.isspace() else STRETCHED if is_repeat else INSERTED
+    # Outside a word, a row of stars is a rule or an ornament.
+    letters = masked or ("" if character == "*" and run > 1 else LOOK_ALIKES.get(character, ""))
+    dropped = SPACED if character.isspace() else STRETCHED if is_repeat and not masked else INSERTED
     # A digit amid letters seldom just parts two words.
-    odd = SWAPPED if character.isdigit() else 0.0
+    odd = SPLIT if is_bare and letters else SWAPPED if character.isdigit() else 0.0
     return [(_BREAK, odd), (_NOTHING, odd + dropped), *((ord(letter), SWAPPED) for letter in letters)]
 
 
-def _lattices(pieces: Ragged) -> tuple[Ragged, Ragged, np.ndarray]:
-    """Each piece as a row of kinds of step, ending in a break; the symbols on each kind's arcs; and their costs."""
+class _Lattices(NamedTuple):
+    """Rows of kinds of step that end in a break; each kind's arcs and whether it is a mask; and the arcs' costs."""
+
+    steps: Ragged
+    symbols: Ragged
+    is_mask: np.ndarray
+    costs: np.ndarray
+
+
+def _lattices(pieces: Ragged, alphabet: str, are_bare: bool) -> _Lattices:
+    """A step per character. Once a run has filled a state, all the rest of it is one step that carries its length."""
     written = pieces.padded(_BREAK, 0, 1)
-    starts = np.flatnonzero(np.diff(written.values, prepend=np.uint32(2**31)) | (written.positions == 0))
-    runs = np.diff(starts, append=len(written.values))
-    places = ranges(0, runs)
-    steps = written.values.astype(np.int64) * 8 + np.repeat(runs.clip(0, 3), runs) * 2 + (places > 0)
-    steps[written.bounds[1:] - 1], places[written.bounds[1:] - 1] = -1, 0
-    steps = written.holding(steps).where(places < _LONGEST_RUN)
-    kinds, known = pd.factorize(steps.values)
-    arcs = [channel_arcs(chr(step // 8), step // 2 % 4, step % 2) if step >= 0 else [(_BREAK, 0.0)] for step in known]
+    opens = (written.values != np.roll(written.values, 1)) | (written.positions == 0)
+    opens[written.bounds[1:] - 1] = True
+    starts = np.flatnonzero(opens)
+    runs, characters = np.diff(starts, append=len(opens)), written.where(opens)
+    is_letter, looks_alike = per_character(characters.values, is_letter_or_mark, LOOK_ALIKES.__contains__)
+    is_inside = np.roll(is_letter | looks_alike, 1) & np.roll(is_letter | looks_alike, -1)
+    is_mask = (characters.values == ord("*")) & (is_inside > 0) & (runs <= _LONGEST_MASK) & (not are_bare)
+
+    # From the lowest bits up, a step is its character, two flags, its run up to 3, whether it repeats, and the rest.
+    n_steps = np.where(is_mask, runs, runs.clip(0, _CONTEXT + 1))
+    places, rest = ranges(0, n_steps), np.repeat((runs - _CONTEXT) * ~is_mask, n_steps)
+    steps = np.repeat(characters.values + 2**21 * (is_mask + 2 * are_bare + 4 * runs.clip(0, 3)), n_steps)
+    steps += 2**25 * ((places > 0) + 2 * rest * (places == _CONTEXT))
+    bounds = bounds_of(characters.holding(n_steps).sums())
+    steps[bounds[1:] - 1] = -1
+
+    def arcs_of(step: int) -> list[tuple[int, float]]:
+        if step < 0:
+            return [(_BREAK, 0.0)]
+        character, flags, length = chr(step % 2**21), step >> 21, step >> 26
+        arcs = channel_arcs(character, flags >> 2 & 3, bool(flags & 16), alphabet * (flags & 1), bool(flags & 2))
+        return [(symbol, length * cost) for symbol, cost in arcs if symbol in (_NOTHING, _BREAK)] if length else arcs
+
+    kinds, known = pd.factorize(steps)
+    arcs = list(map(arcs_of, known.tolist()))
     symbols = Ragged.of_lists([[symbol for symbol, _ in options] for options in arcs], np.uint64)
-    return steps.holding(kinds), symbols, np.array([cost for options in arcs for _, cost in options])
+    costs = np.array([cost for options in arcs for _, cost in options])
+    return _Lattices(Ragged(kinds, bounds), symbols, (known > 0) & (known >> 21 & 1 > 0), costs)
+
+
+def _stretches(lattices: _Lattices, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds that cut long rows into stretches of about this length, and the state in which each stretch starts.
+
+    Rows are cut only after four letters that can be nothing else. All paths are in one state there, so the stretches
+    can be searched side by side and still give the best path through the whole row.
+    """
+    steps, symbols = lattices.steps, lattices.symbols
+    only_symbol = symbols.values[symbols.bounds[:-1]] * (symbols.lengths == 1)
+    places = np.flatnonzero(steps.positions >= length)
+    states = np.zeros(len(places), np.uint64)
+    for distance in range(_CONTEXT, 0, -1):
+        before = only_symbol[steps.values[places - distance]]
+        places, states = places[before > 0], (states << 16 | before & 0xFFFF)[before > 0]
+    chosen = np.flatnonzero(np.diff(places // length, prepend=-1))
+    bounds, states = np.append(places[chosen], steps.bounds), np.pad(states[chosen], (0, len(steps.bounds)))
+    return np.sort(bounds), states[np.argsort(bounds)]
 
 
 def _trace_back(history: list, paths: np.ndarray, is_end: np.ndarray, meant: np.ndarray) -> list:
@@ -125,18 +197,26 @@ def _trace_back(history: list, paths: np.ndarray, is_end: np.ndarray, meant: np.
     return history[settled:]
 
 
-def viterbi(pieces: Ragged, model: CharacterModel) -> Ragged:
-    """The likeliest plain text behind each row of code points, with a space after every word.
-
-    All rows advance together. Of the paths that reach one state at one place only the cheapest goes on, the first on a
-    tie, and no other is dropped. Rows of any length are searched whole; steps on which all paths agree are let go.
-    """
-    steps, arc_symbols, arc_costs = _lattices(pieces)
-    n_arcs, is_end = arc_symbols.lengths, np.zeros(len(steps.values), bool)
-    is_end[steps.bounds[1:] - 1] = True
-    at, paths, history = steps.bounds[:-1], np.arange(len(pieces)), []
-    states, costs = np.zeros(len(at), np.uint64), np.zeros(len(at))
-    meant, most_steps = np.zeros(len(steps.values), np.uint32), _STEPS_AT_ONCE
+def _cheapest_paths(places: np.ndarray, costs: np.ndarray, is_limited: np.ndarray) -> np.ndarray:
+    """Mark all paths but those at limited places that have ``PATHS_PER_STAR`` cheaper ones there."""
+    order = np.flatnonzero(is_limited)[np.lexsort((costs[is_limited], places[is_limited]))]
+    kept = ~is_limited
+    kept[order] = np.arange(len(order)) - np.searchsorted(places[order], places[order]) < PATHS_PER_STAR
+    return kept
+
+
+def _search(
+    lattices: _Lattices,
+    model: CharacterModel,
+    at: np.ndarray,
+    states: np.ndarray,
+    is_end: np.ndarray,
+    meant: np.ndarray,
+) -> None:
+    """Advance stretches together from their first steps and states, and write their best symbols into ``meant``."""
+    steps, arc_symbols, is_mask, arc_costs = lattices
+    n_arcs, paths, costs = arc_symbols.lengths, np.arange(len(at)), np.zeros(len(at))
+    history, most_steps = [], _STEPS_AT_ONCE
     while len(at):
         kinds = steps.values[at]
         sources, arcs = np.repeat(np.arange(len(at)), n_arcs[kinds]), ranges(arc_symbols.bounds[kinds], n_arcs[kinds])
@@ -152,32 +232,60 @@ def viterbi(pieces: Ragged, model: CharacterModel) -> Ragged:
         np.minimum.at(cheapest, rivals, costs)
         winners = np.flatnonzero(costs == cheapest[rivals])
         np.minimum.at(best, rivals[winners], winners)
+        if (is_limited := is_mask[steps.values[at[best]]]).any():
+            best = best[_cheapest_paths(at[best], costs[best], is_limited)]
         history.append((at[best], symbols[best].astype(np.uint32), paths[sources[best]]))
         paths = np.flatnonzero(~is_end[at[best]])
         at, states, costs = at[best[paths]] + 1, states[best[paths]], costs[best[paths]]
         if len(history) >= most_steps or not len(at):
             history = _trace_back(history, paths, is_end, meant)
             most_steps = 2 * len(history) + _STEPS_AT_ONCE
+
+
+def viterbi(pieces: Ragged, model: CharacterModel, are_bare: bool = False, stretch: int = _STRETCH) -> Ragged:
+    """The likeliest plain text behind each row of code points, with a space after every word.
+
+    Of the paths that reach one state at one place only the cheapest goes on, the first on a tie. No other is dropped,
+    except beyond ``PATHS_PER_STAR``. Rows of any length are searched whole; steps on which all paths agree are let go.
+    """
+    lattices = _lattices(pieces, model.alphabet, are_bare)
+    (bounds, states), steps = _stretches(lattices, stretch), lattices.steps
+    is_end, meant = np.zeros(len(steps.values), bool), np.zeros(len(steps.values), np.uint32)
+    is_end[bounds[1:] - 1] = True
+    # A search takes as many steps as its longest stretch, so stretches of like length go together.
+    order = np.argsort(np.diff(bounds), kind="stable")
+    work = Ragged(1 + PATHS_PER_STAR * lattices.is_mask[steps.values], bounds).sums()
+    for portion in np.split(order, np.flatnonzero(np.diff(np.cumsum(work[order]) // _CHARACTERS_AT_ONCE)) + 1):
+        _search(lattices, model, bounds[portion], states[portion], is_end, meant)
     return steps.holding(meant).where(meant != _NOTHING)
 
 
+def _reads_as_words(restored: Ragged, model: CharacterModel) -> np.ndarray:
+    """Whether each row has three letters or more, and is likelier than as many look-alikes drawn by chance."""
+    symbols = restored.values.astype(np.uint64)
+    surprise = model.costs(_states_before(symbols), symbols) - np.log(len(LOOK_ALIKES))
+    return (restored.holding(surprise).sums() < 0) & (restored.holding(symbols != _BREAK).sums() >= 3)
+
+
 def _restore_segments(segments: Ragged, model: CharacterModel) -> Ragged:
     """The plain words of rows of UTF-8 bytes, with a space after each. Lattices with one path need no search."""
     trimmed = pc.utf8_trim(pc.utf8_lower(segments.to_strings()), _PUNCTUATION).dictionary_encode()
     written = Ragged.of_characters(trimmed.dictionary)
     is_letter = per_character(written.values, is_letter_or_mark)[0] > 0
-    has_choice = ~is_letter | (written.values == np.roll(written.values, 1)) & (written.positions > 0)
-    doubtful = np.flatnonzero((written.holding(has_choice).sums() > 0) & (written.holding(is_letter).sums() > 0))
-
-    # A search takes as many steps as its longest row, so rows of like length go together.
-    doubtful = doubtful[np.argsort(written.lengths[doubtful], kind="stable")]
-    cuts = np.flatnonzero(np.diff(np.cumsum(written.lengths[doubtful]) // _CHARACTERS_AT_ONCE)) + 1
-    plain = written.padded(_BREAK, 0, 1)
+    is_repeat = (written.values == np.roll(written.values, 1)) & (written.positions > 0)
+    n_letters, n_choices, n_runs = (written.holding(f).sums() for f in (is_letter, ~is_letter | is_repeat, ~is_repeat))
+    bare = np.flatnonzero((n_letters == 0) & (n_runs > 1))
+    alike, is_number = (
+        pc.match_substring_regex(trimmed.dictionary.take(bare), pattern).to_numpy(zero_copy_only=False)
+        for pattern in (_LOOK_ALIKES_ALONE, _NUMBER)
+    )
+    bare, doubtful = bare[alike & ~is_number], np.flatnonzero((n_choices > 0) & (n_letters > 0))
+
+    plain, spelt = written.padded(_BREAK, 0, 1), viterbi(written.take(bare), model, are_bare=True)
     restored = plain.where(np.repeat(written.lengths > 0, plain.lengths))
-    for portion in np.split(doubtful, cuts):
-        restored = restored.followed_by(viterbi(written.take(portion), model))
-    rows = np.arange(len(written))
-    rows[doubtful] = len(written) + np.arange(len(doubtful))
+    restored = restored.followed_by(spelt).followed_by(viterbi(written.take(doubtful), model))
+    rows, words = np.arange(len(written)), np.flatnonzero(_reads_as_words(spelt, model))
+    rows[bare[words]], rows[doubtful] = len(written) + words, len(written) + len(bare) + np.arange(len(doubtful))
     return Ragged.of_bytes(restored.to_strings()).take(rows[trimmed.indices.to_numpy()])
 
 
@@ -267,11 +375,13 @@ def text_restorer(model: CharacterModel) -> Callable[[pa.Array], pa.Array]:
     edges_of = remembering(_edges, most_bytes=2**21)
     restore_segments = remembering(lambda segments: _restore_segments(segments, model))
     starts_character = np.array([chr(byte).isalnum() if byte < 0x80 else byte >= 0xC0 for byte in range(256)])
+    looks_alike = np.array([chr(byte) in LOOK_ALIKES for byte in range(256)])
 
     def restore(texts: pa.Array) -> pa.Array:
         words = Words.between_spaces(texts)
         data = words.texts.values
         is_single = Ragged(starts_character[data], np.append(words.starts, len(data))).sums() <= 1
+        is_single &= (words.ends - words.starts < 3) | ~looks_alike[data[words.starts]]
         continues = np.append(is_single & np.roll(is_single, 1), False)
         continues[words.bounds] = False
         gaps = np.flatnonzero(~continues[:-1] & (words.per_text(words.starts).positions > 0))
@@ -287,7 +397,8 @@ def text_restorer(model: CharacterModel) -> Callable[[pa.Array], pa.Array]:
 def restore_texts(docs: DataFrame, model: CharacterModel, output: str = "restored") -> DataFrame:
     """Every row with ``output``: its text as plain lower-case words between single spaces.
 
-    Stretches without a letter, such as numbers, stay as they are. A null text is empty, and long ones are read whole.
+    Numbers stay as they are, and so do other tokens without a letter unless they read well as words. A null text is
+    empty, and long ones are read whole.
     """
     restore = once_per_worker(docs.sparkSession, lambda: text_restorer(model))
 
