@@ -73,6 +73,35 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatc
     assert sum(counted) < 20 * len(rows)
 
 
+def test_form_letters_are_counted_in_blocks_and_no_pair_is_listed_twice(spark, monkeypatch):
+    listed, links_among = [], jaccard_join._links_among
+
+    def noting(pairs, *others):
+        listed.extend(frozenset(row[:2]) for row in pairs.collect())
+        return links_among(pairs, *others)
+
+    def letter(seed: int) -> str:
+        draw, words = random.Random(seed), prose(1, 200).split()
+        words[5::10] = (f"slot{slot}-{draw.randrange(3)}" for slot in range(20))
+        return " ".join(words)
+
+    monkeypatch.setattr(jaccard_join, "_links_among", noting)
+    monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 100)
+    texts = [letter(seed) for seed in range(800)]
+    found = sorted(findings(find_near_duplicates(documents(spark, list(enumerate(texts)))), "group"))
+    assert len(set(listed)) == len(listed) < 100 * len(texts)
+
+    bits = {}
+    sets = [sum(1 << bits.setdefault(shingle, len(bits)) for shingle in shingles(text, 5)) for text in texts]
+
+    def linked(a: int, b: int) -> bool:
+        return 100 * (sets[a] & sets[b]).bit_count() >= 80 * (sets[a] | sets[b]).bit_count()
+
+    numbers = component_numbers(len(sets), linked)
+    assert len(set(numbers)) < len(numbers)
+    assert [group["component_id"] for _, _, group in found] == list(map(numbers.index, numbers))
+
+
 def test_dropping_copies_shuffles_the_kept_texts_once(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

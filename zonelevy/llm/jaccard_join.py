@@ -7,17 +7,24 @@ segments meet, and the partial counts are summed per pair.
 Only pairs that can link are counted (Xiao et al., "PPJoin", 2008): they share one of their rarest shingles, early
 enough for the rest to suffice. Identical sets are joined once. Because the result is components, pairs that are
 already connected are passed over, which keeps a large group of near copies linear. No link that matters is lost.
+
+Texts made from one template share even their rarest shingles, so there that filter leaves all pairs. Those are never
+listed. Their sets are dealt into blocks, and each two blocks count all their overlaps at once, fragment by fragment,
+dropping a pair as soon as the remaining fragments cannot make up for what it lacks.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelevy.functions.components import link_contractor
 from zonelevy.llm.blocks import BLOCK_BYTES, Blocks
 from zonelevy.llm.count_min import CountMin
 from zonelevy.llm.frames import ROW_KEY, Columns, attach, draw, materialize_and_release, row_key, unused_name
-from zonelevy.llm.ragged import Ragged
+from zonelevy.llm.ragged import Ragged, bounds_of
 from zonelevy.llm.words import Words, hash_windows, mix
 from zonelevy.operators.graph import connected_components
 from zonelevy.operators.relational import aggregate, skew_join
@@ -25,8 +32,10 @@ from zonelevy.session import materialize
 
 FRAGMENTS = 8
 _SETS = f"key {ROW_KEY}, node long, size int, digest struct<high: long, low: long>, shared array<long>"
-# Each pass over the unconnected documents may try this many times more partners than the pass before.
-_EFFORT_GROWTH = 16
+# The unconnected sets of a list together try this many pairs per member, before what is left is counted in blocks.
+_EFFORT = 16
+# A block holds about so many shingles, and so many sets at most. Its overlaps are counted over so many at once.
+SHINGLES_PER_BLOCK, SETS_PER_BLOCK, _SHINGLES_AT_ONCE = 2**19, 1024, 4096
 # Up to so many pairs, their ids are broadcast so that no other set is cut up and shuffled.
 MOST_BROADCAST_IDS = 2_000_000
 
@@ -89,8 +98,7 @@ def _fragment_cuts(sets: DataFrame, n_fragments: int) -> list[int]:
 
 
 def _links_among(pairs: DataFrame, sets: DataFrame, cuts: list[int], percent: int) -> DataFrame:
-    """The pairs ``a, b``, whose set sizes add up to ``sizes``, that reach the threshold."""
-    pairs = materialize(pairs)
+    """The stored pairs ``a, b``, whose set sizes add up to ``sizes``, that reach the threshold."""
     are_few = pairs.count() <= MOST_BROADCAST_IDS
     pieces = ", ".join(f"filter(shared, s -> s >= {low}L AND s < {high}L)" for low, high in zip(cuts, cuts[1:]))
 
@@ -106,12 +114,87 @@ def _links_among(pairs: DataFrame, sets: DataFrame, cuts: list[int], percent: in
     return materialize(summed.where(f"100 * overlap >= {percent} * (sizes - overlap)").select("a", "b"))
 
 
+def _partial_overlaps(left: Ragged, right: Ragged) -> np.ndarray:
+    """How many values each left row has in common with each right row, as products of matrices of ones."""
+    common, counts = np.intersect1d(left.values, right.values), np.zeros((len(left), len(right)), np.int64)
+    sides = (side.where(np.isin(side.values, common)) for side in (left, right))
+    sides = [side.holding(np.searchsorted(common, side.values)) for side in sides]
+    for first in range(0, len(common), _SHINGLES_AT_ONCE):
+        ones = [np.zeros((len(side), min(_SHINGLES_AT_ONCE, len(common) - first)), np.float32) for side in sides]
+        for matrix, side in zip(ones, sides):
+            part = side.where((side.values >= first) & (side.values < first + _SHINGLES_AT_ONCE))
+            matrix[part.owners, part.values - first] = 1
+        counts += (ones[0] @ ones[1].T).astype(np.int64)
+    return counts
+
+
+def _link_blocks(rows: pa.Table, cuts: list[int], percent: int) -> pa.Table:
+    """Links ``a, b`` that connect whatever the pairs between two blocks connect, or those within a single one."""
+    blocks = [rows.filter(rows["block"].to_numpy() == rows[end][0].as_py()) for end in ("one", "other")]
+    nodes, sizes, components = ([block[name].to_numpy() for block in blocks] for name in ("node", "size", "component"))
+    lists = (block["shared"].combine_chunks() for block in blocks)
+    sets = [Ragged(side.flatten().to_numpy(), bounds_of(side.value_lengths())) for side in lists]
+
+    lacking = -(-percent * np.add.outer(*sizes, dtype=np.int64) // (100 + percent))
+    is_open, rests = np.not_equal.outer(*components), [side.lengths for side in sets]
+    for low, high in pairwise(cuts):
+        is_open &= lacking <= np.minimum.outer(*rests)
+        if not is_open.any():
+            break
+        segments = [side.where((side.values >= low) & (side.values < high)) for side in sets]
+        in_play = [np.flatnonzero(is_open.any(axis=axis)) for axis in (1, 0)]
+        lacking[np.ix_(*in_play)] -= _partial_overlaps(*map(Ragged.take, segments, in_play))
+        rests = [rest - segment.lengths for rest, segment in zip(rests, segments)]
+    links = pa.record_batch(list(map(np.take, nodes, np.nonzero(is_open & (lacking <= 0)))), ["a", "b"])
+    return pa.Table.from_batches(link_contractor(0)([links]) if len(links) else [links]).rename_columns(["a", "b"])
+
+
+def _links_in_blocks(members: DataFrame, sets: DataFrame, cuts: list[int], percent: int) -> DataFrame:
+    """Links ``a, b`` for all pairs of a list with an outsider. A set is shuffled once per block that its own meets."""
+    # Each set goes by its longest list, with either the main component there or the outsiders around that component.
+    homes = aggregate(members, ["node", "size", "component"], "max((n, main)).main AS main")
+    homes = homes.selectExpr("*", "struct(main, component = main AS is_main) AS home")
+    n_blocks = f"ceil(greatest(sum(size) / {SHINGLES_PER_BLOCK}, count(*) / {SETS_PER_BLOCK})) AS n_blocks"
+    block = "xxhash64(home, pmod(xxhash64(node), n_blocks)) AS block"
+    placed = skew_join(homes, aggregate(homes, ["home"], n_blocks), "home").selectExpr("node", "component", block)
+    placed = materialize(placed)
+
+    listed = members.join(placed.drop("component"), "node")
+    listed = aggregate(listed, ["shingle", "block"], "bool_or(component <> main) AS has_outsider")
+    met = skew_join(listed.where("has_outsider").selectExpr("shingle", "block AS partner"), listed, "shingle")
+    meetings = met.selectExpr("least(block, partner) AS one", "greatest(block, partner) AS other").distinct()
+    visits = meetings.selectExpr("*", "explode(array_distinct(array(one, other))) AS block")
+    rows = skew_join(sets.select("node", "size", "shared").join(placed, "node"), visits, "block")
+    links = rows.groupBy("one", "other").applyInArrow(lambda both: _link_blocks(both, cuts, percent), "a long, b long")
+    return materialize(links)
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the lists that have ``outsiders``: sets that are not in the list's ``main`` component."""
+    placed = members.select("shingle", "node", "size", "rest").join(components, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    parts = aggregate(placed, ["shingle", "component"], "count(*) AS n")
+    totals = "sum(n) AS n", "sum(n) - max(n) AS outsiders", "max((n, component)).component AS main"
+    return materialize(skew_join(placed, aggregate(parts, ["shingle"], *totals).where("outsiders > 0"), "shingle"))
+
+
+def _merged(components: DataFrame, new_links: DataFrame) -> DataFrame:
+    if new_links.isEmpty():
+        return components
+    links = components.toDF("a", "b").union(new_links)
+    return materialize(connected_components(links, links.count()))
+
+
 def _components(sets: DataFrame, distinct_nodes: DataFrame, percent: int, n_fragments: int) -> DataFrame:
     """Each linked ``node`` among the distinct sets, with its ``component``."""
 
     def may_link(rest: str, other_size: str) -> str:
         return f"{100 + percent}L * {rest} >= {percent}L * (size + {other_size})"
 
+    def pairs_with(other: str, rows: DataFrame) -> DataFrame:
+        ends = f"least(node, {other}.node) AS a", f"greatest(node, {other}.node) AS b"
+        return rows.selectExpr(*ends, f"size + {other}.size AS sizes").distinct()
+
     cuts = _fragment_cuts(sets, n_fragments)
     prefix = f"slice(shared, 1, size(shared) + 1 - int(({percent}L * size + 99) DIV 100))"
     prefixes = sets.selectExpr("node", "size", "size(shared) AS n_shared", f"{prefix} AS prefix")
@@ -128,35 +211,27 @@ def _components(sets: DataFrame, distinct_nodes: DataFrame, percent: int, n_frag
 
     # First every set tries one anchor, that of its longest list. That already connects most near copies.
     to_anchor = members.where(f"node <> anchor.node AND {may_link('least(rest, anchor.rest)', 'anchor.size')}")
-    chosen = aggregate(to_anchor, ["node AS a", "size"], "max(struct(n, anchor.node, anchor.size)) AS anchor")
-    links = _links_among(chosen.selectExpr("a", "anchor.node AS b", "size + anchor.size AS sizes"), sets, cuts, percent)
+    chosen = aggregate(to_anchor, ["node", "size"], "max(struct(n, anchor.node, anchor.size)) AS anchor")
+    tried = materialize(pairs_with("anchor", chosen))
+    links = _links_among(tried, sets, cuts, percent)
     components = materialize(connected_components(links, links.count()))
 
-    # Then the outsiders of each list, those not in its main component, try ever more members, and finally all.
-    effort = _EFFORT_GROWTH
-    while True:
-        placed = members.select("shingle", "node", "size", "rest").join(components, "node", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "node"))
-        parts = aggregate(placed, ["shingle", "component"], "count(*) AS n")
-        lists = aggregate(parts, ["shingle"], "sum(n) - max(n) AS outsiders", "max((n, component)).component AS main")
-        members = materialize(skew_join(placed, lists.where("outsiders > 0"), "shingle"))
-        most_outsiders = members.agg(F.max("outsiders")).first()[0]
-        if not most_outsiders:
-            return components
-        partners = members.where(draw("node") * F.col("outsiders") < effort)
-        pairs = (
-            members.where("component <> main")
-            .join(partners.selectExpr("shingle", "struct(node, size, rest, component) AS other"), "shingle")
-            .where(f"component <> other.component AND {may_link('least(rest, other.rest)', 'other.size')}")
-            .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b", "size + other.size AS sizes")
-        )
-        new_links = _links_among(pairs.distinct(), sets, cuts, percent)
-        if not new_links.isEmpty():
-            links = components.toDF("a", "b").union(new_links)
-            components = materialize(connected_components(links, links.count()))
-        if most_outsiders <= effort:
-            return components
-        members, effort = members.where(f"outsiders > {effort}"), effort * _EFFORT_GROWTH
+    # Then the outsiders of each list try its members: all of them if the outsiders are few, and else a sample.
+    if (members := _unsettled(members, components)).isEmpty():
+        return components
+    partners = members.where(draw("node") * F.col("outsiders") < _EFFORT)
+    candidates = (
+        members.where("component <> main")
+        .join(partners.selectExpr("shingle", "struct(node, size, rest, component) AS other"), "shingle")
+        .where(f"component <> other.component AND {may_link('least(rest, other.rest)', 'other.size')}")
+    )
+    pairs = materialize(pairs_with("other", candidates).join(tried, tried.columns, "anti"))
+    components = _merged(components, _links_among(pairs, sets, cuts, percent))
+
+    sampled = members.where(f"outsiders > {_EFFORT}")
+    if sampled.isEmpty() or (members := _unsettled(sampled, components)).isEmpty():
+        return components
+    return _merged(components, _links_in_blocks(members, sets, cuts, percent))
 
 
 def _findings(docs: DataFrame, shingle_words: int, percent: int, n_fragments: int, block_bytes: int) -> DataFrame:
@@ -196,8 +271,9 @@ def find_near_duplicates(
     is its first; among different texts with that id, a hash decides.
 
     A text with too few words is one shingle. A null or wordless text has none and links with nothing. Long texts are
-    read whole. Null ids come last, and name a component only if all its ids are null. Repeated rows get the same
-    answer, and no rows give no rows. The last two parameters change only how the work is spread.
+    read whole, for which a task needs about 30 times a text's size. Null ids come last, and name a component only if
+    all its ids are null. Repeated rows get the same answer, and no rows give no rows. The last two parameters change
+    only how the work is spread.
     """
     return attach(docs, row_key(), _findings(docs, shingle_words, percent, n_fragments, block_bytes), output)
 
