@@ -5,9 +5,11 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, findings, prose
 from tests.support import frame
-from zonelevy.llm.decontamination import OverlapRule, drop_contaminated, mark_contamination
+from zonelevy.llm import decontamination
+from zonelevy.llm.decontamination import OverlapRule, drop_contaminated, items_left_out, mark_contamination, seed_hits
 
 ITEMS = [(number, prose(number, length)) for number, length in enumerate([40, 25, 13, 12, 9, 8, 7])]
+ITEMS += [(20, prose(20, 11)), (21, prose(21, 4)), (22, prose(22, 3))]
 ODD_ITEMS = [(7, None), (8, ""), (9, ITEMS[0][1]), (None, prose(10, 20)), (11, "ha " * 300)]
 
 
@@ -16,8 +18,8 @@ def leaked_words(text: str | None) -> set[int]:
     words, leaked = re.findall(r"[^\W_]+", (text or "").lower()), set()
     for _, item in ITEMS + ODD_ITEMS:
         item = (item or "").split()
-        needed, places = min(len(item), 11), {}
-        for place, word in enumerate(item if len(item) >= 8 else []):
+        needed, places = min(len(item) - (len(item) >= 8), 11), {}
+        for place, word in enumerate(item if len(item) >= 4 else []):
             places.setdefault(word, []).append(place)
         alignments = {}
         for at, word in enumerate(words):
@@ -29,7 +31,9 @@ def leaked_words(text: str | None) -> set[int]:
     return leaked
 
 
-def test_overlaps_equal_those_of_all_alignments(spark):
+@pytest.mark.parametrize("most_surroundings", [32, 0], ids=["few seeds hot", "all seeds hot"])
+def test_overlaps_equal_those_of_all_alignments(spark, monkeypatch, most_surroundings):
+    monkeypatch.setattr(decontamination, "MOST_SURROUNDINGS", most_surroundings)
     draw, rows = random.Random(3), []
     for number in range(600):
         words = draw.choice([*ITEMS, ODD_ITEMS[3]])[1].split()[draw.choice([0, 0, 3]) :]
@@ -49,6 +53,24 @@ def test_overlaps_equal_those_of_all_alignments(spark):
     assert [leak["item_id"] for doc_id, _, leak in found if doc_id == 701] == [0]
 
 
+def test_short_items_are_found_and_shorter_ones_reported(spark, caplog):
+    question = "Who painted the blue harbour mural first?"
+    benchmark = frame(spark, "item_id long, text string", [(1, question), (2, "Yes, sir."), (3, "?")])
+    docs = documents(spark, [(1, f"Quiz: {question.upper()} Think."), (2, "Who painted the blue harbour? Yes, sir.")])
+    assert drop_contaminated(docs, benchmark).select("doc_id").collect() == [(2,)]
+    assert "1 benchmark items have fewer than 4 words" in caplog.text
+    assert items_left_out(benchmark).collect() == [(2, "Yes, sir.", 2)]
+
+
+@pytest.mark.parametrize("n_shared, most_hits", [(8, 1), (12, 100)])
+def test_a_template_costs_each_document_a_fixed_number_of_hits(spark, n_shared, most_hits):
+    def filled_in(numbers: range) -> list[tuple]:
+        return [(n, f"{prose(n, 6)} {prose(0, n_shared)} {prose(n + 10_000, 6)}") for n in numbers]
+
+    benchmark = frame(spark, "item_id long, text string", filled_in(range(1, 1001)))
+    assert seed_hits(documents(spark, filled_in(range(2000, 3000))), benchmark).count() <= most_hits * 1000
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, ODD_ROWS).selectExpr("*", "7 AS leak")
     kept = drop_contaminated(docs, frame(spark, "item_id long, text string", []))

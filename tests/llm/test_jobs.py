@@ -1,5 +1,6 @@
 import hashlib
 import json
+import shutil
 import zlib
 
 import duckdb
@@ -9,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from tests.llm.corpus import DOCUMENTS, prose
 from tests.llm.test_secret_scan import pattern_spans
-from tests.support import assert_same_rows, sample_folder
+from tests.support import arrow_table, assert_same_rows, sample_folder
 from zonelevy.llm import definitions, jobs
 from zonelevy.llm.bpe import read_tokenizer
 
@@ -94,10 +96,47 @@ def test_held_out_toxic_documents_are_recognized(spark):
     assert held_out.predicted[held_out.toxic == 0].mean() < 0.01
 
 
-def test_the_sample_prefers_good_documents_that_it_was_not_shown(spark):
-    found = jobs.importance_sample(spark, str(sample_folder("sf0.1")), most_examples=1500).toPandas()
-    labelled = found.merge(sample("sf0.1", "labels").to_pandas())
-    assert found.selected.mean() == pytest.approx(labelled.quality.mean(), abs=1e-3)
+@pytest.mark.parametrize(
+    ("job", "table", "column", "n_folds", "fold", "wrong"),
+    [(jobs.language_spans, "documents", "lang", 3, 1, "xx"), (jobs.toxicity_scores, "labels", "toxic", 5, 0, 1)],
+    ids=["languages", "toxicity"],
+)
+def test_held_out_labels_change_no_prediction(spark, inputs, tmp_path, job, table, column, n_folds, fold, wrong):
+    altered, rows = shutil.copytree(inputs, tmp_path / "altered"), pq.read_table(f"{inputs}/{table}.parquet")
+    held_out = [zlib.crc32(b"%d" % doc_id) % n_folds == fold for doc_id in rows["doc_id"].to_pylist()]
+    changed = [row | {column: wrong} if is_held_out else row for row, is_held_out in zip(rows.to_pylist(), held_out)]
+    pq.write_table(pa.Table.from_pylist(changed, rows.schema), altered / f"{table}.parquet")
+    assert any(held_out) and sorted(job(spark, str(altered)).collect()) == sorted(job(spark, inputs).collect())
+
+
+def test_leaks_and_shards_of_a_few_documents_worked_out_by_hand(spark, tmp_path):
+    item = prose(1, 20)
+    texts = [f"Before {item} after", item.replace(item.split()[9], "other"), "é", "é", None]
+    pq.write_table(arrow_table(DOCUMENTS, list(enumerate(texts))), tmp_path / "documents.parquet")
+    pq.write_table(arrow_table("item_id long, text string", [(0, item)]), tmp_path / "benchmark.parquet")
+    leaks = [(0, True, 20), (1, True, 20), (2, False, 0), (3, False, 0), (4, False, 0)]
+    assert sorted(jobs.benchmark_leaks(spark, str(tmp_path)).collect()) == leaks
+
+    stored, places = [(text or "").encode() for text in texts], [(0, 0), (1, 0), (2, 0), (2, 1), (3, 0)]
+    shards = [(n, len(text) + 16, zlib.crc32(text), "bytes", *places[n], None) for n, text in enumerate(stored)]
+    assert sorted(jobs.balanced_shards(spark, str(tmp_path)).collect()) == shards
+
+
+def test_ids_that_are_not_integers_are_refused_before_any_work(spark, inputs, tmp_path):
+    folder = shutil.copytree(inputs, tmp_path / "named")
+    pq.write_table(arrow_table("doc_id string, text string", [("a/b", "text")]), folder / "documents.parquet")
+    for name in ("benchmark_leaks", "token_files", "importance_sample", "repeated_passages", "near_duplicates"):
+        with pytest.raises(TypeError, match="doc_id must be an integer, not string"):
+            getattr(jobs, name)(spark, str(folder))
+
+
+def test_the_sample_prefers_good_documents_that_it_was_not_shown(spark, tmp_path):
+    labels = sample("sf0.1", "labels").to_pandas()
+    labels[::2].to_parquet(tmp_path / "labels.parquet", index=False)
+    shutil.copy(sample_folder("sf0.1") / "documents.parquet", tmp_path)
+    found = jobs.importance_sample(spark, str(tmp_path), most_examples=1500).toPandas()
+    labelled = found.merge(labels[1::2])
+    assert found.selected.mean() == pytest.approx(labels.quality[::2].mean(), abs=1e-3)
     assert labelled.selected[labelled.quality == 1].mean() > 0.9
     assert labelled.selected[labelled.quality == 0].mean() < 0.4
 

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose
@@ -43,6 +44,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert decoded.replace("</w>", "").split() == list("".join(texts[7].split()))
 
 
+def test_an_answer_does_not_survive_the_cutting_of_its_question(spark, tmp_path):
+    question, answer = prose(101, 13), prose(102, 10)
+    leaks = {1: question, 2: f"{question} {answer}", 3: question, 4: "clean"}
+    rows = [(n, f"{prose(n, 40)} {leak} {prose(10 + n, 40)}", "en") for n, leak in leaks.items()]
+    pq.write_table(arrow_table(BENCHMARK, [(0, f"{question} {answer}")]), tmp_path / "benchmark.parquet")
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    cut = materialize(corpus_pipeline.deduplicate_passages(spark, documents(spark, rows), str(tmp_path)))
+    assert cut.where(f"contains(text, '{question}')").select("doc_id").collect() == [(1,)]
+    # Nothing is left of the third document's leak, so it is clean by now.
+    assert sorted(corpus_pipeline.decontaminate(spark, cut, str(tmp_path)).select("doc_id").collect()) == [(3,), (4,)]
+
+
+@pytest.mark.parametrize("name", ["near_duplicates", "substring_dedup", "decontamination", "bpe_encoding"])
+def test_later_stages_keep_null_empty_and_very_long_texts(spark, tmp_path, name):
+    pq.write_table(arrow_table(BENCHMARK, [(0, prose(101, 20))]), tmp_path / "benchmark.parquet")
+    pq.write_table(arrow_table(DOCUMENTS, ODD_ROWS), tmp_path / "documents.parquet")
+    rows = sorted(dict(corpus_pipeline.STAGES)[name](spark, documents(spark, ODD_ROWS[:5]), str(tmp_path)).collect())
+    if name == "bpe_encoding":
+        assert [row.n_tokens > 0 for row in rows] == [False, False, False, True, True]
+    else:
+        assert [row[:3] for row in rows] == ODD_ROWS[:5]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("benchmark", BENCHMARK)):
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")

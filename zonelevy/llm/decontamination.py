@@ -6,9 +6,13 @@ Roytberg, 2005). The seeds of both sides are joined, and each hit is verified on
 
 A Bloom filter of bounded size keeps nearly all training seeds out of the join. A benchmark too large for it only
 lets more of them through.
+
+A seed that many items share, as part of a template, would pair them all with every text that has the template. Such a
+*hot* seed is replaced by longer ones, one for each choice of further words that would complete an overlap.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonelevy.llm.frames import ROW_KEY, attach, map_texts, row_key, unused_name, valid_text
-from zonelevy.llm.words import Words, alphanumeric, hash_windows
+from zonelevy.llm.frames import ROW_KEY, attach, map_texts, require_integer_ids, row_key, unused_name, valid_text
+from zonelevy.llm.ragged import Ragged
+from zonelevy.llm.words import Words, alphanumeric, hash_windows, mix
 from zonelevy.operators.relational import aggregate
 from zonelevy.session import materialize
 
@@ -27,35 +32,63 @@ _FILTER_BITS = range(14, 23)
 _FILTER_SHIFTS = (0, 6, 12, 18)
 # Up to so many contaminated documents are broadcast, which spares shuffling the texts of the clean ones.
 MOST_BROADCAST_LEAKS = 500_000
+# A seed is hot if the benchmark has it in more different surroundings than this.
+MOST_SURROUNDINGS = 32
+# One of these survives any one substitution among eight words, which is how long an item must be to allow one.
+_SHORT_MASKS, _SHORT_WINDOW = ("###-###", "#-###-##", "##-###-#"), 8
+
+log = logging.getLogger(__name__)
+Test = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ or are missing at an end.
 
-    An item too short for that must occur whole, and one of fewer than ``shortest_item`` words proves nothing. In a
-    mask, ``#`` marks a word that is hashed. Masks that could miss an overlap are refused.
+    An item too short for that must occur whole, but for one substitution if it has eight words. One of fewer than
+    ``shortest_item`` words is part of countless innocent texts, and ``items_left_out`` lists it. In a mask, ``#`` marks
+    a word that is hashed. Masks that could miss an overlap are refused.
     """
 
     window: int = 13
     substitutions: int = 2
-    shortest_item: int = 8
+    shortest_item: int = 4
     masks: tuple[str, ...] = ("####-###", "###-##--##", "##-#--#-###")
 
     def __post_init__(self):
         placements = [
             {shift + offset for offset in offsets}
-            for offsets in self.offsets()
+            for offsets in self.offsets(self.full_length)
             for shift in range(self.window - offsets[-1])
         ]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"These masks miss a window with substitutions at {changed}.")
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError(f"No mask fits into an item of {self.shortest_item} words.")
+        if not 0 < self.shortest_item <= self.full_length:
+            raise ValueError(f"The shortest item must have 1 to {self.full_length} words.")
+
+    @property
+    def full_length(self) -> int:
+        """Items with at least so many words are all matched alike, and count as being of this length."""
+        return self.window - self.substitutions + 1
+
+    def needed(self, length: int) -> int:
+        """How many words must agree with an item of this length."""
+        return length - (length == self.full_length or length >= _SHORT_WINDOW and self.substitutions > 0)
 
-    def offsets(self) -> list[list[int]]:
-        return [[offset for offset, mark in enumerate(mask) if mark == "#"] for mask in self.masks]
+    def offsets(self, length: int) -> list[list[int]]:
+        """The places of the hashed words in each mask for items of this length."""
+        short_masks = _SHORT_MASKS if self.needed(length) < length else ["#" * length]
+        masks = self.masks if length == self.full_length else short_masks
+        return [[offset for offset, mark in enumerate(mask) if mark == "#"] for mask in masks]
+
+    def completions(self, length: int, offsets: list[int]) -> Iterator[tuple[int, ...]]:
+        """Every set of further places at which agreement makes a seed an overlap."""
+        span = self.window if length == self.full_length else length
+        others = [place for place in range(-self.lead, self.window) if place not in offsets]
+        for further in combinations(others, self.needed(length) - len(offsets)):
+            if max((*offsets, *further)) - min((0, *further)) < span:
+                yield further
 
     @property
     def lead(self) -> int:
@@ -63,35 +96,79 @@ class OverlapRule:
         return self.window - min(map(len, self.masks))
 
 
-def _seeds(rows: DataFrame, label: str, rule: OverlapRule, passes: Callable | None = None) -> DataFrame:
-    """The seeds of texts, with the column that ``label`` declares and the hashes of the words ``around`` them."""
-    name, reach = label.split()[0], np.arange(-rule.lead, rule.window)
+def _words(batch: pa.RecordBatch) -> Ragged:
+    return Words.of_kinds(batch["text"], alphanumeric).hashes()
+
+
+def _surroundings(words: Ragged, places: np.ndarray, rule: OverlapRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each place's text, the hashes of the words around it, and which of those lie outside that text."""
+    texts = np.searchsorted(words.bounds, places, "right") - 1
+    around = places[:, None] + np.arange(-rule.lead, rule.window)
+    outside = (around < words.bounds[texts, None]) | (around >= words.bounds[texts + 1, None])
+    return texts, words.values.take(around, mode="clip"), outside
+
+
+def _seeds_for(words: Ragged, length: int, rule: OverlapRule, is_hot: Test | None, passes: Test | None) -> Iterator:
+    """The places and hashes of the seeds for items of one length, and which surrounding words they leave aside.
+
+    A lengthened seed is an overlap by itself. It leaves all other words aside, so all items that have it count once.
+    """
+    reach = np.arange(-rule.lead, rule.window)
+    for number, offsets in enumerate(rule.offsets(length)):
+        hashes, whole = hash_windows(words, offsets)
+        hashes += np.uint64((length << 8 | number) << 24)
+        if is_hot and len(hot := np.flatnonzero(whole & is_hot(hashes))):
+            whole[hot] = False
+            _, around, outside = _surroundings(words, hot, rule)
+            terms = mix(around + np.arange(around.shape[1], dtype=np.uint64))
+            for further in rule.completions(length, offsets):
+                columns = [rule.lead + place for place in further]
+                longer = mix(hashes[hot] + terms[:, columns].sum(axis=1))
+                kept = ~outside[:, columns].any(axis=1) & (passes(longer) if passes else True)
+                yield hot[kept], longer[kept], ~np.isin(reach, (*offsets, *further))
+        places = np.flatnonzero(whole & passes(hashes) if passes else whole)
+        yield places, hashes[places], np.zeros(len(reach), bool)
+
+
+def _seeds(
+    rows: DataFrame,
+    label: str,
+    rule: OverlapRule,
+    lengths: Sequence[int] | None = None,
+    is_hot: Test | None = None,
+    passes: Test | None = None,
+) -> DataFrame:
+    """The seeds of texts, with the column that ``label`` declares and the hashes of the words ``around`` them.
+
+    Documents get the seeds for all the given ``lengths`` of items, and items those for their own.
+    """
+    name = label.split()[0]
 
     def hash_seeds(batch: pa.RecordBatch) -> dict:
-        words = Words.of_kinds(batch["text"], alphanumeric).hashes()
-        places, seeds = [], []
-        for number, offsets in enumerate(rule.offsets()):
-            hashes, whole = hash_windows(words, offsets)
-            hashes += np.uint64(number << 24)
-            places.append(np.flatnonzero(whole & passes(hashes) if passes else whole))
-            seeds.append(hashes[places[-1]])
-        places = np.concatenate(places)
-        texts = np.searchsorted(words.bounds, places, "right") - 1
-        around = places[:, None] + reach
-        outside = (around < words.bounds[texts, None]) | (around >= words.bounds[texts + 1, None])
-        neighbours = pa.array(words.values.astype(np.int32).take(around.ravel(), mode="clip"), mask=outside.ravel())
+        words, found = _words(batch), []
+        for length in lengths or range(rule.shortest_item, rule.full_length + 1):
+            is_own = None if lengths else np.repeat(words.lengths.clip(0, rule.full_length) == length, words.lengths)
+            for places, hashes, aside in _seeds_for(words, length, rule, is_hot, passes):
+                if is_own is not None:
+                    places, hashes = places[is_own[places]], hashes[is_own[places]]
+                shared = (np.repeat([value], len(places), axis=0) for value in (aside, length, rule.needed(length)))
+                found.append((places, hashes, *shared))
+        places, seeds, aside, item_lengths, needed = map(np.concatenate, zip(*found))
+        texts, around, outside = _surroundings(words, places, rule)
+        neighbours = pa.array(around.astype(np.int32).ravel(), mask=(outside | aside).ravel())
         return {
             name: batch[name].take(texts),
-            "n_words": words.lengths[texts],
+            "length": item_lengths,
+            "needed": needed,
             "place": places - words.bounds[texts],
-            "seed": np.concatenate(seeds).view(np.int64),
-            "around": pa.FixedSizeListArray.from_arrays(neighbours, len(reach)),
+            "seed": seeds.view(np.int64),
+            "around": pa.FixedSizeListArray.from_arrays(neighbours, around.shape[1]),
         }
 
-    return map_texts(rows, hash_seeds, f"{label}, n_words int, place int, seed long, around array<int>")
+    return map_texts(rows, hash_seeds, f"{label}, length int, needed int, place int, seed long, around array<int>")
 
 
-def _bloom_filter(seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+def _bloom_filter(seeds: DataFrame) -> Test:
     """A test that every one of the given seeds passes, and few others."""
     bits = min(max((2 * seeds.count()).bit_length(), _FILTER_BITS[0]), _FILTER_BITS[-1])
     marks = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
@@ -111,25 +188,55 @@ def _bloom_filter(seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return passes
 
 
+def items_left_out(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The ``item_id``, ``text`` and ``n_words`` of the items that have words, but too few to be looked for."""
+
+    def count_words(batch: pa.RecordBatch) -> dict:
+        return {"item_id": batch["item_id"], "text": batch["text"], "n_words": _words(batch).lengths}
+
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text())
+    counted = map_texts(items, count_words, "item_id long, text string, n_words int")
+    return counted.where(f"n_words > 0 AND n_words < {rule.shortest_item}")
+
+
+def seed_hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """Each seed of a document beside each of the ``expected`` surroundings that the benchmark has for it.
+
+    Items with the same surroundings count once, for the lowest ``item_id``.
+    """
+    require_integer_ids(docs)
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text())
+
+    def probes_of(seeds: DataFrame) -> DataFrame:
+        surroundings = ["seed", "around AS expected", "length", "needed"]
+        return materialize(aggregate(seeds, surroundings, "min(item_id) AS item_id"))
+
+    probes, is_hot = probes_of(_seeds(items, "item_id long", rule)), None
+    shared = aggregate(probes, ["length", "seed"], f"count(*) > {MOST_SURROUNDINGS} AS is_hot")
+    has_hot_seeds = dict(aggregate(shared, ["length"], "bool_or(is_hot)").collect())
+    if any(has_hot_seeds.values()):
+        is_hot = _bloom_filter(shared.where("is_hot"))
+        probes = probes_of(_seeds(items, "item_id long", rule, is_hot=is_hot))
+    lengths = sorted(has_hot_seeds) or [rule.full_length]
+    texts = docs.select(row_key(), valid_text())
+    suspects = _seeds(texts, f"key {ROW_KEY}", rule, lengths, is_hot, _bloom_filter(probes))
+    return suspects.drop("length", "needed").join(probes, "seed")
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Stretches of documents that overlap a benchmark item: ``key``, ``first_word``, ``last_word`` and ``item_id``.
 
-    Words are numbered from 0, and stretches may overlap each other. Seeds with the same surroundings count once, for
-    the lowest item, so a template that many items share does not multiply the hits.
+    Words are numbered from 0, and stretches may overlap each other. Items that are left out cause a warning.
     """
-    items = _seeds(benchmark.select(F.col("item_id").cast("long"), valid_text()), "item_id long", rule)
-    needed = f"least(n_words, {rule.window - rule.substitutions}) AS needed"
-    long_enough = items.where(f"n_words >= {rule.shortest_item}")
-    probes = materialize(aggregate(long_enough, ["seed", "around AS expected", needed], "min(item_id) AS item_id"))
-    suspects = _seeds(docs.select(row_key(), valid_text()), f"key {ROW_KEY}", rule, _bloom_filter(probes))
-
+    if n_left_out := items_left_out(benchmark, rule).count():
+        log.warning("%d benchmark items have fewer than %d words and are left out.", n_left_out, rule.shortest_item)
     agreeing = f"filter(sequence(0, {rule.lead + rule.window - 1}), i -> around[i] = expected[i]) AS agreeing"
     runs = "transform(agreeing, (i, n) -> named_struct('first', i, 'last', get(agreeing, n + needed - 1)))"
     close_runs = f"filter({runs}, run -> run.last - run.first < {rule.window}) AS runs"
     stretch = "named_struct('first_word', origin + runs[0].first, 'last_word', origin + element_at(runs, -1).last)"
     # A filter here would be pushed into the join with all of these expressions repeated; a generator is not.
     verified = (
-        suspects.join(probes, "seed")
+        seed_hits(docs, benchmark, rule)
         .selectExpr("key", "item_id", f"place - {rule.lead} AS origin", "needed", agreeing)
         .selectExpr("key", "item_id", "origin", close_runs)
         .selectExpr("key", "item_id", f"inline(if(size(runs) > 0, array({stretch}), NULL))")
@@ -137,6 +244,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     return aggregate(verified, ["key", "first_word", "last_word"], "min(item_id) AS item_id")
 
 
+def _per_document(leaks: DataFrame) -> DataFrame:
+    """One small row per contaminated document, stored, and marked for broadcast if they are counted to be few."""
+    leaks = materialize(leaks)
+    return F.broadcast(leaks) if leaks.count() <= MOST_BROADCAST_LEAKS else leaks
+
+
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), output: str = "leak"
 ) -> DataFrame:
@@ -151,11 +264,42 @@ def mark_contamination(
     counted_to = F.greatest(F.max("last_word").over(earlier), F.col("first_word") - 1)
     overlaps = find_overlaps(docs, benchmark, rule).withColumn("new_words", F.col("last_word") - counted_to)
     totals = ("sum(greatest(new_words, 0)) AS n_words", "min(first_word) AS first_word", "min(item_id) AS item_id")
-    leaks = materialize(aggregate(overlaps, ["key"], *totals))
-    return attach(docs, row_key(), F.broadcast(leaks) if leaks.count() <= MOST_BROADCAST_LEAKS else leaks, output)
+    return attach(docs, row_key(), _per_document(aggregate(overlaps, ["key"], *totals)), output)
+
+
+def _with_remains(docs: DataFrame, uncut: DataFrame, overlaps: DataFrame, n_words: int) -> DataFrame:
+    """The ``key`` of each document that still has so many consecutive words of an overlap of its uncut text."""
+    suspects = _per_document(overlaps.select("key.doc_id").distinct())
+
+    def hash_phrases(batch: pa.RecordBatch) -> dict:
+        words = _words(batch)
+        hashes, whole = hash_windows(words, range(n_words))
+        return {"key": batch["key"], "phrases": words.holding(hashes.view(np.int64)).where(whole).to_lists()}
+
+    def phrases(rows: DataFrame) -> DataFrame:
+        texts = rows.join(suspects, "doc_id", "semi").select(row_key(), valid_text())
+        hashed = map_texts(texts, hash_phrases, f"key {ROW_KEY}, phrases array<long>")
+        return hashed.selectExpr("key", "key.doc_id", "posexplode(phrases) AS (place, phrase)")
 
+    places = overlaps.selectExpr("key", f"explode(sequence(first_word, last_word - {n_words - 1})) AS place").distinct()
+    leaked = phrases(uncut).join(places, ["key", "place"], "semi").select("doc_id", "phrase").distinct()
+    return phrases(docs).join(leaked, ["doc_id", "phrase"], "semi").select("key")
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The documents that overlap no benchmark item, unchanged."""
-    name = unused_name(docs, "leak")
-    return mark_contamination(docs, benchmark, rule, name).where(F.col(name).isNull()).drop(name)
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), uncut: DataFrame | None = None
+) -> DataFrame:
+    """The documents that overlap no benchmark item, unchanged.
+
+    Cutting passages out of a text can take away an item's question and leave its answer. Given the ``uncut`` texts, a
+    document also goes if the one with its id overlapped an item and ``shortest_item`` words in a row remain of that.
+    """
+    texts = docs.select("doc_id", "text")
+    if uncut is None:
+        keys = find_overlaps(texts, benchmark, rule).select("key")
+    else:
+        uncut = uncut.select("doc_id", "text")
+        overlaps = materialize(find_overlaps(texts.union(uncut), benchmark, rule))
+        keys = overlaps.select("key").union(_with_remains(texts, uncut, overlaps, rule.shortest_item))
+    name = unused_name(docs, "key")
+    return docs.withColumn(name, row_key()).join(_per_document(keys.distinct().toDF(name)), name, "anti").drop(name)

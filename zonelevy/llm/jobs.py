@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from zonelevy.llm.bpe import decode_tokens, encode_texts, read_tokenizer
 from zonelevy.llm.conversations import audit_edits, find_edits
-from zonelevy.llm.decontamination import mark_contamination
+from zonelevy.llm.decontamination import OverlapRule, mark_contamination
 from zonelevy.llm.embedding_dedup import find_similar_vectors
-from zonelevy.llm.frames import with_sampled_labels
+from zonelevy.llm.frames import require_integer_ids, with_sampled_labels
 from zonelevy.llm.importance import fit_log_ratios, resample
 from zonelevy.llm.jaccard_join import find_near_duplicates
 from zonelevy.llm.language import identify_languages, train_language_model
@@ -55,9 +55,9 @@ def _in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
 
 
-def benchmark_leaks(spark: SparkSession, inputs: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, inputs: str, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Per document, whether it overlaps the benchmark and in how many words."""
-    marked = mark_contamination(read_table(spark, inputs, "documents"), read_table(spark, inputs, "benchmark"))
+    marked = mark_contamination(read_table(spark, inputs, "documents"), read_table(spark, inputs, "benchmark"), rule)
     n_leaked = "coalesce(leak.n_words, 0) AS n_leaked_words"
     return marked.selectExpr("doc_id", "leak IS NOT NULL AS contaminated", n_leaked)
 
@@ -103,6 +103,7 @@ def importance_sample(
     default that of such documents among the labelled ones, or all of it without labels.
     """
     docs, labels = read_table(spark, inputs, "documents"), read_table(spark, inputs, "labels")
+    require_integer_ids(docs)
     target = with_sampled_labels(docs, labels.where("quality = 1").select("doc_id"), most_examples)
     if share is None:
         share = labels.selectExpr("coalesce(avg(int(quality = 1)), 1D)").first()[0]
