@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, deduplicate, decontaminate and tokenize.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but
-the last return the columns that they were given. Stages treat nulls, repeats and empty tables as their operators do.
+the last return the columns that they were given, whatever those are called. Every stage reads texts of any length
+whole, and gives no rows for no rows. Repeated rows and null ids are treated as the stage's operator treats them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from zonelevy.llm.jobs import TOKENIZER, read_table, suit_to_texts
 from zonelevy.llm.language import keep_identified, train_language_model
 from zonelevy.llm.substring_dedup import remove_repeated_passages
 from zonelevy.session import materialize
+from zonelevy.sources.store import Store
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +46,12 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that overlap the ``benchmark`` table. Null and empty texts overlap nothing."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that overlap the ``benchmark`` table, or keep a part of an overlap that was cut up before.
+
+    The uncut texts are the folder's ``documents``, if it has any. Null and empty texts overlap nothing and stay.
+    """
+    uncut = read_table(spark, sf_dir, "documents") if Store(spark, sf_dir).holds_path("documents.parquet") else None
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), uncut=uncut)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
