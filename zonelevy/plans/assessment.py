@@ -323,14 +323,17 @@ class Assessment:
         def candidates() -> DataFrame:
             """All valid records of the pids near a zone, because their ground elsewhere competes with the zone's."""
             pids = zones.met_by(fabric.boxes, "pid")
-            pids = self._with_payers(pids) if only_with_payers else pids
+            pids = self._with_payers(pids) if only_with_payers and fabric.is_along_curve else pids
             return materialize(with_measures(fabric.shapes(pids)).where("problem IS NULL"))
 
         records, _ = concurrently(self.tables.spark, candidates, zones.keep_stencil)
         return assign_codes(summarize(zones.fragments(records, records, all_valid=True)), records, layers)
 
     def _with_payers(self, pids: DataFrame) -> DataFrame:
-        """Those pids that have an account or a unit. The placeholder for roads, near every zone, has neither."""
+        """Those pids that have an account or a unit.
+
+        The placeholder for roads has neither. It is near every zone and in every row group, so none could be skipped.
+        """
         links, relations = [self._billed_pids.filter(self.tables.accounts)], self._relations_to_follow()
         if relations is not None:
             links.append(condo_links(relations))

@@ -48,12 +48,12 @@ class Fabric:
     """Parcels that are read as boxes first, and as shapes only where needed. Any table gives the same answers."""
 
     def __init__(self, parcels: DataFrame):
-        self._rows, self._is_along_curve = parcels, _STRETCH in parcels.columns
+        self._rows, self.is_along_curve = parcels, _STRETCH in parcels.columns
 
     @property
     def boxes(self) -> DataFrame:
         """Each record's ``object_id``, ``pid``, ``n_points`` and box, whether its shape is valid or not."""
-        if self._is_along_curve:
+        if self.is_along_curve:
             stored = (f"{LAYOUT_PREFIX}{name} AS {name}" for name in ("n_points", *BOX))
             return self._rows.selectExpr("object_id", "pid", *stored)
         counted = self._rows.selectExpr("object_id", "pid", "geom", "array_size(flatten(flatten(geom))) AS n_points")
@@ -64,7 +64,7 @@ class Fabric:
         rows = self._rows
         if wanted is not None:
             (key,), wanted = wanted.columns, materialize(wanted.distinct())
-            if self._is_along_curve:
+            if self.is_along_curve:
                 stretches = skew_join(rows, wanted, key, "semi").select(_STRETCH).distinct().collect()
                 rows = rows.where(f"{_STRETCH} IN ({', '.join(str(number) for (number,) in stretches) or 'NULL'})")
             rows = skew_join(rows, wanted, key, "semi")
