@@ -61,7 +61,7 @@ def test_the_fire_boundary_takes_in_whole_lots_along_served_streets(spark, tmp_p
     )
     boundary = boundaries.derive_fire_boundary(spark, inputs)
     assert bag(boundary.groupBy("layer", "code").sum("area")) == {("fire", "M050", 1600 * len(protected)): 1}
-    inside = zone_overlaps(Inputs(spark, inputs).parcels, boundary)
+    inside = zone_overlaps(Inputs(spark, inputs).fabric, boundary)
     assert bag(inside, "object_id", "area") == {(number, 1600): 1 for number in protected}
 
 
