@@ -120,14 +120,15 @@ def test_odd_conversations_get_the_plain_results(spark):
     assert_plain_results(spark, rows, EditCosts())
 
 
-def test_giant_conversations_are_spilled_and_get_the_same_results(cluster, monkeypatch):
+@pytest.mark.parametrize("costs", [EditCosts(), OTHER_COSTS])
+def test_giant_conversations_are_spilled_and_get_the_same_results(cluster, monkeypatch, costs):
     stored, store = [], conversations.materialize_and_release
     monkeypatch.setattr(conversations, "materialize_and_release", lambda rows: stored.append(store(rows)) or stored[0])
     cluster.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    # In the third, only the very last row decides what becomes of the first.
-    undecided = [(3, turn, "assistant" if turn == 299 else "tool", f"Step {turn}.") for turn in range(300)]
+    # At the default costs, only the very last of these rows decides whether the first is deleted.
+    undecided = [(3, turn, "assistant" if turn == 300 else "tool", f"Step {turn}.") for turn in range(301)]
     rows = chatter(None, 200) + chatter(1, 500) + undecided + [row for n in range(10, 90) for row in chatter(n, n % 15)]
-    assert_plain_results(cluster, rows, OTHER_COSTS, most_held_bytes=2000)
+    assert_plain_results(cluster, rows, costs, most_held_bytes=2000)
     portions = stored[0].where("portion >= 0 AND place IS NOT NULL").groupBy("conv_id", "portion").count().collect()
     assert len(portions) > 50 and max(portion["count"] for portion in portions) <= 2000 // 200 + 7
 
