@@ -69,3 +69,48 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch):
     points, pairs = stopped[0]
     n_cells = points.select("node").distinct().count()
     assert pairs.count() < n_cells * (n_cells + 1) / 2
+
+
+def recorded(monkeypatch, name: str) -> list:
+    """What a function of the module returns from now on."""
+    results, function = [], getattr(embedding_dedup, name)
+    monkeypatch.setattr(embedding_dedup, name, lambda *given: results.append(function(*given)) or results[-1])
+    return results
+
+
+def link_counts(spark, vectors: np.ndarray, threshold: float, per_cell: int) -> list[int]:
+    table = frame(spark, "vec_id long, embedding array<double>", list(enumerate(vectors.tolist())))
+    found = find_similar_vectors(table, threshold, cell_values=per_cell * vectors.shape[1])
+    return [n_links for _, n_links in sorted(found.select("vec_id", "group.n_links").collect())]
+
+
+def test_the_distributed_levels_are_nested_and_their_radii_halve(spark, monkeypatch):
+    # Arcs that get denser towards one end have crowded balls at many levels.
+    angles = 3 * np.random.default_rng(5).uniform(size=900) ** 2
+    vectors, threshold = np.column_stack([np.cos(angles), np.sin(angles)]), 0.9999
+    passes, block_pairs = recorded(monkeypatch, "_balls"), recorded(monkeypatch, "_block_pairs")
+    assert link_counts(spark, vectors, threshold, 40) == ((vectors @ vectors.T >= threshold).sum(axis=1) - 1).tolist()
+
+    nodes = {ball.node: (parent, ball) for table in passes for parent, ball in table.collect()}
+    balls = {name: ball for name, (_, ball) in nodes.items() if "~" not in name}
+    above, depths = {}, {"2:": 0}
+    for name in list(balls)[1:]:
+        parent = nodes[name][0]
+        while parent not in balls:
+            parent = nodes[parent][0]
+        above[name], depths[name] = parent, depths[parent] + 1
+        assert balls[name].radius <= 2 ** np.ceil(np.log2(balls[parent].radius)) / 2 <= 2 / 2 ** depths[name]
+    assert max(depths.values()) >= 4
+    for parent in set(above.values()) - {"2:"}:
+        assert balls[parent].centre in {balls[name].centre for name in above if above[name] == parent}
+
+    pairs = block_pairs[0].collect()
+    assert len({(tuple(blocks), cell) for blocks, *cells in pairs for cell in cells}) < len(pairs)
+
+
+def test_multiples_of_one_vector_are_dealt_into_cells(spark):
+    multiples = np.outer(np.arange(1, 201), [1.0, 0.0])
+    angles = np.linspace(0.2, 0.45, 12)
+    vectors = np.vstack([multiples, np.column_stack([np.cos(angles), np.sin(angles)])])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert link_counts(spark, vectors, 0.95, 40) == ((units @ units.T >= 0.95).sum(axis=1) - 1).tolist()

@@ -1,15 +1,20 @@
-"""Exact near-duplicate detection among embeddings, by dual traversal of a tree of covering balls.
+"""Exact near-duplicate detection among embeddings, by dual traversal of a cover tree.
 
-The top of the tree is a table per level. Spark splits every crowded node around a few of its vectors until all cells
-fit a task, and descends through *pairs* of nodes by joins, dropping those whose covering radii rule out a link. Below
-that, each cell is a cover tree with halving radii, and one task finishes the traversal for each pair of cells left.
+The top of the tree is a table per pass. Spark covers every crowded ball with balls of half its level's radius, one of
+them around its own centre, until all cells fit a task. It descends through *pairs* of nodes by joins, dropping those
+whose covering radii rule out a link. Within each cell the radii go on halving, and tasks finish the traversal for the
+pairs of cells that are left.
+
+In many dimensions a ball has more children than one pass could draw. The vectors that are still uncovered then wait in
+the *outskirts* of the nearest new centre, where the next pass covers them with balls of the same level. So levels are
+nested and cover their vectors, but centres are kept apart only from those drawn with them or on the way to them.
 
 At either height, two nodes that lie wholly within the threshold are settled by their weights, without listing pairs.
 So copies and tight clusters of any size cost linear work. How much is pruned depends on the intrinsic dimension of
 the data: on vectors spread evenly over many dimensions, no bound holds and the matrix products stay quadratic.
 """
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelevy.llm.cover_tree import SLACK, CoverTree, LinkTally, build_cover_tree, chord, linked_nodes
-from zonelevy.llm.frames import arrow_schema, attach, record_batch
+from zonelevy.llm.frames import arrow_schema, attach, numbered, record_batch
 from zonelevy.llm.ragged import Ragged
 from zonelevy.operators.graph import connected_components
 from zonelevy.operators.relational import aggregate, skew_join, union_all
@@ -26,9 +31,18 @@ from zonelevy.session import materialize
 
 # A cell holds at most so many numbers, 4 MB of them, whatever the dimension.
 CELL_VALUES = 2**19
-_MOST_CHILDREN = 16
+# A task traverses all pairs between two blocks of at most so many cells, so a cell travels once for several pairs.
+CELLS_PER_BLOCK = 8
+_DRAWS_PER_PASS = 16
+# Vectors this close differ only by rounding, so no smaller ball parts them.
+_ROUNDING = 1e-12
+# A node's name is its pass, one of these marks, and its centre.
+_BALL, _OUTSKIRTS = ":", "~"
+_POINT_DIGITS = 32
 # A point is a distinct vector with its number of rows, the nodes above it, and its distance to the last one's centre.
-_POINTS = "point string, weight long, vector binary, path array<string>, distance double"
+# Its level is the radius allowed to that ball or, in outskirts, to the ball that it waits for.
+_POINTS = "point string, weight long, vector binary, path array<string>, distance double, level double"
+_FOUND = "point string, weight long, leader string"
 _TREE = ", ".join(f"`{name}` array<{'double' if name == 'radius' else 'long'}>" for name in CoverTree._fields)
 _CELL = f"node string, points array<string>, weights array<long>, vectors binary, {_TREE}"
 
@@ -52,41 +66,63 @@ def _distances(ours: pa.Array, theirs: pa.Array) -> pa.Array:
     return pa.array(np.sqrt(ours.holding((ours.values - theirs.values) ** 2).sums()))
 
 
-def _split(points: DataFrame, crowded: DataFrame, level: int) -> DataFrame:
-    """The points of crowded nodes, each moved to the child whose centre is nearest. Centres are drawn at random."""
-    fields, lot = arrow_schema(_POINTS), f"xxhash64(point, {level})"
-    members = skew_join(points, crowded.select("node", "n_tasks"), "node")
-    urn = f"pmod({lot}, least(2 * n_tasks, {_MOST_CHILDREN}))"
-    drawn = aggregate(members, ["node", "n_tasks", urn], f"min_by((point, vector), {lot}) AS centre")
-    centres = drawn.selectExpr("node AS parent", "explode(sequence(0, n_tasks - 1)) AS task", "centre.*")
+def _separated(vectors: np.ndarray, radius: float) -> np.ndarray:
+    """The places of the vectors that are further than the radius from all earlier such vectors."""
+    kept = [0]
+    for place in range(1, len(vectors)):
+        if np.linalg.norm(vectors[kept] - vectors[place], axis=1).min() > radius:
+            kept.append(place)
+    return np.array(kept)
+
+
+def _split(points: DataFrame, crowded: DataFrame, depth: int) -> DataFrame:
+    """The points of crowded nodes, each moved to the nearest ball of the next level, or else to its outskirts."""
+    fields = arrow_schema(_POINTS)
+    members = skew_join(points, crowded, "node").withColumn("lot", F.xxhash64("point", F.lit(depth)))
+    # A ball's own centre has the first urn to itself, which nests the levels.
+    urn = f"if(endswith(node, point), -1, pmod(lot, least(2 * n_tasks, {_DRAWS_PER_PASS}))) AS urn"
+    drawn = aggregate(members, ["node", "n_tasks", "next_level", urn], "min_by((point, vector), lot) AS centre")
+    task = "explode(sequence(0, n_tasks - 1)) AS task"
+    centres = drawn.selectExpr("node AS parent", task, "urn", "next_level", "centre.*")
 
-    def move_to_nearest(group, options):
+    def cover(group, options):
         if not len(group):
             return fields.empty_table()
-        options = options.sort_by("point")
+        options = options.sort_by("urn")
+        level, names = options["next_level"][0].as_py(), options["point"].to_pylist()
         # Measured from a vector of the node, tiny differences survive rounding.
-        origin, names = _matrix(options["vector"])[0], options["point"].to_pylist()
+        origin = _matrix(options["vector"])[0]
         vectors, origins = _matrix(group["vector"]) - origin, _matrix(options["vector"]) - origin
-        nearest = ((origins**2).sum(axis=1) - 2 * vectors @ origins.T).argmin(axis=1)
-        nearest = pc.coalesce(pc.index_in(group["point"], options["point"]), pa.array(nearest, pa.int32())).to_numpy()
+        if level > _ROUNDING:
+            net = _separated(origins, level)
+            distances = np.array([np.linalg.norm(vectors - centre, axis=1) for centre in origins[net]])
+            nearest, covered = net[distances.argmin(axis=0)], distances.min(axis=0) <= level
+        else:
+            dealt = pa.array(group["lot"].to_numpy() % len(options), pa.int32())
+            nearest = pc.coalesce(pc.index_in(group["point"], options["point"]), dealt).to_numpy()
+            covered = np.ones(len(group), bool)
+        nodes = (f"{depth}{_BALL if inside else _OUTSKIRTS}{names[child]}" for child, inside in zip(nearest, covered))
         moved = {name: group[name].combine_chunks() for name in ("point", "weight", "vector")}
-        moved["path"] = [[*path, f"{level}:{names[child]}"] for path, child in zip(group["path"].to_pylist(), nearest)]
-        moved["distance"] = np.linalg.norm(vectors - origins[nearest], axis=1)
+        moved["path"] = [[*path, node] for path, node in zip(group["path"].to_pylist(), nodes)]
+        moved |= {"distance": np.linalg.norm(vectors - origins[nearest], axis=1), "level": np.full(len(group), level)}
         return pa.Table.from_batches([record_batch(moved, fields)])
 
-    tasks = members.selectExpr("node", "pmod(hash(point), n_tasks) AS task", "point", "weight", "vector", "path")
-    with_centres = tasks.groupBy("node", "task").cogroup(centres.groupBy("parent", "task"))
-    return with_centres.applyInArrow(move_to_nearest, _POINTS)
+    tasks = members.selectExpr("node", "pmod(hash(point), n_tasks) AS task", "point", "weight", "vector", "path", "lot")
+    return tasks.groupBy("node", "task").cogroup(centres.groupBy("parent", "task")).applyInArrow(cover, _POINTS)
 
 
 def _balls(points: DataFrame, cell_values: int) -> DataFrame:
     """The nodes that points are in, as ``parent`` and ``ball``. A node that needs more than one task is crowded."""
     capacity = f"greatest({8 * cell_values} DIV max(length(vector)), 1)"
     summary = (f"int(ceil(count(*) / {capacity})) AS n_tasks", "sum(weight) AS weight", "max(distance) AS radius")
-    nodes = aggregate(points, ["node", "try_element_at(path, -2) AS parent"], *summary)
-    centres = points.where("endswith(node, point)").selectExpr("node", "point AS centre", "vector")
-    ball = "struct(node, n_tasks, n_tasks > 1 AS crowded, weight, radius, centre, vector) AS ball"
-    return materialize(nodes.join(centres, "node", "left").selectExpr("parent", ball))
+    keys = ["node", "try_element_at(path, -2) AS parent", f"right(node, {_POINT_DIGITS}) AS centre", "level"]
+    nodes = aggregate(points, keys, *summary)
+    centres = points.where("endswith(node, point)").selectExpr("point AS centre", "vector")
+    # Levels at which a ball would stay in one piece are skipped.
+    halved = f"least(level / 2, pow(2, floor(log2(greatest(radius * {1 - SLACK}D, {_ROUNDING}D)))))"
+    next_level = f"if(contains(node, '{_OUTSKIRTS}'), level, {halved}) AS next_level"
+    ball = f"struct(node, n_tasks, n_tasks > 1 AS crowded, weight, radius, {next_level}, centre, vector) AS ball"
+    return materialize(nodes.join(centres, "centre", "left").selectExpr("parent", ball))
 
 
 def _child_pairs(pairs: DataFrame, children: DataFrame, reach: float) -> DataFrame:
@@ -118,9 +154,10 @@ def _descend(points: DataFrame, reach: float, cell_values: int) -> tuple[DataFra
         pairs = pairs.where(goes_on)
         if pairs.isEmpty():
             return union_all([*resting, points]), union_all(stopped)
-        crowded = pairs.selectExpr("inline(array(a, b))").where("crowded").select("node", "n_tasks").distinct()
+        crowded = pairs.selectExpr("inline(array(a, b))").where("crowded")
+        crowded = crowded.select("node", "n_tasks", "next_level").distinct()
         resting.append(skew_join(points, crowded.select("node"), "node", "anti"))
-        points = materialize(_split(points, crowded, level=len(stopped)))
+        points = materialize(_split(points, crowded, depth=len(stopped)))
 
 
 def _cells(points: DataFrame) -> DataFrame:
@@ -159,6 +196,33 @@ def _traverse(ours: pa.StructScalar, theirs: pa.StructScalar, threshold: float)
     return {"point": points.take(linked), "weight": credit[linked], "leader": points.take(leaders[linked])}
 
 
+def _block_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of cells ``a`` and ``b``, with the two ``blocks`` that they lie in. Blocks follow the tree's order."""
+    places = materialize(numbered(members.select("node", "path").distinct(), [], ["path"], "place").drop("path"))
+    # Few cells are dealt into smaller blocks, so that every core still gets some pairs of blocks.
+    fewest_blocks = math.isqrt(8 * pairs.sparkSession.sparkContext.defaultParallelism)
+    size = min(max(places.count() // fewest_blocks, 1), CELLS_PER_BLOCK)
+    for side in "ab":
+        pairs = skew_join(pairs, places.selectExpr(f"node AS {side}", f"place DIV {size} AS block_{side}"), side)
+    return materialize(pairs.selectExpr("sort_array(array(block_a, block_b)) AS blocks", "a", "b"))
+
+
+def _traverse_cells(points: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """What ``_traverse`` finds for each pair of cells ``a`` and ``b``."""
+    fields = arrow_schema(_FOUND)
+
+    def traverse(wanted, delivered):
+        cells = {cell["node"].as_py(): cell for cell in delivered["cell"]}
+        found = (_traverse(cells[pair["a"]], cells[pair["b"]], threshold) for pair in wanted.to_pylist())
+        return pa.Table.from_batches([record_batch(links, fields) for links in found], fields)
+
+    members = skew_join(points, pairs.selectExpr("explode(array(a, b)) AS node").distinct(), "node", "semi")
+    pairs = _block_pairs(pairs, members)
+    orders = pairs.selectExpr("blocks AS receiver", "explode(array(a, b)) AS node").distinct()
+    deliveries = skew_join(orders, _cells(members), "node").drop("node")
+    return pairs.groupBy("blocks").cogroup(deliveries.groupBy("receiver")).applyInArrow(traverse, _FOUND)
+
+
 def _partners(points: DataFrame, threshold: float, cell_values: int) -> DataFrame:
     """Rows of ``point``, ``weight`` and ``leader``.
 
@@ -166,20 +230,7 @@ def _partners(points: DataFrame, threshold: float, cell_values: int) -> DataFram
     """
     points, stopped = _descend(points, float(chord(threshold)), cell_values)
     pairs, settled = stopped.where("NOT linked").selectExpr("a.node AS a", "b.node AS b"), stopped.where("linked")
-    schema = "point string, weight long, leader string"
-    fields = arrow_schema(schema)
-
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ours, theirs in zip(batch["ours"], batch["theirs"]):
-                yield record_batch(_traverse(ours, theirs, threshold), fields)
-
-    paired = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
-    cells = materialize(_cells(skew_join(points, paired, "node", "semi")))
-    # Either cell may come second, which gives every cell, and so every task, about as many pairs.
-    evenly = pairs.selectExpr("inline(array(if(hash(a, b) < 0, struct(a, b), struct(b AS a, a AS b))))")
-    both = evenly.join(cells.toDF("a", "ours"), "a").join(cells.toDF("b", "theirs"), "b")
-    found = both.select("ours", "theirs").mapInArrow(traverse, schema)
+    found = _traverse_cells(points, pairs, threshold)
 
     mirrored = settled.where("a.node <> b.node").selectExpr("b AS a", "a AS b")
     facing = settled.select("a", "b").union(mirrored)
@@ -206,7 +257,8 @@ def find_similar_vectors(
     point = F.expr(f"if({usable}, format_string('%016x%016x', xxhash64({vector}), xxhash64(1, {vector})), '')")
     named = rows.select("vec_id", point.alias("point"), F.expr(vector).alias("vector")).where("point <> ''")
     distinct = aggregate(named, ["point", "vector"], "count(*) AS weight", "min(vec_id) AS first")
-    roots = {"path": F.expr("array(string(size(vector)) || ':')"), "distance": F.lit(2.0)}
+    # The root of each vector length is the whole sphere, which a radius of 2 covers from any of its points.
+    roots = {"path": F.expr(f"array(string(size(vector)) || '{_BALL}')"), "distance": F.lit(2.0), "level": F.lit(2.0)}
     points = materialize(distinct.withColumns(roots | {"vector": F.arrow_udf(_unit_vectors, "binary")("vector")}))
 
     partners = _partners(points.drop("first"), threshold, cell_values)
