@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, findings
 from tests.support import frame
-from zonelevy.llm.automaton import NONE, TokenAutomaton
+from zonelevy.llm.automaton import LONG_WORD, NONE, TokenAutomaton
 from zonelevy.llm.bpe import BpeDecoder, BpeEncoder, decode_tokens, encode_texts, read_tokenizer
 from zonelevy.llm.ragged import Ragged
 from zonelevy.llm.token_files import library_encoder
@@ -37,6 +37,7 @@ def test_the_automaton_accepts_and_finds_only_what_merging_gives(seed):
         spellings.append(spellings[left] + spellings[right])
 
     words = [draw.choices(range(3), [4, 2, 1], k=draw.randrange(14)) for _ in range(100)]
+    words[50:50] = [draw.choices(range(3), [4, 2, 1], k=LONG_WORD + more) for more in (0, 1, 500)] + [[0] * 999]
     found = automaton.encode(Ragged.of_lists(words, np.int64)).to_lists().to_pylist()
     assert found == [merge_in_order(word, merges, 3) for word in words]
     for tokens in (draw.choices(range(len(spellings)), k=2) for _ in range(100)):
@@ -68,6 +69,13 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(codecs, texts):
     assert decoder.decode(ids).cast("string").to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "etaoinshrdlu", "=-"])
+def test_a_huge_word_is_encoded_as_by_the_library(codecs, letters):
+    library, _, encode, _ = codecs
+    word = "".join(random.Random(1).choices(letters, k=100_001))
+    assert encode(pa.array([word])).values.tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_odd_rows_are_encoded_whole(spark):
     definition = read_tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_str(json.dumps(definition))

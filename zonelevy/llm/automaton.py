@@ -15,6 +15,7 @@ that have no arc. Those are few ranges, because each token is numbered next to t
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,8 @@ import pandas as pd
 from zonelevy.llm.ragged import Ragged, bounds_of
 
 NONE = -1
+# Words advance together only up to this length. A longer one would pay for each step of the whole batch alone.
+LONG_WORD = 256
 
 
 def _without(missing: array, start: int, end: int) -> array:
@@ -82,8 +85,42 @@ class TokenAutomaton:
         absent = np.searchsorted(self._missing, states * self.n_tokens + self._label[tokens], "right") % 2
         return np.where(absent, NONE, self._target[tokens])
 
+    @cached_property
+    def _trie(self) -> dict[int, int]:
+        return {step: node for node, step in enumerate(self._trie_steps.tolist(), 1)}
+
+    def _path(self, word: list[int]) -> list[int]:
+        """The arc labels that spell one word, found depth first and longest label first.
+
+        Only one path spells each prefix, so no place in the word is reached twice and the search is linear.
+        """
+        trie = self._trie
+        spelt, label, target, missing = map(memoryview, (self._trie_token, self._label, self._target, self._missing))
+        path, untried, start, state = [], [], 0, 0
+        while start < len(word):
+            node = 0
+            for at in range(start, len(word)):
+                if not (node := trie.get(node * self.n_symbols + word[at])):
+                    break
+                token = spelt[node]
+                if token != NONE and not bisect_right(missing, state * self.n_tokens + label[token]) % 2:
+                    untried.append((len(path), token, at + 1))
+            depth, token, start = untried.pop()
+            path[depth:], state = [token], target[token]
+        return path
+
     def encode(self, words: Ragged) -> Ragged:
-        """The arc labels along the path that spells each word of symbols.
+        """The arc labels along the path that spells each word of symbols."""
+        is_long = words.lengths > LONG_WORD
+        if not is_long.any():
+            return self._paths(words)
+        long, short = np.flatnonzero(is_long), np.flatnonzero(~is_long)
+        alone = [self._path(words.values[words.bounds[row] : words.bounds[row + 1]].tolist()) for row in long]
+        paths = self._paths(words.take(short)).followed_by(Ragged.of_lists(alone, np.int64))
+        return paths.take(np.argsort(np.concatenate([short, long])))
+
+    def _paths(self, words: Ragged) -> Ragged:
+        """The arc labels that spell many short words.
 
         All words advance together, a symbol at a time. Every prefix of a word has one path too, so it is enough to
         follow the labels that are partly read, and to note the only arc that ends at each symbol.
