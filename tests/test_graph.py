@@ -57,7 +57,8 @@ def test_components_are_found_across_many_small_tasks(spark, monkeypatch, links_
     assert set(map(frozenset, found.values())) == {frozenset(steps_from(a, both_ways)) for a, _ in links}
 
 
-def test_distances_are_shortest_and_stop_at_the_limit(spark):
+def test_distances_are_shortest_and_stop_at_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PASSES_PER_MERGE", 3)
     generator = random.Random(4)
     links = [(a, b, generator.choice([0, 1, 3, 9])) for a, b in tangled_links()]
     starts = [(300, 2), (300, 1), (500, 0), (810, 5), (905, 0), (803, 99)]
@@ -68,3 +69,25 @@ def test_distances_are_shortest_and_stop_at_the_limit(spark):
     network = frame(spark, "a bigint, b bigint, length double", links)
     found = graph.shortest_distances(network, frame(spark, "node bigint, distance double", starts), 40)
     assert dict(found.collect()) == wanted
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that the searches write from now on."""
+    tables, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
+    return tables
+
+
+def test_a_deep_lineage_does_not_rewrite_the_shallow_ones(spark, written):
+    links = [(n + 1, n) for n in range(8)] + [(n, 0) for n in range(100, 1100)]
+    found = graph.reachable_goals(frame(spark, "a bigint, b bigint", links), frame(spark, "goal bigint", [(0,)]))
+    assert found.count() == len(links)
+    assert len(written) > 3 and sum(table.count() for table in written) < 1.1 * len(links)
+
+
+def test_a_long_road_does_not_rewrite_the_nodes_reached_at_once(spark, written):
+    road = frame(spark, "a bigint, b bigint, length double", [(n, n + 1, 1) for n in range(9)])
+    starts = frame(spark, "node bigint, distance double", [(n, 0) for n in (0, *range(100, 1100))])
+    assert graph.shortest_distances(road, starts, 50).count() == 1010
+    assert len(written) > 4 and sum(table.count() for table in written) < 1100

@@ -3,12 +3,15 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonelevy.functions.components import LINKS_AT_ONCE, link_contractor
-from zonelevy.operators.relational import aggregate, skew_join
+from zonelevy.operators.relational import aggregate, skew_join, union_all
 from zonelevy.session import materialize
 
 HOPS_PER_PASS = 4
+# The tables of so many passes are merged into one, which keeps the plan of a long search small.
+PASSES_PER_MERGE = 16
 # Longer than any shortest path. Only steps that circle in a cycle keep doubling up to it.
 ENDLESS = 2**40
 
@@ -46,13 +49,15 @@ def reachable_goals(links: DataFrame, goals: DataFrame, nearest_only: bool = Fal
 
     With ``nearest_only`` a node keeps just the closest goal, the lowest on a tie. Links jump over nodes that
     have a single way on, which halves every chain in each pass. A fork only hands back the goals that it has
-    found, so the number of links never grows.
+    found, so the number of links never grows. A node that has no way left to follow, and lies on no other's, stays
+    behind in the table of that pass, so one deep lineage does not make all the shallow ones be written again.
     """
     links = skew_join(links.where("a <> b").distinct(), goals.selectExpr("goal AS a"), "a", "anti")
     forks = aggregate(links, ["a AS b"], "count(*) AS ways").where("ways > 1").selectExpr("b", "'fork' AS kind")
     kinds = forks.union(goals.selectExpr("goal AS b", "'goal' AS kind").distinct())
     first_steps = skew_join(links, kinds, "b", "left").fillna("chain", ["kind"])
     paths = materialize(first_steps.selectExpr("a", "b", "1L AS steps", "kind", "true AS new"))
+    settled = []
     while not paths.where("new AND kind = 'goal'").isEmpty():
         unfinished = paths.where("kind <> 'goal'").selectExpr("a AS start", "b AS a", "steps AS so_far", "kind AS via")
         longer = (
@@ -60,29 +65,41 @@ def reachable_goals(links: DataFrame, goals: DataFrame, nearest_only: bool = Fal
             .where(f"(via = 'chain' OR kind = 'goal') AND start <> b AND so_far + steps < {ENDLESS}")
             .selectExpr("start AS a", "b", "so_far + steps AS steps", "kind", "true AS new")
         )
-        known = paths.where("kind <> 'chain'").selectExpr("a", "b", "steps", "kind", "false AS new")
+        found, busy = paths.where("kind = 'goal'"), unfinished.selectExpr("explode(array(start, a)) AS a").distinct()
+        settled.append(skew_join(found, busy, "a", "anti"))
+        # A fork that has finished its own search has just handed back all its goals.
+        searching = unfinished.selectExpr("start AS b").distinct()
+        awaited = skew_join(paths.where("kind = 'fork'"), searching, "b", "semi")
+        known = skew_join(found, busy, "a", "semi").unionByName(awaited).withColumn("new", F.lit(False))
         rivals = ["a", "kind", "if(kind = 'goal', NULL, b)" if nearest_only else "b"]
-        shortest = aggregate(known.union(longer), rivals, "min(struct(steps, b, new)) AS best")
+        shortest = aggregate(known.unionByName(longer), rivals, "min(struct(steps, b, new)) AS best")
         paths = materialize(shortest.selectExpr("a", "best.b", "best.steps", "kind", "best.new"))
-    return paths.where("kind = 'goal'").selectExpr("a AS node", "b AS goal", "int(steps) AS steps")
+    found = union_all([*settled, paths.where("kind = 'goal'")])
+    return found.selectExpr("a AS node", "b AS goal", "int(steps) AS steps")
 
 
 def shortest_distances(links: DataFrame, starts: DataFrame, limit: float) -> DataFrame:
     """Each ``node`` within ``limit`` of a start, with its ``distance``, over links that have a ``length``.
 
-    ``starts`` holds nodes with the distance already travelled. Only nodes that got closer are followed further.
+    ``starts`` holds nodes with the distance already travelled. Only nodes that got closer are written and followed
+    further.
     """
     # A link from each node to itself carries it through several hops in a row.
     staying = links.selectExpr("b AS a", "b", "0D AS length")
     links = materialize(aggregate(links.unionByName(staying), ["a AS node", "b"], "min(length) AS length"))
     near = starts.where(f"distance <= {limit}D")
-    reached = materialize(aggregate(near, ["node"], "min(distance) AS distance", "true AS closer"))
-    while not (frontier := reached.where("closer")).isEmpty():
+
+    def shortest(*tables: DataFrame) -> DataFrame:
+        return aggregate(union_all(tables), ["node"], "min(distance) AS distance")
+
+    passes = [frontier := materialize(shortest(near))]
+    while not frontier.isEmpty():
         for _ in range(HOPS_PER_PASS):
             hops = skew_join(frontier, links, "node").where(f"distance + length <= {limit}D")
             frontier = aggregate(hops, ["b AS node"], "min(distance + length) AS distance")
-        candidates = reached.selectExpr("node", "distance", "distance AS before").unionByName(frontier, True)
-        reached = materialize(
-            aggregate(candidates, ["node"], "min(distance) AS distance", "NOT min(distance) <=> min(before) AS closer")
-        )
-    return reached.drop("closer")
+        if len(passes) >= PASSES_PER_MERGE:
+            passes = [materialize(shortest(*passes))]
+        earlier = union_all(passes).selectExpr("node AS reached", "distance AS before")
+        frontier = materialize(frontier.join(earlier, F.expr("node = reached AND before <= distance"), "anti"))
+        passes.append(frontier)
+    return shortest(*passes)
