@@ -1,6 +1,7 @@
 import base64
 import math
 import random
+from collections import Counter
 from itertools import product
 from string import ascii_lowercase
 
@@ -94,6 +95,39 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert {doc_id for doc_id, _, toxicity in found if toxicity["score"] >= 0.5} == set(range(len(insults)))
 
 
+def test_the_fit_equals_plain_counting_and_newtons_method(spark, model):
+    def features(words) -> Counter:
+        return Counter(f for w in words for f in [f"{w} ", *(w[:n] for n in range(4, min(len(w), 8) + 1))])
+
+    examples = {sentence(seed, INSULTS[seed % 3] * (seed % 4 == 0)): seed % 4 == 0 for seed in range(600)} | {"": False}
+    clean, toxic = (features(w for t in examples if examples[t] == label for w in set(t.split())) for label in (0, 1))
+    share = (toxic.total() + 1) / (toxic.total() + clean.total() + 2)
+
+    def is_cue(feature: str) -> bool:
+        counts = {share: toxic[feature], 1 - share: clean[feature] + 0.5}
+        evidence = sum(n * math.log(n / sum(counts.values()) / expected) for expected, n in counts.items())
+        return toxic[feature] / share > 5 * clean[feature] / (1 - share) and evidence >= 8
+
+    def densities(texts) -> np.ndarray:
+        split = [(features(text.split()), len(text.split())) for text in texts]
+        return np.array([[1, *(math.sqrt(100 * found[cue] / (n + 50)) for cue in cues)] for found, n in split])
+
+    cues = list(filter(is_cue, toxic))
+    # The last example is the clean text without cues that every fit imagines.
+    inputs, labels = densities([*examples, ""]), np.array([*examples.values(), False])
+    emphasis, ridge = np.where(labels, math.sqrt((451 + 1) / (150 + 1)), 1), np.diag([0] + [0.2] * len(cues))
+    weights = np.zeros(len(cues) + 1)
+    for _ in range(30):
+        fitted = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = inputs.T * (emphasis * fitted * (1 - fitted)) @ inputs + ridge
+        weights -= np.linalg.solve(curvature, inputs.T @ (emphasis * (fitted - labels)) + ridge @ weights)
+
+    texts = [sentence(700, insult + " book" * n) for insult in ["", *INSULTS, "stupid idiot"] for n in (0, 100, 300)]
+    expected = 1 / (1 + np.exp(-densities(texts) @ weights))
+    assert len(model.cues) == len(cues) and ((0.2 < expected) & (expected < 0.8)).any()
+    assert [toxicity["score"] for toxicity in scored(spark, model, texts)] == pytest.approx(expected, abs=0.01)
+
+
 def test_a_word_of_look_alikes_alone_scores_by_its_density_like_the_plain_one(spark):
     model = trained_on(spark, [sentence(seed) for seed in range(300)], [sentence(seed, "ass") for seed in range(100)])
     expected = {"@$$": "ass", "you are a @$$!": "you are a ass", "@ $ $": "ass", "455 $55 !!! #|+": "455 $55 !!! #|+"}
