@@ -78,7 +78,8 @@ class Quadtree:
 
         The right one is read first, and the left one only if some tile can be crowded at all.
         """
-        full_tiles = aggregate(right, TILE, "count(*) AS n").where(f"n > {CROWDED}")
+        # Joined to themselves, n rows count on both sides, and so have only half as many pairs per row.
+        full_tiles = aggregate(right, TILE, "count(*) AS n").where(f"n > {2 * CROWDED if left is right else CROWDED}")
         if full_tiles.isEmpty():
             return cls()
         boxes = materialize(skew_join(_outlines(left, True).union(_outlines(right, False)), full_tiles, TILE, "semi"))

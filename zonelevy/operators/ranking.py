@@ -60,7 +60,8 @@ def assign_codes(overlay: DataFrame, records: DataFrame, layers: Sequence[Layer]
     ``records`` gives each record's ``pid`` and ``area``; only the majority rule reads it.
     """
     uncontested = [layer.name for layer in layers if layer.rule != "dominant"]
-    held = dominant_code(overlay, uncontested=uncontested)
+    has_contests = len(uncontested) < len(layers)
+    held = dominant_code(overlay, uncontested=uncontested) if has_contests else overlay.where("code IS NOT NULL")
     if by_majority := [layer.name for layer in layers if layer.rule == "majority"]:
         sized = held.join(aggregate(records, ["pid"], "sum(area) AS own_area"), "pid")
         held = sized.where(f"NOT {among('layer', by_majority)} OR area >= own_area / 2 - {SLIVER}")
