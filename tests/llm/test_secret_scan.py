@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import sysconfig
 from collections import Counter
 from itertools import pairwise, product
+from pathlib import Path
 from statistics import NormalDist, fmean, pstdev
 
 import numpy as np
@@ -75,12 +77,15 @@ def test_the_scores_equal_the_textbook_statistics():
     examples = [key(seed, "hex", 5) for seed in range(30)]
     for token, scores in zip(examples, run_battery(tokens_of(*examples), np.zeros(len(examples), np.int64))):
         classes, values = list(map(str.isdigit, token)), [int(digit, 16) - 7.5 for digit in token]
+        # Two of the six hexadecimal letters are vowels.
+        surplus = [(letter in "ae") - 1 / 3 for letter in filter(str.isalpha, token)]
         assert list(scores) == pytest.approx(
             [
                 standard(chi_squared(Counter(token), dict.fromkeys(ALPHABETS["hex"], 5 / 16)), 15),
                 standard(chi_squared(Counter(classes), {True: 25 / 8, False: 15 / 8}), 1),
                 (fmean(changes) - sum(a != b for a, b in pairwise(classes))) / np.std(changes),
                 standard((sum(a * b for a, b in pairwise(values)) / pstdev(range(16)) ** 2) ** 2 / 4, 1),
+                sum(surplus) / math.sqrt(len(surplus) * 2 / 9) if surplus else 0,
             ]
         )
 
@@ -92,6 +97,33 @@ def test_random_tokens_have_standard_scores(number):
     assert np.abs(scores.mean(axis=0)).max() < 0.15 and np.abs(scores.std(axis=0) - 1).max() < 0.15
 
 
+@pytest.fixture(scope="module")
+def real_names() -> list[str]:
+    """The long names that Python's standard library defines, in several styles. No drift was set by them."""
+    sources = (path for path in Path(sysconfig.get_path("stdlib")).rglob("*.py") if "site-packages" not in path.parts)
+    defined = re.compile(r"^ *(?:def |class )?([A-Za-z_]\w{15,})(?: =|[(:])", re.MULTILINE | re.ASCII)
+    names = {name for path in sources for name in defined.findall(path.read_text("latin-1"))}
+    for words in [re.findall("[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+", name) for name in names]:
+        names |= {"".join(map(str.title, words)), "".join(words).lower(), "".join(words).upper(), "/".join(words)}
+    return sorted(name for name in names if len(name) >= 16)
+
+
+@pytest.mark.parametrize("lengths", [range(16, 23), range(23, 32), range(32, 1000)], ids=str)
+def test_p_values_hold_for_real_names(real_names, lengths):
+    found = margins(tokens_of(*(name for name in real_names if len(name) in lengths)))
+    assert len(found) > 100
+    for margin in (1, 2, 3):
+        assert (found >= margin).mean() <= NormalDist().cdf(-margin)
+
+
+def test_most_short_keys_of_every_encoding_stand_out_from_real_names(spark, real_names):
+    keys = {name: {key(seed, name, 32) for seed in range(100)} for name in ALPHABETS}
+    all_keys = set().union(*keys.values())
+    reported = {token for token, spans in scanned(spark, list(enumerate(real_names + sorted(all_keys)))) if spans}
+    assert len(reported - all_keys) <= 0.01 * len(reported)
+    assert min(len(own & reported) for own in keys.values()) >= 80
+
+
 def test_patterns_match_as_their_plain_expressions_do(spark):
     pieces = ["token", "API_KEY", "apikey", "PassWord", "secret", "ſecret", "toKen", "=", ": ", " ", "'", '"', "é😀"]
     pieces += ["AKIA", "QWERTY123456", "0123456789abcdef", "deadbeef" * 2, "short", "a.b=c", "\n"]

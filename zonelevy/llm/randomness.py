@@ -2,10 +2,10 @@
 
 Every test gives a standard score: about 0, give or take 1, for a random token of any length and encoding, and higher
 the less random it looks. Words, names, paths and numbers repeat their characters, keep to one class of character and
-change class seldom. Counting sequences correlate with themselves.
+change class seldom. Whatever can be spoken has many vowels. Counting sequences correlate with themselves.
 """
 
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -14,32 +14,29 @@ from zonelevy.llm.ragged import Ragged
 
 
 class Encoding(NamedTuple):
-    """An alphabet in its classes. Ordinary tokens of ``n`` such characters score about ``drift * sqrt(n)``.
-
-    Their scores ``spread`` further in mixed case, where the number of capitals moves two of the tests at once.
-    """
+    """An alphabet in its classes. Ordinary tokens of ``n`` such characters score about ``drift * sqrt(n)``."""
 
     name: str
     classes: tuple[str, ...]
     drift: float
-    spread: float = 1.0
 
 
-# The encodings in which keys are commonly written, smallest first. Identifiers, paths and long words drift further
-# than is stated here, which errs on the side of fewer findings.
+# The encodings in which keys are commonly written, smallest first. Beyond hexadecimal, each drift is the largest that
+# understated no p-value in any band of lengths, for 40,000 names from public Python packages written in five styles and
+# for made-up names with numbers. Most ordinary tokens drift further, which errs on the side of fewer findings.
 ENCODINGS = (
     Encoding("hex", (digits, "abcdef"), 0.7),
     Encoding("HEX", (digits, "ABCDEF"), 0.7),
-    Encoding("BASE32", ("234567", ascii_uppercase), 0.55),
+    Encoding("BASE32", ("234567", ascii_uppercase), 0.8),
     Encoding("base36", (digits, ascii_lowercase), 0.7),
     Encoding("BASE36", (digits, ascii_uppercase), 0.7),
-    Encoding("base62", (digits, ascii_uppercase, ascii_lowercase), 0.9, 1.2),
-    Encoding("base64", (digits + "+/", ascii_uppercase, ascii_lowercase), 0.9, 1.2),
-    Encoding("base64url", (digits + "-_", ascii_uppercase, ascii_lowercase), 0.9, 1.2),
+    Encoding("base62", (digits, ascii_uppercase, ascii_lowercase), 0.75),
+    Encoding("base64", (digits + "+/", ascii_uppercase, ascii_lowercase), 0.75),
+    Encoding("base64url", (digits + "-_", ascii_uppercase, ascii_lowercase), 0.75),
 )
-TESTS = ("symbols", "classes", "runs", "serial")
+TESTS = ("symbols", "classes", "runs", "serial", "vowels")
 # Ordinary tokens correlate little more than random ones, so that test mostly adds noise to the combined score.
-_WEIGHTS = np.array([1, 1, 1, 0.5])
+_WEIGHTS = np.array([1, 1, 1, 0.5, 1])
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,6 +52,8 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 _VALUES, _CLASSES, _SHARES = _tables()
 IN_SOME_ALPHABET = (_VALUES >= 0).any(axis=0)
+_IS_LETTER, _IS_VOWEL = (np.isin(range(256), list(members.encode())) for members in (ascii_letters, "aeiouAEIOU"))
+_VOWEL_SHARES = (_VALUES[:, _IS_VOWEL] >= 0).sum(axis=1) / (_VALUES[:, _IS_LETTER] >= 0).sum(axis=1)
 
 
 def infer_encodings(tokens: Ragged) -> np.ndarray:
@@ -92,9 +91,14 @@ def run_battery(tokens: Ragged, encodings: np.ndarray) -> np.ndarray:
     centred = values - ((size - 1) / 2)[owners]
     serial = tokens.holding(centred * np.roll(centred, 1) * has_previous).sums() / ((size**2 - 1) / 12 * np.sqrt(n - 1))
 
+    # Uniformity among the letters, as the signed root of the chi-squared statistic for vowels and consonants.
+    n_vowels, n_letters = (tokens.holding(flags[tokens.values]).sums() for flags in (_IS_VOWEL, _IS_LETTER))
+    share = _VOWEL_SHARES[encodings]
+    too_many_vowels = (n_vowels - n_letters * share) / np.sqrt(n_letters.clip(1) * share * (1 - share))
+
     n_classes = (shares > 0).sum(axis=1)
     uneven = _standard_score(over_symbols, size - 1), _standard_score(over_classes, n_classes - 1)
-    return np.column_stack([*uneven, too_few_runs, _standard_score(serial**2, 1)])
+    return np.column_stack([*uneven, too_few_runs, _standard_score(serial**2, 1), too_many_vowels])
 
 
 def margins(tokens: Ragged, failing_score: float = 4.0) -> np.ndarray:
@@ -108,7 +112,7 @@ def margins(tokens: Ragged, failing_score: float = 4.0) -> np.ndarray:
     scores = run_battery(tokens.take(tested), encodings[tested])
     # Looking more even than chance would make it is no evidence of chance.
     combined = scores.clip(-1) @ _WEIGHTS / np.linalg.norm(_WEIGHTS)
-    drift, spread = np.array([(encoding.drift, encoding.spread) for encoding in ENCODINGS])[encodings[tested]].T
-    lead = (drift * np.sqrt(tokens.lengths[tested]) - combined) / spread
+    drift = np.array([encoding.drift for encoding in ENCODINGS])[encodings[tested]]
+    lead = drift * np.sqrt(tokens.lengths[tested]) - combined
     found[tested] = lead.clip(0) * (np.abs(scores) < failing_score).all(axis=1)
     return found
