@@ -133,7 +133,16 @@ def test_giant_conversations_are_spilled_and_get_the_same_results(cluster, monke
     assert len(portions) > 50 and max(portion["count"] for portion in portions) <= 2000 // 200 + 7
 
 
+def test_a_giant_conversation_is_numbered_by_many_tasks(cluster):
+    rows = [(7, 2 * turn, SPEAKERS[turn % 2], f"Line {turn}.") for turn in range(20_000)]
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    repaired = apply_edits(find_edits(frame(cluster, TURNS, rows))).selectExpr("*", "spark_partition_id()").collect()
+    assert sorted(row[:4] for row in repaired) == [(7, turn // 2, role, text) for _, turn, role, text in rows]
+    assert len({row[4] for row in repaired}) > 1
+
+
 def test_no_rows_give_no_rows_and_free_edits_are_refused(spark):
-    assert audit_edits(find_edits(frame(spark, TURNS, []))).collect() == []
+    edits = find_edits(frame(spark, TURNS, []))
+    assert audit_edits(edits).collect() == apply_edits(edits).collect() == []
     with pytest.raises(ValueError, match="at least 1"):
         EditCosts(insert=0)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from zonelevy.llm.frames import materialize_and_release
+from zonelevy.llm.frames import materialize_and_release, numbered
 from zonelevy.llm.ragged import Ragged
 from zonelevy.llm.turn_search import (
     AFTER_USER,
@@ -177,9 +177,13 @@ def find_edits(turns: DataFrame, costs: EditCosts = EditCosts(), most_held_bytes
 
 
 def apply_edits(edits: DataFrame) -> DataFrame:
-    """The repaired conversations of ``find_edits``, as ``conv_id``, ``turn`` from 0, ``role`` and ``text``."""
-    turn = "bigint(row_number() OVER (PARTITION BY conv_id ORDER BY step)) - 1 AS turn"
-    return edits.where("edit <> 'D'").selectExpr("conv_id", turn, "new_role AS role", "text")
+    """The repaired conversations of ``find_edits``, as ``conv_id``, ``turn`` from 0, ``role`` and ``text``.
+
+    A giant conversation is numbered by many tasks side by side.
+    """
+    # Within a struct, null ids equal each other.
+    kept = edits.where("edit <> 'D'").selectExpr("struct(conv_id) AS key", "step", "new_role AS role", "text")
+    return numbered(kept, ["key"], ["step"], "turn").select("key.conv_id", "turn", "role", "text")
 
 
 def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, bytes]]:
