@@ -87,6 +87,15 @@ def test_the_search_finds_the_cheapest_of_all_paths(model):
         assert min(cost for cost, other in readings if other == text) == pytest.approx(min(readings)[0], abs=1e-3)
 
 
+def test_masked_words_are_restored_as_they_would_be_with_no_limit_on_the_paths(model, monkeypatch):
+    words = [word for word in PLAIN + INSULTS + rare_words(4, 5) if len(word) > 4]
+    masked = [word[:at] + "***" + word[at + 3 :] for word in words for at in range(1, len(word) - 3)]
+    pieces = Ragged.of_characters(pa.array([*masked, "s****d", "w****er"]))
+    limited = viterbi(pieces, model.characters).to_strings()
+    monkeypatch.setattr(deobfuscation, "PATHS_PER_STAR", 10**9)
+    assert limited == viterbi(pieces, model.characters).to_strings()
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     insults = ["idiot", "1D10T", "l o s e r", "stuuupiddd", "l.o.$.e.r", "id**t", "st**id"]
     rows = [(number, sentence(1000 + number, insult), "en") for number, insult in enumerate(insults + [""] * 20)]
