@@ -58,6 +58,15 @@ def test_every_task_multiplies_its_own_share_of_the_rows(spark, monkeypatch):
     assert sum(n_rows) == 2000 and max(n_rows) < 300
 
 
+def test_scatters_that_are_added_up_over_several_levels_give_the_same_fit(spark, monkeypatch):
+    monkeypatch.setattr(whitening, "PARTITION_BYTES", 2**11)
+    monkeypatch.setattr(whitening, "_FAN_IN", 2)
+    variances, matrix = by_singular_values(cloud(500))
+    fitted = fit_whitening(table(spark, cloud(500).tolist()))
+    assert fitted.variances == pytest.approx(variances, rel=1e-9)
+    np.testing.assert_allclose(fitted.matrix, matrix, atol=1e-8)
+
+
 def test_directions_without_variance_are_left_out(spark):
     on_a_line = fit_whitening(table(spark, [[step, 2.0 * step, 5.0] for step in (-1.0, 0.0, 1.0)]))
     assert on_a_line.variances == pytest.approx([10 / 3])

@@ -10,6 +10,7 @@ with one cell per partition.
 """
 
 import math
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,8 @@ from zonelevy.session import keep_order
 BLOCK_BYTES, PARTITION_BYTES = 2**23, 2**26
 # A direction with less than this share of the largest variance is rounding error, and would be scaled up to noise.
 _LEAST_VARIANCE = 1e-12
+# No task, and not the driver either, adds up many more matrices than this.
+_FAN_IN = 16
 
 _BLOCKS = "number int, keys array<binary>, sums array<double>, cells binary"
 _PLACED = StructType().add("place", StructType().add("row", "long").add("column", "long")).add("matrix", MatrixUDT())
@@ -121,8 +124,7 @@ class VectorBlocks:
             return Whitening(0, np.zeros(self.width), np.zeros((self.width, 0)), np.zeros(0), 0.0)
         *sums, n = _total(self._blocks.selectExpr("array_append(sums, double(size(keys))) AS values"))
         sums, n = np.array(sums), int(n)
-        partial_sums = _block_values(self.partial_scatters(sums / n))
-        covariance = _total(partial_sums).reshape(self.width, self.width) / n
+        covariance = _sum_of_blocks(self.partial_scatters(sums / n)) / n
 
         variances, components = np.linalg.eigh(covariance)
         kept = np.flatnonzero(variances > max(_LEAST_VARIANCE * variances[-1], 0))[::-1][:n_components]
@@ -149,7 +151,7 @@ class VectorBlocks:
         diagonal = BlockMatrix(copies, width, n_components, side * width, side * n_components)
         product = self._centred(whitening.mean, side, f"number % {side}").multiply(diagonal)
 
-        projected = _block_values(product).selectExpr(f"row * {side} + column AS number", "values")
+        projected = _block_values(self._spark, product).selectExpr(f"row * {side} + column AS number", "values")
         keyed = projected.join(self._blocks.select("number", "keys").hint("merge"), "number")
         rows = keyed.selectExpr("values", "posexplode(keys) AS (row, key)")
         whitened = f"slice(values, row * {n_components} + 1, {n_components}) AS whitened"
@@ -188,10 +190,17 @@ class VectorBlocks:
         return BlockMatrix(callMLlibFunc("createBlockMatrix", matrices, height, width, *shape), height, width)
 
 
-def _block_values(matrix: BlockMatrix) -> DataFrame:
+def _sum_of_blocks(matrix: BlockMatrix) -> np.ndarray:
+    """The sum of equally shaped blocks, added up as a tree."""
+    blocks = matrix.blocks.map(lambda block: block[1].toArray())
+    return blocks.treeReduce(np.add, depth=max(math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)), 1))
+
+
+def _block_values(spark: SparkSession, matrix: BlockMatrix) -> DataFrame:
     """The ``row`` and ``column`` of each block, and its ``values`` row by row."""
-    blocks = matrix.blocks.map(lambda block: (*block[0], block[1].toArray().ravel().tolist()))
-    return blocks.toDF("row int, column int, values array<double>")
+    blocks = matrix.blocks.map(lambda block: (*block[0], array("d", block[1].toArray().tobytes())))
+    # Verifying would call a Python function for every number.
+    return spark.createDataFrame(blocks, "row int, column int, values array<double>", verifySchema=False)
 
 
 def _total(arrays: DataFrame) -> np.ndarray:
