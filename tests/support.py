@@ -2,6 +2,7 @@
 
 import os
 import struct
+import tracemalloc
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -101,6 +102,15 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def peak_megabytes(work, *arguments) -> tuple:
+    """What a call returns, and the most memory that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return work(*arguments), tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert len(actual) == len(expected)
