@@ -3,10 +3,11 @@
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support import ring
-from zonelevy.functions.outline import along_cycles, shapes_around
+from tests.support import peak_megabytes, ring
+from zonelevy.functions.outline import along_cycles, outline_batch, shapes_around
 from zonelevy.functions.validity import inspect_shapes
 
 
@@ -76,3 +77,12 @@ def test_the_steps_taken_in_python_do_not_grow_with_the_edges():
 
     drawn(picture("#"))
     assert lines_run(100) < 1.5 * lines_run(10)
+
+
+def test_a_batch_of_many_sheets_is_outlined_in_little_memory():
+    lid = [{"x1": 0.0, "y1": 1.0, "x2": 1.0, "y2": 1.0}]
+    squares = pa.record_batch({"west": np.arange(400) % 20 * 2.0, "south": np.arange(400) // 20 * 2.0})
+    sheet = pa.ListArray.from_arrays([0, 400], squares.append_column("spans", pa.array([lid] * 400)).to_struct_array())
+    shapes, megabytes = peak_megabytes(outline_batch, pa.concat_arrays([sheet] * 250))
+    assert shapes == pa.concat_arrays([outline_batch(sheet)] * 250) and len(shapes[0]) == 400
+    assert megabytes < 50
