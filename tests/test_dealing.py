@@ -1,10 +1,12 @@
 """Fragments are formed and summed up after a single shuffle, and crowds of records are still spread out."""
 
+import re
 from functools import partial
 
 import pytest
 
-from tests.support import bag, box, executed_plan, frame, zone
+from tests.support import bag, box, executed_plan, frame, write_inputs, zone
+from zonelevy import Assessment, Inputs
 from zonelevy.operators import dealing
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.overlay import TiledZones, measure_records, with_attributes
@@ -60,3 +62,9 @@ def test_fragments_are_described_before_they_get_the_stored_shapes(spark):
     expected = {("West", 100, 1): 20, ("West", 50, 1): 1, (None, 50, 1): 1, (None, 100, 1): 59}
     assert bag(fragments, "descrip", "area", "parcel_area") == expected
     assert sum(with_shape) == 2
+
+
+def test_a_season_sums_up_its_overlay_without_a_shuffle_of_the_fragments(cluster, tmp_path):
+    lots, zones = [(1, "a", box(0, 0, 10, 10))], [zone(1, "bid", "B000", box(0, 0, 8, 10))]
+    plan = executed_plan(Assessment(Inputs(cluster, write_inputs(tmp_path, parcels=lots, zones=zones))).overlay)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*pid#", plan)) == 1

@@ -11,7 +11,7 @@ from zonelevy.functions.shapes import finite, with_measures
 from zonelevy.functions.text import array_of, literal
 from zonelevy.operators import network, regions
 from zonelevy.operators.grid import Grid
-from zonelevy.operators.overlay import TiledZones, collapse_copies, summarize
+from zonelevy.operators.overlay import TiledZones, collapse_copies
 from zonelevy.operators.predicates import grid_for_points, locate_in_layer, records_near
 from zonelevy.operators.relational import aggregate, both_sides, skew_join, text_column, union_all
 from zonelevy.operators.zones import select_zones
@@ -214,7 +214,7 @@ def fire_protection_cycle(
         return TiledZones(ground.selectExpr("*", "'fire' AS layer", "0L AS zone_id"), ["fire"], grid)
 
     boundary, _ = concurrently(spark, draw_boundary, partial(current.keep, "records", "final"))
-    overlay = summarize(boundary.fragments(tables.parcels, current.records, current.invalid_ids))
+    overlay = boundary.summary(tables.parcels, current.records, current.invalid_ids)
     proposed = Assessment(tables, current.season).given(records=current.records, overlay=overlay)
     both = both_sides(current.final, review.write("proposed_fire_final", proposed.final.drop("layer")))
 
