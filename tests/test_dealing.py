@@ -12,7 +12,7 @@ from zonelevy.operators.grid import Grid
 from zonelevy.operators.overlay import TiledZones, measure_records, with_attributes
 from zonelevy.session import materialize
 
-GRID = Grid(64.0, (0, 0, 400, 10))
+GRID = Grid(64.0, (0, 0, 400, 10), largest=2050)
 
 
 def street(spark):
