@@ -5,6 +5,7 @@ import random
 import re
 import sysconfig
 from collections import Counter
+from hashlib import sha256
 from itertools import pairwise, product
 from pathlib import Path
 from statistics import NormalDist, fmean, pstdev
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, findings
+from zonelevy.llm.jobs import secret_spans
 from zonelevy.llm.ragged import Ragged
 from zonelevy.llm.randomness import ENCODINGS, infer_encodings, margins, run_battery
 from zonelevy.llm.secret_scan import N_BANDS, find_secrets, fit_cutoffs, redact_secrets
@@ -171,3 +173,19 @@ def test_keys_are_found_inside_other_text_and_redacted(spark):
     assert redacted.dtypes == docs.dtypes
     blotted = [f"«é» /hooks/for/the_team/{'*' * 40}/now {'*' * 60}==", f"digest {'*' * 64}", *texts[2:]]
     assert sorted(redacted.select("doc_id", "text").collect()) == list(enumerate(blotted))
+
+
+def test_the_report_gives_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    cases = {
+        f'é😀 Token = "{"ab" * 16}"': (1, 0, 1, "assign:3:44,hex:12:44"),
+        f"my_API_KEY':AKIA{'Q' * 12}": (1, 1, 0, "assign:3:28,access:12:28"),
+        f"{'0' * 31}apikey=12345678": (1, 0, 1, "hex:0:32,assign:31:46"),
+        "password = 1234567": (0, 0, 0, ""),
+        "token=secret: longenough": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(secret_spans(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
