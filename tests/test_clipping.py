@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import SHAPE_TYPE, peak_megabytes, polygon
+from tests.support import SHAPE_TYPE, box_ring, peak_megabytes, polygon, ring
+from zonelevy.functions import clipping
 from zonelevy.functions.axis import Axis
 from zonelevy.functions.clipping import piece_cutter
 
@@ -21,3 +22,34 @@ def test_a_batch_of_long_boundaries_is_cut_whole_in_little_memory():
     totals, megabytes = peak_megabytes(sum, map(areas, cut([batch])))
     assert totals == pytest.approx(np.full(len(batch), 3150))
     assert megabytes < 50
+
+
+def test_one_very_long_boundary_is_cut_whole_in_little_memory():
+    corners = [(100 * i, 100 * j) for i in range(50) for j in range(40)]
+    islands = [[ring((x, y), (x + 90, y), (x, y + 70))] for x, y in corners]
+    batch = pa.record_batch({"id": [1], "geom": pa.array([islands], SHAPE_TYPE)})
+    cut = piece_cutter(Axis([1.0]), Axis([1.0]), (0, 0, 5000, 4000), whole_edges=False, all_valid=False)
+
+    def area(pieces: pa.RecordBatch) -> float:
+        return (pieces["last_tile_y"].to_numpy() - pieces["tile_y"].to_numpy() + 1) @ pieces["area"].to_numpy()
+
+    total, megabytes = peak_megabytes(sum, map(area, cut([batch])))
+    assert total == pytest.approx(2000 * 3150)
+    assert megabytes < 50
+
+
+@pytest.mark.parametrize("whole_edges", [False, True])
+@pytest.mark.parametrize("frame", [(-99, -99, 99, 99), (-3, 1, 6, 7), (13, 0, 16, 9)], ids=str)
+def test_strips_give_the_same_pieces(monkeypatch, whole_edges, frame):
+    holes = [ring((x, y), (x + 6, y + 1), (x + 2, y + 7)) for x in range(-28, 40, 8) for y in (2, 12, 27)]
+    county = [[box_ring(-32, 0, 48, 60), *holes], [ring((70, 0), (99, 5), (80, 33))]]
+    shapes = [county, polygon((0, 0), (50, 9), (3, 40))]
+    batch = pa.record_batch({"id": [1, 2], "geom": pa.array(shapes, SHAPE_TYPE)})
+    cut = piece_cutter(Axis([4.0]), Axis([4.0]), frame, whole_edges, all_valid=False)
+
+    def pieces() -> list[str]:
+        return sorted(str(row) for part in cut([batch]) for row in part.to_pylist())
+
+    at_once = pieces()
+    monkeypatch.setattr(clipping, "SEGMENTS_AT_ONCE", 5)
+    assert pieces() == at_once
