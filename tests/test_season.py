@@ -189,3 +189,29 @@ def test_a_stored_run_reconciles_with_unsummed_pieces(spark, tmp_path):
     }
     with_itself = changes.reconcile_summary(spark, old_run=new, new_run=new)
     assert bag(with_itself, "verdict", "all_match") == {("MATCH", True): 22}
+
+
+def test_a_restart_bills_only_unfinished_layers_and_those_whose_inputs_changed(spark, tmp_path):
+    class StoppingStore(Store):
+        def commit(self, name, **facts):
+            if name == "fire_final":
+                raise InterruptedError
+            super().commit(name, **facts)
+
+    lot, two_layers = box(0, 0, 10, 10), CURRENT.with_layers("bid", "fire")
+    zones, accounts = [zone(1, "bid", "B000", lot), zone(2, "fire", "M050", lot)], [("p", "1"), ("p", "2")]
+    tables = Inputs(spark, write_inputs(tmp_path / "in", parcels=[(1, "p", lot)], zones=zones, accounts=accounts))
+    store = Store(spark, tmp_path / "out")
+
+    def billed(**changed) -> list[tuple]:
+        return sorted(season.run_season(tables.replace(**changed), store, two_layers).select("code", "aan").collect())
+
+    with pytest.raises(InterruptedError):
+        season.run_season(tables, StoppingStore(spark, store.root), two_layers)
+    finished = store.version("bid_final")
+    assert billed() == [("B000", "1"), ("B000", "2"), ("M050", "1"), ("M050", "2")]
+    assert store.version("bid_final") == finished
+
+    exemptions, recoded = frame(spark, "exemptions", [("2",)]), tables.zones.replace("B000", "B010")
+    assert billed(exemptions=exemptions) == [("B000", "1"), ("B000", "2"), ("M050", "1")]
+    assert billed(exemptions=exemptions, zones=recoded) == [("B010", "1"), ("B010", "2"), ("M050", "1")]

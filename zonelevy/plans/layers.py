@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelevy.config import CURRENT, DESIGNATION_RANKS, PRIVATE_ROADS, Season
 from zonelevy.operators.billing import prioritize_by_account
 from zonelevy.plans.assessment import Assessment
-from zonelevy.plans.season import store_final_tables, store_overlay
+from zonelevy.plans.season import billing_basis, store_final_tables, store_overlay
 from zonelevy.session import concurrently
 
 
@@ -26,11 +26,11 @@ def layer_table(
     run.tables.check("parcels", "zones", "accounts")
     if run.links.version:
         run.paid_by(run.links, run.links.payers(run.tables))
-    if run.has_stored_records():
+    if is_stored := run.has_stored_records():
         store_overlay(run)
     else:
         concurrently(spark, lambda: run.billed, run.report_empty_layers)
-    return store_final_tables(run).drop("layer")
+    return store_final_tables(run, billing_basis(run) if is_stored and run.links.version else None).drop("layer")
 
 
 def layer_bid(spark: SparkSession, inputs: str, output: str | None = None, season: Season = CURRENT) -> DataFrame:
