@@ -8,7 +8,7 @@ from tests.support import bag, box, edit, frame, wkb, write_inputs, zone
 from zonelevy import Inputs, Store
 from zonelevy.config import COMMON, CURRENT
 from zonelevy.operators.roll import LEVY
-from zonelevy.plans import layers, season, trace, waiting
+from zonelevy.plans import assessment, layers, season, trace, waiting
 from zonelevy.sources.links import StoredLinks
 
 ONE_LAYER = CURRENT.with_layers("taxdes")
@@ -94,3 +94,22 @@ def test_links_follow_the_live_tables_until_they_are_wholly_frozen(spark, street
 def test_the_fabric_cannot_be_frozen_before_the_links(spark, street):
     with pytest.raises(ValueError, match="must not be before"):
         waiting.frozen_links_season(spark, street, fabric_day=date(2026, 7, 5))
+
+
+def test_only_redrawn_parcels_are_ranked_a_second_time(spark, street, monkeypatch):
+    assign_codes, ranked = assessment.assign_codes, []
+
+    def noting(overlay, *others):
+        ranked.append({row.pid for row in overlay.collect()})
+        return assign_codes(overlay, *others)
+
+    monkeypatch.setattr(assessment, "assign_codes", noting)
+    levies = waiting.frozen_links_season(spark, street, season=ONE_LAYER)
+    assert bag(levies.where("plain_rows = 1"), "pid") == {("still",): 1, ("deleted",): 1, ("old",): 1}
+    assert ranked == [{"still", "new", "infant"}, {"deleted", "old"}]
+
+
+def test_a_unit_of_a_redrawn_parcel_keeps_the_levy_of_its_other_common_parcel(spark, street):
+    relations = frame(spark, "relations", [("deleted", "unit", COMMON), ("still", "unit", COMMON)])
+    levies = waiting.frozen_links_season(spark, Inputs(spark, street).replace(relations=relations), season=ONE_LAYER)
+    assert bag(levies.where("pid = 'unit'")) == {("unit", "i", "M010", 1, 2, "KEPT"): 1}

@@ -91,8 +91,9 @@ def frozen_links_season(
 
     waited = Assessment.as_run(spark, tables, store.root, later)
     redrawn = Keys(edits.redrawn_pids(tables.parcels, waited.tables.parcels))
-    plain = waited.redrawn(waited.tables.replace(parcels=tables.parcels), redrawn)
+    plain = waited.redrawn(waited.tables.replace(parcels=tables.parcels), redrawn, same_payers=True)
     levies = materialize(row_counts(published, plain.roll).toDF(*LEVY, "waited_rows", "plain_rows"))
     change = "CASE WHEN sum(plain_rows) = 0 THEN 'RECOVERED' WHEN sum(waited_rows) = 0 THEN 'LOST' ELSE 'KEPT' END"
-    accounts = aggregate(levies, ["aan", "code"], f"{change} AS account_change")
-    return skew_join(levies, accounts, ["aan", "code"]).select(*levies.columns, "account_change")
+    accounts = aggregate(levies, ["aan", "code"], f"{change} AS change").where("change <> 'KEPT'")
+    judged = skew_join(levies, accounts, ["aan", "code"], "left")
+    return judged.selectExpr(*levies.columns, "coalesce(change, 'KEPT') AS account_change")
