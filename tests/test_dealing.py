@@ -1,6 +1,7 @@
 """Fragments are formed and summed up after a single shuffle, and crowds of records are still spread out."""
 
 import re
+from datetime import date
 from functools import partial
 
 import pytest
@@ -10,6 +11,7 @@ from zonelevy import Assessment, Inputs
 from zonelevy.operators import dealing
 from zonelevy.operators.grid import Grid
 from zonelevy.operators.overlay import TiledZones, measure_records, with_attributes
+from zonelevy.plans.changes import boundary_change_impact
 from zonelevy.session import materialize
 
 GRID = Grid(64.0, (0, 0, 400, 10), largest=2050)
@@ -68,3 +70,21 @@ def test_a_season_sums_up_its_overlay_without_a_shuffle_of_the_fragments(cluster
     lots, zones = [(1, "a", box(0, 0, 10, 10))], [zone(1, "bid", "B000", box(0, 0, 8, 10))]
     plan = executed_plan(Assessment(Inputs(cluster, write_inputs(tmp_path, parcels=lots, zones=zones))).overlay)
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*pid#", plan)) == 1
+
+
+def test_boundary_changes_are_ranked_where_the_overlay_is_summed_up(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "CROWD", 2)
+    lots = [(n, pid, box(10 * n, 0, 10 * n + 10, 10)) for n, pid in enumerate(["a", "road", "road", "road", "b"])]
+    zones = [
+        zone(1, "bid", "B000", box(0, 0, 30, 10), valid_to=date(2026, 1, 1)),
+        zone(2, "bid", "B010", box(20, 0, 50, 10), valid_from=date(2026, 1, 1)),
+        zone(3, "fire", "M050", box(0, 0, 50, 10)),
+    ]
+    changed = boundary_change_impact(cluster, write_inputs(tmp_path, parcels=lots, zones=zones, accounts=[("a", "1")]))
+    assert bag(changed) == {
+        ("bid", "a", "B000", None, "LOST", 1): 1,
+        ("bid", "road", "B000", "B010", "RECODED", 0): 1,
+        ("bid", "b", None, "B010", "GAINED", 0): 1,
+    }
+    before_ranking = re.findall(r"Window .*?Exchange (hashpartitioning[^\n]*)", executed_plan(changed), re.DOTALL)
+    assert "REPARTITION_BY_NUM" in before_ranking[0]
