@@ -151,7 +151,7 @@ def test_shards_are_balanced_by_bytes(spark):
 def test_the_secrets_of_the_sample_are_those_of_the_plain_patterns(spark):
     expected = []
     for row in sample("sf0.01", "documents").sort_by("doc_id").to_pylist():
-        spans = pattern_spans(row["text"])
+        spans = pattern_spans(row["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))

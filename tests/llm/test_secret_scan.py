@@ -40,14 +40,14 @@ def tokens_of(*texts: str) -> Ragged:
     return Ragged.of_bytes(pa.array(texts))
 
 
-def pattern_spans(text: str | None) -> list[tuple]:
+def pattern_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     rules = [
         ("assign", r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),
         ("access", r"AKIA[A-Z0-9]+", 0, 16),
         ("hex", r"[0-9a-f]+", 0, 32),
     ]
     spans = (
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, rule, group, shortest in rules
         for match in re.finditer(rule, text or "", re.ASCII)
         if len(match[group]) >= shortest
