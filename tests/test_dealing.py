@@ -39,6 +39,15 @@ def test_the_summary_is_the_same_however_the_records_are_dealt(cluster, monkeypa
     assert dealing.Deal(records, 2).has_crowded_tile(GRID) == (crowd == 2)
 
 
+def test_each_record_is_cut_once_beside_a_crowded_pid(spark, monkeypatch, handled):
+    monkeypatch.setattr(dealing, "CROWD", 10)
+    parcels, records, zones, tiled = street(spark)
+    summary = tiled.summary(parcels.replace("1", None, "pid"), records.replace("1", None, "pid"))
+    assert len(summary.where("pid IS NOT NULL").collect()) == 41
+    assert handled()["cut"] == parcels.count() + zones.count()
+    assert bag(summary.where("pid IS NULL")) == {("bid", None, "B000", 1, 100): 1, ("fire", None, None, 1, 100): 1}
+
+
 def test_a_crowded_pid_is_spread_over_tasks(spark):
     records = spark.range(90_000).selectExpr("id AS object_id", "string(if(id % 3 = 0, 0, id)) AS pid")
     ordinary, crowded = dealing.Deal(records, 9).by_pid(records)
