@@ -1,13 +1,15 @@
 import json
 from collections import Counter
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from zonelevy.llm.bpe import read_tokenizer
-from zonelevy.llm.token_files import read_token_files, write_token_files
+from zonelevy.llm.token_files import library_encoder, read_token_files, write_token_files
 
 ROWS = [(2 * number, prose(number, 20, 500), "en") for number in range(3000)] + ODD_ROWS
 
@@ -53,6 +55,42 @@ def test_statistics_and_bloom_filters_prune_a_lookup(spark, folder):
     assert "EqualTo(doc_id,2500)" in lookup._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation(monkeypatch):
+    asked, encode = [], Tokenizer.encode
+
+    def note_and_encode(library, text, **options):
+        asked.append(text)
+        return encode(library, text, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode", note_and_encode)
+    encode_texts = library_encoder(json.dumps(read_tokenizer("word_bpe_49k.json")))
+    words = ["".join(letters) for letters in product("aeénrsж", repeat=4)]
+    for case, mark in product((str.lower, str.title, str.upper), ("", ",", ".")):
+        encode_texts(pa.array([" ".join(case(word) + mark for word in words)]))
+    assert Counter(" ".join(asked).split()) == Counter([*words, ",", "."])
+    assert len(asked) < len(words) / 50
+
+
+@pytest.mark.parametrize("change", ["none", "case is kept", "marks stay attached", "a word is an added token"])
+def test_words_in_any_case_and_beside_any_character_get_the_ids_of_the_library(change):
+    tokenizer = read_tokenizer("word_bpe_49k.json")
+    added = tokenizer["added_tokens"]
+    tokenizer |= {
+        "none": {},
+        "case is kept": {"normalizer": None},
+        "marks stay attached": {"pre_tokenizer": {"type": "WhitespaceSplit"}},
+        "a word is an added token": {"added_tokens": [*added, added[0] | {"id": 49408, "content": "Lot."}]},
+    }[change]
+    parts = ["", "Lot", "s", "'S", ".", "?", "7", " ", "É", "\u0301", "\u212a", "\xa0", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(three) for three in product(parts, repeat=3)]
+    forms = ("{0}", "Zone{0}", "{0}Zone,", "a{0}Z.", "({0}{0})", "={0}s")
+    texts += [form.format(chr(point)) for point in range(0x600) for form in forms]
+    library, encode_texts = Tokenizer.from_str(json.dumps(tokenizer)), library_encoder(json.dumps(tokenizer))
+    for batch in ([], [None, "", " "], texts, texts[::-1]):
+        expected = [library.encode(text or "", add_special_tokens=False).ids for text in batch]
+        assert encode_texts(pa.array(batch, pa.string())).to_lists().to_pylist() == expected
+
+
 def test_a_finished_corpus_is_not_overwritten(spark, folder):
     with pytest.raises(Exception, match="already exists"):
         write_token_files(documents(spark, []), str(folder), read_tokenizer("word_bpe_49k.json"), 1)
