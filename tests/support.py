@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonelevy.definitions import Definitions
+from zonelevy.functions.segments import shapes_to_arrow
 from zonelevy.sources.schemas import INPUT_SCHEMAS
 
 SHAPE_TYPE = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
@@ -43,6 +44,15 @@ def box(west, south, east, north):
     return [[box_ring(west, south, east, north)]]
 
 
+def lake_county(n_across: int, n_corners: int) -> tuple[pa.Array, float]:
+    """A batch of one square with ``n_across`` by ``n_across`` round holes, and its area."""
+    turns = 2 * np.pi * (np.arange(n_corners + 1) % n_corners) / n_corners
+    lake = 50 + 40 * np.array([np.cos(turns), np.sin(turns)]).T
+    lakes = [lake + (100 * i + j / 16, 100 * j) for i in range(n_across) for j in range(n_across)]
+    side, lake_area = 100.0 * n_across, 800 * n_corners * np.sin(turns[1])
+    return shapes_to_arrow([[[np.array(box_ring(0, 0, side, side)), *lakes]]]), side**2 - len(lakes) * lake_area
+
+
 def wkb(shape, order="<", multi=None):
     """A shape as well-known binary: a Polygon if it has just one, unless ``multi`` says otherwise."""
 

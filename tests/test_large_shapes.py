@@ -1,9 +1,11 @@
 """Shapes with many rings are validated exactly, in memory that follows their number of points."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import SHAPE_TYPE, box_ring, peak_megabytes, ring
+from tests.support import SHAPE_TYPE, box_ring, lake_county, peak_megabytes, ring
+from zonelevy.functions import segments, validity
 from zonelevy.functions.validity import inspect_shapes
 
 
@@ -19,6 +21,28 @@ def test_a_county_with_many_holes_is_validated_in_little_memory():
     assert megabytes < 40
 
 
+def test_a_very_large_county_is_validated_in_little_more_memory_than_its_edges_take():
+    shapes, area = lake_county(n_across=30, n_corners=700)
+    found, megabytes = peak_megabytes(inspect_shapes, shapes)
+    assert (found.problem[0].as_py(), found.area[0].as_py()) == (None, pytest.approx(area))
+    assert megabytes < 4 * found.edges.nbytes / 2**20
+
+
+def test_belts_and_slices_give_the_same_verdicts_measures_and_edges(monkeypatch):
+    rng = np.random.default_rng(0)
+
+    def scribble(n_corners: int) -> list:
+        return ring(*map(tuple, (rng.integers(0, 7, 2) + rng.integers(0, 5, (n_corners, 2))).tolist()))
+
+    with_holes = [[[box_ring(0, 0, 8, 8), scribble(3), scribble(3)]] for _ in range(600)]
+    shapes = pa.array([*with_holes, *([[scribble(4)], [scribble(3)]] for _ in range(300))], SHAPE_TYPE)
+    at_once = inspect_shapes(shapes)
+    assert {None, *validity.PROBLEMS[-5:]} == set(at_once.problem.to_pylist())
+    for module in (segments, validity):
+        monkeypatch.setattr(module, "SEGMENTS_AT_ONCE", 7)
+    assert [part.tolist() for part in inspect_shapes(shapes)] == [part.tolist() for part in at_once]
+
+
 MISPLACED_HOLES = {
     "in another hole": box_ring(204, 203, 205, 204),
     "outside": box_ring(-5, 3, -4, 4),
