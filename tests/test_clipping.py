@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import SHAPE_TYPE, box_ring, peak_megabytes, polygon, ring
+from tests.support import SHAPE_TYPE, box_ring, lake_county, peak_megabytes, polygon, ring
 from zonelevy.functions import clipping
 from zonelevy.functions.axis import Axis
 from zonelevy.functions.clipping import piece_cutter
@@ -38,6 +38,18 @@ def test_one_very_long_boundary_is_cut_whole_in_little_memory():
     assert megabytes < 50
 
 
+def test_a_very_large_county_is_cut_in_little_more_memory_than_its_points_take():
+    shapes, expected_area = lake_county(n_across=40, n_corners=700)
+    cut = piece_cutter(Axis([32.0]), Axis([32.0]), (0, 0, 125, 125), whole_edges=False, all_valid=True)
+
+    def area(pieces: pa.RecordBatch) -> float:
+        return (pieces["last_tile_y"].to_numpy() - pieces["tile_y"].to_numpy() + 1) @ pieces["area"].to_numpy()
+
+    total, megabytes = peak_megabytes(sum, map(area, cut([pa.record_batch({"id": [1], "geom": shapes})])))
+    assert total == pytest.approx(expected_area)
+    assert megabytes < 6 * shapes.nbytes / 2**20
+
+
 @pytest.mark.parametrize("whole_edges", [False, True])
 @pytest.mark.parametrize("frame", [(-99, -99, 99, 99), (-3, 1, 6, 7), (13, 0, 16, 9)], ids=str)
 def test_strips_give_the_same_pieces(monkeypatch, whole_edges, frame):
