@@ -50,6 +50,15 @@ def test_a_very_large_county_is_cut_in_little_more_memory_than_its_points_take()
     assert megabytes < 6 * shapes.nbytes / 2**20
 
 
+def test_a_very_large_county_keeps_its_whole_edges_in_as_little_memory():
+    shapes, _ = lake_county(n_across=40, n_corners=700)
+    cut = piece_cutter(Axis([32.0]), Axis([32.0]), (0, 0, 125, 125), whole_edges=True, all_valid=False)
+    n_spans = (len(pieces["spans"].flatten()) for pieces in cut([pa.record_batch({"id": [1], "geom": shapes})]))
+    total, megabytes = peak_megabytes(sum, n_spans)
+    assert total > 40 * 40 * 700
+    assert megabytes < 6 * shapes.nbytes / 2**20
+
+
 @pytest.mark.parametrize("whole_edges", [False, True])
 @pytest.mark.parametrize("frame", [(-99, -99, 99, 99), (-3, 1, 6, 7), (13, 0, 16, 9)], ids=str)
 def test_strips_give_the_same_pieces(monkeypatch, whole_edges, frame):
